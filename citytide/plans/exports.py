@@ -1,0 +1,19 @@
+"""Handing tables to systems outside Spark."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from citytide.plans.inputs import Inputs
+from citytide.sinks.jdbc import Database, default_database, read_database_table, replace_database_table
+from citytide.storage import cached
+
+
+def jdbc_sink(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "air_daily"
+) -> DataFrame:
+    """Publish each district's last air reading of each day to an SQL database, and read it back from there."""
+    database = database or default_database(spark)
+    with cached(Inputs(spark, data_dir).daily_air()) as rows:
+        replace_database_table(rows, database, table)
+    return read_database_table(spark, database, table, split_by="msr_date")

@@ -1,0 +1,157 @@
+"""The loads as streams. Arrival order, batch boundaries and restarts never change their tables.
+
+Responses arrive singly here, so an invalid one is skipped alone where a batch load would give up
+its run. Warnings are the exception, as only a whole run says what is in force. Each job returns its
+table; without a ``warehouse`` it uses a fresh one in shared scratch space.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citytide import schemas
+from citytide.functions.times import as_instant, day_of
+from citytide.loads import jobs
+from citytide.loads.jobs import Load, adopt_history, district_bulletins, load_responses, record_rejected
+from citytide.operators.joins import lookup
+from citytide.operators.latest import latest_per_key
+from citytide.schemas import FLAG, LONG, ORIGIN, TEXT, TIME
+from citytide.sinks.modes import append_load, merge
+from citytide.sinks.table import ByDay, Table, TableSpec, open_table
+from citytide.sources import layouts
+from citytide.sources.feeds import scan_population
+from citytide.sources.tables import read_stream, read_table, table_path
+from citytide.sources.validation import RUN, check_responses, skip_bad_responses, summarise_runs
+from citytide.storage import cached, scratch_folder
+from citytide.streaming.follow import Pace, follow, run_stream
+
+_WARNING = jobs.WARNINGS.target
+WARNING_RUNS = TableSpec(
+    "warning_runs",
+    {"city": TEXT, "run_id": LONG, "started_at": TIME, "polled_at": TIME, "reason": TEXT},
+    _WARNING.partitioning,
+    lineage={"failed": FLAG, "has_records": FLAG},
+)
+WARNING_BULLETINS = TableSpec("warning_bulletins", {"run_id": LONG, **_WARNING.columns}, ByDay("created_date"), ORIGIN)
+
+
+def stream_air_append(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Append air readings to the history as responses land, each response exactly once."""
+    return _stream(spark, data_dir, warehouse, pace, replace(jobs.AIR_HISTORY, history=None))
+
+
+def stream_air_daily_latest(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each district's last air reading of each day current. A day never closes."""
+    return _stream(spark, data_dir, warehouse, pace, replace(jobs.AIR_DAILY, history=None))
+
+
+def stream_population_distinct(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the population table free of repeats, however late a repeat comes."""
+    return _stream(spark, data_dir, warehouse, pace, replace(jobs.POPULATION, history=None, admit=skip_bad_responses))
+
+
+def stream_forecast_distinct(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Flatten forecast steps as crowd responses land, and keep the forecast table free of repeats."""
+    return _stream(spark, data_dir, warehouse, pace, replace(jobs.FORECAST, history=None))
+
+
+def stream_weather_upsert(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Apply observations and corrections to the stored weather. An older fetch never overwrites a newer."""
+    return _stream(spark, data_dir, warehouse, pace, replace(jobs.WEATHER, admit=skip_bad_responses))
+
+
+def stream_event_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Let each good event poll replace its city's previous one."""
+    return _stream(spark, data_dir, warehouse, pace, jobs.EVENTS)
+
+
+def stream_warning_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each city's warnings at its newest good run, though a run's responses land one by one.
+
+    A late invalid response can disqualify the run on show, so earlier runs must stay at hand:
+    ``warning_runs`` holds the verdict on every run so far and ``warning_bulletins`` their records.
+    """
+    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), _WARNING) as table:
+        rejected, runs, bulletins = map(table.beside, (jobs.WARNINGS.rejected, WARNING_RUNS, WARNING_BULLETINS))
+
+        def apply(batch: DataFrame) -> None:
+            with cached(check_responses(batch, layouts.WARNING)) as checked:
+                record_rejected(rejected, checked)
+                listed = district_bulletins(checked, read_table(spark, data_dir, "district_grid"))
+                append_load(bulletins, listed, once_by=tuple(ORIGIN))
+                merge(runs, _judge_runs(summarise_runs(checked)), _judge_runs)
+                _show_newest_runs(table, runs, bulletins, runs.touched_by(checked))
+
+        follow(read_stream(spark, data_dir, layouts.WARNING.table, pace.files_per_batch), table, apply, pace)
+    return table.read()
+
+
+def stream_bounded_lateness(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace(), limit_minutes: int = 360
+) -> DataFrame:
+    """Distinct crowd readings from an endless stream, in state that does not grow with its age.
+
+    The price is that a reading is given up if it was fetched more than ``limit_minutes`` from its own
+    time, or if its response lands twice that far behind the newest. ``load_lateness`` shows what a
+    limit would cost, and the stream's ``lateness`` metric what it does cost.
+    """
+    path = table_path(warehouse or scratch_folder(spark, "warehouse"), "timely_population")
+    content = [name for name in schemas.POPULATION if name != "created_date"]
+    responses = read_stream(spark, data_dir, layouts.CROWD.table, pace.files_per_batch)
+    timely = F.abs(F.col("fetched_at") - F.col("conn_time")) <= F.lit(timedelta(minutes=limit_minutes))
+    # The watermark follows the fetch clock, which one misdated reading cannot push into the future.
+    # Timely copies of a reading are at most two limits apart.
+    readings = (
+        scan_population(check_responses(responses, layouts.CROWD))
+        .observe("lateness", F.count("*").alias("readings"), F.count_if(~timely).alias("given_up"))
+        .where(timely)
+        .select(*content, as_instant("fetched_at").alias("fetched"))
+        .withWatermark("fetched", f"{2 * limit_minutes} minutes")
+        .dropDuplicatesWithinWatermark(content)
+        .select(*content)
+    )
+    writer = readings.withColumn("day", day_of("conn_time")).writeStream.partitionBy("day")
+    run_stream(writer.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
+    return spark.read.schema(readings.schema).parquet(path).select(*content)
+
+
+def _stream(spark: SparkSession, data_dir: str, warehouse: str | None, pace: Pace, load: Load) -> DataFrame:
+    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), load.target) as table:
+        adopt_history(load, table, data_dir)
+        responses = read_stream(spark, data_dir, load.layout.table, pace.files_per_batch)
+        follow(responses, table, lambda batch: load_responses(load, table, batch, data_dir), pace)
+    return table.read()
+
+
+def _judge_runs(parts: DataFrame) -> DataFrame:
+    """One verdict per run from summaries of its parts. Seeing a part twice changes nothing."""
+    greatest = [F.max(name).alias(name) for name in ("polled_at", "failed", "has_records")]
+    runs = parts.groupBy(*RUN).agg(F.min("started_at").alias("started_at"), *greatest)
+    return runs.withColumn("reason", F.when(F.col("failed"), "run_failed").when(~F.col("has_records"), "empty"))
+
+
+def _show_newest_runs(table: Table, runs: Table, bulletins: Table, buckets: list[str]) -> None:
+    """Rebuild the warnings of the cities in ``buckets``, reading only the days their newest good runs span."""
+    usable = runs.stored(buckets).where(F.col("reason").isNull())
+    newest = latest_per_key(usable, ["city"], ["polled_at", "run_id"])
+    days = newest.select(F.explode(F.sequence(day_of("started_at"), day_of("polled_at"))).alias("created_date"))
+    shown = lookup(bulletins.stored(bulletins.touched_by(days)), newest.select(*RUN), RUN, "left_semi")
+    table.replace(shown, set(buckets) & set(table.partitions()))
