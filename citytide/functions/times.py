@@ -42,9 +42,9 @@ def run_clock(as_of: Moment | None = None, zone: str = FEED_ZONE) -> Column:
     return to_local_time(wall_clock("1970-01-01") + since_epoch, zone)
 
 
-def to_local_time(utc: ColumnOrName, zone: str = FEED_ZONE) -> Column:
-    """What the clock shows in ``zone`` when it shows ``utc`` in UTC."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def to_local_time(moment: ColumnOrName, zone: str = FEED_ZONE, source: str = "UTC") -> Column:
+    """What the clock shows in ``zone`` when it shows ``moment`` in the zone ``source``."""
+    return F.convert_timezone(F.lit(source), F.lit(zone), moment)
 
 
 def parse_day(text: ColumnOrName) -> Column:

@@ -17,6 +17,16 @@ def project_fields(rows: DataFrame, record: str, names: Mapping[str, str]) -> Da
     return rows.withColumns({name: F.col(f"{record}.`{field}`") for field, name in names.items()})
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Set columns that are costly to compute, such as a parsed body, through a one-row generator.
+
+    Spark pushes a filter through a plain projection by copying the expression into it, once for each
+    mention. It cannot push one through a generator.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def conform_types(rows: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Replace each named text column by what its reader, such as ``parse_int``, makes of it."""
     return rows.withColumns({name: read(name) for name, read in readers.items()})

@@ -6,6 +6,8 @@ weather before keeping one row. Here each side is reduced first, and only the su
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ from citytide.sinks.catalog import session_table
 DEFAULT_DISTRICT = "가람솔구"
 
 CONDITIONS = (TEMPERATURE, RAIN, HUMIDITY)
+SNAPSHOT_TABLES = ("population", "weather", "cultural_event", "area_district", "district_grid")
+
 _AIR_DETAIL = ("msradmcode", *AIR_VALUES)
 _AIR_SUMMARY = ("maxindex", "grade", "ozone", "pm10", "pm25")
 _CROWD_LEVEL = ("area_congest", "area_congest_msg")
@@ -115,14 +119,7 @@ def event_outlook(spark: SparkSession, data_dir: str, by_date: bool = False, who
     inputs = Inputs(spark, data_dir)
     latest = ["predict_date", "predict_time"] if by_date else ["predict_time", "predict_date"]
 
-    levels = inputs.forecasts().select("area_name", "fcst_time", "fcst_congest_level").distinct()
-    own_air = inputs.daily_air().withColumnRenamed("msrstename", "guname")
-    paired = join_on_time(inputs.with_district(levels, "city", how="inner"), own_air, "guname")
-    outlooks = latest_per_key(paired, ["area_name"], latest, ["fcst_congest_level"])
-
-    daily = inputs.table("population").select("*", _day_text())
-    last_of_day = latest_per_key(daily, ["area_name", "day"], ["conn_time", "created_date"])
-    area_days = last_of_day.select("area_name", "day", *_CROWD_LEVEL).join(outlooks, "area_name")
+    area_days = area_day_outlooks(spark, data_dir, latest)
     forecast = ("fcst_congest_level", *_AIR_SUMMARY)
     district_days = latest_per_key(area_days, ["guname", "day"], latest, ["area_name"]).select(
         "guname", "day", "area_name", *_CROWD_LEVEL, *forecast, *latest
@@ -136,6 +133,22 @@ def event_outlook(spark: SparkSession, data_dir: str, by_date: bool = False, who
     return best.select(*shown, F.lit(1).cast("long").alias("seq"), "predict_time")
 
 
+def area_day_outlooks(
+    spark: SparkSession, data_dir: str, latest: Sequence[str] = ("predict_date", "predict_time")
+) -> DataFrame:
+    """Each area's last crowd level of each ``day``, beside its ``latest`` forecast that meets its district's air."""
+    inputs = Inputs(spark, data_dir)
+    levels = inputs.forecasts().select("area_name", "fcst_time", "fcst_congest_level").distinct()
+    own_air = inputs.daily_air().withColumnRenamed("msrstename", "guname")
+    paired = join_on_time(inputs.with_district(levels, "city", how="inner"), own_air, "guname")
+    outlooks = latest_per_key(paired, ["area_name"], latest, ["fcst_congest_level"]).select(
+        "area_name", "guname", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY
+    )
+    daily = inputs.table("population").select("*", _day_text())
+    last_of_day = latest_per_key(daily, ["area_name", "day"], ["conn_time", "created_date"])
+    return last_of_day.select("area_name", "day", *_CROWD_LEVEL).join(outlooks, "area_name")
+
+
 def events_with_air(spark: SparkSession, data_dir: str, district: str = DEFAULT_DISTRICT) -> DataFrame:
     """A district's events beside each stored day of its air quality, whatever the events' own dates."""
     inputs = Inputs(spark, data_dir)
@@ -171,8 +184,7 @@ def left_join_snapshot(air: DataFrame, newest: DataFrame) -> DataFrame:
 
 def area_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's newest crowd level, with its district's newest temperature and one of its events."""
-    names = ("population", "weather", "cultural_event", "area_district", "district_grid")
-    return snapshot_areas(*map(Inputs(spark, data_dir).table, names))
+    return snapshot_areas(*map(Inputs(spark, data_dir).table, SNAPSHOT_TABLES))
 
 
 def snapshot_areas(

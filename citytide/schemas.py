@@ -44,8 +44,8 @@ def _landing(**request: DataType) -> Columns:
 CROWD_LEVELS = ("low", "normal", "busy", "crowded")
 BUSY_LEVELS = ("busy", "crowded")
 
-# Weather categories: temperature, rain in the hour, relative humidity and wind speed.
-TEMPERATURE, RAIN, HUMIDITY, WIND = "T1H", "RN1", "REH", "WSD"
+# Weather categories: temperature, rain in the hour, relative humidity, kind of precipitation and wind speed.
+CATEGORIES = TEMPERATURE, RAIN, HUMIDITY, PRECIPITATION, WIND = "T1H", "RN1", "REH", "PTY", "WSD"
 
 # The title that editors give to a listing that stands for no event.
 PLACEHOLDER_TITLE = "NONE"

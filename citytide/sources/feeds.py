@@ -65,7 +65,7 @@ def explode_forecast(records: DataFrame) -> DataFrame:
     issued = F.col("fcst_yn") == "Y"
     no_step = F.array(F.lit(None).cast(records.schema["steps"].dataType.elementType))
     steps = records.withColumn("step", F.explode(F.when(issued, F.col("steps")).otherwise(no_step)))
-    return _typed(steps.drop("steps"), "step", layouts.FORECAST_STEP)
+    return with_types(_texts(steps.drop("steps"), "step", layouts.FORECAST_STEP), layouts.FORECAST_STEP)
 
 
 def explode_records(responses: DataFrame, first: int = 1, last: int | None = None) -> DataFrame:
@@ -81,14 +81,21 @@ def explode_records(responses: DataFrame, first: int = 1, last: int | None = Non
     return exploded.withColumn("record_no", F.col("record_no") + first)
 
 
-def _scan(checked: DataFrame, layout: Layout) -> DataFrame:
-    rows = _typed(explode_records(checked), "record", layout.all_fields)
-    if layout.empty_is_null:
-        rows = empty_to_null(rows, [field.column for field in layout.all_fields if field.optional])
-    return stamp_load_time(rows)
+def record_texts(responses: DataFrame, layout: Layout) -> DataFrame:
+    """One row per record, with each field's text under the name of its column."""
+    texts = _texts(explode_records(responses), "record", layout.all_fields)
+    return empty_to_null(texts, [field.column for field in layout.all_fields]) if layout.empty_is_null else texts
 
 
-def _typed(rows: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame:
-    texts = project_fields(rows, record, {field.name: field.column for field in fields}).drop(record)
+def with_types(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Read the fields' columns by their formats. What cannot be read becomes null."""
     formatted = [field for field in fields if field.format and not field.format.stays_text]
     return conform_types(texts, {field.column: field.format.read for field in formatted})
+
+
+def _scan(checked: DataFrame, layout: Layout) -> DataFrame:
+    return stamp_load_time(with_types(record_texts(checked, layout), layout.all_fields))
+
+
+def _texts(rows: DataFrame, record: str, fields: Sequence[Field]) -> DataFrame:
+    return project_fields(rows, record, {field.name: field.column for field in fields}).drop(record)

@@ -70,6 +70,10 @@ class Layout:
     def all_fields(self) -> tuple[Field, ...]:
         return self.fields + self.conditional
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.column for field in self.all_fields]
+
     def only(self, *names: str) -> Layout:
         """This layout cut down to some fields, so that the parser can skip the others."""
         kept = tuple(field for field in self.all_fields if field.name in names)

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StructType
 from citytide.functions.payloads import decode_object, decoded_cleanly, json_fields, keep_number_spelling, nested_schema
 from citytide.functions.text import is_too_wide
 from citytide.operators.joins import lookup
+from citytide.operators.shaping import computed_once
 from citytide.operators.sizing import spread
 from citytide.schemas import TEXT, struct_of
 from citytide.sources.layouts import Field, Layout, runs_when_fetched
@@ -56,9 +57,8 @@ def read_envelopes(landing: DataFrame, layout: Layout) -> DataFrame:
         .when(fits, F.when(found.isNull() & F.lit(not layout.path_optional), "no_path"))
         .when(~has_shape, F.when(is_json, "no_path").otherwise("not_json"))
     )
-    return _computed_once(decoded, records=F.when(fits, found).when(has_shape, one_by_one), reason=reason).drop(
-        "_typed", "_loose"
-    )
+    records = F.when(fits, found).when(has_shape, one_by_one)
+    return computed_once(decoded, records=records, reason=reason).drop("_typed", "_loose")
 
 
 def check_responses(landing: DataFrame, layout: Layout) -> DataFrame:
@@ -72,7 +72,7 @@ def check_responses(landing: DataFrame, layout: Layout) -> DataFrame:
         return F.least(always, F.when(layout.condition(record), sometimes))
 
     first_fault = F.get(F.lit(list(RECORD_FAULTS)), F.array_min(F.transform("records", fault)))
-    checked = _computed_once(read_envelopes(landing, layout), reason=F.coalesce("reason", first_fault))
+    checked = computed_once(read_envelopes(landing, layout), reason=F.coalesce("reason", first_fault))
     return checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
@@ -149,13 +149,3 @@ def _fault_number(record: Column, fields: Sequence[Field], empty_is_null: bool)
 
 def _first_item_fault(items: Column, fields: Sequence[Field], empty_is_null: bool) -> Column:
     return F.array_min(F.transform(items, lambda item: _fault_number(item, fields, empty_is_null)))
-
-
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Set columns through a one-row generator.
-
-    Spark pushes a filter through a plain projection by copying the expression into it, which would
-    parse each body once per mention. It cannot push one through a generator.
-    """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def create(self) -> Folder:
         self._files.mkdirs(self._hadoop_path)
         return self
