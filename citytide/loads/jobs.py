@@ -13,6 +13,7 @@ from citytide import schemas
 from citytide.operators.places import lookup_station
 from citytide.operators.shaping import active_at
 from citytide.schemas import AIR_DAY_KEY, INT, LONG, ORIGIN, TEXT, TIME, WEATHER_KEY
+from citytide.session import side_by_side
 from citytide.sinks import modes
 from citytide.sinks.table import ByBucket, ByDay, Table, TableSpec
 from citytide.sources import feeds, layouts, validation
@@ -159,7 +160,10 @@ def adopt_history(load: Load, table: Table, data_dir: str) -> None:
 
 
 def load_responses(load: Load, table: Table, responses: DataFrame, data_dir: str) -> None:
-    """Check a batch of responses, record those turned away, and write the rows of the others."""
+    """Check a batch of responses, record those turned away, and write the rows of the others.
+
+    A new table first adopts the load's history. ``data_dir`` holds that history and the lookups.
+    """
     with cached(validation.check_responses(responses, load.layout)) as checked:
         load_checked(load, table, checked, data_dir)
 
@@ -167,11 +171,13 @@ def load_responses(load: Load, table: Table, responses: DataFrame, data_dir: str
 def load_checked(load: Load, table: Table, checked: DataFrame, data_dir: str) -> None:
     """Like :func:`load_responses`, for responses that are already checked and cached."""
     admitted = load.admit(checked)
-    record_rejected(table.beside(load.rejected), admitted)
+    preparations = partial(adopt_history, load, table, data_dir), partial(record_rejected, load, table, admitted)
+    side_by_side(table.spark, preparations)
     lookups = [read_table(checked.sparkSession, data_dir, name) for name in load.lookups]
     load.write(table, load.scan(admitted, *lookups))
 
 
-def record_rejected(rejected: Table, judged: DataFrame) -> None:
-    """File each response that has a ``reason``, once however often it is loaded."""
-    modes.append_load(rejected, judged.where(F.col("reason").isNotNull()), once_by=["response_id"])
+def record_rejected(load: Load, table: Table, judged: DataFrame) -> None:
+    """File each response that has a ``reason`` beside the table, once however often it is loaded."""
+    turned_away = judged.where(F.col("reason").isNotNull())
+    modes.append_load(table.beside(load.rejected), turned_away, once_by=["response_id"])

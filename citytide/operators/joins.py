@@ -18,19 +18,23 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 # At most this many keys are split, which bounds the list sent to every task. Any other key holds
 # less than one ten-thousandth of the rows and is joined whole.
 _MOST_HOT_KEYS = 10_000
-_COPIES_PER_PIECE = 50_000
+_FAN_OUT_SLICES = 16
+_MOST_COPIES = 4096
 
 
 def lookup(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
-    """Join ``facts``, in which any key may be hot, to ``other`` on equal ``keys`` and ``where``.
+    """Join ``facts``, in which any key may be hot, to the few rows per key of ``other``.
 
     ``other`` is broadcast if its size allows. Lookups grow with the number of cities, so beyond that
     size the join is shuffled, with hot keys split by :func:`salted_join`.
     """
     if fits_broadcast(other):
         return _join(facts, F.broadcast(other), keys, how, where)
+    if fits_broadcast(facts):
+        # All the facts together are too few to overload a task.
+        return _join(facts, other, keys, how, where)
     return salted_join(facts, other, keys, how, where)
 
 
@@ -45,11 +49,14 @@ def salted_join(
     """
     per_slice = int(facts.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     slices = F.least(F.ceil(F.col("_rows") / per_slice), F.lit(task_count(facts)))
+    row_hash = F.xxhash64(*facts.columns)
+    # Through the hash the count needs the same columns as the join, so both read the same earlier
+    # shuffles. With fewer columns Spark would compute the facts a second time from their source.
     hot = F.broadcast(
         facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.count("*").alias("_rows"), F.max(row_hash).alias("_tie"))
         .where(F.col("_rows") > per_slice)
-        .orderBy(F.desc("_rows"), *keys)
+        .orderBy(F.desc("_rows"), "_tie", *keys)
         .limit(_MOST_HOT_KEYS)
         .select(F.struct(*keys).alias("_hot"), slices.alias("_slices"))
     )
@@ -59,12 +66,24 @@ def salted_join(
         marked = rows.join(hot, F.struct(*keys) == F.col("_hot"), "left")
         return marked.withColumn("_slice", number).drop("_hot", "_slices")
 
-    one = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_slices"))
+    one = F.pmod(F.xxhash64(row_hash, F.spark_partition_id()), F.col("_slices"))
     every = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
     dealt = with_slice(facts, F.coalesce(one, F.lit(0)))
     return _join(dealt, with_slice(other, every), [*keys, "_slice"], how, where).drop("_slice")
 
 
+def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of distinct ``rows`` whose result is much larger than either side.
+
+    Spark sizes tasks by their input, and would leave a key's whole product to one of them. Here every
+    key's rows are dealt to several tasks, whichever side it is hot on.
+    """
+    dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), _FAN_OUT_SLICES))
+    copied = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_FAN_OUT_SLICES - 1))))
+    sliced = [*keys, "_slice"]
+    return _join(dealt.repartition(task_count(rows), *sliced), copied, sliced, "inner", None).drop("_slice")
+
+
 def _join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of its second table: {how!r}")
@@ -95,7 +114,7 @@ def interval_join(
     """
     days = points.select(*keys, day).distinct()
     covered = lookup(ranges, days, keys, "inner", within(day, start, end, closed))
-    return lookup(points, covered, [*keys, day], "inner")
+    return fan_out_join(points, covered, [*keys, day])
 
 
 def as_of_join(
@@ -117,15 +136,16 @@ def as_of_join(
     return joined.drop("_hour", "_last_moment")
 
 
-def repeat_rows(rows: DataFrame, copies: Column, columns: Sequence[str]) -> DataFrame:
-    """Return ``columns`` of each row ``copies`` times.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Identical rows as one row with their number of ``copies``, for a join that has to keep repeats.
 
-    This lets a join that must keep repeats run on distinct rows and their counts. Large counts are
-    cut into pieces and shuffled first, so no task writes out a whole group of copies.
+    A very large group stays several rows, told apart by ``piece``, so that no one task restores it.
     """
-    pieces = rows.where(copies > 0).select(
-        *columns, F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_PIECE))).alias("_left")
-    )
-    size = F.least("_left", F.lit(_COPIES_PER_PIECE)).cast("int")
-    shuffled = pieces.repartition(task_count(rows), *columns, "_left")
-    return shuffled.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).select(*columns)
+    left = F.explode(F.sequence(F.col("count"), F.lit(1), F.lit(-_MOST_COPIES)))
+    pieces = rows.groupBy(*rows.columns).count().select(*rows.columns, left.alias("piece"))
+    return pieces.withColumn("copies", F.least("piece", F.lit(_MOST_COPIES)).cast("int"))
+
+
+def restore_copies(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo :func:`count_copies`: the ``columns`` of each row, ``copies`` times."""
+    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(*columns)

@@ -14,9 +14,11 @@ from citytide.schemas import CELL
 
 
 def lookup_area(rows: DataFrame, area_district: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``guname``, the district of ``area_name``. With ``inner``, rows without one are dropped."""
-    known = area_district.select("area_name", "guname").where(F.col("guname").isNotNull())
-    return lookup(rows, known, ["area_name"], how)
+    """Add ``guname``, the district of ``area_name``, and any other column of ``area_district``.
+
+    With ``inner``, rows without a district are dropped.
+    """
+    return lookup(rows, area_district.where(F.col("guname").isNotNull()), ["area_name"], how)
 
 
 def lookup_district(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,15 @@ def drop_sentinel(rows: DataFrame, name: str, sentinel: str) -> DataFrame:
     return rows.where(F.col(name) != sentinel)
 
 
+def with_values(rows: DataFrame, *names: str) -> DataFrame:
+    """Rows in which none of these columns is null. Unlike ``dropna``, this reaches the scan.
+
+    Spark adds such filters to the keys of an inner join. Stating them on rows that are read twice
+    keeps both readings identical, so that they share one scan and shuffle.
+    """
+    return rows.where(reduce(and_, [F.col(name).isNotNull() for name in names]))
+
+
 def distinct_rows(rows: DataFrame, stamp: str = "created_date") -> DataFrame:
     """One of each set of rows that differ only in ``stamp``, with the earliest stamp."""
     content = [name for name in rows.columns if name != stamp]

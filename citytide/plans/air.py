@@ -12,7 +12,7 @@ from citytide.functions.times import HOUR, hour_start, hours_from
 from citytide.operators.joins import lookup
 from citytide.operators.places import lookup_district
 from citytide.operators.sequences import trailing_day_totals, with_previous
-from citytide.operators.shaping import conform_types
+from citytide.operators.shaping import conform_types, with_values
 from citytide.plans.inputs import Inputs
 from citytide.schemas import AIR_DAY_KEY, AIR_KEY, AIR_MEASURES, CELL, HUMIDITY, RAIN, TEMPERATURE, WIND
 
@@ -88,7 +88,8 @@ def pm25_imputation_model(spark: SparkSession, data_dir: str, min_pairs: int = 1
 
     A district gives no estimate if it has fewer than ``min_pairs`` complete readings, or a constant pm10.
     """
-    readings = _measured(spark, data_dir, "pm10", "pm25").select(*AIR_KEY, "pm10", "pm25").dropna(subset="pm10")
+    dust = _measured(spark, data_dir, "pm10", "pm25").select(*AIR_KEY, "pm10", "pm25")
+    readings = with_values(dust, "msrstename", "pm10")
     enough = (F.count("*") >= min_pairs) & (F.min("pm10") < F.max("pm10"))
     lines = (
         readings.where(F.col("pm25").isNotNull())

@@ -12,7 +12,7 @@ from citytide.operators.joins import lookup
 from citytide.operators.latest import ascending, descending, latest_per_key, top_per_key
 from citytide.operators.quantiles import median_of, ranked_values
 from citytide.operators.sequences import spells
-from citytide.operators.shaping import value_if
+from citytide.operators.shaping import value_if, with_values
 from citytide.plans.inputs import Inputs, is_busy
 from citytide.schemas import CELL, RAIN
 from citytide.sinks.catalog import named_table
@@ -47,11 +47,8 @@ def crowd_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def crowd_surges(spark: SparkSession, data_dir: str, factor: float = 1.5, min_peers: int = 5) -> DataFrame:
     """Readings of at least ``factor`` times the median size for their area and hour of the day."""
     keys = ("area_name", "hour_of_day")
-    readings = (
-        Inputs(spark, data_dir)
-        .sized_readings()
-        .select("area_name", "conn_time", F.hour("conn_time").alias("hour_of_day"), "size")
-    )
+    hourly = Inputs(spark, data_dir).sized_readings().withColumn("hour_of_day", F.hour("conn_time"))
+    readings = with_values(hourly.select(*keys, "conn_time", "size"), *keys)
     size, usual = F.col("size"), F.col("usual_size")
     norms = (
         ranked_values(readings, keys, "size")

@@ -6,13 +6,13 @@ weather before keeping one row. Here each side is reduced first, and only the su
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.functions.times import date_and_time_parts, day_of
-from citytide.operators.joins import interval_join, lookup, repeat_rows, within
+from citytide.functions.times import date_and_time_parts, day_of, moment_of, second_of_day
+from citytide.operators.joins import count_copies, fan_out_join, interval_join, lookup, restore_copies, within
 from citytide.operators.latest import (
     ascending,
     first_per_key,
@@ -34,7 +34,7 @@ from citytide.operators.shaping import (
     project_joined,
 )
 from citytide.plans.inputs import Inputs
-from citytide.schemas import AIR_VALUES, CELL, EVENT_FIELDS, HUMIDITY, PLACEHOLDER_TITLE, RAIN, TEMPERATURE
+from citytide.schemas import AIR_DAY_KEY, AIR_VALUES, CELL, EVENT_FIELDS, HUMIDITY, PLACEHOLDER_TITLE, RAIN, TEMPERATURE
 from citytide.sinks.catalog import session_table
 
 DEFAULT_DISTRICT = "가람솔구"
@@ -71,13 +71,11 @@ def event_crowding(
     Readings that look alike in the result are joined once, with their count, and multiplied afterwards.
     """
     inputs = Inputs(spark, data_dir)
-    alike = inputs.table("population").groupBy("area_name", _day_text(), *_CROWD_LEVEL)
-    readings = inputs.with_district(alike.agg(F.count("*").alias("readings")), how="inner")
+    alike = count_copies(inputs.table("population").select("area_name", _day_text(), *_CROWD_LEVEL))
     listed = ("title", "guname", "place", "strtdate", "end_date")
-    events = inputs.table("cultural_event").groupBy(*listed, "is_free").agg(F.count("*").alias("listings"))
-    pairs = interval_join(readings, _with_opening(events, whole_days), ["guname"], "day", "opening", "end_date")
-    rows = repeat_rows(pairs, F.col("readings") * F.col("listings"), [*listed, *_CROWD_LEVEL, "is_free", "area_name"])
-    return session_table(rows, view)
+    events = _with_opening(inputs.table("cultural_event").select(*listed, "is_free"), whole_days)
+    pairs = interval_join(inputs.with_district(alike, how="inner"), events, ["guname"], "day", "opening", "end_date")
+    return session_table(restore_copies(pairs, [*listed, *_CROWD_LEVEL, "is_free", "area_name"]), view)
 
 
 def forecast_air(spark: SparkSession, data_dir: str, view: str = "forecast_air") -> DataFrame:
@@ -88,21 +86,22 @@ def forecast_air(spark: SparkSession, data_dir: str, view: str = "forecast_air")
     """
     inputs = Inputs(spark, data_dir)
     air = lookup_district(inputs.daily_air(), inputs.table("district_grid"), "city", on="msrstename", how="inner")
-    alike = inputs.forecasts().groupBy("area_name", "fcst_time", "fcst_yn", "fcst_congest_level")
-    forecasts = inputs.with_district(alike.agg(F.count("*").alias("forecasts")), "city", how="inner")
-    pairs = join_on_time(forecasts, air, "city")
+    alike = count_copies(_at_air_times(inputs).select("area_name", "fcst_time", "fcst_yn", "fcst_congest_level"))
+    pairs = join_on_time(inputs.with_district(alike, "city", how="inner"), air, "city", fan_out_join)
     shown = ("area_name", "msrstename", "fcst_yn", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY)
-    return session_table(repeat_rows(pairs, F.col("forecasts"), shown), view)
+    return session_table(restore_copies(pairs, shown), view)
 
 
-def join_on_time(forecasts: DataFrame, air: DataFrame, place: str) -> DataFrame:
+def join_on_time(
+    forecasts: DataFrame, air: DataFrame, place: str, join: Callable[..., DataFrame] = DataFrame.join
+) -> DataFrame:
     """Pair forecasts with the air rows of the same ``place`` column measured at their target time.
 
     Adds that time as the texts ``predict_date`` and ``predict_time``.
     """
     day, time = date_and_time_parts("fcst_time")
     targets = forecasts.withColumns({"msr_date": day, "msr_time": time})
-    pairs = targets.join(air.drop("created_date"), [place, "msr_date", "msr_time"])
+    pairs = join(targets, air.drop("created_date"), [place, "msr_date", "msr_time"])
     return pairs.withColumns({"predict_date": F.col("msr_date").cast("string"), "predict_time": F.col("msr_time")})
 
 
@@ -138,7 +137,7 @@ def area_day_outlooks(
 ) -> DataFrame:
     """Each area's last crowd level of each ``day``, beside its ``latest`` forecast that meets its district's air."""
     inputs = Inputs(spark, data_dir)
-    levels = inputs.forecasts().select("area_name", "fcst_time", "fcst_congest_level").distinct()
+    levels = _at_air_times(inputs).select("area_name", "fcst_time", "fcst_congest_level").distinct()
     own_air = inputs.daily_air().withColumnRenamed("msrstename", "guname")
     paired = join_on_time(inputs.with_district(levels, "city", how="inner"), own_air, "guname")
     outlooks = latest_per_key(paired, ["area_name"], latest, ["fcst_congest_level"]).select(
@@ -218,6 +217,14 @@ def left_join_chain(
     return joined.select(*area, "base_date", "base_time", "temp", "codename", "title", "date_range", "place")
 
 
+def _at_air_times(inputs: Inputs) -> DataFrame:
+    """Forecasts for a time of day at which some daily air was measured; most are dropped before any shuffle."""
+    closing = inputs.table("air_history").groupBy(*AIR_DAY_KEY).agg(F.max("msr_time").alias("msr_time"))
+    # A day has 86,400 seconds, however large the tables are.
+    seconds = F.broadcast(closing.select(second_of_day(moment_of("msr_date", "msr_time")).alias("second")).distinct())
+    return inputs.forecasts().join(seconds, second_of_day("fcst_time") == F.col("second"), "left_semi")
+
+
 def _day_text() -> Column:
     return day_of("conn_time").cast("string").alias("day")
 

@@ -79,7 +79,7 @@ class Inputs:
 
     def with_district(self, rows: DataFrame, *grid_columns: str, how: str = "left") -> DataFrame:
         """Add the ``guname`` of each row's area, and any of its district's ``city``, ``nx`` and ``ny``."""
-        placed = lookup_area(rows, self.table("area_district"), how)
-        if not grid_columns:
-            return placed
-        return lookup_district(placed, self.table("district_grid"), *grid_columns, how=how)
+        areas = self.table("area_district")
+        if grid_columns:
+            areas = lookup_district(areas, self.table("district_grid"), *grid_columns, how=how)
+        return lookup_area(rows, areas, how)

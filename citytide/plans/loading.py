@@ -129,6 +129,5 @@ def area_snapshot_from_feeds(spark: SparkSession, data_dir: str, warehouse: str
 
 def _load(spark: SparkSession, data_dir: str, warehouse: str | None, load: Load) -> DataFrame:
     with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), load.target) as table:
-        adopt_history(load, table, data_dir)
         load_responses(load, table, read_table(spark, data_dir, load.layout.table), data_dir)
     return table.read()

@@ -90,11 +90,11 @@ def stream_warning_snapshot(
     ``warning_runs`` holds the verdict on every run so far and ``warning_bulletins`` their records.
     """
     with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), _WARNING) as table:
-        rejected, runs, bulletins = map(table.beside, (jobs.WARNINGS.rejected, WARNING_RUNS, WARNING_BULLETINS))
+        runs, bulletins = table.beside(WARNING_RUNS), table.beside(WARNING_BULLETINS)
 
         def apply(batch: DataFrame) -> None:
             with cached(check_responses(batch, layouts.WARNING)) as checked:
-                record_rejected(rejected, checked)
+                record_rejected(jobs.WARNINGS, table, checked)
                 listed = district_bulletins(checked, read_table(spark, data_dir, "district_grid"))
                 append_load(bulletins, listed, once_by=tuple(ORIGIN))
                 merge(runs, _judge_runs(summarise_runs(checked)), _judge_runs)
