@@ -145,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--data", required=True, help="folder that holds the input tables")
         sub.add_argument("--master", help="Spark master, unless spark-submit gives one")
         if settable:
-            sub.add_argument("--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=settable)
+            sub.add_argument(
+                "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=settable
+            )
         return sub
 
     poll = command("poll", _poll, "call the feeds once and land the responses", "a row range or page to ask for")

@@ -100,10 +100,6 @@ def time_of_day(moment: ColumnOrName) -> Column:
     return F.substring(column(moment).cast("string"), 12, 8)
 
 
-def second_of_day(moment: ColumnOrName) -> Column:
-    return F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
-
-
 def date_and_time_parts(moment: ColumnOrName) -> tuple[Column, Column]:
     return day_of(moment), time_of_day(moment)
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.functions.times import HOUR, Moment, hour_start, run_clock, wall_clock
+from citytide.functions.times import HOUR, Moment, hour_start, wall_clock
 from citytide.loads.jobs import FORECAST, adopt_history, load_checked
 from citytide.operators.shaping import distinct_rows
 from citytide.schemas import LONG, TIME
@@ -19,6 +19,7 @@ from citytide.sources.validation import check_responses
 from citytide.storage import cached
 
 _SLOT = {"slot_start": TIME, "responses": LONG, "skipped": LONG, "rows_added": LONG}
+_SLOT_STATE = ["slot_start", "responses"]
 STARTED_SLOTS = TableSpec("forecast_slots_started", _SLOT, ByDay("slot_start"))
 FINISHED_SLOTS = TableSpec("forecast_slots", _SLOT, ByDay("slot_start"))
 
@@ -28,27 +29,29 @@ def catch_up(
 ) -> DataFrame:
     """Replay the clock hours of crowd responses that the ledger lacks, oldest first; return the ledger.
 
-    Only hours that have ended by ``until`` (default: now) are replayed, since a finished slot is never
-    looked at again. Each step takes several slots in one merge, and credits a new row to the first
-    slot that brought it, so the ledger is the same for any ``slots_per_step``.
+    ``until`` stops after the last hour that has ended by then. Each step takes several slots in one
+    merge and credits a new row to the first slot that brought it, so the ledger is the same for any
+    ``slots_per_step``. A finished slot in which more responses have landed since is replayed again.
     """
-    slot = hour_start("fetched_at")
+    slot, fetched = hour_start("fetched_at"), F.col("fetched_at")
     responses = read_table(spark, data_dir, FORECAST.layout.table)
+    if until is not None:
+        responses = responses.where(fetched < hour_start(wall_clock(until)))
     with open_table(spark, warehouse, FORECAST.target) as table:
         adopt_history(FORECAST, table, data_dir)
         started, finished = table.beside(STARTED_SLOTS), table.beside(FINISHED_SLOTS)
-        ended = responses.select(slot.alias("slot_start")).where(F.col("slot_start") + F.lit(HOUR) <= run_clock(until))
-        pending = ended.distinct().join(finished.read(), "slot_start", "left_anti")
+        landed = responses.groupBy(slot.alias("slot_start")).agg(F.count("*").alias("responses"))
+        pending = landed.join(finished.read(), _SLOT_STATE, "left_anti")
         for step in _in_steps(sorted(row.slot_start for row in pending.collect()), slots_per_step):
             slots = [wall_clock(start) for start in step]
-            fetched = F.col("fetched_at")
             batch = responses.where((fetched >= slots[0]) & (fetched < slots[-1] + F.lit(HOUR)) & slot.isin(slots))
             with cached(check_responses(batch, FORECAST.layout)) as checked:
                 # The counts are filed before the merge, after which every row would look old.
-                append_load(started, _slot_counts(checked, table), once_by=["slot_start"])
+                append_load(started, _slot_counts(checked, table), once_by=_SLOT_STATE)
                 load_checked(FORECAST, table, checked, data_dir)
-            finished.append(started.read().where(F.col("slot_start").isin(slots)))
-    return finished.read()
+            append_load(finished, started.read().where(F.col("slot_start").isin(slots)), once_by=_SLOT_STATE)
+    totals = F.max("responses"), F.max("skipped"), F.sum("rows_added")
+    return finished.read().groupBy("slot_start").agg(*totals).toDF(*_SLOT)
 
 
 def _slot_counts(checked: DataFrame, table: Table) -> DataFrame:

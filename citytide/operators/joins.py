@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, slot_number
 from citytide.operators.sequences import with_next
-from citytide.operators.sizing import fits_broadcast, task_count
+from citytide.operators.shaping import with_values
+from citytide.operators.sizing import estimated_bytes, fits_broadcast, task_count
 
-ROWS_PER_SLICE_SETTING = "spark.citytide.join.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE = "spark.citytide.join.rowsPerSlice", 100_000
+FAN_OUT_SETTING, DEFAULT_FAN_OUT = "spark.citytide.join.fanOutSlices", 4
 
 # At most this many keys are split, which bounds the list sent to every task. Any other key holds
 # less than one ten-thousandth of the rows and is joined whole.
 _MOST_HOT_KEYS = 10_000
-_FAN_OUT_SLICES = 16
+_TYPICAL_ROW_BYTES = 32
 _MOST_COPIES = 4096
 
 
@@ -32,7 +33,7 @@ def lookup(
     """
     if fits_broadcast(other):
         return _join(facts, F.broadcast(other), keys, how, where)
-    if fits_broadcast(facts):
+    if estimated_bytes(facts) <= _rows_per_slice(facts) * _TYPICAL_ROW_BYTES:
         # All the facts together are too few to overload a task.
         return _join(facts, other, keys, how, where)
     return salted_join(facts, other, keys, how, where)
@@ -44,17 +45,14 @@ def salted_join(
     """A shuffled join that deals the facts of each hot key to several tasks.
 
     A count of the keys finds the hot ones. Only their rows of ``other`` are copied, once per slice.
-    The slice depends on a row's values and input partition but not on row order, so a task that
-    is run again deals its rows the same way, and identical rows still spread.
     """
-    per_slice = int(facts.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    per_slice = _rows_per_slice(facts)
     slices = F.least(F.ceil(F.col("_rows") / per_slice), F.lit(task_count(facts)))
-    row_hash = F.xxhash64(*facts.columns)
     # Through the hash the count needs the same columns as the join, so both read the same earlier
     # shuffles. With fewer columns Spark would compute the facts a second time from their source.
     hot = F.broadcast(
         facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.max(row_hash).alias("_tie"))
+        .agg(F.count("*").alias("_rows"), F.max(F.xxhash64(*facts.columns)).alias("_tie"))
         .where(F.col("_rows") > per_slice)
         .orderBy(F.desc("_rows"), "_tie", *keys)
         .limit(_MOST_HOT_KEYS)
@@ -66,22 +64,42 @@ def salted_join(
         marked = rows.join(hot, F.struct(*keys) == F.col("_hot"), "left")
         return marked.withColumn("_slice", number).drop("_hot", "_slices")
 
-    one = F.pmod(F.xxhash64(row_hash, F.spark_partition_id()), F.col("_slices"))
-    every = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
-    dealt = with_slice(facts, F.coalesce(one, F.lit(0)))
-    return _join(dealt, with_slice(other, every), [*keys, "_slice"], how, where).drop("_slice")
+    dealt = with_slice(facts, F.coalesce(_one_slice(facts, F.col("_slices")), F.lit(0)))
+    copied = with_slice(other, _every_slice(F.coalesce("_slices", F.lit(1))))
+    return _join(dealt, copied, [*keys, "_slice"], how, where).drop("_slice")
 
 
-def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of distinct ``rows`` whose result is much larger than either side.
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join, whose result is much larger than either side.
 
-    Spark sizes tasks by their input, and would leave a key's whole product to one of them. Here every
-    key's rows are dealt to several tasks, whichever side it is hot on.
+    Spark sizes tasks by their input, and would leave a key's whole product to one of them. Here each
+    side of every key is cut into slices, and each pair of slices is joined on its own.
     """
-    dealt = rows.withColumn("_slice", F.pmod(F.hash(*rows.columns), _FAN_OUT_SLICES))
-    copied = other.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(_FAN_OUT_SLICES - 1))))
-    sliced = [*keys, "_slice"]
-    return _join(dealt.repartition(task_count(rows), *sliced), copied, sliced, "inner", None).drop("_slice")
+    count = F.lit(int(left.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))))
+    sliced = [*keys, "_left_slice", "_right_slice"]
+
+    def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        copied = rows.withColumn(own, _one_slice(rows, count)).withColumn(opposite, _every_slice(count))
+        return copied.repartition(task_count(rows), *sliced)
+
+    sides = dealt(left, "_left_slice", "_right_slice"), dealt(right, "_right_slice", "_left_slice")
+    return _join(*sides, sliced, "inner", None).drop("_left_slice", "_right_slice")
+
+
+def _one_slice(rows: DataFrame, count: Column) -> Column:
+    """A row's slice, from its values and its input partition, so that identical rows spread too.
+
+    Row order plays no part, so a task that is run again deals its rows the same way.
+    """
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count).cast("int")
+
+
+def _every_slice(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
+
+
+def _rows_per_slice(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
 def _join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
@@ -112,6 +130,7 @@ def interval_join(
     Ranges are compared with the distinct days of their key, never with the points themselves, and
     the rest is an equality join. A range that runs for decades costs only the days that have data.
     """
+    points = with_values(points, *keys, day)
     days = points.select(*keys, day).distinct()
     covered = lookup(ranges, days, keys, "inner", within(day, start, end, closed))
     return fan_out_join(points, covered, [*keys, day])

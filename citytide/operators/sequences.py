@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import DAY, day_of, slot_number
+from citytide.operators.shaping import with_values
 
 
 def with_previous(
@@ -155,13 +156,13 @@ def spells(
 def versions(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """The periods in which each key's ``value`` stayed the same. Nulls equal each other.
 
-    Takes one row per key and time. Returns the keys, ``version_no`` from 1, the value,
+    Takes one row per key and time, neither null. Returns the keys, ``version_no`` from 1, the value,
     ``valid_from`` and ``valid_to``, which is null for the current version.
     """
     day = Window.partitionBy(*keys, "_day").orderBy(time)
     differs = (F.row_number().over(day) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(day))
     daily = (
-        rows.select(*keys, time, value, day_of(time).alias("_day"))
+        with_values(rows.select(*keys, time, value, day_of(time).alias("_day")), *keys, "_day")
         .withColumn("_differs", differs)
         .where("_differs")
         .withColumns({"_number": F.row_number().over(day), "_until": F.lead(time).over(day)})

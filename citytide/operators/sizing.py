@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
 
+from pyspark.sql import DataFrame
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+_SPLIT_BELOW_BYTES_PER_CORE = 4 * 1024**2
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size figure, which assumes that filters and aggregates remove nothing."""
+    """The size that ``explain("cost")`` shows, which assumes that filters and aggregates remove nothing."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks a step should have when its input size says nothing about its work."""
-    return max(_settings(rows).numShufflePartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -30,6 +33,6 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     JSON compresses so well that a file too small for Spark to split can still take long to parse.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SPLIT_BELOW_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, unique_key)

@@ -29,7 +29,8 @@ def event_conditions_now(spark: SparkSession, data_dir: str, as_of: Moment = "20
 
     air = newest(inputs.table("air_history"), ["msrstename"], "msr_date", "msr_time")
     categories = (TEMPERATURE, RAIN)
-    values = newest(filter_categories(inputs.table("weather"), categories), [*CELL, "category"], "base_date", "base_time")
+    observed = filter_categories(inputs.table("weather"), categories)
+    values = newest(observed, [*CELL, "category"], "base_date", "base_time")
     weather = join_grid(pivot_measures(values, CELL, categories), inputs.table("district_grid"), "guname")
     areas = latest_per_area(inputs.table("population").where(F.col("conn_time") <= now))
     districts = inputs.with_district(areas.select("area_name", "area_congest"), how="inner").groupBy("guname")

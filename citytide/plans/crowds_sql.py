@@ -39,16 +39,19 @@ BUSIEST_AREAS_DAILY = f"""
         area_name, peak_people, peak_time
     FROM peaks JOIN {AREA_PLACES} USING (area_name) WHERE city IS NOT NULL QUALIFY place_no <= 3"""
 
+_GRAINS = {"area": "city, guname, area_name,", "district": "city, guname,", "city": "city,", "all": ""}
+
 CROWD_ROLLUP = " UNION ALL BY NAME ".join(
     f"""SELECT '{grain}' AS grain, conn_time::DATE AS reading_day, {keys} count(*) AS readings, avg(size) AS mean_size,
         sum(size * r.male_rate) FILTER (size > 0 AND r.male_rate BETWEEN 0 AND 100)
             / sum(size) FILTER (size > 0 AND r.male_rate BETWEEN 0 AND 100) AS male_rate
     FROM {SIZED_READINGS} r LEFT JOIN {AREA_PLACES} USING (area_name) GROUP BY {keys} reading_day"""
-    for grain, keys in (("area", "city, guname, area_name,"), ("district", "city, guname,"), ("city", "city,"), ("all", ""))
+    for grain, keys in _GRAINS.items()
 )
 
 RAIN_EFFECT_ON_CROWDS = f"""
-    SELECT area_name, count(*) FILTER (obsr_value > 0) AS wet_readings, count(*) FILTER (obsr_value <= 0) AS dry_readings,
+    SELECT area_name,
+        count(*) FILTER (obsr_value > 0) AS wet_readings, count(*) FILTER (obsr_value <= 0) AS dry_readings,
         avg(size) FILTER (obsr_value > 0) AS wet_mean, avg(size) FILTER (obsr_value <= 0) AS dry_mean,
         wet_mean / nullif(dry_mean, 0) AS wet_to_dry
     FROM {SIZED_READINGS} JOIN {AREA_PLACES} USING (area_name) JOIN {OBSERVATIONS} USING (nx, ny)

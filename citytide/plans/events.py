@@ -53,7 +53,9 @@ def event_crowd_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     area_days = (
         inputs.readings()
         .groupBy("area_name", day_of("conn_time").alias("day"))
-        .agg(F.count("*").alias("count"), F.count_if(is_busy()).alias("busy"), F.max("area_population_max").alias("peak"))
+        .agg(
+            F.count("*").alias("count"), F.count_if(is_busy()).alias("busy"), F.max("area_population_max").alias("peak")
+        )
         .withColumn("day_before", F.lag("day").over(Window.partitionBy("area_name").orderBy("day")))
     )
     district_days = (

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, day_of, slot_number
+from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_per_key
 from citytide.operators.shaping import value_if
 from citytide.plans.inputs import Inputs, midpoint
-from citytide.schemas import FORECAST_KEY
+from citytide.schemas import FORECAST_BOUNDS, FORECAST_KEY, POPULATION_BOUNDS
 from citytide.sinks.modes import publish
 from citytide.sinks.table import ByDay
 
@@ -20,10 +23,10 @@ _SKETCH_BITS = 16
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far forecast crowd sizes missed, per area and hours ahead. A positive error is too many people."""
     lead = F.col("hour") - slot_number("conn_time", HOUR)
-    miss = midpoint("min_predict_population", "max_predict_population") - midpoint()
+    miss = midpoint(*FORECAST_BOUNDS) - midpoint(*POPULATION_BOUNDS)
     error = F.col("error")
     return (
-        _with_outcome(Inputs(spark, data_dir))
+        _with_outcome(Inputs(spark, data_dir), FORECAST_BOUNDS, POPULATION_BOUNDS)
         .select("area_name", lead.cast("int").alias("lead_hours"), miss.alias("error"))
         .dropna()
         .groupBy("area_name", "lead_hours")
@@ -40,7 +43,8 @@ def forecast_level_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crowd level came true for each forecast level, per city, as counts and as shares."""
     inputs = Inputs(spark, data_dir)
     levels = ["fcst_congest_level", "area_congest"]
-    areas = _with_outcome(inputs).dropna(subset=levels).groupBy("area_name", *levels).count()
+    pairs = _with_outcome(inputs, ["fcst_congest_level"], ["area_congest"]).dropna(subset=levels)
+    areas = pairs.groupBy("area_name", *levels).count()
     cities = inputs.with_district(areas, "city").groupBy("city", *levels).agg(F.sum("count").alias("pairs"))
     forecast_alike = Window.partitionBy("city", "fcst_congest_level")
     return cities.withColumn("share", F.col("pairs") / F.sum("pairs").over(forecast_alike))
@@ -49,7 +53,7 @@ def forecast_level_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_district_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's newest forecast for each time, beside the air measured in its own district just then."""
     inputs = Inputs(spark, data_dir)
-    shown = ("conn_time", "fcst_congest_level", "min_predict_population", "max_predict_population")
+    shown = ("conn_time", "fcst_congest_level", *FORECAST_BOUNDS)
     forecasts = inputs.with_district(newest_forecasts(inputs.forecasts()).select("area_name", "fcst_time", *shown))
     air = inputs.air_readings().select(
         F.col("msrstename").alias("guname"), F.col("measured_at").alias("fcst_time"), "grade", "pm10", "pm25"
@@ -84,10 +88,10 @@ def newest_forecasts(forecasts: DataFrame) -> DataFrame:
     return latest_per_key(forecasts, ["area_name", "fcst_time"], ["conn_time", "created_date"])
 
 
-def _with_outcome(inputs: Inputs) -> DataFrame:
-    """Each forecast with its area's last reading in the clock ``hour`` that it was for."""
-    forecasts = latest_per_key(inputs.forecasts(), FORECAST_KEY).withColumn("hour", slot_number("fcst_time", HOUR))
+def _with_outcome(inputs: Inputs, predicted: Sequence[str], observed: Sequence[str]) -> DataFrame:
+    """Columns of each forecast, and of its area's last reading in the clock ``hour`` that it was for."""
+    current = latest_per_key(inputs.forecasts(), FORECAST_KEY)
+    forecasts = current.select("area_name", "conn_time", slot_number("fcst_time", HOUR).alias("hour"), *predicted)
     readings = inputs.table("population").withColumn("hour", slot_number("conn_time", HOUR))
     outcomes = latest_per_key(readings, ["area_name", "hour"], ["conn_time", "created_date"])
-    observed = ("area_congest", "area_population_min", "area_population_max")
-    return forecasts.join(outcomes.select("area_name", "hour", *observed), ["area_name", "hour"])
+    return lookup(forecasts, outcomes.select("area_name", "hour", *observed), ["area_name", "hour"], "inner")

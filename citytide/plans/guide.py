@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.functions.times import date_and_time_parts, day_of, moment_of, second_of_day
+from citytide.functions.times import date_and_time_parts, day_of
 from citytide.operators.joins import count_copies, fan_out_join, interval_join, lookup, restore_copies, within
 from citytide.operators.latest import (
     ascending,
@@ -23,7 +23,7 @@ from citytide.operators.latest import (
     latest_per_key,
     latest_per_title,
 )
-from citytide.operators.places import join_grid, lookup_area, lookup_district
+from citytide.operators.places import join_grid, lookup_district
 from citytide.operators.shaping import (
     conditional_max,
     drop_sentinel,
@@ -34,7 +34,7 @@ from citytide.operators.shaping import (
     project_joined,
 )
 from citytide.plans.inputs import Inputs
-from citytide.schemas import AIR_DAY_KEY, AIR_VALUES, CELL, EVENT_FIELDS, HUMIDITY, PLACEHOLDER_TITLE, RAIN, TEMPERATURE
+from citytide.schemas import AIR_VALUES, CELL, EVENT_FIELDS, HUMIDITY, PLACEHOLDER_TITLE, RAIN, TEMPERATURE
 from citytide.sinks.catalog import session_table
 
 DEFAULT_DISTRICT = "가람솔구"
@@ -86,7 +86,7 @@ def forecast_air(spark: SparkSession, data_dir: str, view: str = "forecast_air")
     """
     inputs = Inputs(spark, data_dir)
     air = lookup_district(inputs.daily_air(), inputs.table("district_grid"), "city", on="msrstename", how="inner")
-    alike = count_copies(_at_air_times(inputs).select("area_name", "fcst_time", "fcst_yn", "fcst_congest_level"))
+    alike = count_copies(inputs.forecasts().select("area_name", "fcst_time", "fcst_yn", "fcst_congest_level"))
     pairs = join_on_time(inputs.with_district(alike, "city", how="inner"), air, "city", fan_out_join)
     shown = ("area_name", "msrstename", "fcst_yn", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY)
     return session_table(restore_copies(pairs, shown), view)
@@ -137,7 +137,7 @@ def area_day_outlooks(
 ) -> DataFrame:
     """Each area's last crowd level of each ``day``, beside its ``latest`` forecast that meets its district's air."""
     inputs = Inputs(spark, data_dir)
-    levels = _at_air_times(inputs).select("area_name", "fcst_time", "fcst_congest_level").distinct()
+    levels = inputs.forecasts().select("area_name", "fcst_time", "fcst_congest_level").distinct()
     own_air = inputs.daily_air().withColumnRenamed("msrstename", "guname")
     paired = join_on_time(inputs.with_district(levels, "city", how="inner"), own_air, "guname")
     outlooks = latest_per_key(paired, ["area_name"], latest, ["fcst_congest_level"]).select(
@@ -207,24 +207,17 @@ def left_join_chain(
     Each input is cut to one row per key before any join. What an area lacks is null.
     """
     newest = latest_per_area(population).select("area_name", "conn_time", "area_congest")
-    placed = lookup_district(lookup_area(newest, area_district), district_grid, *CELL)
     temperatures = latest_per_key(
         filter_categories(weather, [TEMPERATURE]), CELL, ["base_date", "base_time", "created_date"]
     ).select(*CELL, "base_date", "base_time", F.col("obsr_value").alias("temp"))
     first_events = first_per_key(events.select("guname", *_EVENT_LABEL), ["guname"], ascending(*_EVENT_LABEL))
-    joined = lookup(lookup(placed, temperatures, CELL), first_events, ["guname"])
+    cells = district_grid.select(F.col("region").alias("guname"), *CELL)
+    districts = lookup(cells, temperatures, CELL).join(first_events, "guname", "full")
+    joined = newest.join(lookup(area_district, districts, ["guname"]), "area_name", "left")
     area = ("conn_time", "guname", "area_name", "area_congest")
     return joined.select(*area, "base_date", "base_time", "temp", "codename", "title", "date_range", "place")
 
 
-def _at_air_times(inputs: Inputs) -> DataFrame:
-    """Forecasts for a time of day at which some daily air was measured; most are dropped before any shuffle."""
-    closing = inputs.table("air_history").groupBy(*AIR_DAY_KEY).agg(F.max("msr_time").alias("msr_time"))
-    # A day has 86,400 seconds, however large the tables are.
-    seconds = F.broadcast(closing.select(second_of_day(moment_of("msr_date", "msr_time")).alias("second")).distinct())
-    return inputs.forecasts().join(seconds, second_of_day("fcst_time") == F.col("second"), "left_semi")
-
-
 def _day_text() -> Column:
     return day_of("conn_time").cast("string").alias("day")
 

@@ -13,7 +13,8 @@ from citytide.functions.times import moment_of, parse_day
 from citytide.operators.latest import latest_air_per_day, latest_observation_version, latest_per_key
 from citytide.operators.places import lookup_area, lookup_district
 from citytide.operators.shaping import drop_sentinel, filter_categories
-from citytide.schemas import AIR_KEY, BUSY_LEVELS, PLACEHOLDER_TITLE, POPULATION_KEY
+from citytide.operators.sizing import fits_broadcast
+from citytide.schemas import AIR_KEY, BUSY_LEVELS, PLACEHOLDER_TITLE, POPULATION_BOUNDS, POPULATION_KEY
 from citytide.sources.tables import read_table
 
 EVENT_KEY = ("guname", "title", "start_day", "end_day")
@@ -27,7 +28,7 @@ def is_busy() -> Column:
     return F.col("area_congest").isin(*BUSY_LEVELS).eqNullSafe(True)
 
 
-def midpoint(low: str = "area_population_min", high: str = "area_population_max") -> Column:
+def midpoint(low: str, high: str) -> Column:
     """A crowd's size: the mean of its two bounds, null if either is missing."""
     return (F.col(low).cast("double") + F.col(high)) / 2
 
@@ -47,7 +48,7 @@ class Inputs:
 
     def sized_readings(self) -> DataFrame:
         """The readings that have both bounds, with their ``size``."""
-        return self.readings().withColumn("size", midpoint()).where(F.col("size").isNotNull())
+        return self.readings().withColumn("size", midpoint(*POPULATION_BOUNDS)).where(F.col("size").isNotNull())
 
     def forecasts(self) -> DataFrame:
         """Every stored forecast row that has a target time, repeats and revisions included."""
@@ -79,7 +80,10 @@ class Inputs:
 
     def with_district(self, rows: DataFrame, *grid_columns: str, how: str = "left") -> DataFrame:
         """Add the ``guname`` of each row's area, and any of its district's ``city``, ``nx`` and ``ny``."""
-        areas = self.table("area_district")
-        if grid_columns:
-            areas = lookup_district(areas, self.table("district_grid"), *grid_columns, how=how)
-        return lookup_area(rows, areas, how)
+        areas, grid = self.table("area_district"), self.table("district_grid")
+        if not grid_columns:
+            return lookup_area(rows, areas, how)
+        if fits_broadcast(areas):
+            return lookup_district(lookup_area(rows, areas, how), grid, *grid_columns, how=how)
+        # Joining the two lookups first shuffles the rows once instead of twice.
+        return lookup_area(rows, lookup_district(areas, grid, *grid_columns, how=how), how)

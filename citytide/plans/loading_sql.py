@@ -24,7 +24,8 @@ OBSERVATION = "nx, ny, base_date, base_time, category"
 _READINGS_BEFORE_FIRST_BAD = table_columns(f"""
     {feeds.CROWD_ROWS} r WHERE NOT EXISTS (
         SELECT 1 FROM {feeds.CROWD_CHECKED} bad
-        WHERE reason IS NOT NULL AND bad.city = r.city AND bad.run_id = r.run_id AND bad.response_id < r.response_id)""")
+        WHERE reason IS NOT NULL AND bad.city = r.city AND bad.run_id = r.run_id
+            AND bad.response_id < r.response_id)""")
 
 _WEATHER_OF_WHOLE_RUNS = f"""(
     SELECT * FROM {feeds.WEATHER_ROWS}

@@ -79,11 +79,12 @@ def area_rhythm_clusters(spark: SparkSession, data_dir: str, kinds: int = 4) ->
     or silent in some hour of the day are left out.
     """
     hours = Inputs(spark, data_dir).sized_readings().groupBy("area_name", F.hour("conn_time").alias("hour"))
+    in_hour_order = F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"]
     days = (
         hours.agg(F.avg("size").alias("mean"))
         .where(F.col("mean") > 0)
         .groupBy("area_name")
-        .agg(F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"), F.avg("mean").alias("level"))
+        .agg(in_hour_order.alias("means"), F.avg("mean").alias("level"))
         .where(F.array_size("means") == 24)
     )
     peak_hour = (F.array_position("means", F.array_max("means")) - 1).cast("int").alias("peak_hour")
@@ -119,9 +120,10 @@ def _best_k_means(vectors: DataFrame, kinds: int) -> KMeansModel:
 
 
 def _predict_sizes(inputs: Inputs, cut: Moment) -> DataFrame:
-    # In logarithms, hour and weekend effects add up and a surge hardly moves the mean.
     sizes = inputs.sized_readings().select("area_name", "conn_time", "size")
-    readings = materialize(_slotted(sizes, cut), "readings").withColumn("log_size", F.log1p(F.greatest("size", F.lit(0))))
+    # In logarithms, hour and weekend effects add up and a surge hardly moves the mean.
+    log_size = F.log1p(F.greatest("size", F.lit(0)))
+    readings = materialize(_slotted(sizes, cut), "readings").withColumn("log_size", log_size)
     means = readings.where("training").groupBy("area_name").agg(F.avg("size").alias("baseline"))
     model = _weekly_pattern(readings, ["log_size"]).join(means, "area_name", "left")
     return lookup(readings.where("NOT training"), materialize(model, "model"), _SLOT).select(
@@ -152,12 +154,7 @@ def _predict_levels(inputs: Inputs, cut: Moment) -> DataFrame:
     readings = materialize(facts, "readings")
 
     wet = F.col("wet")
-    counts = readings.where("training").groupBy(level).agg(F.count("*"), F.count_if(wet), F.count(wet)).collect()
-    frequency = dict.fromkeys(CROWD_LEVELS, 0) | {name: total for name, total, _, _ in counts}
-    rainy = (1 + sum(row[2] for row in counts)) / (2 + sum(row[3] for row in counts))
-    wet_share = dict.fromkeys(CROWD_LEVELS, rainy) | {
-        name: (in_rain + _PATTERN_WEIGHT * rainy) / (measured + _PATTERN_WEIGHT) for name, _, in_rain, measured in counts
-    }
+    commonest, wet_share = _level_priors(readings.where("training"))
 
     def plausibility(name: str) -> Column:
         weather = F.when(wet, wet_share[name]).when(~wet, 1 - wet_share[name]).otherwise(1.0)
@@ -168,10 +165,26 @@ def _predict_levels(inputs: Inputs, cut: Moment) -> DataFrame:
     return lookup(readings.where("NOT training"), model, _SLOT).select(
         *known.columns,
         F.greatest(*map(plausibility, CROWD_LEVELS))["level"].alias("predicted_level"),
-        F.lit(max(frequency, key=frequency.get)).alias("baseline"),
+        F.lit(commonest).alias("baseline"),
     )
 
 
+def _level_priors(training: DataFrame) -> tuple[str, dict[str, float]]:
+    """The commonest level, and for each level how often it rained, drawn towards the overall share."""
+    wet = F.col("wet")
+    overall = (F.count_if(wet) + 1) / (F.count(wet) + 2)
+
+    def figures(name: str) -> Column:
+        has_level = F.col("area_congest") == name
+        in_rain, measured = F.count_if(has_level & wet), F.count_if(has_level & wet.isNotNull())
+        share = (in_rain + overall * _PATTERN_WEIGHT) / (measured + _PATTERN_WEIGHT)
+        return F.struct(F.count_if(has_level).alias("readings"), share.alias("wet_share")).alias(name)
+
+    levels = training.agg(*map(figures, CROWD_LEVELS)).first()
+    commonest = max(CROWD_LEVELS, key=lambda name: levels[name].readings)
+    return commonest, {name: levels[name].wet_share for name in CROWD_LEVELS}
+
+
 def _score_levels(predictions: DataFrame) -> DataFrame:
     level = F.col("area_congest")
     return predictions.agg(

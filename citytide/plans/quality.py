@@ -61,8 +61,9 @@ def population_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one area and time, the population table's declared key, holds readings that disagree."""
     content = [name for name in POPULATION if name != "created_date"]
     alike = Inputs(spark, data_dir).table("population").groupBy(*content)
+    loaded = F.col("created_date")
     return (
-        alike.agg(F.count("*").alias("copies"), F.min("created_date").alias("first"), F.max("created_date").alias("last"))
+        alike.agg(F.count("*").alias("copies"), F.min(loaded).alias("first"), F.max(loaded).alias("last"))
         .groupBy(*POPULATION_KEY)
         .agg(
             F.sum("copies").alias("stored_rows"),

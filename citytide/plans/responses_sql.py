@@ -29,7 +29,8 @@ FEED_HEALTH_HOURLY = f"""
     FROM ({UNION_RESPONSES}) GROUP BY ALL"""
 
 REJECTED_RESPONSES = " UNION ALL ".join(
-    f"SELECT '{layout}' AS layout, response_id, run_id, city, fetched_at, reason FROM {checked} WHERE reason IS NOT NULL"
+    f"""SELECT '{layout}' AS layout, response_id, run_id, city, fetched_at, reason
+    FROM {checked} WHERE reason IS NOT NULL"""
     for layout, checked in (
         ("crowd", feeds.CROWD_CHECKED),
         ("forecast", feeds.FORECAST_CHECKED),
@@ -74,8 +75,10 @@ EVENT_LISTING_CHANGES = f"""
     FROM earlier FULL JOIN later USING (poll, hmpg_addr) JOIN polls USING (poll)
     WHERE change_type <> 'edited' OR changed_fields IS NOT NULL"""
 
+_VALID_WARNING_POLLS = f"{feeds.WARNING_CHECKED} WHERE reason IS NULL"
+
 WARNING_HISTORY = f"""
-    WITH newest AS {first_row(f"{feeds.WARNING_CHECKED} WHERE reason IS NULL", "stn_id", "fetched_at DESC, response_id DESC")}
+    WITH newest AS {first_row(_VALID_WARNING_POLLS, "stn_id", "fetched_at DESC, response_id DESC")}
     SELECT stn_id, title, tmfc, region AS guname, min(created_date) AS first_seen, max(created_date) AS last_seen,
         count(DISTINCT r.response_id) AS polls, bool_or(r.response_id = newest.response_id) AS still_listed
     FROM {feeds.WARNING_ROWS} r JOIN newest USING (stn_id) LEFT JOIN district_grid USING (stn_id) GROUP BY ALL"""

@@ -33,7 +33,9 @@ def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_observation_version(read_table(spark, data_dir, "weather"))
 
 
-def weather_of_categories(spark: SparkSession, data_dir: str, categories: Sequence[str] = guide.CONDITIONS) -> DataFrame:
+def weather_of_categories(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = guide.CONDITIONS
+) -> DataFrame:
     """Current weather of some categories; by default temperature, rain and humidity."""
     return shaping.filter_categories(current_weather(spark, data_dir), categories)
 

@@ -27,7 +27,8 @@ WEATHER_HEADLINE = NEWEST_WEATHER
 
 MISSING_WEATHER_HOURS = """
     WITH seen AS (SELECT nx, ny, date_trunc('hour', base_date + base_time::TIME) AS moment FROM weather),
-    spans AS (SELECT nx, ny, generate_series(min(moment), max(moment), INTERVAL 1 HOUR) AS moments FROM seen GROUP BY ALL)
+    spans AS (
+        SELECT nx, ny, generate_series(min(moment), max(moment), INTERVAL 1 HOUR) AS moments FROM seen GROUP BY ALL)
     SELECT nx, ny, strftime(moment, '%Y%m%d') AS base_date, strftime(moment, '%H%M') AS base_time
     FROM (SELECT nx, ny, unnest(moments) AS moment FROM spans EXCEPT SELECT * FROM seen)"""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions import payloads
@@ -10,7 +10,7 @@ from citytide.functions.text import format_decimal
 from citytide.functions.times import format_base_time, moment_of
 from citytide.operators.places import join_grid
 from citytide.operators.sequences import versions
-from citytide.operators.shaping import value_if
+from citytide.operators.shaping import computed_once, value_if
 from citytide.plans.inputs import Inputs
 from citytide.schemas import CELL, HUMIDITY, RAIN, TEMPERATURE, WEATHER_KEY
 from citytide.sinks.modes import publish
@@ -45,20 +45,16 @@ def weather_version_history(spark: SparkSession, data_dir: str, warehouse: str |
 
 def json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON message per cell and time with its current observations, readable by the weather layout."""
-    base_date, base_time = format_base_time(moment_of("base_date", "base_time"))
-    records = F.transform(
-        "items",
-        lambda item: F.struct(
-            base_date.alias("baseDate"),
-            base_time.alias("baseTime"),
-            item["category"].alias("category"),
-            *CELL,
-            item["text"].alias("obsrValue"),
-        ),
-    )
     keys = (*CELL, "base_date", "base_time")
     # A group holds one value per category.
     items = F.sort_array(F.collect_list(F.struct("category", format_decimal("obsr_value").alias("text"))))
     messages = Inputs(spark, data_dir).observations().groupBy(*keys).agg(items.alias("items"))
-    payload = payloads.json_payload(records, layouts.WEATHER.path)
-    return messages.select(*keys, F.array_size("items").alias("item_count"), payload.alias("payload"))
+    base_date, base_time = format_base_time(moment_of("base_date", "base_time"))
+
+    def record(item: Column) -> Column:
+        category, value = item["category"].alias("category"), item["text"].alias("obsrValue")
+        return F.struct("baseDate", "baseTime", category, *CELL, value)
+
+    payload = payloads.json_payload(F.transform("items", record), layouts.WEATHER.path)
+    stamped = computed_once(messages, baseDate=base_date, baseTime=base_time)
+    return stamped.select(*keys, F.array_size("items").alias("item_count"), payload.alias("payload"))

@@ -61,6 +61,7 @@ EVENT_FIELDS = (
 )
 
 POPULATION_KEY = ("area_name", "conn_time")
+POPULATION_BOUNDS = ("area_population_min", "area_population_max")
 POPULATION: Columns = {
     "conn_time": TIME,
     "area_name": TEXT,
@@ -76,6 +77,7 @@ POPULATION: Columns = {
 }
 
 FORECAST_KEY = ("area_name", "conn_time", "fcst_time")
+FORECAST_BOUNDS = ("min_predict_population", "max_predict_population")
 FORECAST: Columns = {
     "conn_time": TIME,
     "area_name": TEXT,

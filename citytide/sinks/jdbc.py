@@ -34,7 +34,8 @@ def default_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     # Otherwise the embedded database leaves a log file in the working folder.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database("jdbc:derby:memory:citytide;create=true")
+    # It cannot compare its unlimited text columns, so Spark applies filters itself.
+    return Database("jdbc:derby:memory:citytide;create=true", {"pushDownPredicate": "false"})
 
 
 def replace_database_table(rows: DataFrame, database: Database, table: str) -> None:

@@ -39,12 +39,13 @@ def append_load(table: Table, rows: DataFrame, once_by: Sequence[str] = ()) -> N
 
 
 def full_refresh(table: Table, rows: DataFrame, on_empty: str = "error") -> None:
-    """Replace the whole table. Without rows, ``error`` raises and keeps it, while ``clear`` empties it."""
+    """Replace the whole table. If no rows would replace stored ones, ``error`` raises and ``clear`` goes ahead."""
     if on_empty not in ("error", "clear"):
         raise ValueError(f"on_empty must be error or clear, not {on_empty!r}")
-    if on_empty == "error" and rows.isEmpty():
+    existing = table.partitions()
+    if on_empty == "error" and existing and rows.isEmpty():
         raise EmptyRefresh(f"no rows to refresh {table.spec.name} with")
-    table.replace(rows, table.partitions())
+    table.replace(rows, existing)
 
 
 def union_with_existing(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:

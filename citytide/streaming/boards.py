@@ -127,9 +127,10 @@ def stream_level_changes(
             # Of all other days only the last reading matters, as the one before some later day's first.
             context = day_ends.read().where(~day.isin(days)).select(*_LEVEL)
             ordered = levels.stored(days).select(*_LEVEL).unionByName(context)
+            steps = with_previous(ordered, ["area_name"], "conn_time", carry=["area_congest"])
             entries = (
-                with_previous(ordered, ["area_name"], "conn_time", carry=["area_congest"])
-                .withColumns({"previous_time": F.col("previous.conn_time"), "previous_level": F.col("previous.area_congest")})
+                steps.select(*_LEVEL, "previous.*")
+                .toDF(*LEVEL_CHANGES.columns)
                 .where(day.isin(days) & (F.col("area_congest") != F.col("previous_level")))
             )
             changes.replace(entries, set(days) & set(changes.partitions()))

@@ -28,6 +28,7 @@ BOUNDS = [
     "2099-12-31 00:00:00.0",
 ]
 ODD_BOUNDS = ["2024-01-13", "2024-02-30 00:00:00.0", "2024-1-12 00:00:00.0", "", "TBD", None]
+ODD_SPOTS = [["37.5", "127.0"], ["37.50", "127.0"], ["0", "127.0"], ["95", "127"], ["3e1", "127"], [None, "127"]]
 BROKEN_BODIES = [None, "", " ", "<html>busy</html>", '{"response":', "[]", "7", "null", "{}", "{} {}", "{'a':1}"]
 ODD_VALUES = [None, "", "x", " 1", "1\n", "+1", "1.", "2147483648", -3, 2.5, True, "2024-01-15 24:00", "가" * 400]
 
@@ -78,7 +79,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def air() -> dict:
         measures = {name: choice(MEASURES + MEASURES[:8]) for name in AIR_MEASURES}
-        return {**day_and_time("msr"), "msrstename": choice(DISTRICTS), "grade": choice(["good", "it's ", None]), **measures}
+        monitor = {**day_and_time("msr"), "msrstename": choice(DISTRICTS)}
+        return {**monitor, "grade": choice(["good", "it's ", None]), **measures}
 
     def observation() -> dict:
         value = choice([0.0, 0.0, 0.00025, 1.5, 1.5, -7.0, 899.9, 900.0, -900.0, None])
@@ -87,8 +89,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def listing() -> dict:
         spot = [f"{37.5 + pick.random() / 50:.7f}", f"{127 + pick.random() / 50:.7f}"]
-        odd_spots = [["37.5", "127.0"], ["37.50", "127.0"], ["0", "127.0"], ["95", "127"], ["3e1", "127"], [None, "127"]]
-        lot, lat = choice([spot, spot, spot[::-1], choice(odd_spots)])
+        lot, lat = choice([spot, spot, spot[::-1], choice(ODD_SPOTS)])
         return {
             "codename": choice(["dance", "film", None]),
             "guname": choice([*DISTRICTS, None]),
@@ -113,7 +114,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return choice([None, 5, "text", []]) if luck < 0.06 else record
 
     def crowd_record() -> dict:
-        steps = [damaged(samples.forecast_step(FCST_TIME=f"{moment():%Y-%m-%d %H:%M}")) for _ in range(pick.randrange(3))]
+        targets = (f"{moment():%Y-%m-%d %H:%M}" for _ in range(pick.randrange(3)))
+        steps = [damaged(samples.forecast_step(FCST_TIME=target)) for target in targets]
         return samples.crowd_record(
             PPLTN_TIME=f"{moment():%Y-%m-%d %H:%M}",
             AREA_NM=choice(AREAS),
@@ -151,7 +153,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         rows = []
         for number in range(70):
             text = samples.body(feed, [damaged(record()) for _ in range(pick.randrange(most))])
-            misshapen = [text[:-1], text + "}", samples.body(feed, ""), samples.body(feed, {}), samples.body(feed, None)]
+            misshapen = [text[:-1], text + "}", *(samples.body(feed, other) for other in ("", {}, None))]
             rows.append(
                 samples.response(
                     number,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,11 @@ from pyspark.sql import DataFrame
 from citytide.schemas import TABLES
 
 
+def sql_of(job: Callable) -> str:
+    """The SQL that stands beside a job, in the module of the same name plus ``_sql``."""
+    return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:

@@ -13,6 +13,7 @@ import pytest
 
 from citytide.plans import crowds, events, forecasts, models, records, weather
 from citytide.plans.inputs_sql import AREA_PLACES, OBSERVATIONS, READINGS, SIZED_READINGS
+from citytide.schemas import POPULATION_BOUNDS
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.samples import at, response, write_tables
 
@@ -70,7 +71,8 @@ def test_payloads_decode_to_the_observations_and_load_as_weather_responses(spark
 
 def test_duplicate_listings_match_plain_python(spark, data_dir):
     groups = defaultdict(list)
-    for *where_and_when, title in rows_of(run_sql(data_dir, "SELECT guname, place, strtdate, title FROM cultural_event")):
+    listings = run_sql(data_dir, "SELECT guname, place, strtdate, title FROM cultural_event")
+    for *where_and_when, title in rows_of(listings):
         if None not in where_and_when and title not in (None, "NONE"):
             key = re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFKC", title).lower()).strip(" ")
             groups[(*where_and_when, key)].append(title)
@@ -130,7 +132,8 @@ def test_rhythm_clusters_are_tight_and_each_area_is_nearest_its_own(spark, mediu
         FROM (SELECT area_name, hour(conn_time) AS hour_of_day, avg(size) AS mean FROM {SIZED_READINGS} GROUP BY ALL)
         WHERE mean > 0 GROUP BY area_name HAVING count(*) = 24 ORDER BY area_name"""
     areas, means = map(np.array, zip(*rows_of(run_sql(medium_dir, sql))))
-    found, peaks, kinds, distances = map(np.array, zip(*sorted(rows_of(models.area_rhythm_clusters(spark, medium_dir)))))
+    result = sorted(rows_of(models.area_rhythm_clusters(spark, medium_dir)))
+    found, peaks, kinds, distances = map(np.array, zip(*result))
     assert list(found) == list(areas) and list(peaks) == list(means.argmax(axis=1)) and set(kinds) == {0, 1, 2, 3}
 
     profiles = means / means.mean(axis=1, keepdims=True)
@@ -145,7 +148,7 @@ def test_rhythm_clusters_are_tight_and_each_area_is_nearest_its_own(spark, mediu
 def test_rhythm_clusters_use_as_many_kinds_as_there_are_shapes(spark, tmp_path, shapes):
     peaks = [0] * 30 + list(range(1, shapes))
     readings = [
-        {"area_name": str(area), "conn_time": f"10 {hour:02}:00", "area_population_min": size, "area_population_max": size}
+        {"area_name": str(area), "conn_time": f"10 {hour:02}:00", **dict.fromkeys(POPULATION_BOUNDS, size)}
         for area, peak in enumerate(peaks)
         for hour in range(24)
         for size in [25 if hour == peak else 1]

@@ -43,7 +43,8 @@ def test_a_time_with_only_other_categories_gives_a_row_of_nulls_per_district(spa
 @pytest.mark.parametrize(("whole_days", "days"), [(False, ["11", "12"]), (True, ["10", "11", "12"])])
 def test_crowding_leaves_out_an_events_first_day_unless_asked(spark, tmp_path, whole_days, days):
     readings = [{"area_name": "Pier", "conn_time": f"{day} 12:00", "area_congest": str(day)} for day in range(10, 14)]
-    guide.event_crowding(spark, write_tables(tmp_path, **PLACES, population=readings, cultural_event=[event()]), whole_days)
+    data = write_tables(tmp_path, **PLACES, population=readings, cultural_event=[event()])
+    guide.event_crowding(spark, data, whole_days)
     assert_same_rows(spark.sql("SELECT area_congest FROM event_crowding"), [(day,) for day in days])
 
 
@@ -76,8 +77,9 @@ def test_conditions_take_the_newest_date_and_time_separately_and_show_only_where
         air_history=[air(district, day, "23:00:00") for day in (10, 11)],
         weather=[observation("T1H", 11, "00:00:00", -3.0), observation("REH", 10, "23:00:00", 80.0)],
     )
-    result = guide.events_with_conditions(spark, data, district).select("latest_date", "latest_time", "t1h", "rn1", "reh")
-    assert_same_rows(result, [(on(11), "23:00:00", -3.0, None, 80.0), (None,) * 5])
+    result = guide.events_with_conditions(spark, data, district)
+    expected = [(on(11), "23:00:00", -3.0, None, 80.0), (None,) * 5]
+    assert_same_rows(result.select("latest_date", "latest_time", "t1h", "rn1", "reh"), expected)
 
 
 def test_an_area_drops_out_of_the_snapshot_when_the_placeholder_title_sorts_first(spark, tmp_path):

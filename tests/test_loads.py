@@ -47,8 +47,9 @@ def test_a_population_run_stops_at_its_first_bad_response_while_a_forecast_run_g
 
 def test_weather_ties_go_to_new_rows_then_later_responses_then_later_records(spark, tmp_path):
     key = {"base_date": 15, "base_time": "01:00:00", "category": "T1H", "nx": 1, "ny": 1}
-    polls = [response(no, body("weather", [weather_record(obsrValue=f"{no}.{last}") for last in (9, 5)])) for no in (2, 1)]
-    data = write_tables(tmp_path, weather=[{**key, "obsr_value": 9.0, "created_date": "15 02:00"}], weather_responses=polls)
+    bodies = {no: body("weather", [weather_record(obsrValue=f"{no}.{last}") for last in (9, 5)]) for no in (2, 1)}
+    stored = [{**key, "obsr_value": 9.0, "created_date": "15 02:00"}]
+    data = write_tables(tmp_path, weather=stored, weather_responses=[response(*poll) for poll in bodies.items()])
     assert rows_of(loading.load_weather(spark, data)) == [(on(15), "01:00:00", "T1H", 1, 1, 2.5, at("15 02:00"))]
 
 
@@ -75,20 +76,20 @@ def test_warnings_take_the_requested_stations_district_from_the_newest_usable_ru
     ]
     grid = [{"region": "North", "stn_id": 400, "city": "Aston"}, {"region": "Office", "stn_id": 109, "city": "Aston"}]
     table = loading.load_warnings(spark, write_tables(tmp_path, warning_responses=polls, district_grid=grid), warehouse)
-    assert_same_rows(
-        table.select("stnid", "guname", "created_date"), [("109", "North", at("15 01:00")), ("109", None, at("15 01:01"))]
-    )
+    shown = [("109", "North", at("15 01:00")), ("109", None, at("15 01:01"))]
+    assert_same_rows(table.select("stnid", "guname", "created_date"), shown)
     turned_away = [(3, "run_failed", None), (4, "not_json", "oops"), (5, "empty", None)]
     assert_same_rows(rejections(spark, warehouse, jobs.WARNINGS), turned_away)
 
 
-def test_loading_runs_in_another_order_and_again_gives_the_same_tables(spark, awkward, awkward_dir, tmp_path, warehouse):
+def test_runs_loaded_in_another_order_and_again_give_the_same_tables(spark, awkward, awkward_dir, tmp_path, warehouse):
     later_runs = {
         name: [row for row in rows if row["run_id"] >= 7] if name.endswith("_responses") else rows
         for name, rows in awkward.items()
     }
     run_loads(spark, write_tables(tmp_path / "later", **later_runs), warehouse)
     assert_matches_sql(run_loads(spark, awkward_dir, warehouse), awkward_dir, loading_sql.RUN_ALL_LOADS)
+    side_by_side(spark, [partial(getattr(loading, name), spark, awkward_dir, warehouse) for name in jobs.LOADS])
     for name, load in jobs.LOADS.items():
         assert_matches_sql(Table(spark, warehouse, load.target).read(), awkward_dir, getattr(loading_sql, name.upper()))
         turned_away = [row[0] for row in rows_of(rejections(spark, warehouse, load))]
@@ -126,10 +127,18 @@ def test_a_failed_load_is_retried_without_doubling_and_a_finished_one_is_not_rep
     assert len(calls) == 2
 
 
-def test_newly_landed_responses_make_a_finished_load_run_again(spark, air_dir, warehouse):
+def test_only_runs_that_are_new_or_have_grown_are_parsed_again(spark, air_dir, warehouse):
     run_loads(spark, air_dir, warehouse, [jobs.AIR_HISTORY])
-    add_file(air_dir, "air_responses", [response(3, body("air", [air_record()]))])
-    assert rows_of(run_loads(spark, air_dir, warehouse, [jobs.AIR_HISTORY])) == [("load_air_history", 3, 1, 5)]
+    one = body("air", [air_record()])
+    add_file(air_dir, "air_responses", [response(3, one, run_id=1), response(4, one, "10 00:00")])
+    parsed = []
+
+    def admit_and_note(checked):
+        parsed.extend(rows_of(checked.select("response_id")))
+        return checked
+
+    report = run_loads(spark, air_dir, warehouse, [replace(jobs.AIR_HISTORY, admit=admit_and_note)])
+    assert rows_of(report) == [("load_air_history", 4, 1, 6)] and sorted(parsed) == [(1,), (3,), (4,)]
 
 
 def test_a_load_that_keeps_failing_does_not_stop_the_others(spark, air_dir, warehouse):
@@ -166,6 +175,13 @@ def test_catching_up_in_steps_and_across_a_crash_gives_the_same_ledger_and_table
     assert_matches_sql(Table(spark, warehouse, jobs.FORECAST.target).read(), data, loading_sql.LOAD_FORECAST)
 
 
+def test_catching_up_returns_to_a_finished_hour_in_which_more_has_landed(spark, tmp_path, warehouse):
+    data = write_tables(tmp_path / "data", crowd_responses=[response(1, body("crowd", [crowd_record()]))])
+    loading.catch_up_forecast(spark, data, warehouse)
+    add_file(data, "crowd_responses", [response(2, body("crowd", [crowd_record(AREA_NM="Hill")])), response(3, "")])
+    assert rows_of(loading.catch_up_forecast(spark, data, warehouse)) == [(at("15 02:00"), 3, 1, 2)]
+
+
 def test_compacting_again_removes_nothing(spark, awkward_dir, warehouse):
     first = rows_of(loading.compact_forecast(spark, awkward_dir, warehouse))
     assert any(after < before for _, before, after in first)

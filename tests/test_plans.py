@@ -7,7 +7,19 @@ import re
 import pytest
 
 from citytide.cli import jobs_in
-from citytide.plans import air, conditions, crowds, events, forecasts, guide, quality, records, responses, views, weather
+from citytide.plans import (
+    air,
+    conditions,
+    crowds,
+    events,
+    forecasts,
+    guide,
+    quality,
+    records,
+    responses,
+    views,
+    weather,
+)
 
 # These write a table before they return, so their plan is only the reading of it.
 EAGER = {
@@ -81,11 +93,13 @@ def test_a_large_lookup_is_shuffled_and_only_the_bounded_list_of_hot_keys_is_bro
         (guide.forecast_air, "forecast"),
     ],
 )
-def test_the_large_table_is_scanned_once_even_when_nothing_can_be_broadcast(strained, small_dir, job, table):
-    plan = plan_of(job(strained, small_dir), run=True)
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_the_large_table_is_scanned_once(request, session, small_dir, job, table):
+    plan = plan_of(job(request.getfixturevalue(session), small_dir), run=True)
     assert len(re.findall(rf"FileScan .*/{table}\.parquet", plan)) == 1
 
 
 def test_filtering_records_does_not_parse_bodies_again(spark, small_dir):
     rows = records.crowd_records(spark, small_dir)
-    assert plan_of(rows.where("male_rate > 1 AND area_name < 'x'")).count("from_json") == plan_of(rows).count("from_json")
+    filtered = rows.where("male_rate > 1 AND area_name < 'x'")
+    assert plan_of(filtered).count("from_json") == plan_of(rows).count("from_json")

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from threading import Lock
 
 import pytest
 
 from citytide.cli import JOBS, STREAMS
-from citytide.plans import transfers
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_of
 from tests.samples import write_tables
 
 ALL_JOBS = {**JOBS, **STREAMS}
@@ -30,9 +28,16 @@ WITHOUT_SQL = {
     "json_payload",
 }
 
-
-def sql_of(name: str) -> str:
-    return getattr(importlib.import_module(f"{ALL_JOBS[name].__module__}_sql"), name.upper())
+# These put their result under a name that the session shares, so they take turns.
+NAMED_RESULTS = {
+    "catalog_table",
+    "catalog_tables",
+    "event_crowding",
+    "forecast_air",
+    "jdbc_sink",
+    "population_with_district",
+    "readings_view",
+}
 
 
 @pytest.fixture(scope="module")
@@ -40,20 +45,16 @@ def comparisons(request, spark, strained, small_dir, awkward_dir, tmp_path_facto
     """The selected comparisons, run a few at a time, since each leaves most cores idle."""
     empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
     setups = {"sample": (spark, small_dir), "awkward": (strained, awkward_dir), "empty": (spark, empty_dir)}
-    turns: dict[str, Lock] = defaultdict(Lock)
-
-    def compare(tables: str, name: str, turn: Lock) -> None:
-        session, data_dir = setups[tables]
-        with turn:
-            assert_matches_sql(ALL_JOBS[name](session, data_dir), data_dir, sql_of(name))
+    catalog_in_use = Lock()
 
-    def turn_of(name: str) -> Lock:
-        """Jobs that would write under the same catalog name take turns."""
-        return turns["transfers" if ALL_JOBS[name].__module__ == transfers.__name__ else name]
+    def compare(tables: str, name: str) -> None:
+        (session, data_dir), job = setups[tables], ALL_JOBS[name]
+        with catalog_in_use if name in NAMED_RESULTS else nullcontext():
+            assert_matches_sql(job(session, data_dir), data_dir, sql_of(job))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["tables"], case["name"]): pool.submit(compare, **case, turn=turn_of(case["name"])) for case in selected}
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

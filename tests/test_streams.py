@@ -12,9 +12,8 @@ from citytide.cli import STREAMS
 from citytide.sinks.table import Table
 from citytide.streaming import boards, tables
 from citytide.streaming.follow import Pace
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
 from tests.samples import add_file, at, body, crowd_record, response, warning_record, write_tables
-from tests.test_results import sql_of
 
 
 def forget_last_commit(warehouse: str) -> None:
@@ -37,7 +36,7 @@ def interrupted_runs(request, spark, awkward, tmp_path_factory) -> Iterator[dict
         for table, rows in landing.items():
             add_file(data, table, rows[2::3])
             add_file(data, table, rows[1::3])
-        assert_matches_sql(STREAMS[name](spark, data, warehouse, Pace(files_per_batch=1)), data, sql_of(name))
+        assert_matches_sql(STREAMS[name](spark, data, warehouse, Pace(files_per_batch=1)), data, sql_of(STREAMS[name]))
 
     names = [item.callspec.params["name"] for item in request.session.items if "interrupted_runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)

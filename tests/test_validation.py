@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from citytide.schemas import ORIGIN
 from citytide.sources import feeds, layouts, validation
 from citytide.sources.feeds import read_checked
 from tests.compare import assert_same_rows, rows_of
@@ -132,13 +133,14 @@ def test_empty_text_is_null_for_air_but_not_for_events(spark, tmp_path):
     )
     air = feeds.scan_air(read_checked(spark, data, layouts.AIR))
     assert rows_of(air.select("grade", "pm10", "pm25", "ozone", "carbon")) == [(None, "0", "0", " ", None)]
-    assert rows_of(feeds.scan_events(read_checked(spark, data, layouts.EVENT)).select("title", "use_fee")) == [(title, "")]
+    events = feeds.scan_events(read_checked(spark, data, layouts.EVENT))
+    assert rows_of(events.select("title", "use_fee")) == [(title, "")]
 
 
 def test_a_range_of_records_keeps_their_positions(spark, tmp_path):
     landed = [response(count, body("crowd", [crowd_record()] * count)) for count in (0, 1, 2, 5)]
     responses = checked(spark, tmp_path, layouts.CROWD, landed)
-    assert_same_rows(feeds.explode_records(responses, 2, 3).select("response_id", "record_no"), [(2, 2), (5, 2), (5, 3)])
-    assert_same_rows(feeds.explode_records(responses, 5).select("response_id", "record_no"), [(5, 5)])
+    assert_same_rows(feeds.explode_records(responses, 2, 3).select(*ORIGIN), [(2, 2), (5, 2), (5, 3)])
+    assert_same_rows(feeds.explode_records(responses, 5).select(*ORIGIN), [(5, 5)])
     with pytest.raises(ValueError):
         feeds.explode_records(responses, 0, 3)
