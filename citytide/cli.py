@@ -66,8 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
-        for name, job in {**JOBS, **STREAMS}.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+        lines = (f"{name:30} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in {**JOBS, **STREAMS}.items())
+        print("".join(lines).replace("``", ""), end="")
         return
     try:
         work = options.prepare(options)
@@ -75,7 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(mistake))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citytide").setLevel(logging.INFO)
-    work(build_session(options.master))
+    try:
+        work(build_session(options.master))
+    except KeyboardInterrupt:
+        parser.exit(130, "stopped\n")
 
 
 def _poll(options: argparse.Namespace) -> Callable[[SparkSession], None]:

@@ -31,9 +31,9 @@ def nested_schema(path: Sequence[str], leaf: DataType) -> StructType:
 
 def keep_number_spelling(body: ColumnOrName) -> Column:
     """Quote fractional JSON numbers, which Spark would otherwise respell (0.0005 as ``5.0E-4``)."""
-    body = column(body)
-    quoted = F.regexp_replace(body, _NEXT_FRACTIONAL, '$1"$2"')
-    return F.when(body.rlike(r'"\s*+:\s*+-?\d++[.eE]'), quoted).otherwise(body)
+    # Running a pattern over a whole body costs more than parsing it, so first look just behind the colons.
+    needed = F.exists(F.split(body, ":"), lambda rest: ~rest.startswith('"') & rest.rlike(rf"\A\s*{_FRACTIONAL}"))
+    return F.when(needed, F.regexp_replace(body, _NEXT_FRACTIONAL, '$1"$2"')).otherwise(column(body))
 
 
 def decode_object(body: ColumnOrName, schema: StructType) -> Column:

@@ -18,8 +18,8 @@ from citytide.sinks import modes
 from citytide.sinks.table import ByBucket, ByDay, Table, TableSpec
 from citytide.sources import feeds, layouts, validation
 from citytide.sources.layouts import Layout
-from citytide.sources.tables import read_table
-from citytide.storage import Folder, cached
+from citytide.sources.tables import has_table, read_table
+from citytide.storage import cached
 
 REJECTED = {
     "response_id": LONG,
@@ -150,7 +150,7 @@ def adopt_history(load: Load, table: Table, data_dir: str) -> None:
 
     An attempt that was cut short is made again. A table that is already in use is left alone.
     """
-    if not load.history or not Folder(table.spark, data_dir).has(f"{load.history}.parquet"):
+    if not load.history or not has_table(table.spark, data_dir, load.history):
         return
     if table.folder.has(_ADOPTED) or (table.partitions() and not table.folder.has(_ADOPTING)):
         return

@@ -38,7 +38,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
+    # The first pass goes by name alone, which settles at once every star whose hub is its least node.
+    draws = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(draw.alias("draw"), F.col(end).alias("node")) for end, draw in draws.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")), "leaders")
 

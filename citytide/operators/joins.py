@@ -52,9 +52,9 @@ def salted_join(
     # shuffles. With fewer columns Spark would compute the facts a second time from their source.
     hot = F.broadcast(
         facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.max(F.xxhash64(*facts.columns)).alias("_tie"))
+        .agg(F.count("*").alias("_rows"), F.max(F.xxhash64(*facts.columns)).alias("_hash"))
         .where(F.col("_rows") > per_slice)
-        .orderBy(F.desc("_rows"), "_tie", *keys)
+        .orderBy(F.desc("_rows"), *keys, "_hash")
         .limit(_MOST_HOT_KEYS)
         .select(F.struct(*keys).alias("_hot"), slices.alias("_slices"))
     )
@@ -66,7 +66,8 @@ def salted_join(
 
     dealt = with_slice(facts, F.coalesce(_one_slice(facts, F.col("_slices")), F.lit(0)))
     copied = with_slice(other, _every_slice(F.coalesce("_slices", F.lit(1))))
-    return _join(dealt, copied, [*keys, "_slice"], how, where).drop("_slice")
+    # Spark's size figures overlook exploded rows, so it is not left to decide on a broadcast here.
+    return _join(dealt, copied.hint("merge"), [*keys, "_slice"], how, where).drop("_slice")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

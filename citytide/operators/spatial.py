@@ -23,16 +23,16 @@ from citytide.operators.sizing import task_count
 from citytide.storage import materialize
 
 _AXES = ("x", "y", "z")
+_STEPS = ("step_x", "step_y", "step_z")
+_LEVEL_CUBE = (*_STEPS, "level")
 _SITE = ("lat", "lon")
 
 # Searches reach this much further than needed, so floating-point error never hides a neighbour.
 _SLACK_M = 1e-6
 
-# A kilometre halved 24 times is a twentieth of a millimetre.
-_SEARCH_LEVELS = 24
-
 # Cubes halved this often are about as small as the error of a computed distance.
-_LINK_LEVELS = 36
+_LEVELS = 36
+_LEVELS_PER_PASS = 6
 
 
 def nearest_neighbours(points: DataFrame, count: int, radius_m: float) -> DataFrame:
@@ -44,25 +44,28 @@ def nearest_neighbours(points: DataFrame, count: int, radius_m: float) -> DataFr
     # One more than asked for throughout, since a point finds itself. Of points at the very same
     # position, only that many can be anyone's neighbour, and they share one search.
     wanted = count + 1
-    eligible = top_per_key(points.select("id", *_SITE), _SITE, ascending("id"), wanted, "_no")
+    points = materialize(points.select("id", *_SITE), "points")
+    eligible = top_per_key(points, _SITE, ascending("id"), wanted, "_no")
     targets = _share_out(materialize(_located(eligible), "targets"))
     searches = materialize(_plan_searches(targets, wanted, radius_m), "searches")
     levels = sorted(searches.agg(F.collect_set("level")).first()[0]) or [0]
 
     width, reach = radius_m / F.pow(2, "level"), F.col("reach")
-    around = _cubes_between([F.col(axis) - reach for axis in _AXES], [F.col(axis) + reach for axis in _AXES], width)
-    probes = _share_out(searches).select("level", F.explode(around).alias("cube"), F.struct("*").alias("origin"))
+    corners = [F.col(axis) - reach for axis in _AXES], [F.col(axis) + reach for axis in _AXES]
+    probes = _per_cube_between(_share_out(searches), *corners, width).select(
+        *_LEVEL_CUBE, F.struct(*_SITE, *_AXES, "reach").alias("origin")
+    )
     origin = F.col("origin")
     in_reach = _length(F.col(axis) - origin[axis] for axis in _AXES) <= origin["reach"]
     distance = great_circle_m(origin["lat"], origin["lon"], F.col("lat"), F.col("lon"))
     found = (
-        salted_join(_filed(targets, levels, radius_m), probes, ["level", "cube"], where=in_reach)
+        salted_join(_filed(targets, levels, radius_m), probes, _LEVEL_CUBE, where=in_reach)
         .select("origin.lat", "origin.lon", F.col("id").alias("neighbour"), distance.alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )
     nearest_first = ascending("distance_m", "neighbour")
     best = top_per_key(found, _SITE, nearest_first, wanted, "_no")
-    others = lookup(points.select("id", *_SITE), best, _SITE, "inner", F.col("id") != F.col("neighbour"))
+    others = lookup(points, best, _SITE, "inner", F.col("id") != F.col("neighbour"))
     ranked = top_per_key(others, ["id"], nearest_first, count, "neighbour_no")
     return ranked.select("id", "neighbour_no", "neighbour", "distance_m")
 
@@ -71,20 +74,30 @@ def _plan_searches(targets: DataFrame, wanted: int, radius_m: float) -> DataFram
     """Per position, the grid ``level`` to search at and a ``reach`` that is sure to suffice.
 
     If a cube holds enough points, none of them has to look past the far corner of their bounding box.
+    Each pass tries a few finer levels, on just the points that were still crowded at the last one.
     """
-    filed = _filed(targets, range(1, _SEARCH_LEVELS + 1), radius_m)
-    bounds = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
-    bounds += [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
-    full = filed.groupBy("level", "cube").agg(F.count("*").alias("held"), *bounds).where(F.col("held") >= wanted)
-    far_corner = _length(
-        F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in _AXES
-    )
-    narrow = lookup(filed.where("_no = 1"), full, ["level", "cube"], "inner").withColumn("reach", far_corner)
-    widest = targets.where("_no = 1").withColumns({"level": F.lit(0), "reach": F.lit(float(radius_m))})
-    options = union_all(option.select(*_SITE, *_AXES, "level", "reach") for option in (narrow, widest))
-    return options.groupBy(*_SITE, *_AXES).agg(
-        F.max("level").alias("level"), (F.min("reach") + _SLACK_M).alias("reach")
-    )
+    searches = [targets.withColumns({"level": F.lit(0), "reach": F.lit(float(radius_m))})]
+    crowded = targets
+    # Cubes smaller than the slack would only multiply the number to look into.
+    useful = range(1, math.ceil(math.log2(radius_m / _SLACK_M)))
+    for start in range(0, len(useful), _LEVELS_PER_PASS):
+        levels = useful[start : start + _LEVELS_PER_PASS]
+        searches.append(materialize(_narrowed(crowded, levels, wanted, radius_m), "narrowed"))
+        crowded = searches[-1].where(F.col("level") == levels[-1]).select(*targets.columns)
+        if crowded.isEmpty():
+            break
+    options = union_all(searches).groupBy(*_SITE, *_AXES)
+    return options.agg(F.max("level").alias("level"), (F.min("reach") + _SLACK_M).alias("reach"))
+
+
+def _narrowed(targets: DataFrame, levels: range, wanted: int, radius_m: float) -> DataFrame:
+    """The targets whose cube holds enough points at one of ``levels``: the finest such, and the least reach."""
+    filed = _filed(targets, levels, radius_m)
+    full = filed.groupBy(*_LEVEL_CUBE).agg(*_box()).where(F.col("held") >= wanted)
+    low, high = F.col("low"), F.col("high")
+    far_corner = _length(F.greatest(F.col(axis) - low[axis], high[axis] - F.col(axis)) for axis in _AXES)
+    in_full_cubes = salted_join(filed, full, _LEVEL_CUBE).groupBy(*targets.columns)
+    return in_full_cubes.agg(F.max("level").alias("level"), F.min(far_corner).alias("reach"))
 
 
 def with_distance_cluster(points: DataFrame, radius_m: float) -> DataFrame:
@@ -109,14 +122,15 @@ def _linked_cubes(sites: DataFrame, width: float, radius_m: float) -> DataFrame:
     reach = radius_m + _SLACK_M
     outlines = _outlines(sites.withColumn("parent", F.lit(0)), width)
     low, high = F.col("outline.low"), F.col("outline.high")
-    around = _cubes_between([low[axis] - reach for axis in _AXES], [high[axis] + reach for axis in _AXES], F.lit(width))
+    corners = [low[axis] - reach for axis in _AXES], [high[axis] + reach for axis in _AXES]
     pairs = (
-        outlines.select(F.col("outline.cube").alias("a"), F.col("outline").alias("left"), F.explode(around).alias("b"))
+        _per_cube_between(outlines, *corners, F.lit(width))
+        .select(F.col("outline.cube").alias("a"), F.col("outline").alias("left"), F.struct(*_STEPS).alias("b"))
         .where(F.col("a") < F.col("b"))
         .join(outlines.select(F.col("outline.cube").alias("b"), F.col("outline").alias("right")), "b")
     )
     links = []
-    for _ in range(_LINK_LEVELS):
+    for _ in range(_LEVELS):
         judged = materialize(_judged(pairs, radius_m), "cube_pairs")
         links.append(judged.where("linked").select("a", "b"))
         unsettled = judged.join(links[-1], ["a", "b"], "left_anti")
@@ -140,10 +154,7 @@ def _outlines(sites: DataFrame, width: float) -> DataFrame:
         for pick in (F.min, F.max)
     ]
     cubes = sites.groupBy("parent", _cube(F.lit(width)).alias("cube")).agg(
-        F.struct(*[F.min(axis).alias(axis) for axis in _AXES]).alias("low"),
-        F.struct(*[F.max(axis).alias(axis) for axis in _AXES]).alias("high"),
-        F.array_distinct(F.array(*outermost)).alias("outermost"),
-        F.count("*").alias("held"),
+        *_box(), F.array_distinct(F.array(*outermost)).alias("outermost")
     )
     has_more = (F.col("held") > F.array_size("outermost")).alias("has_more")
     return cubes.select("parent", F.struct("cube", "low", "high", "outermost", has_more).alias("outline"))
@@ -181,26 +192,29 @@ def _share_out(sites: DataFrame) -> DataFrame:
 
 
 def _filed(points: DataFrame, levels: Iterable[int], top_width: float) -> DataFrame:
-    """Each point once per grid ``level``, with the ``cube`` that holds it there."""
+    """Each point once per grid ``level``, with the steps along each axis to the cube that holds it there."""
     per_level = points.withColumn("level", F.explode(F.lit(list(levels))))
-    return per_level.withColumn("cube", _cube(top_width / F.pow(2, "level")))
+    width = top_width / F.pow(2, "level")
+    return per_level.withColumns({step: F.floor(F.col(axis) / width) for axis, step in zip(_AXES, _STEPS)})
 
 
-def _cube(width: Column) -> Column:
-    return F.struct(*[F.floor(F.col(axis) / width).alias(axis) for axis in _AXES])
+def _box() -> list[Column]:
+    """Aggregates for a cube: how many points are ``held``, and the ``low`` and ``high`` corner around them."""
+    corners = {"low": F.min, "high": F.max}
+    bounds = [F.struct(*[pick(axis).alias(axis) for axis in _AXES]).alias(name) for name, pick in corners.items()]
+    return [F.count("*").alias("held"), *bounds]
 
 
-def _cubes_between(low: list[Column], high: list[Column], width: Column) -> Column:
-    """The array of cubes that overlap the box with these opposite corners."""
-    xs, ys, zs = (F.sequence(F.floor(start / width), F.floor(end / width)) for start, end in zip(low, high))
-
-    def slab(x: Column) -> Column:
-        def row(y: Column) -> Column:
-            return F.transform(zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
+def _cube(width: Column) -> Column:
+    return F.struct(*[F.floor(F.col(axis) / width).alias(step) for axis, step in zip(_AXES, _STEPS)])
 
-        return F.flatten(F.transform(ys, row))
 
-    return F.flatten(F.transform(xs, slab))
+def _per_cube_between(rows: DataFrame, low: list[Column], high: list[Column], width: Column) -> DataFrame:
+    """Each row with the steps to every cube that overlaps this box and reaches the Earth's surface."""
+    for step, start, end in zip(_STEPS, low, high):
+        rows = rows.withColumn(step, F.explode(F.sequence(F.floor(start / width), F.floor(end / width))))
+    height = _length((F.col(step) + 0.5) * width for step in _STEPS) - EARTH_RADIUS_M
+    return rows.where(F.abs(height) <= width * math.sqrt(3) / 2 + _SLACK_M)
 
 
 def _length(parts: Iterable[Column]) -> Column:

@@ -10,14 +10,14 @@ from citytide.functions.times import Moment, hour_start
 from citytide.operators.joins import lookup
 from citytide.operators.places import lookup_station
 from citytide.operators.sequences import with_previous
-from citytide.operators.shaping import union_labelled, value_if
+from citytide.operators.shaping import union_all, union_labelled, value_if
 from citytide.sinks.modes import publish
 from citytide.sinks.table import ByDay
 from citytide.sources import layouts
 from citytide.sources.feeds import explode_records, read_checked, scan_warnings
 from citytide.sources.manifest import Paging, plan_requests
 from citytide.sources.tables import read_table
-from citytide.sources.validation import read_envelopes
+from citytide.sources.validation import first_fault, read_envelopes
 from citytide.storage import materialize
 
 _RESPONSE = ("response_id", "run_id", "city", "fetched_at")
@@ -56,13 +56,16 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every invalid response of every layout with its reason. The ``quarantine`` table keeps the raw bodies."""
-    invalid = {
-        layout.name: read_checked(spark, data_dir, layout)
-        .where(F.col("reason").isNotNull())
-        .select(*_RESPONSE, "reason", "status", "body")
-        for layout in layouts.LAYOUTS
-    }
-    quarantine = publish(union_labelled(invalid, "layout"), "quarantine", ByDay("fetched_at"), warehouse)
+
+    def invalid_in(feed: str) -> DataFrame:
+        table = f"{feed}_responses"
+        own = [layout for layout in layouts.LAYOUTS if layout.table == table]
+        verdicts = [F.struct(F.lit(layout.name).alias("layout"), first_fault(layout).alias("reason")) for layout in own]
+        parsed = read_envelopes(read_table(spark, data_dir, table), layouts.covering(own))
+        judged = parsed.select(*_RESPONSE, "status", "body", F.inline(F.array(*verdicts)))
+        return judged.where(F.col("reason").isNotNull()).select("layout", *_RESPONSE, "reason", "status", "body")
+
+    quarantine = publish(union_all(map(invalid_in, layouts.FEEDS)), "quarantine", ByDay("fetched_at"), warehouse)
     return quarantine.drop("status", "body")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -80,6 +80,12 @@ class Layout:
         return replace(self, fields=kept, conditional=(), condition=None)
 
 
+def covering(same_table: Sequence[Layout]) -> Layout:
+    """A layout with the fields of all these, so that one parse of their table serves each of them."""
+    fields = dict.fromkeys(field for layout in same_table for field in layout.all_fields)
+    return replace(same_table[0], fields=tuple(fields), conditional=(), condition=None)
+
+
 def has_forecast(record: Column) -> Column:
     return record["FCST_YN"] == "Y"
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citytide.schemas import TABLES, struct_of
+from citytide.storage import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's declared columns. Nothing is inferred, so planning reads no file footers."""
     columns = TABLES[name]
@@ -19,6 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files, oldest first."""
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(struct_of(TABLES[name])).option("recursiveFileLookup", "true")
     # By default Spark skips files a week older than the newest it has seen; here nothing is too late.
     reader = reader.option("maxFileAge", "36500d")

@@ -63,6 +63,12 @@ def read_envelopes(landing: DataFrame, layout: Layout) -> DataFrame:
 
 def check_responses(landing: DataFrame, layout: Layout) -> DataFrame:
     """Add ``records`` and ``reason``. ``body`` is kept for invalid responses only."""
+    checked = computed_once(read_envelopes(landing, layout), reason=first_fault(layout))
+    return checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
+def first_fault(layout: Layout) -> Column:
+    """For the output of :func:`read_envelopes`: what is wrong with the envelope, or else with a record."""
 
     def fault(record: Column) -> Column:
         always = _fault_number(record, layout.fields, layout.empty_is_null)
@@ -71,9 +77,7 @@ def check_responses(landing: DataFrame, layout: Layout) -> DataFrame:
         sometimes = _fault_number(record, layout.conditional, layout.empty_is_null)
         return F.least(always, F.when(layout.condition(record), sometimes))
 
-    first_fault = F.get(F.lit(list(RECORD_FAULTS)), F.array_min(F.transform("records", fault)))
-    checked = computed_once(read_envelopes(landing, layout), reason=F.coalesce("reason", first_fault))
-    return checked.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    return F.coalesce("reason", F.get(F.lit(list(RECORD_FAULTS)), F.array_min(F.transform("records", fault))))
 
 
 def require_valid(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ replayed after a stop count once.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -39,6 +40,9 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
+        # An interrupt inside a blocking call into Spark would surface as a connection error.
+        while query.isActive:
+            time.sleep(0.1)
         query.awaitTermination()
     finally:
         query.stop()

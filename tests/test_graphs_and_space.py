@@ -55,6 +55,7 @@ def positions() -> list[tuple[float, float]]:
         *clump(10, 20, 4000, 150),
         *clump(10.01, 20.01, 30, 120),
         *clump(10.01, 20.01, 0.002, 40),
+        *clump(10.03, 20.03, 0.000_001, 12),
         *[(10.02, 20.02)] * 7,
         *[(90 - pick.random() * 700 * METRE, pick.uniform(-180, 180)) for _ in range(20)],
         *[(lat, (lon + 180) % 360 - 180) for lat, lon in clump(-5, 179.996, 900, 20)],

@@ -64,6 +64,11 @@ def test_a_late_invalid_response_brings_back_the_run_before_or_nothing(spark, tm
     assert_same_rows(verdicts, [(1, "run_failed"), (2, "run_failed"), (5, "empty")])
 
 
+def test_a_mistyped_data_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="air_responses"):
+        tables.stream_air_append(spark, str(tmp_path / "nowhere"))
+
+
 def reading(number: int, time: str, level: str = "low", fetched_at: str | None = None) -> dict:
     record = crowd_record(PPLTN_TIME=f"2024-01-{time}", AREA_CONGEST_LVL=level)
     return response(number, body("crowd", [record]), fetched_at or f"20 00:{number:02}")
