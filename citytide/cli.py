@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from citytide.loads.jobs import LOADS
-from citytide.loads.polling import poll_feeds
+from citytide.loads.polling import ingest_saved, poll_feeds
 from citytide.loads.runner import run_loads
 from citytide.plans import (
     air,
@@ -33,9 +33,11 @@ from citytide.plans import (
     weather,
 )
 from citytide.session import build_session
+from citytide.sources.archive import save_responses
 from citytide.sources.fetch import http_transport
 from citytide.sources.layouts import FEEDS
 from citytide.sources.manifest import Paging
+from citytide.sources.tables import read_table
 from citytide.streaming import boards, tables
 from citytide.streaming.follow import Pace
 
@@ -99,6 +101,14 @@ def _poll(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     return work
 
 
+def _save(options: argparse.Namespace) -> Callable[[SparkSession], None]:
+    return lambda spark: save_responses(read_table(spark, options.data, f"{options.feed}_responses"), options.files)
+
+
+def _ingest(options: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
+    return lambda spark: ingest_saved(spark, options.files, f"{options.feed}_responses", options.data)
+
+
 def _load(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     loads = [LOADS[name] for name in dict.fromkeys(options.jobs)]
 
@@ -158,6 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--landing", help="folder of the landing tables (default: the data folder)")
     poll.add_argument("--concurrency", type=int, default=8, help="requests under way at once")
 
+    for archive in (
+        command("save", _save, "write a feed's landed responses to a new folder of text files"),
+        command("ingest", _ingest, "land a folder of saved responses in the data folder"),
+    ):
+        archive.add_argument("feed", choices=FEEDS)
+        archive.add_argument("--files", required=True, help="folder of the text files")
+
     load = command("load", _load, "load landed responses into a warehouse")
     load.add_argument("--warehouse", required=True)
     load.add_argument("--jobs", nargs="+", choices=LOADS, default=list(LOADS), metavar="JOB", help=", ".join(LOADS))

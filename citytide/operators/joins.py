@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -46,28 +47,23 @@ def salted_join(
 
     A count of the keys finds the hot ones. Only their rows of ``other`` are copied, once per slice.
     """
-    per_slice = _rows_per_slice(facts)
-    slices = F.least(F.ceil(F.col("_rows") / per_slice), F.lit(task_count(facts)))
-    # Through the hash the count needs the same columns as the join, so both read the same earlier
-    # shuffles. With fewer columns Spark would compute the facts a second time from their source.
-    hot = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.max(F.xxhash64(*facts.columns)).alias("_hash"))
-        .where(F.col("_rows") > per_slice)
-        .orderBy(F.desc("_rows"), *keys, "_hash")
-        .limit(_MOST_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot"), slices.alias("_slices"))
-    )
+    facts, other = _split(facts, other, keys, _hot_keys(facts, keys, _rows_per_slice(facts)), "_slice")
+    # Spark's size figures overlook exploded rows, so it is not left to decide on a broadcast here.
+    return _join(facts, other.hint("merge"), [*keys, "_slice"], how, where).drop("_slice")
 
-    def with_slice(rows: DataFrame, number: Column) -> DataFrame:
-        # Structs with equal nulls are equal, so a crowd of null keys in an outer join is split too.
-        marked = rows.join(hot, F.struct(*keys) == F.col("_hot"), "left")
-        return marked.withColumn("_slice", number).drop("_hot", "_slices")
 
-    dealt = with_slice(facts, F.coalesce(_one_slice(facts, F.col("_slices")), F.lit(0)))
-    copied = with_slice(other, _every_slice(F.coalesce("_slices", F.lit(1))))
-    # Spark's size figures overlook exploded rows, so it is not left to decide on a broadcast here.
-    return _join(dealt, copied.hint("merge"), [*keys, "_slice"], how, where).drop("_slice")
+def shared_lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` for when a key may also be shared by a great many rows of ``other``.
+
+    Such a key multiplies its facts, so it is split much sooner on that side.
+    """
+    if fits_broadcast(other):
+        return lookup(facts, other, keys, "inner")
+    per_slice = _rows_per_slice(facts)
+    hot_facts, hot_other = _hot_keys(facts, keys, per_slice), _hot_keys(other, keys, math.isqrt(per_slice))
+    facts, other = _split(facts, other, keys, hot_facts, "_slice")
+    other, facts = _split(other, facts, keys, hot_other, "_share")
+    return _join(facts, other, [*keys, "_slice", "_share"], "inner", None).drop("_slice", "_share")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,6 +83,35 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return _join(*sides, sliced, "inner", None).drop("_left_slice", "_right_slice")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], per_slice: int) -> DataFrame:
+    """The keys with more than ``per_slice`` rows, and how many slices each needs. Never many, so broadcast."""
+    slices = F.least(F.ceil(F.col("_rows") / per_slice), F.lit(task_count(rows)))
+    # Through the hash the count needs the same columns as the join, so both read the same earlier
+    # shuffles. With fewer columns Spark would compute the rows a second time from their source.
+    return F.broadcast(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), F.max(F.xxhash64(*rows.columns)).alias("_hash"))
+        .where(F.col("_rows") > per_slice)
+        .orderBy(F.desc("_rows"), *keys, "_hash")
+        .limit(_MOST_HOT_KEYS)
+        .select(F.struct(*keys).alias("_hot"), slices.alias("_slices"))
+    )
+
+
+def _split(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the slice ``name``: a hot key's ``dealt`` rows get one each, its ``copied`` rows every one."""
+
+    def with_slice(rows: DataFrame, number: Column) -> DataFrame:
+        # Structs with equal nulls are equal, so a crowd of null keys in an outer join is split too.
+        marked = rows.join(hot, F.struct(*keys) == F.col("_hot"), "left")
+        return marked.withColumn(name, number).drop("_hot", "_slices")
+
+    one = F.coalesce(_one_slice(dealt, F.col("_slices")), F.lit(0))
+    return with_slice(dealt, one), with_slice(copied, _every_slice(F.coalesce("_slices", F.lit(1))))
+
+
 def _one_slice(rows: DataFrame, count: Column) -> Column:
     """A row's slice, from its values and its input partition, so that identical rows spread too.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.operators.joins import lookup
+from citytide.operators.joins import lookup, shared_lookup
 from citytide.schemas import CELL
 
 
@@ -35,7 +35,7 @@ def lookup_station(rows: DataFrame, district_grid: DataFrame, how: str = "left")
 
 def join_grid(rows: DataFrame, district_grid: DataFrame, name: str = "region") -> DataFrame:
     """Give each cell's rows to every district in that cell, named in the column ``name``."""
-    return lookup(rows, district_grid.select(*CELL, F.col("region").alias(name)), CELL, "inner")
+    return shared_lookup(rows, district_grid.select(*CELL, F.col("region").alias(name)), CELL)
 
 
 def join_district(rows: DataFrame, air: DataFrame, how: str = "inner") -> DataFrame:

@@ -111,11 +111,12 @@ def max_date_and_time() -> list[Column]:
 
 
 def pivot_measures(weather: DataFrame, keys: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    """Long observations as one column per category, in one shuffle where ``pivot`` takes two.
+    """Long observations as a column per category, each with the value loaded last in its group.
 
-    A group that has only other categories stays, with nulls.
+    Picking the version and pivoting share one shuffle. A group with only other categories gets nulls.
     """
-    return weather.groupBy(*keys).agg(*conditional_max(categories))
+    loaded = {code.lower(): value_if(F.col("category") == code, "created_date") for code in categories}
+    return weather.groupBy(*keys).agg(*[F.max_by("obsr_value", stamp).alias(name) for name, stamp in loaded.items()])
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

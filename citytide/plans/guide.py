@@ -17,7 +17,6 @@ from citytide.operators.latest import (
     ascending,
     first_per_key,
     latest_air_per_day,
-    latest_observation_version,
     latest_per_area,
     latest_per_category,
     latest_per_key,
@@ -51,12 +50,12 @@ _EVENT_LABEL = ("title", "codename", "date_range", "place")
 def district_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, rain and humidity side by side for each district and observation time."""
     inputs = Inputs(spark, data_dir)
-    return weather_by_district(latest_observation_version(inputs.table("weather")), inputs.table("district_grid"))
+    return weather_by_district(inputs.table("weather"), inputs.table("district_grid"))
 
 
-def weather_by_district(current: DataFrame, district_grid: DataFrame) -> DataFrame:
-    """Pivot current observations per cell, then hand each cell's row to its districts."""
-    wide = pivot_measures(current, [*CELL, "base_date", "base_time"], CONDITIONS)
+def weather_by_district(weather: DataFrame, district_grid: DataFrame) -> DataFrame:
+    """Pivot the observations per cell, then hand each cell's row to its districts."""
+    wide = pivot_measures(weather, [*CELL, "base_date", "base_time"], CONDITIONS)
     return join_grid(wide, district_grid).select("base_date", "base_time", "region", "t1h", "rn1", "reh")
 
 

@@ -42,7 +42,7 @@ def weather_of_categories(
 
 def cell_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five weather categories side by side for each cell and time, also for cells without a district."""
-    return shaping.pivot_measures(current_weather(spark, data_dir), [*CELL, "base_date", "base_time"], CATEGORIES)
+    return shaping.pivot_measures(read_table(spark, data_dir, "weather"), [*CELL, "base_date", "base_time"], CATEGORIES)
 
 
 def district_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from citytide import cli
 from citytide.plans import crowds
+from citytide.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 
@@ -32,6 +33,13 @@ def test_a_load_and_a_stream_can_share_a_table_without_doubling_it(spark, small_
     assert spark.read.parquet(f"{warehouse}/air_history.parquet").count() == loaded
 
 
+def test_responses_move_between_folders_as_text_files(spark, small_dir, tmp_path):
+    files, landing = str(tmp_path / "files"), str(tmp_path / "landing")
+    cli.main(["save", "warning", "--data", small_dir, "--files", files])
+    cli.main(["ingest", "warning", "--data", landing, "--files", files])
+    assert_same_rows(*(read_table(spark, folder, "warning_responses") for folder in (landing, small_dir)))
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
