@@ -14,7 +14,7 @@ from citytide.operators.sequences import with_next
 from citytide.operators.shaping import with_values
 from citytide.operators.sizing import estimated_bytes, fits_broadcast, task_count
 
-ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE = "spark.citytide.join.rowsPerSlice", 100_000
+ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE = "spark.citytide.join.rowsPerSlice", 10_000
 FAN_OUT_SETTING, DEFAULT_FAN_OUT = "spark.citytide.join.fanOutSlices", 4
 
 # At most this many keys are split, which bounds the list sent to every task. Any other key holds
@@ -90,7 +90,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], per_slice: int) -> DataFrame
     # shuffles. With fewer columns Spark would compute the rows a second time from their source.
     return F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.max(F.xxhash64(*rows.columns)).alias("_hash"))
+        .agg(F.count("*").alias("_rows"), F.max(F.hash(*rows.columns)).alias("_hash"))
         .where(F.col("_rows") > per_slice)
         .orderBy(F.desc("_rows"), *keys, "_hash")
         .limit(_MOST_HOT_KEYS)
@@ -117,7 +117,7 @@ def _one_slice(rows: DataFrame, count: Column) -> Column:
 
     Row order plays no part, so a task that is run again deals its rows the same way.
     """
-    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count).cast("int")
+    return F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), count).cast("int")
 
 
 def _every_slice(count: Column) -> Column:

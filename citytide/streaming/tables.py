@@ -29,6 +29,8 @@ from citytide.sources.validation import RUN, check_responses, skip_bad_responses
 from citytide.storage import cached, scratch_folder
 from citytide.streaming.follow import Pace, follow, run_stream
 
+_LANES = 64
+
 _WARNING = jobs.WARNINGS.target
 WARNING_RUNS = TableSpec(
     "warning_runs",
@@ -117,14 +119,17 @@ def stream_bounded_lateness(
     content = [name for name in schemas.POPULATION if name != "created_date"]
     responses = read_stream(spark, data_dir, layouts.CROWD.table, pace.files_per_batch)
     timely = F.abs(F.col("fetched_at") - F.col("conn_time")) <= F.lit(timedelta(minutes=limit_minutes))
+    # Stream state has no step before its shuffle, so a flood of one reading is thinned in several lanes first.
+    lane = F.pmod(F.hash("response_id"), _LANES)
     # The watermark follows the fetch clock, which one misdated reading cannot push into the future.
     # Timely copies of a reading are at most two limits apart.
     readings = (
         scan_population(check_responses(responses, layouts.CROWD))
         .observe("lateness", F.count("*").alias("readings"), F.count_if(~timely).alias("given_up"))
         .where(timely)
-        .select(*content, as_instant("fetched_at").alias("fetched"))
+        .select(*content, as_instant("fetched_at").alias("fetched"), lane.alias("lane"))
         .withWatermark("fetched", f"{2 * limit_minutes} minutes")
+        .dropDuplicatesWithinWatermark([*content, "lane"])
         .dropDuplicatesWithinWatermark(content)
         .select(*content)
     )
