@@ -108,8 +108,9 @@ def with_distance_cluster(points: DataFrame, radius_m: float) -> DataFrame:
     """
     chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
     width = (chord - _SLACK_M) / math.sqrt(3)
-    sites = materialize(_located(points.select(*_SITE).distinct()), "sites")
-    homed = _located(points).withColumn("_home", _cube(F.lit(width))).drop(*_AXES)
+    located = materialize(_located(points), "points")
+    sites = located.select(*_SITE, *_AXES).distinct()
+    homed = located.withColumn("_home", _cube(F.lit(width))).drop(*_AXES)
     return with_component(homed, "_home", _linked_cubes(sites, width, radius_m)).drop("_home")
 
 

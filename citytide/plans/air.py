@@ -11,10 +11,10 @@ from citytide.functions.text import parse_measure
 from citytide.functions.times import HOUR, hour_start, hours_from
 from citytide.operators.joins import lookup
 from citytide.operators.places import lookup_district
-from citytide.operators.sequences import trailing_day_totals, with_previous
+from citytide.operators.sequences import spells, trailing_day_totals, with_previous
 from citytide.operators.shaping import conform_types, with_values
 from citytide.plans.inputs import Inputs
-from citytide.schemas import AIR_DAY_KEY, AIR_KEY, AIR_MEASURES, CELL, HUMIDITY, RAIN, TEMPERATURE, WIND
+from citytide.schemas import AIR_DAY_KEY, AIR_KEY, AIR_MEASURES, BAD_GRADES, CELL, HUMIDITY, RAIN, TEMPERATURE, WIND
 
 
 def air_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,13 @@ def air_gap_fill(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) ->
     )
 
 
+def bad_air_episodes(spark: SparkSession, data_dir: str, max_pause_hours: int = 2) -> DataFrame:
+    """Each unbroken spell in which a district's air was graded bad or very bad, and its worst fine dust."""
+    readings, pause = _measured(spark, data_dir, "pm25"), timedelta(hours=max_pause_hours)
+    episodes = spells(readings, ["msrstename"], "measured_at", F.col("grade").isin(*BAD_GRADES), pause, "pm25")
+    return episodes.withColumnsRenamed({"row_count": "readings", "peak": "peak_pm25"})
+
+
 def air_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's coefficient of fine dust with temperature, rain, humidity and wind in each district.
 

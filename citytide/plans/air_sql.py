@@ -32,6 +32,19 @@ AIR_GAP_FILL = f"""
         pm25 + (next_pm25 - pm25) * epoch(moment - measured_at) / epoch(next_at - measured_at), true
     FROM hours WHERE moment > measured_at AND moment < next_at"""
 
+BAD_AIR_EPISODES = f"""
+    WITH graded AS (SELECT *, coalesce(grade IN ('bad', 'very bad'), false) AS bad FROM {AIR_READINGS}),
+    marked AS (
+        SELECT *,
+            coalesce(lag(bad) OVER w AND measured_at <= lag(measured_at) OVER w + INTERVAL 2 HOUR, false) AS goes_on
+        FROM graded WINDOW w AS (PARTITION BY msrstename ORDER BY measured_at)),
+    numbered AS (
+        SELECT *, sum((NOT goes_on)::INTEGER) OVER (PARTITION BY msrstename ORDER BY measured_at) AS episode
+        FROM marked WHERE bad)
+    SELECT msrstename, min(measured_at) AS started, max(measured_at) AS ended, count(*) AS readings,
+        max({usable("pm25")}) AS peak_pm25
+    FROM numbered GROUP BY msrstename, episode"""
+
 AIR_WEATHER_CORRELATION = f"""
     SELECT msrstename, category, count(*) AS pairs,
         CASE WHEN count(*) >= 3 AND count(DISTINCT pm25) > 1 AND count(DISTINCT obsr_value) > 1

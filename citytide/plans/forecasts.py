@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, day_of, slot_number
@@ -12,7 +12,7 @@ from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_per_key
 from citytide.operators.shaping import value_if
 from citytide.plans.inputs import Inputs, midpoint
-from citytide.schemas import FORECAST_BOUNDS, FORECAST_KEY, POPULATION_BOUNDS
+from citytide.schemas import FORECAST_BOUNDS, FORECAST_KEY, POPULATION_BOUNDS, POPULATION_KEY
 from citytide.sinks.modes import publish
 from citytide.sinks.table import ByDay
 
@@ -22,12 +22,11 @@ _SKETCH_BITS = 16
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far forecast crowd sizes missed, per area and hours ahead. A positive error is too many people."""
-    lead = F.col("hour") - slot_number("conn_time", HOUR)
     miss = midpoint(*FORECAST_BOUNDS) - midpoint(*POPULATION_BOUNDS)
     error = F.col("error")
     return (
         _with_outcome(Inputs(spark, data_dir), FORECAST_BOUNDS, POPULATION_BOUNDS)
-        .select("area_name", lead.cast("int").alias("lead_hours"), miss.alias("error"))
+        .select("area_name", _lead_hours(), miss.alias("error"))
         .dropna()
         .groupBy("area_name", "lead_hours")
         .agg(
@@ -39,6 +38,30 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether forecasts beat assuming that the crowd stays as it was at issue time, per city and hours ahead.
+
+    ``skill`` is the share of that assumption's error which the forecast saves; below 0 it does worse.
+    """
+    inputs = Inputs(spark, data_dir)
+    at_issue = inputs.sized_readings().select(*POPULATION_KEY, "size")
+    outcome = midpoint(*POPULATION_BOUNDS)
+    errors = {"forecast_error": midpoint(*FORECAST_BOUNDS) - outcome, "no_change_error": F.col("size") - outcome}
+    areas = (
+        _with_outcome(inputs, FORECAST_BOUNDS, POPULATION_BOUNDS)
+        .where(errors["forecast_error"].isNotNull())
+        .join(at_issue, list(POPULATION_KEY))
+        .groupBy("area_name", _lead_hours())
+        .agg(F.count("*").alias("count"), *[F.sum(F.abs(error)).alias(name) for name, error in errors.items()])
+    )
+    return (
+        inputs.with_district(areas, "city")
+        .groupBy("city", "lead_hours")
+        .agg(F.sum("count").alias("pairs"), *[(F.sum(name) / F.sum("count")).alias(name) for name in errors])
+        .withColumn("skill", 1 - F.try_divide("forecast_error", "no_change_error"))
+    )
+
+
 def forecast_level_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crowd level came true for each forecast level, per city, as counts and as shares."""
     inputs = Inputs(spark, data_dir)
@@ -88,6 +111,11 @@ def newest_forecasts(forecasts: DataFrame) -> DataFrame:
     return latest_per_key(forecasts, ["area_name", "fcst_time"], ["conn_time", "created_date"])
 
 
+def _lead_hours() -> Column:
+    """Clock hours from a forecast's issue to its target, for the rows of :func:`_with_outcome`."""
+    return (F.col("hour") - slot_number("conn_time", HOUR)).cast("int").alias("lead_hours")
+
+
 def _with_outcome(inputs: Inputs, predicted: Sequence[str], observed: Sequence[str]) -> DataFrame:
     """Columns of each forecast, and of its area's last reading in the clock ``hour`` that it was for."""
     current = latest_per_key(inputs.forecasts(), FORECAST_KEY)

@@ -1,21 +1,29 @@
 """DuckDB SQL for the forecast reports."""
 
-from citytide.plans.inputs_sql import AIR_READINGS, AREA_PLACES, first_row
+from citytide.plans.inputs_sql import AIR_READINGS, AREA_PLACES, SIZED_READINGS, first_row
 
 _WITH_OUTCOME = f"""
     {first_row("forecast", "area_name, conn_time, fcst_time", "created_date DESC")} f
     JOIN {first_row("population", "area_name, date_trunc('hour', conn_time)", "conn_time DESC, created_date DESC")} p
         ON f.area_name = p.area_name AND date_trunc('hour', fcst_time) = date_trunc('hour', p.conn_time)"""
 
+_MISSES = f"""(
+    SELECT f.area_name, f.conn_time,
+        (epoch(date_trunc('hour', fcst_time) - date_trunc('hour', f.conn_time)) / 3600)::INTEGER AS lead_hours,
+        (area_population_min::DOUBLE + area_population_max) / 2 AS outcome,
+        (min_predict_population::DOUBLE + max_predict_population) / 2 - outcome AS miss
+    FROM {_WITH_OUTCOME} WHERE miss IS NOT NULL)"""
+
 FORECAST_ACCURACY = f"""
     SELECT area_name, lead_hours, count(*) AS pairs, avg(miss) AS mean_error, avg(abs(miss)) AS mean_abs_error,
         sqrt(avg(miss * miss)) AS rms_error
-    FROM (SELECT f.area_name,
-              (epoch(date_trunc('hour', fcst_time) - date_trunc('hour', f.conn_time)) / 3600)::INTEGER AS lead_hours,
-              (min_predict_population::DOUBLE + max_predict_population) / 2
-                  - (area_population_min::DOUBLE + area_population_max) / 2 AS miss
-          FROM {_WITH_OUTCOME})
-    WHERE miss IS NOT NULL GROUP BY ALL"""
+    FROM {_MISSES} GROUP BY ALL"""
+
+FORECAST_SKILL = f"""
+    SELECT city, lead_hours, count(*) AS pairs, avg(abs(miss)) AS forecast_error,
+        avg(abs(size - outcome)) AS no_change_error, 1 - forecast_error / nullif(no_change_error, 0) AS skill
+    FROM {_MISSES} JOIN {SIZED_READINGS} USING (area_name, conn_time) LEFT JOIN {AREA_PLACES} USING (area_name)
+    GROUP BY city, lead_hours"""
 
 FORECAST_LEVEL_CONFUSION = f"""
     SELECT city, fcst_congest_level, area_congest, count(*) AS pairs,

@@ -47,6 +47,9 @@ BUSY_LEVELS = ("busy", "crowded")
 # Weather categories: temperature, rain in the hour, relative humidity, kind of precipitation and wind speed.
 CATEGORIES = TEMPERATURE, RAIN, HUMIDITY, PRECIPITATION, WIND = "T1H", "RN1", "REH", "PTY", "WSD"
 
+# The two worst of the four air grades.
+BAD_GRADES = ("bad", "very bad")
+
 # The title that editors give to a listing that stands for no event.
 PLACEHOLDER_TITLE = "NONE"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_per_key
-from citytide.operators.shaping import distinct_rows
+from citytide.operators.shaping import distinct_rows, union_all
 from citytide.schemas import LONG, TIME, Columns
 from citytide.sinks.table import ByBucket, ByDay, Table, TableSpec, open_table
 from citytide.storage import scratch_folder
@@ -83,11 +83,13 @@ def upsert_by_event_time(table: Table, rows: DataFrame, keys: Sequence[str], mea
 def refresh_groups(table: Table, rows: DataFrame, key: str) -> None:
     """Let each ``key``'s newest poll, stored or new, be its only rows. Repeated rows within it stay."""
     touched = table.touched_by(rows)
-    old, new = table.stored(touched), table.conform(rows)
-    together = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-    poll = [*POLL, "_new"]
-    newest = together.groupBy(key).agg(F.max(F.struct(*poll)).alias("poll")).select(key, "poll.*")
-    table.replace(lookup(together, newest, [key, *poll], "left_semi"), touched)
+    # A poll that is loaded again outranks its stored self. Rows of no known poll rank lowest.
+    together = union_all(
+        part.withColumn("_rank", F.struct(*POLL, F.lit(is_new).alias("is_new")))
+        for part, is_new in ((table.stored(touched), False), (table.conform(rows), True))
+    )
+    newest = together.groupBy(key).agg(F.max("_rank").alias("_rank"))
+    table.replace(lookup(together, newest, [key, "_rank"], "left_semi"), touched)
 
 
 def publish(rows: DataFrame, name: str, partitioning: ByDay | ByBucket, warehouse: str | None = None) -> DataFrame:

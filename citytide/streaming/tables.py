@@ -158,5 +158,6 @@ def _show_newest_runs(table: Table, runs: Table, bulletins: Table, buckets: list
     usable = runs.stored(buckets).where(F.col("reason").isNull())
     newest = latest_per_key(usable, ["city"], ["polled_at", "run_id"])
     days = newest.select(F.explode(F.sequence(day_of("started_at"), day_of("polled_at"))).alias("created_date"))
-    shown = lookup(bulletins.stored(bulletins.touched_by(days)), newest.select(*RUN), RUN, "left_semi")
+    polls = newest.select(*RUN, "polled_at", F.col("run_id").alias("poll_id"))
+    shown = lookup(bulletins.stored(bulletins.touched_by(days)), polls, RUN, "inner")
     table.replace(shown, set(buckets) & set(table.partitions()))

@@ -80,7 +80,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def air() -> dict:
         measures = {name: choice(MEASURES + MEASURES[:8]) for name in AIR_MEASURES}
         monitor = {**day_and_time("msr"), "msrstename": choice(DISTRICTS)}
-        return {**monitor, "grade": choice(["good", "it's ", None]), **measures}
+        return {**monitor, "grade": choice(["good", "bad", "bad", "very bad", "it's ", None]), **measures}
 
     def observation() -> dict:
         value = choice([0.0, 0.0, 0.00025, 1.5, 1.5, -7.0, 899.9, 900.0, -900.0, None])

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from citytide.cli import STREAMS
+from citytide.plans import loading
 from citytide.sinks.table import Table
 from citytide.streaming import boards, tables
 from citytide.streaming.follow import Pace
@@ -64,6 +65,18 @@ def test_a_late_invalid_response_brings_back_the_run_before_or_nothing(spark, tm
     assert_same_rows(verdicts, [(1, "run_failed"), (2, "run_failed"), (5, "empty")])
 
 
+def test_a_batch_load_respects_the_warnings_that_a_stream_wrote(spark, tmp_path, warehouse):
+    def polls(title: str, fetched_at: str, cities: range) -> list[dict]:
+        bulletin = body("warning", [warning_record(title=title)])
+        return [response(city, bulletin, fetched_at, city=str(city)) for city in cities]
+
+    streamed = write_tables(tmp_path / "streamed", warning_responses=polls("new", "15 02:00", range(20)))
+    tables.stream_warning_snapshot(spark, streamed, warehouse)
+    replayed = write_tables(tmp_path / "replayed", warning_responses=polls("old", "14 02:00", range(5)))
+    table = loading.load_warnings(spark, replayed, warehouse)
+    assert_same_rows(table.select("city", "title"), [(str(city), "new") for city in range(20)])
+
+
 def test_a_mistyped_data_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="air_responses"):
         tables.stream_air_append(spark, str(tmp_path / "nowhere"))
