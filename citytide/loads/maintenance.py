@@ -47,7 +47,8 @@ def catch_up(
             batch = responses.where((fetched >= slots[0]) & (fetched < slots[-1] + F.lit(HOUR)) & slot.isin(slots))
             with cached(check_responses(batch, FORECAST.layout)) as checked:
                 # The counts are filed before the merge, after which every row would look old.
-                append_load(started, _slot_counts(checked, table), once_by=_SLOT_STATE)
+                with cached(_slot_counts(checked, table)) as counts:
+                    append_load(started, counts, once_by=_SLOT_STATE)
                 load_checked(FORECAST, table, checked, data_dir)
             append_load(finished, started.read().where(F.col("slot_start").isin(slots)), once_by=_SLOT_STATE)
     totals = F.max("responses"), F.max("skipped"), F.sum("rows_added")

@@ -151,6 +151,7 @@ def duplicate_event_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("title_key", fold_spelling("title"))
         .groupBy(*where_and_when, "title_key")
         .agg(F.sum("count").alias("listings"), F.count("*").alias("spellings"), F.min("title").alias("first_title"))
+        # As one condition this stays above the grouping; on its own, the second half would fold titles twice.
         .where(F.when(F.col("listings") >= 2, F.col("title_key")) != "")
     )
 

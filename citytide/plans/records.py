@@ -31,7 +31,7 @@ from citytide.schemas import ORIGIN, TEXT, struct_of
 from citytide.sources import feeds, layouts
 from citytide.sources.feeds import read_checked
 from citytide.sources.tables import read_table
-from citytide.sources.validation import RUN, fail_whole_run, read_envelopes, require_valid, skip_bad_responses
+from citytide.sources.validation import RUN, read_envelopes, require_valid, skip_bad_responses
 
 
 def crowd_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +154,9 @@ def forecast_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_weather_runs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The weather runs without any invalid response, and their size. ``strict`` raises if there are others."""
     checked = read_checked(spark, data_dir, layouts.WEATHER)
-    admitted = require_valid(checked) if strict else fail_whole_run(checked).where(F.col("reason").isNull())
-    return admitted.groupBy(*RUN).agg(F.count("*").alias("responses"), F.sum(F.array_size("records")).alias("records"))
+    runs = (require_valid(checked) if strict else checked).groupBy(*RUN)
+    sizes = F.count("*").alias("responses"), F.sum(F.array_size("records")).alias("records")
+    return runs.agg(*sizes, F.count("reason").alias("invalid")).where("invalid = 0").drop("invalid")
 
 
 def poll_times(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:

@@ -8,13 +8,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.storage import is_local
 
 URL_SETTING = "spark.citytide.jdbc.url"
 
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,14 +50,15 @@ def replace_database_table(rows: DataFrame, database: Database, table: str) -> N
     if not re.fullmatch(r"\w+(\.\w+)?", table, re.ASCII):
         raise ValueError(f"not a table name: {table!r}")
     spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(_quoted(spark, database, name) for name in rows.columns)
+    swap = f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
     expected = rows.count()
     _append(rows.limit(0), database, table)
     _append(rows.limit(0), database, staging)
     try:
-        for _ in range(3):
+        for _ in range(_STAGING_ATTEMPTS):
             _append(rows, database, staging)
             if _count(spark, database, staging) == expected:
-                swap = f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}"
                 _transaction(spark, database, *swap)
                 return
             _transaction(spark, database, f"DELETE FROM {staging}")
@@ -66,7 +69,7 @@ def replace_database_table(rows: DataFrame, database: Database, table: str) -> N
 
 def read_database_table(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
     """Read ``table`` over several connections, each taking a range of the date or number ``split_by``."""
-    name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(split_by)
+    name = _quoted(spark, database, split_by)
     low, high = _reader(spark, database, f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) t").load().first()
     reader = _reader(spark, database, table)
     if low is not None:
@@ -74,7 +77,12 @@ def read_database_table(spark: SparkSession, database: Database, table: str, spl
     return reader.load()
 
 
-def _reader(spark: SparkSession, database: Database, source: str):
+def _quoted(spark: SparkSession, database: Database, column: str) -> str:
+    """A column's name as Spark spells it for this kind of database."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(column)
+
+
+def _reader(spark: SparkSession, database: Database, source: str) -> DataFrameReader:
     options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **database.properties}
     return spark.read.format("jdbc").options(url=database.url, dbtable=source, **options)
 

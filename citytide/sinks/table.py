@@ -13,7 +13,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import day_of
@@ -163,7 +163,7 @@ class Table:
         """Rows grouped for writing: a small partition makes one file, a large one is shared by many tasks."""
         return self.conform(rows).withColumn(self._key, self.spec.partitioning.value()).hint("rebalance", self._key)
 
-    def _writer(self, keyed: DataFrame):
+    def _writer(self, keyed: DataFrame) -> DataFrameWriter:
         return keyed.write.partitionBy(self._key)
 
     def _partitions_in(self, folder: Folder) -> list[str]:

@@ -22,6 +22,13 @@ def test_publishing_again_replaces_the_rows(spark):
         assert_same_rows(jdbc.read_database_table(spark, database, "replaced", "day"), rows)
 
 
+def test_columns_reach_an_existing_table_by_name(spark):
+    database, rows = jdbc.default_database(spark), frame(spark, COLUMNS, FIRST)
+    jdbc.replace_database_table(rows.limit(0), database, "reordered")
+    jdbc.replace_database_table(rows.select("text", "day"), database, "reordered")
+    assert_same_rows(jdbc.read_database_table(spark, database, "reordered", "day").where("text = ''"), [FIRST[1]])
+
+
 @pytest.mark.parametrize(("doubled_writes", "expected"), [(1, SECOND), (9, FIRST)])
 def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, monkeypatch, doubled_writes, expected):
     database, table, append, writes = jdbc.default_database(spark), f"guarded_{doubled_writes}", jdbc._append, []
