@@ -12,7 +12,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from citytide.sinks.table import Table
@@ -35,6 +35,19 @@ def follow(stream: DataFrame, table: Table, apply: Callable[[DataFrame], None],
     run_stream(writer, (table.folder / "_checkpoint").path, pace)
 
 
+def with_state_per_core(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which a new stream keeps one partition of state per core.
+
+    Every partition of state writes its own files in every batch, and Spark never merges them, so the
+    number of shuffle partitions that suits batch jobs is far too high for it.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Start a stream and wait for its end. An interrupt stops it before returning."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -27,7 +27,7 @@ from citytide.sources.feeds import scan_population
 from citytide.sources.tables import read_stream, read_table, table_path
 from citytide.sources.validation import RUN, check_responses, skip_bad_responses, summarise_runs
 from citytide.storage import cached, scratch_folder
-from citytide.streaming.follow import Pace, follow, run_stream
+from citytide.streaming.follow import Pace, follow, run_stream, with_state_per_core
 
 _LANES = 64
 
@@ -117,7 +117,7 @@ def stream_bounded_lateness(
     """
     path = table_path(warehouse or scratch_folder(spark, "warehouse"), "timely_population")
     content = [name for name in schemas.POPULATION if name != "created_date"]
-    responses = read_stream(spark, data_dir, layouts.CROWD.table, pace.files_per_batch)
+    responses = read_stream(with_state_per_core(spark), data_dir, layouts.CROWD.table, pace.files_per_batch)
     timely = F.abs(F.col("fetched_at") - F.col("conn_time")) <= F.lit(timedelta(minutes=limit_minutes))
     # Stream state has no step before its shuffle, so a flood of one reading is thinned in several lanes first.
     lane = F.pmod(F.hash("response_id"), _LANES)
