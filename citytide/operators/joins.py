@@ -83,6 +83,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return _join(*sides, sliced, "inner", None).drop("_left_slice", "_right_slice")
 
 
+def sparse_fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A :func:`fan_out_join` in which most of ``left`` has no partner, and is dropped before being copied."""
+    matched = _join(left, right.select(*keys).distinct(), keys, "left_semi", None)
+    return fan_out_join(matched, right, keys)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], per_slice: int) -> DataFrame:
     """The keys with more than ``per_slice`` rows, and how many slices each needs. Never many, so broadcast."""
     slices = F.least(F.ceil(F.col("_rows") / per_slice), F.lit(task_count(rows)))

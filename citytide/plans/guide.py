@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import date_and_time_parts, day_of
-from citytide.operators.joins import count_copies, fan_out_join, interval_join, lookup, restore_copies, within
+from citytide.operators.joins import count_copies, interval_join, lookup, restore_copies, sparse_fan_out_join, within
 from citytide.operators.latest import (
     ascending,
     first_per_key,
@@ -86,7 +86,7 @@ def forecast_air(spark: SparkSession, data_dir: str, view: str = "forecast_air")
     inputs = Inputs(spark, data_dir)
     air = lookup_district(inputs.daily_air(), inputs.table("district_grid"), "city", on="msrstename", how="inner")
     alike = count_copies(inputs.forecasts().select("area_name", "fcst_time", "fcst_yn", "fcst_congest_level"))
-    pairs = join_on_time(inputs.with_district(alike, "city", how="inner"), air, "city", fan_out_join)
+    pairs = join_on_time(inputs.with_district(alike, "city", how="inner"), air, "city", sparse_fan_out_join)
     shown = ("area_name", "msrstename", "fcst_yn", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY)
     return session_table(restore_copies(pairs, shown), view)
 

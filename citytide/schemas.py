@@ -45,7 +45,8 @@ CROWD_LEVELS = ("low", "normal", "busy", "crowded")
 BUSY_LEVELS = ("busy", "crowded")
 
 # Weather categories: temperature, rain in the hour, relative humidity, kind of precipitation and wind speed.
-CATEGORIES = TEMPERATURE, RAIN, HUMIDITY, PRECIPITATION, WIND = "T1H", "RN1", "REH", "PTY", "WSD"
+CATEGORIES = ("T1H", "RN1", "REH", "PTY", "WSD")
+TEMPERATURE, RAIN, HUMIDITY, PRECIPITATION, WIND = CATEGORIES
 
 # The two worst of the four air grades.
 BAD_GRADES = ("bad", "very bad")

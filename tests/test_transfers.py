@@ -67,9 +67,9 @@ def test_a_named_table_points_at_its_newest_rows(spark, small_dir, awkward_dir,
 
 
 def test_a_warehouse_table_can_be_read_by_a_qualified_name(spark, awkward_dir, warehouse):
-    imported = transfers.import_weather(spark, awkward_dir, warehouse)
-    transfers.catalog_table(spark, warehouse, "weather", prefix="feeds.")
-    assert_same_rows(spark.sql("SELECT * FROM feeds.weather"), imported)
+    imported = transfers.import_air_daily(spark, awkward_dir, warehouse)
+    assert_same_rows(transfers.catalog_tables(spark, warehouse, prefix="feeds."), [("air_daily", imported.count())])
+    assert_same_rows(spark.sql("SELECT * FROM feeds.air_daily"), imported)
 
 
 def test_a_managed_table_is_never_dropped(spark, warehouse):
