@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import io
+import zipfile
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from citytide.storage import Folder, scratch_folder
+
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -24,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
@@ -42,3 +52,33 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that is no folder came in an archive, which ``--py-files`` has already sent.
+    if context in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "code"))
+    folder.write("citytide-tasks.zip", content.getvalue())
+    context.addPyFile(f"{folder.uri}/citytide-tasks.zip")
+    _shipped_to.add(context)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files as soon as the step has written its result.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs disk for all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,11 @@ class Folder:
         """Write an empty marker file, or renew its modification time."""
         self._files.create(self._entry(name), True).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write one small file."""
+        with closing(self._files.create(self._entry(name), True)) as stream:
+            stream.write(bytearray(content))
+
     def new_entry(self, label: str) -> OwnEntry:
         """Reserve a name inside this folder that nothing else can have used."""
         return OwnEntry(self, f"{label}-{uuid.uuid4().hex}")
