@@ -6,49 +6,64 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, slot_number
 from citytide.operators.sequences import with_next
 from citytide.operators.shaping import with_values
 from citytide.operators.sizing import estimated_bytes, fits_broadcast, task_count
+from citytide.storage import materialize
 
 ROWS_PER_SLICE_SETTING, DEFAULT_ROWS_PER_SLICE = "spark.citytide.join.rowsPerSlice", 10_000
-FAN_OUT_SETTING, DEFAULT_FAN_OUT = "spark.citytide.join.fanOutSlices", 4
 
 # At most this many keys are split, which bounds the list sent to every task. Any other key holds
 # less than one ten-thousandth of the rows and is joined whole.
 _MOST_HOT_KEYS = 10_000
 _TYPICAL_ROW_BYTES = 32
 _MOST_COPIES = 4096
+_SLICES_PER_TASK = 4
 
 
 def lookup(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to the few rows per key of ``other``.
 
-    ``other`` is broadcast if its size allows. Lookups grow with the number of cities, so beyond that
-    size the join is shuffled, with hot keys split by :func:`salted_join`.
+    ``other`` is broadcast if its size allows. Lookups grow with the number of cities, so beyond that size
+    the join is shuffled, and the facts of each hot key are dealt to several tasks. If some ``identity``
+    columns tell the facts apart, only those are hashed to deal them.
     """
     if fits_broadcast(other):
         return _join(facts, F.broadcast(other), keys, how, where)
     if estimated_bytes(facts) <= _rows_per_slice(facts) * _TYPICAL_ROW_BYTES:
         # All the facts together are too few to overload a task.
         return _join(facts, other, keys, how, where)
-    return salted_join(facts, other, keys, how, where)
+    hot = _hot_keys(facts.select(*keys, *identity) if identity else facts, keys, _rows_per_slice(facts))
+    return _join(*_split(facts, other, keys, hot, "_slice", identity), [*keys, "_slice"], how, where).drop("_slice")
+
+
+def view_lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` of distinct ``facts`` through which later filters reach their scan.
+
+    The hot keys are counted now and stored, since counting them in every query would read all the facts again.
+    """
+    if fits_broadcast(other):
+        return lookup(facts, other, keys, how)
+    hot = materialize(_hot_keys(facts.select(*keys), keys, _rows_per_slice(facts)), "hot_keys")
+    return _join(*_split(facts, other, keys, hot, "_slice", facts.columns), [*keys, "_slice"], how, None).drop("_slice")
 
 
 def salted_join(
     facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """A shuffled join that deals the facts of each hot key to several tasks.
-
-    A count of the keys finds the hot ones. Only their rows of ``other`` are copied, once per slice.
-    """
+    """A :func:`lookup` that is always shuffled, for exploded rows, which Spark's size figures overlook."""
     facts, other = _split(facts, other, keys, _hot_keys(facts, keys, _rows_per_slice(facts)), "_slice")
-    # Spark's size figures overlook exploded rows, so it is not left to decide on a broadcast here.
     return _join(facts, other.hint("merge"), [*keys, "_slice"], how, where).drop("_slice")
 
 
@@ -66,37 +81,59 @@ def shared_lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return _join(facts, other, [*keys, "_slice", "_share"], "inner", None).drop("_slice", "_share")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store how many rows each key has, and how many they stand for after :func:`count_copies`."""
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    sizes = with_values(rows, *keys).groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(copies).alias("_copies"))
+    return materialize(sizes, "key_sizes")
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_sizes: DataFrame | None = None
+) -> DataFrame:
     """A many-to-many inner join, whose result is much larger than either side.
 
-    Spark sizes tasks by their input, and would leave a key's whole product to one of them. Here each
-    side of every key is cut into slices, and each pair of slices is joined on its own.
+    Spark sizes tasks by their input, and would leave a key's whole product to one of them. Here a key gets tasks
+    in proportion to its product: both its sides are cut into slices, and each pair of slices is joined on its
+    own. Keys too small for that are not copied. Rows are dealt by their values, so count floods of identical
+    ones first. The :func:`key_sizes` of ``left`` are taken now, which lets later filters reach its scan.
     """
-    count = F.lit(int(left.sparkSession.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))))
+    tasks = task_count(left)
+    slices = _SLICES_PER_TASK * tasks
+    left_sizes = key_sizes(left, keys) if left_sizes is None else left_sizes
+    right = with_values(right, *keys)
+    right_sizes = _counted(right, keys).withColumnRenamed("_rows", "_partners")
+    pairs = F.col("_copies").cast("double") * F.col("_partners")
+    # Any key beyond these makes less than one slice's share of the result.
+    largest = left_sizes.join(right_sizes, list(keys)).orderBy(pairs.desc(), *keys, "_hash").limit(slices)
+    cells = F.ceil(slices * pairs / F.sum(pairs).over(Window.partitionBy()))
+    # The fewest rows are copied when the slices of both sides are equally long.
+    across = F.least(F.greatest(F.round(F.sqrt(cells * F.col("_partners") / F.col("_rows"))), F.lit(1)), cells)
+    cuts = F.ceil(cells / across).alias("_left_slice"), across.cast("long").alias("_right_slice")
+    hot = F.broadcast(largest.select(F.struct(*keys).alias("_hot"), *cuts))
     sliced = [*keys, "_left_slice", "_right_slice"]
 
     def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        copied = rows.withColumn(own, _one_slice(rows, count)).withColumn(opposite, _every_slice(count))
-        return copied.repartition(task_count(rows), *sliced)
+        marked = rows.join(hot, F.struct(*keys) == F.col("_hot"), "left")
+        one, every = (F.coalesce(name, F.lit(1)) for name in (own, opposite))
+        copied = marked.withColumns({own: _one_slice(rows, one, rows.columns), opposite: _every_slice(every)})
+        return copied.drop("_hot").repartition(tasks, *sliced)
 
     sides = dealt(left, "_left_slice", "_right_slice"), dealt(right, "_right_slice", "_left_slice")
     return _join(*sides, sliced, "inner", None).drop("_left_slice", "_right_slice")
 
 
-def sparse_fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A :func:`fan_out_join` in which most of ``left`` has no partner, and is dropped before being copied."""
-    matched = _join(left, right.select(*keys).distinct(), keys, "left_semi", None)
-    return fan_out_join(matched, right, keys)
+def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Through the hash the count needs the same columns as the join, so both read the same earlier
+    # shuffles. With fewer columns Spark would compute the rows a second time from their source.
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max(F.hash(*rows.columns)).alias("_hash"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], per_slice: int) -> DataFrame:
-    """The keys with more than ``per_slice`` rows, and how many slices each needs. Never many, so broadcast."""
+    """The keys with more than ``per_slice`` rows, and how many slices each needs. Never too many to broadcast."""
     slices = F.least(F.ceil(F.col("_rows") / per_slice), F.lit(task_count(rows)))
-    # Through the hash the count needs the same columns as the join, so both read the same earlier
-    # shuffles. With fewer columns Spark would compute the rows a second time from their source.
-    return F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.max(F.hash(*rows.columns)).alias("_hash"))
+    return (
+        _counted(rows, keys)
         .where(F.col("_rows") > per_slice)
         .orderBy(F.desc("_rows"), *keys, "_hash")
         .limit(_MOST_HOT_KEYS)
@@ -105,25 +142,26 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], per_slice: int) -> DataFrame
 
 
 def _split(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, name: str
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, identity: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Add the slice ``name``: a hot key's ``dealt`` rows get one each, its ``copied`` rows every one."""
 
     def with_slice(rows: DataFrame, number: Column) -> DataFrame:
         # Structs with equal nulls are equal, so a crowd of null keys in an outer join is split too.
-        marked = rows.join(hot, F.struct(*keys) == F.col("_hot"), "left")
+        marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot"), "left")
         return marked.withColumn(name, number).drop("_hot", "_slices")
 
-    one = F.coalesce(_one_slice(dealt, F.col("_slices")), F.lit(0))
+    one = F.coalesce(_one_slice(dealt, F.col("_slices"), identity), F.lit(0))
     return with_slice(dealt, one), with_slice(copied, _every_slice(F.coalesce("_slices", F.lit(1))))
 
 
-def _one_slice(rows: DataFrame, count: Column) -> Column:
-    """A row's slice, from its values and its input partition, so that identical rows spread too.
+def _one_slice(rows: DataFrame, count: Column, identity: Sequence[str]) -> Column:
+    """A row's slice. Without an ``identity`` its input partition counts too, so that identical rows spread.
 
-    Row order plays no part, so a task that is run again deals its rows the same way.
+    Spark pushes no filter past that. Row order plays no part, so a task that is run again deals the same way.
     """
-    return F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), count).cast("int")
+    draw = F.hash(*identity) if identity else F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    return F.pmod(draw, count).cast("int")
 
 
 def _every_slice(count: Column) -> Column:
@@ -162,10 +200,9 @@ def interval_join(
     Ranges are compared with the distinct days of their key, never with the points themselves, and
     the rest is an equality join. A range that runs for decades costs only the days that have data.
     """
-    points = with_values(points, *keys, day)
-    days = points.select(*keys, day).distinct()
-    covered = lookup(ranges, days, keys, "inner", within(day, start, end, closed))
-    return fan_out_join(points, covered, [*keys, day])
+    days = key_sizes(points, [*keys, day])
+    covered = lookup(ranges, days.select(*keys, day), keys, "inner", within(day, start, end, closed))
+    return fan_out_join(points, covered, [*keys, day], days)
 
 
 def as_of_join(
@@ -192,8 +229,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
     A very large group stays several rows, told apart by ``piece``, so that no one task restores it.
     """
-    left = F.explode(F.sequence(F.col("count"), F.lit(1), F.lit(-_MOST_COPIES)))
-    pieces = rows.groupBy(*rows.columns).count().select(*rows.columns, left.alias("piece"))
+    return in_pieces(rows.groupBy(*rows.columns).count(), rows.columns, F.col("count"))
+
+
+def in_pieces(rows: DataFrame, columns: Sequence[str], count: Column) -> DataFrame:
+    """Rows that each stand for a positive ``count`` of copies, in the form that :func:`count_copies` gives."""
+    pieces = rows.select(*columns, F.explode(F.sequence(count, F.lit(1), F.lit(-_MOST_COPIES))).alias("piece"))
     return pieces.withColumn("copies", F.least("piece", F.lit(_MOST_COPIES)).cast("int"))
 
 

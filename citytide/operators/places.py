@@ -6,6 +6,8 @@ exactly: nothing is trimmed or folded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from citytide.operators.joins import lookup, shared_lookup
 from citytide.schemas import CELL
 
 
-def lookup_area(rows: DataFrame, area_district: DataFrame, how: str = "left") -> DataFrame:
+def lookup_area(
+    rows: DataFrame, area_district: DataFrame, how: str = "left", join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Add ``guname``, the district of ``area_name``, and any other column of ``area_district``.
 
     With ``inner``, rows without a district are dropped.
     """
-    return lookup(rows, area_district.where(F.col("guname").isNotNull()), ["area_name"], how)
+    return join(rows, area_district.where(F.col("guname").isNotNull()), ["area_name"], how)
 
 
 def lookup_district(

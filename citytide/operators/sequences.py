@@ -1,7 +1,7 @@
 """Operators over each key's rows in time order.
 
-A plain window would sort a key's whole history in one task. These work on one key and day at a
-time, and join the days up through at most two rows from each.
+A plain window would sort a key's whole history in one task. These work on one key and day, or
+hour, at a time, and join those up through at most two rows from each.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytide.functions.times import DAY, day_of, slot_number
+from citytide.functions.times import DAY, HOUR, day_of, slot_number
 from citytide.operators.shaping import with_values
 
 
@@ -110,47 +110,63 @@ def spells(
     Takes one row per key and time. Returns the keys, ``started``, ``ended``, ``row_count`` and
     ``peak``, the greatest ``peak_of``.
     """
-    day = Window.partitionBy(*keys, "_day").orderBy(time)
-    flagged = rows.select(*keys, time, peak_of, day_of(time).alias("_day"), condition.eqNullSafe(True).alias("_in"))
-    goes_on = F.lag("_in").over(day) & (F.col(time) - F.lag(time).over(day) <= F.lit(max_pause))
-    pieces = (
-        flagged.withColumns(
-            {
-                "_starts": ~goes_on.eqNullSafe(True),
-                "_opens_day": F.lag(time).over(day).isNull(),
-                "_closes_day": F.lead(time).over(day).isNull(),
-            }
-        )
-        .where("_in")
-        .withColumn("_piece", F.count_if("_starts").over(day))
-        .groupBy(*keys, "_day", "_piece")
-        .agg(
-            F.min(time).alias("started"),
-            F.max(time).alias("ended"),
-            F.count("*").alias("row_count"),
-            F.max(peak_of).alias("peak"),
-            F.max("_opens_day").alias("_opens_day"),
-            F.max("_closes_day").alias("_closes_day"),
-        )
-    )
-    # Only a piece at the edge of its day can continue another; the rest get a window to themselves.
-    lane = F.when(~F.col("_opens_day") & ~F.col("_closes_day"), F.col("started"))
-    edges = Window.partitionBy(*keys, "_lane").orderBy("started")
-    adjacent = F.col("_opens_day") & F.lag("_closes_day").over(edges)
-    joins_up = adjacent & (F.col("started") - F.lag("ended").over(edges) <= F.lit(max_pause))
-    return (
-        pieces.withColumn("_lane", lane)
-        .withColumn("_starts", ~joins_up.eqNullSafe(True))
-        .withColumn("_spell", F.count_if("_starts").over(edges))
-        .groupBy(*keys, "_lane", "_spell")
-        .agg(
-            F.min("started").alias("started"),
+    flagged = rows.withColumn("_in", condition.eqNullSafe(True))
+    found = streaks(flagged, keys, time, "_in", max_pause=max_pause, peak_of=peak_of).where("_in")
+    return found.select(*keys, F.col("first")[time].alias("started"), "ended", "row_count", "peak")
+
+
+def streaks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    flag: str,
+    ties: Sequence[str] = (),
+    max_pause: timedelta | None = None,
+    peak_of: str | None = None,
+) -> DataFrame:
+    """Longest stretches of consecutive rows that have the same ``flag`` and are at most ``max_pause`` apart.
+
+    ``time`` and ``ties`` must identify a row within its key. Returns the keys, the flag, the struct ``first`` with
+    the first row's time and ties, ``ended``, ``row_count``, the ``peak`` of ``peak_of``, and the times of the rows
+    just ``before`` and ``after`` the stretch, which are null at a key's ends.
+    """
+    begins = F.col("first")[time]
+
+    def joined_up(parts: DataFrame, lane: str, may_continue: Column) -> DataFrame:
+        order = Window.partitionBy(*keys, lane).orderBy("first")
+        previous, following = F.lag("ended").over(order), F.lead(begins).over(order)
+        continues = may_continue & F.col(flag).eqNullSafe(F.lag(flag).over(order))
+        if max_pause is not None:
+            continues &= begins - previous <= F.lit(max_pause)
+        neighbours = {"before": F.coalesce("before", previous), "after": F.coalesce("after", following)}
+        marked = parts.withColumns({"_starts": ~continues.eqNullSafe(True), **neighbours})
+        numbered = marked.withColumn("_streak", F.count_if("_starts").over(order))
+        return numbered.groupBy(*keys, lane, "_streak", flag).agg(
+            F.min("first").alias("first"),
             F.max("ended").alias("ended"),
             F.sum("row_count").alias("row_count"),
             F.max("peak").alias("peak"),
+            F.min_by("before", "first").alias("before"),
+            F.max_by("after", "first").alias("after"),
         )
-        .drop("_lane", "_spell")
+
+    unknown = F.lit(None).cast(rows.schema[time].dataType)
+    singles = rows.select(
+        *keys,
+        flag,
+        slot_number(time, HOUR).alias("_hour"),
+        F.struct(time, *ties).alias("first"),
+        F.col(time).alias("ended"),
+        F.lit(1).alias("row_count"),
+        F.col(peak_of or time).alias("peak"),
+        unknown.alias("before"),
+        unknown.alias("after"),
     )
+    # Only a piece at the edge of its hour can be joined to another; the rest get a window to themselves.
+    opens_hour, closes_hour = F.col("before").isNull(), F.col("after").isNull()
+    pieces = joined_up(singles, "_hour", F.lit(True))
+    lanes = pieces.withColumn("_lane", F.when(~opens_hour & ~closes_hour, F.col("first")))
+    return joined_up(lanes, "_lane", opens_hour).drop("_lane", "_streak")
 
 
 def versions(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:

@@ -136,7 +136,7 @@ def _linked_cubes(sites: DataFrame, width: float, radius_m: float) -> DataFrame:
         links.append(judged.where("linked").select("a", "b"))
         unsettled = judged.join(links[-1], ["a", "b"], "left_anti")
         if unsettled.isEmpty():
-            break
+            return union_all(links)
         involved = unsettled.select(F.explode(F.array("left_cube", "right_cube")).alias("parent")).distinct()
         inside = lookup(sites.withColumn("parent", _cube(F.lit(width))), involved, ["parent"], "left_semi")
         sites, width = materialize(inside, "sites"), width / 2
@@ -144,7 +144,7 @@ def _linked_cubes(sites: DataFrame, width: float, radius_m: float) -> DataFrame:
         for side in ("left", "right"):
             parts = _outlines(sites, width).select(F.col("parent").alias(f"{side}_cube"), F.col("outline").alias(side))
             pairs = pairs.join(parts, f"{side}_cube")
-    return union_all(links)
+    raise RuntimeError(f"after {_LEVELS} halvings, some sites still cannot be told to lie within {radius_m} m or not")
 
 
 def _outlines(sites: DataFrame, width: float) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Written naively, several of these reports multiply a district's readings by its events and its
 weather before keeping one row. Here each side is reduced first, and only the survivors are joined.
+
+Reports with daily air pick it from ``air_history``. In a warehouse, ``air_table="air_daily"`` reads it ready-made.
 """
 
 from __future__ import annotations
@@ -12,11 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import date_and_time_parts, day_of
-from citytide.operators.joins import count_copies, interval_join, lookup, restore_copies, sparse_fan_out_join, within
+from citytide.operators.joins import (
+    count_copies,
+    fan_out_join,
+    interval_join,
+    lookup,
+    restore_copies,
+    view_lookup,
+    within,
+)
 from citytide.operators.latest import (
     ascending,
     first_per_key,
-    latest_air_per_day,
     latest_per_area,
     latest_per_category,
     latest_per_key,
@@ -73,20 +82,24 @@ def event_crowding(
     alike = count_copies(inputs.table("population").select("area_name", _day_text(), *_CROWD_LEVEL))
     listed = ("title", "guname", "place", "strtdate", "end_date")
     events = _with_opening(inputs.table("cultural_event").select(*listed, "is_free"), whole_days)
-    pairs = interval_join(inputs.with_district(alike, how="inner"), events, ["guname"], "day", "opening", "end_date")
+    placed = inputs.with_district(alike, how="inner", join=view_lookup)
+    pairs = interval_join(placed, events, ["guname"], "day", "opening", "end_date")
     return session_table(restore_copies(pairs, [*listed, *_CROWD_LEVEL, "is_free", "area_name"]), view)
 
 
-def forecast_air(spark: SparkSession, data_dir: str, view: str = "forecast_air") -> DataFrame:
+def forecast_air(
+    spark: SparkSession, data_dir: str, view: str = "forecast_air", air_table: str = "air_history"
+) -> DataFrame:
     """Every stored forecast beside each daily air reading taken in its city at its target time, named ``view``.
 
     The reading need not be from the area's own district. Forecasts that look alike in the result are
     joined once, with their count, and multiplied afterwards.
     """
     inputs = Inputs(spark, data_dir)
-    air = lookup_district(inputs.daily_air(), inputs.table("district_grid"), "city", on="msrstename", how="inner")
+    daily = inputs.daily_air(air_table).select("msrstename", "msr_date", "msr_time", *_AIR_SUMMARY)
+    air = lookup_district(daily, inputs.table("district_grid"), "city", on="msrstename", how="inner")
     alike = count_copies(inputs.forecasts().select("area_name", "fcst_time", "fcst_yn", "fcst_congest_level"))
-    pairs = join_on_time(inputs.with_district(alike, "city", how="inner"), air, "city", sparse_fan_out_join)
+    pairs = join_on_time(inputs.with_district(alike, "city", how="inner", join=view_lookup), air, "city", fan_out_join)
     shown = ("area_name", "msrstename", "fcst_yn", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY)
     return session_table(restore_copies(pairs, shown), view)
 
@@ -104,7 +117,9 @@ def join_on_time(
     return pairs.withColumns({"predict_date": F.col("msr_date").cast("string"), "predict_time": F.col("msr_time")})
 
 
-def event_outlook(spark: SparkSession, data_dir: str, by_date: bool = False, whole_days: bool = False) -> DataFrame:
+def event_outlook(
+    spark: SparkSession, data_dir: str, by_date: bool = False, whole_days: bool = False, air_table: str = "air_history"
+) -> DataFrame:
     """One line of crowding, crowd forecast and air quality for each event title.
 
     Of all pairs of an ``event_crowding`` and a ``forecast_air`` row for the same area and district, a
@@ -117,7 +132,7 @@ def event_outlook(spark: SparkSession, data_dir: str, by_date: bool = False, who
     inputs = Inputs(spark, data_dir)
     latest = ["predict_date", "predict_time"] if by_date else ["predict_time", "predict_date"]
 
-    area_days = area_day_outlooks(spark, data_dir, latest)
+    area_days = area_day_outlooks(spark, data_dir, latest, air_table)
     forecast = ("fcst_congest_level", *_AIR_SUMMARY)
     district_days = latest_per_key(area_days, ["guname", "day"], latest, ["area_name"]).select(
         "guname", "day", "area_name", *_CROWD_LEVEL, *forecast, *latest
@@ -132,12 +147,15 @@ def event_outlook(spark: SparkSession, data_dir: str, by_date: bool = False, who
 
 
 def area_day_outlooks(
-    spark: SparkSession, data_dir: str, latest: Sequence[str] = ("predict_date", "predict_time")
+    spark: SparkSession,
+    data_dir: str,
+    latest: Sequence[str] = ("predict_date", "predict_time"),
+    air_table: str = "air_history",
 ) -> DataFrame:
     """Each area's last crowd level of each ``day``, beside its ``latest`` forecast that meets its district's air."""
     inputs = Inputs(spark, data_dir)
     levels = inputs.forecasts().select("area_name", "fcst_time", "fcst_congest_level").distinct()
-    own_air = inputs.daily_air().withColumnRenamed("msrstename", "guname")
+    own_air = inputs.daily_air(air_table).withColumnRenamed("msrstename", "guname")
     paired = join_on_time(inputs.with_district(levels, "city", how="inner"), own_air, "guname")
     outlooks = latest_per_key(paired, ["area_name"], latest, ["fcst_congest_level"]).select(
         "area_name", "guname", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY
@@ -147,24 +165,28 @@ def area_day_outlooks(
     return last_of_day.select("area_name", "day", *_CROWD_LEVEL).join(outlooks, "area_name")
 
 
-def events_with_air(spark: SparkSession, data_dir: str, district: str = DEFAULT_DISTRICT) -> DataFrame:
+def events_with_air(
+    spark: SparkSession, data_dir: str, district: str = DEFAULT_DISTRICT, air_table: str = "air_history"
+) -> DataFrame:
     """A district's events beside each stored day of its air quality, whatever the events' own dates."""
     inputs = Inputs(spark, data_dir)
     events = filter_district(inputs.table("cultural_event"), district).select(*EVENT_FIELDS)
-    days = latest_air_per_day(filter_district(inputs.table("air_history"), district, "msrstename"))
+    days = filter_district(inputs.daily_air(air_table), district, "msrstename")
     # One district has one row per calendar day, however large the tables are.
     pairs = events.join(F.broadcast(days), F.col("guname") == F.col("msrstename"))
     return project_joined(pairs, events, before=[], after=["msr_date", "msr_time", *_AIR_DETAIL])
 
 
-def events_with_conditions(spark: SparkSession, data_dir: str, district: str = DEFAULT_DISTRICT) -> DataFrame:
+def events_with_conditions(
+    spark: SparkSession, data_dir: str, district: str = DEFAULT_DISTRICT, air_table: str = "air_history"
+) -> DataFrame:
     """``events_with_air`` plus the newest weather, on rows whose air was measured at just that time.
 
     The weather is the most recently loaded of any cell, not that of the district. For each district's
     own conditions, see ``event_conditions_now``.
     """
     newest = newest_weather(Inputs(spark, data_dir).table("weather"))
-    matched = left_join_snapshot(events_with_air(spark, data_dir, district), newest)
+    matched = left_join_snapshot(events_with_air(spark, data_dir, district, air_table), newest)
     return matched.select("latest_date", "latest_time", *EVENT_FIELDS, "t1h", "rn1", "reh", *_AIR_DETAIL)
 
 

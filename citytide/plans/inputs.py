@@ -6,15 +6,18 @@ The row with the latest ``created_date`` is the one that counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import moment_of, parse_day
+from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_air_per_day, latest_observation_version, latest_per_key
 from citytide.operators.places import lookup_area, lookup_district
 from citytide.operators.shaping import drop_sentinel, filter_categories
 from citytide.operators.sizing import fits_broadcast
-from citytide.schemas import AIR_KEY, BUSY_LEVELS, PLACEHOLDER_TITLE, POPULATION_BOUNDS, POPULATION_KEY
+from citytide.schemas import AIR, AIR_KEY, BUSY_LEVELS, PLACEHOLDER_TITLE, POPULATION_BOUNDS, POPULATION_KEY
 from citytide.sources.tables import read_table
 
 EVENT_KEY = ("guname", "title", "start_day", "end_day")
@@ -59,9 +62,12 @@ class Inputs:
         current = latest_per_key(self.table("air_history"), AIR_KEY)
         return current.withColumn("measured_at", moment_of("msr_date", "msr_time"))
 
-    def daily_air(self) -> DataFrame:
-        """Each district's last air reading of each day."""
-        return latest_air_per_day(self.table("air_history"))
+    def daily_air(self, source: str = "air_history") -> DataFrame:
+        """Each district's last air reading of each day, picked from ``air_history`` or loaded as ``air_daily``."""
+        if source not in ("air_history", "air_daily"):
+            raise ValueError(f"daily air comes from air_history or air_daily, not {source!r}")
+        rows = read_table(self.spark, self.data_dir, source, AIR)
+        return rows if source == "air_daily" else latest_air_per_day(rows)
 
     def observations(self, *categories: str) -> DataFrame:
         """Current weather values from working sensors. A failed or null correction hides the older value."""
@@ -78,12 +84,14 @@ class Inputs:
         listings = drop_sentinel(self.table("cultural_event"), "title", PLACEHOLDER_TITLE)
         return listings.select("guname", "title", *days).dropna().distinct()
 
-    def with_district(self, rows: DataFrame, *grid_columns: str, how: str = "left") -> DataFrame:
+    def with_district(
+        self, rows: DataFrame, *grid_columns: str, how: str = "left", join: Callable[..., DataFrame] = lookup
+    ) -> DataFrame:
         """Add the ``guname`` of each row's area, and any of its district's ``city``, ``nx`` and ``ny``."""
         areas, grid = self.table("area_district"), self.table("district_grid")
         if not grid_columns:
-            return lookup_area(rows, areas, how)
-        if fits_broadcast(areas):
+            return lookup_area(rows, areas, how, join)
+        if fits_broadcast(areas) and fits_broadcast(grid):
             return lookup_district(lookup_area(rows, areas, how), grid, *grid_columns, how=how)
         # Joining the two lookups first shuffles the rows once instead of twice.
-        return lookup_area(rows, lookup_district(areas, grid, *grid_columns, how=how), how)
+        return lookup_area(rows, lookup_district(areas, grid, *grid_columns, how=how), how, join)

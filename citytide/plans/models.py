@@ -115,8 +115,8 @@ def _best_k_means(vectors: DataFrame, kinds: int) -> KMeansModel:
         unused = kinds - sum(size > 0 for size in model.summary.clusterSizes)
         fits.append((unused, model.summary.trainingCost, seed, model))
         if len(fits) >= _LEAST_RESTARTS and min(fits)[0] == 0:
-            break
-    return min(fits)[-1]
+            return min(fits)[-1]
+    raise RuntimeError(f"each of {_MOST_RESTARTS} fits left one of the {kinds} kinds without an area")
 
 
 def _predict_sizes(inputs: Inputs, cut: Moment) -> DataFrame:

@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables compress tenfold, so a file of a few megabytes is already worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # Loads and streams run the same few hundred small plans over and over, more than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

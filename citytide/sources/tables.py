@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citytide.schemas import TABLES, struct_of
+from citytide.operators.sizing import estimated_bytes
+from citytide.schemas import TABLES, Columns, struct_of
 from citytide.storage import Folder
 
 
@@ -16,9 +17,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_bytes(spark: SparkSession, data_dir: str, *names: str | None) -> int:
+    """The size of the files of those of the named tables that the folder has."""
+    present = [name for name in names if name and has_table(spark, data_dir, name)]
+    return sum(estimated_bytes(read_table(spark, data_dir, name)) for name in present)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: Columns | None = None) -> DataFrame:
     """The table's declared columns. Nothing is inferred, so planning reads no file footers."""
-    columns = TABLES[name]
+    columns = columns or TABLES[name]
     return spark.read.schema(struct_of(columns)).parquet(table_path(data_dir, name)).select(*columns)
 
 

@@ -73,6 +73,7 @@ class OwnEntry(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._hadoop_path)
@@ -97,10 +98,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder under the shared root. It lasts as long as the Spark application."""
-    folder = Folder(spark, shared_root(spark)).new_entry(f"citytide-{label}")
-    folder.create()
-    folder.remove_at_exit()
-    return folder.path
+    return _scratch_entry(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -108,7 +106,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells later joins the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/{label}.parquet"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/{label}.parquet")
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files go when the block ends, so loops and streams pile up none."""
+    folder = _scratch_entry(rows.sparkSession, label)
+    try:
+        yield _written(rows, f"{folder.path}/{label}.parquet")
+    finally:
+        folder.remove()
+
+
+def _scratch_entry(spark: SparkSession, label: str) -> OwnEntry:
+    folder = Folder(spark, shared_root(spark)).new_entry(f"citytide-{label}")
+    folder.create()
+    folder.remove_at_exit()
+    return folder
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

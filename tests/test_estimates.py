@@ -10,6 +10,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from citytide.plans import crowds, events, forecasts, models, records, weather
 from citytide.plans.inputs_sql import AREA_PLACES, OBSERVATIONS, READINGS, SIZED_READINGS
@@ -93,6 +95,8 @@ def test_the_size_model_clearly_beats_each_areas_mean(spark, medium_dir, warehou
     assert error <= 0.7 * baseline
     reported = spark.read.parquet(f"{warehouse}/crowd_size_scores.parquet").select("readings", "model", "baseline")
     assert_same_rows(reported, [(len(misses), error, baseline)])
+    scores = models.crowd_size_scores(spark, medium_dir).select("readings", "model", "baseline")
+    assert_same_rows(scores, [(len(misses), error, baseline)])
 
 
 def test_the_level_model_clearly_beats_the_commonest_level(spark, medium_dir, warehouse):
@@ -105,6 +109,15 @@ def test_the_level_model_clearly_beats_the_commonest_level(spark, medium_dir, wa
     assert accuracy >= baseline + 0.08
     reported = spark.read.parquet(f"{warehouse}/congestion_level_scores.parquet").select("model", "baseline")
     assert_same_rows(reported, [(accuracy, baseline)])
+    scores = models.congestion_level_scores(spark, medium_dir).select("model", "baseline")
+    assert_same_rows(scores, [(accuracy, baseline)])
+
+
+def test_a_fit_that_leaves_a_kind_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(models, "_MOST_RESTARTS", 1)
+    alike = spark.range(3).select(array_to_vector(F.array(F.lit(1.0))).alias("features"))
+    with pytest.raises(RuntimeError, match="without an area"):
+        models._best_k_means(alike, kinds=2)
 
 
 @pytest.mark.parametrize(

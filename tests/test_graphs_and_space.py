@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from citytide.operators import spatial
 from citytide.operators.components import with_component
 from citytide.operators.spatial import nearest_neighbours, with_distance_cluster
 from citytide.schemas import DOUBLE, INT
@@ -94,3 +95,9 @@ def test_distance_clusters_are_exact_at_every_density(spark, positions):
     steps = [(a, b) for a, here in enumerate(positions) for b in range(a) if metres(here, positions[b]) <= 250]
     labelled = with_distance_cluster(points_of(spark, positions), 250.0)
     assert components_of(labelled) == brute_force_components(len(positions), steps)
+
+
+def test_pairs_that_cannot_be_settled_are_an_error_and_not_taken_as_unlinked(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "_LEVELS", 0)
+    with pytest.raises(RuntimeError, match="halvings"):
+        with_distance_cluster(points_of(spark, [(37.5, 127.0)]), 250.0)
