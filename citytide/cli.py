@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from citytide.loads.jobs import LOADS
-from citytide.loads.polling import ingest_saved, poll_feeds
+from citytide.loads.polling import Poll, ingest_saved, poll_feeds, summarise_requests
 from citytide.loads.runner import run_loads
 from citytide.plans import (
     air,
@@ -24,6 +24,7 @@ from citytide.plans import (
     guide,
     loading,
     models,
+    polls,
     quality,
     records,
     responses,
@@ -36,7 +37,6 @@ from citytide.session import build_session
 from citytide.sources.archive import save_responses
 from citytide.sources.fetch import http_transport
 from citytide.sources.layouts import FEEDS
-from citytide.sources.manifest import Paging
 from citytide.sources.tables import read_table
 from citytide.streaming import boards, tables
 from citytide.streaming.follow import Pace
@@ -59,7 +59,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 JOBS = jobs_in(
     guide, conditions, crowds, forecasts, events, venues, air, weather, models,
-    quality, responses, records, views, loading, transfers,
+    quality, responses, records, views, loading, polls, transfers,
 )
 STREAMS = jobs_in(tables, boards)
 
@@ -78,7 +78,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citytide").setLevel(logging.INFO)
     try:
-        work(build_session(options.master))
+        spark = build_session(options.master)
+        for name, value in options.conf:
+            spark.conf.set(name, value)
+        work(spark)
     except KeyboardInterrupt:
         parser.exit(130, "stopped\n")
 
@@ -90,13 +93,13 @@ def _poll(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     variables = {feed: f"CITYTIDE_{feed.upper()}_KEY" for feed in urls}
     if unset := [name for name in variables.values() if name not in os.environ]:
         raise ValueError(f"set the credentials {', '.join(unset)}")
-    transport = http_transport(urls, {feed: os.environ[name] for feed, name in variables.items()})
-    paging = Paging(**dict(options.set))
+    # The poll tries a failed page again by itself, and lands both tries.
+    transport = http_transport(urls, {feed: os.environ[name] for feed, name in variables.items()}, pause_s=None)
+    poll = Poll(list(urls), concurrency=options.concurrency, **{"retry_after_s": 5, **dict(options.set)})
 
     def work(spark: SparkSession) -> None:
-        landing = options.landing or options.data
-        landed = poll_feeds(spark, options.data, landing, transport, list(urls), options.concurrency, paging=paging)
-        landed.groupBy("feed", "status").count().orderBy("feed", "status").show()
+        pages = poll_feeds(spark, options.data, options.landing or options.data, transport, poll)
+        summarise_requests(pages).groupBy("feed", "complete").sum("pages", "records").orderBy("feed", "complete").show()
 
     return work
 
@@ -157,13 +160,16 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(prepare=prepare)
         sub.add_argument("--data", required=True, help="folder that holds the input tables")
         sub.add_argument("--master", help="Spark master, unless spark-submit gives one")
+        sub.add_argument(
+            "--conf", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a session setting"
+        )
         if settable:
             sub.add_argument(
                 "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=settable
             )
         return sub
 
-    poll = command("poll", _poll, "call the feeds once and land the responses", "a row range or page to ask for")
+    poll = command("poll", _poll, "page the feeds to their ends and land the responses", "a field of the poll")
     poll.add_argument("--feed", type=_assignment, action="append", required=True, metavar="FEED=BASE_URL")
     poll.add_argument("--landing", help="folder of the landing tables (default: the data folder)")
     poll.add_argument("--concurrency", type=int, default=8, help="requests under way at once")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from citytide.functions.text import ColumnOrName, column
-from citytide.schemas import FLAG, TEXT, struct_of
+from citytide.schemas import TEXT, struct_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -17,6 +19,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Closes the document around a body. It is random, so that no body can close the document itself.
+_END_MARK = uuid.uuid4().hex
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}])"
 _NEXT_FRACTIONAL = rf'\G((?:{_STRING}|[^":]++|:(?!\s*{_FRACTIONAL}))*+:\s*)({_FRACTIONAL})'
@@ -42,15 +47,20 @@ def decode_object(body: ColumnOrName, schema: StructType) -> Column:
     ``from_json`` stops after the first value and ignores whatever follows. Placing the body inside
     a larger document makes the parser read it to its end.
     """
-    document = F.concat(F.lit('{"values":['), body, F.lit('],"ended":true}'))
-    return F.from_json(document, struct_of({"values": ArrayType(schema), "ended": FLAG, "misfit": TEXT}), _STRICT)
+    document = F.concat(F.lit('{"values":['), body, F.lit(f'],"ended":"{_END_MARK}"}}'))
+    return F.from_json(document, struct_of({"values": ArrayType(schema), "ended": TEXT, "misfit": TEXT}), _STRICT)
 
 
 def decoded_cleanly(decoded: Column) -> Column:
     """Whether the body was exactly one JSON object, and nothing in it contradicted the schema."""
     values = decoded["values"]
     one_object = (F.array_size(values) == 1) & F.get(values, 0).isNotNull()
-    return F.coalesce(decoded["misfit"].isNull() & decoded["ended"] & one_object, F.lit(False))
+    return F.coalesce(decoded["misfit"].isNull() & (decoded["ended"] == _END_MARK) & one_object, F.lit(False))
+
+
+def is_json_object(body: ColumnOrName) -> Column:
+    """Whether the body is exactly one JSON object, whatever it holds."""
+    return decoded_cleanly(decode_object(body, struct_of({"anything": TEXT})))
 
 
 def json_fields(decoded: Column, path: Sequence[str]) -> Column:
@@ -66,3 +76,15 @@ def json_payload(records: Column, path: Sequence[str]) -> Column:
     for key in reversed(path):
         records = F.struct(records.alias(key))
     return F.to_json(records)
+
+
+def array_text(body: ColumnOrName, path: Sequence[str]) -> Column:
+    """The JSON text of the array that a body is known to hold under the keys of ``path``."""
+    return F.get_json_object(keep_number_spelling(body), "$" + "".join(f"['{key}']" for key in path))
+
+
+def joined_payload(arrays: Column, path: Sequence[str]) -> Column:
+    """JSON text of an envelope that holds, under ``path``, the elements of all these texts of non-empty arrays."""
+    elements = F.array_join(F.transform(arrays, lambda text: F.substr(text, F.lit(2), F.length(text) - 2)), ",")
+    opening = "".join(f"{{{json.dumps(key)}:" for key in path)
+    return F.concat(F.lit(f"{opening}["), elements, F.lit("]" + "}" * len(path)))

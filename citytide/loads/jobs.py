@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide import schemas
+from citytide.operators.joins import lookup
 from citytide.operators.places import lookup_station
 from citytide.operators.shaping import active_at
 from citytide.schemas import AIR_DAY_KEY, INT, LONG, ORIGIN, TEXT, TIME, WEATHER_KEY
 from citytide.session import side_by_side
 from citytide.sinks import modes
-from citytide.sinks.table import ByBucket, ByDay, Table, TableSpec
+from citytide.sinks.table import ByBucket, ByDay, ByHour, Table, TableSpec, open_table
 from citytide.sources import feeds, layouts, validation
 from citytide.sources.layouts import Layout
-from citytide.sources.tables import has_table, read_table
-from citytide.storage import cached
+from citytide.sources.tables import has_table, read_table, table_bytes, table_path
+from citytide.storage import Folder, cached
 
 REJECTED = {
     "response_id": LONG,
@@ -31,7 +33,7 @@ REJECTED = {
     "body": TEXT,
 }
 
-_ADOPTING, _ADOPTED = "_ADOPTING", "_ADOPTED"
+_ADOPTED = "_ADOPTED"
 
 Write = Callable[[Table, DataFrame], None]
 
@@ -41,8 +43,9 @@ class Load:
     """How one table is filled from one landing table.
 
     ``admit`` is a policy from ``sources.validation``. ``scan`` gets the admitted responses and then
-    the tables named in ``lookups``. ``history`` names an earlier store of the same rows, which a new
-    table starts from, written with ``adopt`` if given and else like any batch.
+    the tables named in ``lookups``. ``history`` names an earlier store of the same rows, which is taken
+    into the table once, with ``adopt`` if given and else like any batch. Where a late response can
+    disqualify others that are already loaded, ``withdraw_by`` names the columns that identify their rows.
     """
 
     name: str
@@ -54,12 +57,20 @@ class Load:
     lookups: tuple[str, ...] = ()
     history: str | None = None
     adopt: Write | None = None
+    withdraw_by: tuple[str, ...] = ()
 
     @property
     def rejected(self) -> TableSpec:
         """The table of responses that this load turned away."""
         return TableSpec(f"{self.target.name}_rejected", REJECTED, ByDay("fetched_at"))
 
+    def open(self, spark: SparkSession, data_dir: str, warehouse: str) -> AbstractContextManager[Table]:
+        """Open the target for writing. A new one is partitioned for the size of the inputs in ``data_dir``."""
+        return open_table(spark, warehouse, self.target, table_bytes(spark, data_dir, self.layout.table, self.history))
+
+    def rows_of(self, admitted: DataFrame, data_dir: str) -> DataFrame:
+        return self.scan(admitted, *(read_table(admitted.sparkSession, data_dir, name) for name in self.lookups))
+
 
 def running_events(admitted: DataFrame) -> DataFrame:
     """The listings that ran when they were fetched. Each response is a poll of its own."""
@@ -68,24 +79,32 @@ def running_events(admitted: DataFrame) -> DataFrame:
 
 
 def district_bulletins(admitted: DataFrame, district_grid: DataFrame) -> DataFrame:
-    """Bulletins under the district that was asked about. Each run is one poll."""
-    return lookup_station(feeds.scan_warnings(admitted), district_grid).withColumn("poll_id", F.col("run_id"))
+    """Bulletins under the district that was asked about."""
+    return lookup_station(feeds.scan_warnings(admitted), district_grid)
+
+
+def polled_bulletins(admitted: DataFrame, district_grid: DataFrame) -> DataFrame:
+    """:func:`district_bulletins` with their poll. Each run is one, dated by its last response."""
+    polls = admitted.groupBy(*validation.RUN).agg(F.max("fetched_at").alias("polled_at"))
+    dated = lookup(district_bulletins(admitted, district_grid), polls, validation.RUN, identity=tuple(ORIGIN))
+    return dated.withColumn("poll_id", F.col("run_id"))
 
 
 POPULATION = Load(
     "load_population",
     layouts.CROWD,
-    TableSpec("population", schemas.POPULATION, ByDay("conn_time")),
+    TableSpec("population", schemas.POPULATION, ByHour("conn_time")),
     admit=validation.stop_run_at_first_bad,
     scan=feeds.scan_population,
     write=modes.merge_distinct,
     history="population",
+    withdraw_by=tuple(schemas.POPULATION),
 )
 
 FORECAST = Load(
     "load_forecast",
     layouts.FORECAST,
-    TableSpec("forecast", schemas.FORECAST, ByDay("conn_time")),
+    TableSpec("forecast", schemas.FORECAST, ByHour("conn_time")),
     admit=validation.skip_bad_responses,
     scan=feeds.scan_forecast,
     write=modes.merge_distinct,
@@ -95,12 +114,12 @@ FORECAST = Load(
 AIR_HISTORY = Load(
     "load_air_history",
     layouts.AIR,
-    TableSpec("air_history", schemas.AIR, ByDay("msr_date"), ORIGIN),
+    TableSpec("air_history", schemas.AIR, ByHour("msr_date", "msr_time"), ORIGIN),
     admit=validation.skip_bad_responses,
     scan=feeds.scan_air,
     write=partial(modes.append_load, once_by=tuple(ORIGIN)),
     history="air_history",
-    adopt=partial(modes.full_refresh, on_empty="clear"),
+    adopt=modes.append_missing,
 )
 
 AIR_DAILY = Load(
@@ -125,11 +144,12 @@ EVENTS = Load(
 WEATHER = Load(
     "load_weather",
     layouts.WEATHER,
-    TableSpec("weather", schemas.WEATHER, ByDay("base_date"), ORIGIN),
+    TableSpec("weather", schemas.WEATHER, ByHour("base_date", "base_time"), ORIGIN),
     admit=validation.fail_whole_run,
     scan=feeds.scan_weather,
     write=partial(modes.upsert_by_load_time, keys=WEATHER_KEY),
     history="weather",
+    withdraw_by=tuple(ORIGIN),
 )
 
 WARNINGS = Load(
@@ -137,44 +157,54 @@ WARNINGS = Load(
     layouts.WARNING,
     TableSpec("warning", {"city": TEXT, **schemas.WARNING}, ByBucket("city"), modes.POLL),
     admit=partial(validation.fail_whole_run, need_records=True),
-    scan=district_bulletins,
+    scan=polled_bulletins,
     write=partial(modes.refresh_groups, key="city"),
     lookups=("district_grid",),
+    withdraw_by=("city", "poll_id"),
 )
 
 LOADS = {load.name: load for load in (POPULATION, FORECAST, AIR_HISTORY, AIR_DAILY, EVENTS, WEATHER, WARNINGS)}
 
 
-def adopt_history(load: Load, table: Table, data_dir: str) -> None:
-    """Start a new table from the load's stored history in ``data_dir``, if there is one.
+def history_of(load: Load, table: Table, data_dir: str) -> DataFrame | None:
+    """The load's stored history in ``data_dir``, if there is one and it is not the table itself."""
+    spark = table.spark
+    if not load.history or not has_table(spark, data_dir, load.history):
+        return None
+    if Folder(spark, table_path(data_dir, load.history)).uri == table.folder.uri:
+        return None
+    return table.conform(read_table(spark, data_dir, load.history))
+
+
+def adopt_history(load: Load, table: Table, data_dir: str, batch: DataFrame | None = None) -> None:
+    """Take the load's history into the table unless that was done before, and write ``batch`` if given.
 
-    An attempt that was cut short is made again. A table that is already in use is left alone.
+    It does not matter what the table holds by then. An attempt that was cut short is made again.
     """
-    if not load.history or not has_table(table.spark, data_dir, load.history):
-        return
-    if table.folder.has(_ADOPTED) or (table.partitions() and not table.folder.has(_ADOPTING)):
-        return
-    table.folder.mark(_ADOPTING)
-    (load.adopt or load.write)(table, read_table(table.spark, data_dir, load.history))
-    table.folder.mark(_ADOPTED)
+    history = None if table.folder.has(_ADOPTED) else history_of(load, table, data_dir)
+    if history is not None:
+        if load.adopt is None and batch is not None:
+            # In one write, no day of the history has to be rewritten for the batch.
+            history, batch = history.unionByName(table.conform(batch)), None
+        (load.adopt or load.write)(table, history)
+        table.folder.mark(_ADOPTED)
+    if batch is not None:
+        load.write(table, batch)
 
 
 def load_responses(load: Load, table: Table, responses: DataFrame, data_dir: str) -> None:
     """Check a batch of responses, record those turned away, and write the rows of the others.
 
-    A new table first adopts the load's history. ``data_dir`` holds that history and the lookups.
+    ``data_dir`` holds the load's history and lookups.
     """
     with cached(validation.check_responses(responses, load.layout)) as checked:
-        load_checked(load, table, checked, data_dir)
+        load_admitted(load, table, load.admit(checked), data_dir)
 
 
-def load_checked(load: Load, table: Table, checked: DataFrame, data_dir: str) -> None:
-    """Like :func:`load_responses`, for responses that are already checked and cached."""
-    admitted = load.admit(checked)
-    preparations = partial(adopt_history, load, table, data_dir), partial(record_rejected, load, table, admitted)
-    side_by_side(table.spark, preparations)
-    lookups = [read_table(checked.sparkSession, data_dir, name) for name in load.lookups]
-    load.write(table, load.scan(admitted, *lookups))
+def load_admitted(load: Load, table: Table, judged: DataFrame, data_dir: str) -> None:
+    """Like :func:`load_responses`, for responses that the load's policy has judged and that are cached."""
+    write = partial(adopt_history, load, table, data_dir, load.rows_of(judged, data_dir))
+    side_by_side(table.spark, [write, partial(record_rejected, load, table, judged)])
 
 
 def record_rejected(load: Load, table: Table, judged: DataFrame) -> None:

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, Moment, hour_start, wall_clock
-from citytide.loads.jobs import FORECAST, adopt_history, load_checked
+from citytide.loads.jobs import FORECAST, adopt_history, history_of, load_admitted
+from citytide.operators.latest import latest_per_key
 from citytide.operators.shaping import distinct_rows
 from citytide.schemas import LONG, TIME
-from citytide.sinks.modes import append_load
-from citytide.sinks.table import ByDay, Table, TableSpec, open_table
+from citytide.sinks.table import ByDay, Table, TableSpec
 from citytide.sources.feeds import scan_forecast
 from citytide.sources.tables import read_table
 from citytide.sources.validation import check_responses
-from citytide.storage import cached
+from citytide.storage import cached, materialize
 
+# A slot's counts hold for as long as no response lands in it or before it, which ``responses_so_far`` shows.
 _SLOT = {"slot_start": TIME, "responses": LONG, "skipped": LONG, "rows_added": LONG}
-_SLOT_STATE = ["slot_start", "responses"]
-STARTED_SLOTS = TableSpec("forecast_slots_started", _SLOT, ByDay("slot_start"))
-FINISHED_SLOTS = TableSpec("forecast_slots", _SLOT, ByDay("slot_start"))
+FINISHED_SLOTS = TableSpec("forecast_slots", _SLOT, ByDay("slot_start"), {"responses_so_far": LONG})
 
 
 def catch_up(
@@ -29,44 +28,41 @@ def catch_up(
 ) -> DataFrame:
     """Replay the clock hours of crowd responses that the ledger lacks, oldest first; return the ledger.
 
-    ``until`` stops after the last hour that has ended by then. Each step takes several slots in one
-    merge and credits a new row to the first slot that brought it, so the ledger is the same for any
-    ``slots_per_step``. A finished slot in which more responses have landed since is replayed again.
+    ``until`` stops after the last hour that has ended by then. Each step takes several slots in one merge.
+    Slots are counted from the merged table, so the ledger is the same for any ``slots_per_step`` and wherever a
+    run was stopped. If more has landed in a finished slot since, replaying starts there again.
     """
     slot, fetched = hour_start("fetched_at"), F.col("fetched_at")
     responses = read_table(spark, data_dir, FORECAST.layout.table)
     if until is not None:
         responses = responses.where(fetched < hour_start(wall_clock(until)))
-    with open_table(spark, warehouse, FORECAST.target) as table:
-        adopt_history(FORECAST, table, data_dir)
-        started, finished = table.beside(STARTED_SLOTS), table.beside(FINISHED_SLOTS)
-        landed = responses.groupBy(slot.alias("slot_start")).agg(F.count("*").alias("responses"))
-        pending = landed.join(finished.read(), _SLOT_STATE, "left_anti")
+    # This window holds one row per hour.
+    so_far = F.sum("count").over(Window.orderBy("slot_start")).alias("responses_so_far")
+    landed = materialize(responses.groupBy(slot.alias("slot_start")).count().select("slot_start", so_far), "slots")
+    with FORECAST.open(spark, data_dir, warehouse) as table:
+        finished = table.beside(FINISHED_SLOTS)
+        pending = landed.join(finished.stored(), landed.columns, "left_anti")
         for step in _in_steps(sorted(row.slot_start for row in pending.collect()), slots_per_step):
             slots = [wall_clock(start) for start in step]
             batch = responses.where((fetched >= slots[0]) & (fetched < slots[-1] + F.lit(HOUR)) & slot.isin(slots))
             with cached(check_responses(batch, FORECAST.layout)) as checked:
-                # The counts are filed before the merge, after which every row would look old.
-                with cached(_slot_counts(checked, table)) as counts:
-                    append_load(started, counts, once_by=_SLOT_STATE)
-                load_checked(FORECAST, table, checked, data_dir)
-            append_load(finished, started.read().where(F.col("slot_start").isin(slots)), once_by=_SLOT_STATE)
-    totals = F.max("responses"), F.max("skipped"), F.sum("rows_added")
-    return finished.read().groupBy("slot_start").agg(*totals).toDF(*_SLOT)
+                load_admitted(FORECAST, table, FORECAST.admit(checked), data_dir)
+                counts = _slot_counts(checked, table, history_of(FORECAST, table, data_dir))
+                finished.append(counts.join(landed, "slot_start"))
+        adopt_history(FORECAST, table, data_dir)
+    return latest_per_key(finished.stored(), ["slot_start"], ["responses_so_far"]).select(*_SLOT)
 
 
-def _slot_counts(checked: DataFrame, table: Table) -> DataFrame:
+def _slot_counts(checked: DataFrame, table: Table, history: DataFrame | None) -> DataFrame:
+    """A merged row has the stamp of its first arrival. It is new there unless the history has it."""
     rows = table.conform(scan_forecast(checked))
-    content = [name for name in rows.columns if name != "created_date"]
-    stored = table.stored(table.touched_by(rows))
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in content]
-    added = (
-        distinct_rows(rows)
-        .alias("new")
-        .join(stored.alias("old"), same, "left_anti")
-        .groupBy(hour_start("created_date").alias("slot_start"))
-        .agg(F.count("*").alias("rows_added"))
-    )
+    firsts = table.stored(table.touched_by(rows)).intersect(rows)
+    earliest, latest = rows.agg(F.min("conn_time"), F.max("conn_time")).first()
+    if history is not None and earliest is not None:
+        content = F.struct(*rows.drop("created_date").columns).alias("content")
+        known = history.where(F.col("conn_time").between(wall_clock(earliest), wall_clock(latest)))
+        firsts = firsts.select(content, "created_date").join(known.select(content).distinct(), "content", "left_anti")
+    added = firsts.groupBy(hour_start("created_date").alias("slot_start")).agg(F.count("*").alias("rows_added"))
     seen = checked.groupBy(hour_start("fetched_at").alias("slot_start")).agg(
         F.count("*").alias("responses"), F.count("reason").alias("skipped")
     )

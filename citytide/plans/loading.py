@@ -2,7 +2,8 @@
 
 Each writes into ``warehouse`` and returns what the written table then holds. Without a warehouse it
 uses a fresh one in shared scratch space, which makes it a dry run. Responses that are turned away
-go, with the reason, to the table's ``<name>_rejected`` neighbour.
+go, with the reason, to the table's ``<name>_rejected`` neighbour. A load parses only the runs that
+its ledger lacks.
 """
 
 from __future__ import annotations
@@ -16,16 +17,30 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import Moment, day_of
 from citytide.loads import jobs
-from citytide.loads.jobs import LOADS, Load, adopt_history, load_responses
+from citytide.loads.jobs import LOADS, Load, adopt_history
 from citytide.loads.maintenance import catch_up, compact
-from citytide.loads.runner import run_loads
+from citytide.loads.runner import run_load, run_loads
+from citytide.operators.shaping import union_labelled
+from citytide.plans import guide
 from citytide.plans.guide import snapshot_areas, weather_by_district
+from citytide.plans.transfers import import_lookup
 from citytide.session import side_by_side
-from citytide.sinks.modes import full_refresh, publish
-from citytide.sinks.table import ByBucket, ByDay, open_table
+from citytide.sinks.modes import append_missing, publish
+from citytide.sinks.table import ByBucket, ByDay
 from citytide.sources.tables import read_table
 from citytide.storage import materialize, scratch_folder
 
+# The reports of the guide, and the column in which each names its district.
+REPORT_DISTRICTS = {
+    "district_weather": "region",
+    "event_crowding": "guname",
+    "forecast_air": "msrstename",
+    "event_outlook": "guname",
+    "events_with_air": "guname",
+    "events_with_conditions": "guname",
+    "area_snapshot": "guname",
+}
+
 
 def load_population(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge crowd readings into the population table, without exact repeats.
@@ -82,6 +97,41 @@ def run_all_loads(
     return run_loads(spark, data_dir, warehouse, [LOADS[name] for name in names])
 
 
+def run_all_reports(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    district: str = guide.DEFAULT_DISTRICT,
+    names: Sequence[str] = tuple(REPORT_DISTRICTS),
+) -> DataFrame:
+    """Bring the warehouse up to date, publish the named reports of the guide from it, and count their rows by district.
+
+    Each report is a table of its own name there. One that fails keeps its previous table and does not stop the
+    others. ``event_outlook`` is counted as a whole, since a title may be listed in several districts.
+    """
+    if not names or not set(names) <= set(REPORT_DISTRICTS):
+        raise ValueError(f"name some of the reports {', '.join(REPORT_DISTRICTS)}")
+    warehouse = warehouse or scratch_folder(spark, "warehouse")
+    lookups = [partial(import_lookup, spark, data_dir, warehouse, name) for name in ("area_district", "district_grid")]
+    side_by_side(spark, [partial(run_loads, spark, data_dir, warehouse), *lookups])
+    daily_air = {"air_table": "air_daily"}
+    arguments = {
+        "forecast_air": daily_air,
+        "event_outlook": daily_air,
+        "events_with_air": {**daily_air, "district": district},
+        "events_with_conditions": {**daily_air, "district": district},
+    }
+
+    def published(name: str) -> DataFrame:
+        rows, place = getattr(guide, name)(spark, warehouse, **arguments.get(name, {})), REPORT_DISTRICTS[name]
+        counted_by = F.lit(None).cast("string") if name == "event_outlook" else F.col(place)
+        written = publish(rows, name, ByBucket(place), warehouse)
+        return written.groupBy(counted_by.alias("district")).agg(F.count("*").alias("row_count"))
+
+    names = list(dict.fromkeys(names))
+    return union_labelled(dict(zip(names, side_by_side(spark, [partial(published, name) for name in names]))), "report")
+
+
 def catch_up_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -96,14 +146,14 @@ def catch_up_forecast(
 def compact_forecast(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the warehouse's forecast table without repeated rows, and report the saving per issue day.
 
-    A warehouse that lacks the table first gets an unchanged copy of the one in ``data_dir``.
+    A warehouse that has not taken in the table of ``data_dir`` yet first gets its rows unchanged.
     """
 
     def rows_per_day(name: str) -> DataFrame:
         return table.read().groupBy(day_of("conn_time").alias("issue_day")).agg(F.count("*").alias(name))
 
-    as_it_is = replace(jobs.FORECAST, adopt=partial(full_refresh, on_empty="clear"))
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), as_it_is.target) as table:
+    as_it_is = replace(jobs.FORECAST, adopt=append_missing)
+    with as_it_is.open(spark, data_dir, warehouse or scratch_folder(spark, "warehouse")) as table:
         adopt_history(as_it_is, table, data_dir)
         before = materialize(rows_per_day("rows_before"), "rows_before")
         compact(table)
@@ -128,6 +178,4 @@ def area_snapshot_from_feeds(spark: SparkSession, data_dir: str, warehouse: str
 
 
 def _load(spark: SparkSession, data_dir: str, warehouse: str | None, load: Load) -> DataFrame:
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), load.target) as table:
-        load_responses(load, table, read_table(spark, data_dir, load.layout.table), data_dir)
-    return table.read()
+    return run_load(spark, data_dir, warehouse or scratch_folder(spark, "warehouse"), load).read()

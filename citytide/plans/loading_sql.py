@@ -89,3 +89,26 @@ DISTRICT_WEATHER_FROM_FEED = guide_sql.weather_by_district(_FRESH_WEATHER)
 AREA_SNAPSHOT_FROM_FEEDS = guide_sql.snapshot_areas(
     f"({without_repeats(_READINGS_BEFORE_FIRST_BAD)})", _FRESH_WEATHER, f"({LOAD_EVENTS})"
 )
+
+_REPORT_COUNTS = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, {district} AS district, count(*) AS row_count FROM ({sql}) GROUP BY 2"
+    for report, district, sql in (
+        ("district_weather", "region", guide_sql.DISTRICT_WEATHER),
+        ("event_crowding", "guname", guide_sql.EVENT_CROWDING),
+        ("forecast_air", "msrstename", guide_sql.FORECAST_AIR),
+        ("event_outlook", "NULL::VARCHAR", guide_sql.EVENT_OUTLOOK),
+        ("events_with_air", "guname", guide_sql.EVENTS_WITH_AIR),
+        ("events_with_conditions", "guname", guide_sql.EVENTS_WITH_CONDITIONS),
+        ("area_snapshot", "guname", guide_sql.AREA_SNAPSHOT),
+    )
+)
+
+# The inner names hide the stored tables, so that the reports' own SQL reads the loaded ones.
+RUN_ALL_REPORTS = f"""
+    WITH new_population AS MATERIALIZED ({LOAD_POPULATION}), new_forecast AS MATERIALIZED ({LOAD_FORECAST}),
+        new_air AS MATERIALIZED ({LOAD_AIR_DAILY}), new_weather AS MATERIALIZED ({LOAD_WEATHER}),
+        new_events AS MATERIALIZED ({LOAD_EVENTS})
+    SELECT * FROM (
+        WITH population AS (FROM new_population), forecast AS (FROM new_forecast), air_history AS (FROM new_air),
+            weather AS (FROM new_weather), cultural_event AS (SELECT * EXCLUDE (city) FROM new_events)
+        {_REPORT_COUNTS})"""

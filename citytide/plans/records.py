@@ -24,6 +24,7 @@ from citytide.functions.times import (
     to_local_time,
     whole_units,
 )
+from citytide.operators.latest import latest_per_key
 from citytide.operators.places import lookup_station
 from citytide.operators.shaping import computed_once, stamp_load_time, union_all, union_labelled
 from citytide.plans.responses import union_responses
@@ -31,7 +32,8 @@ from citytide.schemas import ORIGIN, TEXT, struct_of
 from citytide.sources import feeds, layouts
 from citytide.sources.feeds import read_checked
 from citytide.sources.tables import read_table
-from citytide.sources.validation import RUN, read_envelopes, require_valid, skip_bad_responses
+from citytide.sources.validation import RUN, fail_whole_run, read_envelopes, require_valid, skip_bad_responses
+from citytide.storage import materialize
 
 
 def crowd_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +75,20 @@ def warning_offices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_history_with_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored air history plus the readings still waiting in the landing table, without loading them."""
-    landed = air_records(spark, data_dir).drop(*ORIGIN)
-    return union_all([read_table(spark, data_dir, "air_history"), landed])
+    """The stored air history plus the readings still waiting in the landing table, without loading them.
+
+    A landed reading is no longer waiting once the history has it under its own fetch time.
+    """
+    stored, landed = read_table(spark, data_dir, "air_history"), air_records(spark, data_dir).drop(*ORIGIN)
+    return union_all([stored, landed.exceptAll(stored)])
 
 
 def restamped_weather_records(
     spark: SparkSession, data_dir: str, loaded_at: Moment | None = "2024-01-16 04:00:00"
 ) -> DataFrame:
-    """Landed observations under one load time, for a repair that must outrank what was loaded since."""
-    return stamp_load_time(weather_records(spark, data_dir), run_clock(loaded_at))
+    """The newest landed version of each observation under one load time, for a repair that outranks other loads."""
+    newest = latest_per_key(weather_records(spark, data_dir), schemas.WEATHER_KEY, ["created_date", *ORIGIN])
+    return stamp_load_time(newest, run_clock(loaded_at))
 
 
 def raw_crowd_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def weather_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stamps.agg(F.count("*").alias("records")).withColumns(readings)
 
 
-def envelope_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each air and event response says exist, beside how many it delivered.
 
     A shortfall means that the requested row range is too small for that city.
@@ -152,11 +158,14 @@ def forecast_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_weather_runs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The weather runs without any invalid response, and their size. ``strict`` raises if there are others."""
-    checked = read_checked(spark, data_dir, layouts.WEATHER)
-    runs = (require_valid(checked) if strict else checked).groupBy(*RUN)
+    """The weather runs that pass the gate of a strict load, and their size.
+
+    Runs with an invalid response are set aside first. With ``strict`` they are not, and the gate raises.
+    """
+    checked = materialize(read_checked(spark, data_dir, layouts.WEATHER).drop("body"), "responses")
+    offered = checked if strict else fail_whole_run(checked).where(F.col("reason").isNull())
     sizes = F.count("*").alias("responses"), F.sum(F.array_size("records")).alias("records")
-    return runs.agg(*sizes, F.count("reason").alias("invalid")).where("invalid = 0").drop("invalid")
+    return require_valid(offered).groupBy(*RUN).agg(*sizes)
 
 
 def poll_times(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:

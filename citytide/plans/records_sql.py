@@ -1,6 +1,7 @@
 """DuckDB SQL for the views of landed records."""
 
-from citytide.plans.loading_sql import LOAD_AIR_HISTORY
+from citytide.plans.inputs_sql import first_row
+from citytide.plans.loading_sql import OBSERVATION, table_columns
 from citytide.plans.responses_sql import UNION_RESPONSES
 from citytide.sources import feeds_sql as feeds
 from citytide.sources.feeds_sql import field, is_decimal, is_int, is_time, records_of
@@ -26,10 +27,12 @@ WARNING_OFFICES = f"""
     SELECT stn_id, stnid, count(DISTINCT (title, tmfc)) AS bulletins, region AS guname
     FROM {feeds.WARNING_ROWS} LEFT JOIN district_grid USING (stn_id) GROUP BY ALL"""
 
-AIR_HISTORY_WITH_LANDED = LOAD_AIR_HISTORY
+AIR_HISTORY_WITH_LANDED = f"""
+    SELECT * FROM air_history UNION ALL ({table_columns(feeds.AIR_ROWS)} EXCEPT ALL SELECT * FROM air_history)"""
 
 RESTAMPED_WEATHER_RECORDS = f"""
-    SELECT * REPLACE (TIMESTAMP '2024-01-16 04:00:00' AS created_date) FROM ({WEATHER_RECORDS})"""
+    SELECT * REPLACE (TIMESTAMP '2024-01-16 04:00:00' AS created_date)
+    FROM {first_row(f"({WEATHER_RECORDS})", OBSERVATION, "created_date DESC, response_id DESC, record_no DESC")}"""
 
 RAW_CROWD_RECORDS = f"""
     SELECT response_id, record_no, {field("PPLTN_TIME")} AS conn_time, {field("AREA_NM")} AS area_name,
@@ -73,7 +76,7 @@ WEATHER_STAMPS = f"""
     FROM (SELECT {field("baseDate")} AS date_text, {field("baseTime")} AS time_text, count(*) AS records
           FROM {records_of(feeds.WEATHER_ENVELOPES)} GROUP BY 1, 2)"""
 
-ENVELOPE_TOTALS = " UNION ALL ".join(
+CITY_RECORD_TOTALS = " UNION ALL ".join(
     f"""SELECT '{feed}' AS feed, response_id, city,
         CASE WHEN {is_int("total")} THEN total::INTEGER END AS announced, len(records)::INTEGER AS delivered
     FROM (SELECT *, CASE WHEN reason IS NULL THEN {field(f"{root}.list_total_count", "body")} END AS total

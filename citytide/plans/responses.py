@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from citytide.functions.text import is_too_wide
+from citytide.functions.payloads import decode_object, decoded_cleanly, is_json_object, json_fields, nested_schema
+from citytide.functions.text import is_exactly, is_too_wide
 from citytide.functions.times import Moment, hour_start
 from citytide.operators.joins import lookup
 from citytide.operators.places import lookup_station
-from citytide.operators.sequences import with_previous
-from citytide.operators.shaping import union_all, union_labelled, value_if
+from citytide.operators.sequences import streaks, with_previous
+from citytide.operators.shaping import computed_once, union_all, union_labelled, value_if
+from citytide.operators.sizing import spread
+from citytide.schemas import TEXT
 from citytide.sinks.modes import publish
 from citytide.sinks.table import ByDay
 from citytide.sources import layouts
 from citytide.sources.feeds import explode_records, read_checked, scan_warnings
-from citytide.sources.manifest import Paging, plan_requests
-from citytide.sources.tables import read_table
+from citytide.sources.manifest import Paging, plan_requests, request_key
+from citytide.sources.tables import has_table, read_table
 from citytide.sources.validation import first_fault, read_envelopes
 from citytide.storage import materialize
 
@@ -56,17 +60,63 @@ def feed_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_responses(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every invalid response of every layout with its reason. The ``quarantine`` table keeps the raw bodies."""
+    invalid = _verdicts(spark, data_dir).where(F.col("reason").isNotNull()).drop("request_key")
+    return publish(invalid, "quarantine", ByDay("fetched_at"), warehouse).drop("status", "body")
 
-    def invalid_in(feed: str) -> DataFrame:
-        table = f"{feed}_responses"
-        own = [layout for layout in layouts.LAYOUTS if layout.table == table]
-        verdicts = [F.struct(F.lit(layout.name).alias("layout"), first_fault(layout).alias("reason")) for layout in own]
-        parsed = read_envelopes(read_table(spark, data_dir, table), layouts.covering(own))
-        judged = parsed.select(*_RESPONSE, "status", "body", F.inline(F.array(*verdicts)))
-        return judged.where(F.col("reason").isNotNull()).select("layout", *_RESPONSE, "reason", "status", "body")
 
-    quarantine = publish(union_all(map(invalid_in, layouts.FEEDS)), "quarantine", ByDay("fetched_at"), warehouse)
-    return quarantine.drop("status", "body")
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which a polled area, cell, station or city gave only invalid answers, by layout.
+
+    ``last_good_at`` and ``recovered_at`` are the valid answers around it. Without the second, it still goes on.
+    """
+    polled, invalid = ["layout", "city", "request_key"], F.col("reason").isNotNull().alias("invalid")
+    answers = _verdicts(spark, data_dir).select(*polled, "fetched_at", "response_id", invalid)
+    return streaks(answers, polled, "fetched_at", "invalid", ["response_id"]).where("invalid").select(
+        "layout",
+        F.col("first.response_id").alias("first_response_id"),
+        "city",
+        "request_key",
+        F.col("first.fetched_at").alias("started_at"),
+        F.col("row_count").alias("failures"),
+        F.col("before").alias("last_good_at"),
+        F.col("after").alias("recovered_at"),
+    )
+
+
+def envelope_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each response and recorded page announces, beside how many it delivers.
+
+    What is ``undelivered`` is what asking for that one page alone would lose. Crowd responses announce nothing.
+    """
+
+    def totals(feed: str) -> DataFrame:
+        layout, answer = layouts.FEED_LAYOUTS[feed], ("response_id", "status", "body")
+        sources = {layout.table: read_table(spark, data_dir, layout.table)}
+        if has_table(spark, data_dir, "recorded_pages"):
+            sources["recorded_pages"] = read_table(spark, data_dir, "recorded_pages").where(F.col("feed") == feed)
+        both = union_labelled({name: rows.select(*answer) for name, rows in sources.items()}, "source_table")
+        path = layout.record_path(spark)
+        total_path = layouts.total_path(feed, path)
+        # Decoded apart, so that a level of the wrong type on the way to one does not hide the other.
+        decoded = computed_once(
+            spread(both.where(F.col("status") == 200), "response_id"),
+            listed=decode_object("body", nested_schema(path, ArrayType(TEXT))),
+            stated=decode_object("body", nested_schema(total_path, TEXT)),
+        )
+        listed, stated = F.col("listed"), F.col("stated")
+        total = F.when(decoded_cleanly(stated), json_fields(stated, total_path))
+        announced = F.when(is_exactly(total, layouts.TOTAL_PATTERN), total.try_cast("long"))
+        delivered = F.coalesce(F.array_size(F.when(decoded_cleanly(listed), json_fields(listed, path))), F.lit(0))
+        return decoded.where(decoded_cleanly(stated) | is_json_object("body")).select(
+            "source_table",
+            "response_id",
+            F.lit(feed).alias("feed"),
+            announced.alias("announced"),
+            delivered.cast("long").alias("delivered"),
+            (announced - delivered).alias("undelivered"),
+        )
+
+    return union_all(map(totals, ("air", "event", "weather", "warning")))
 
 
 def source_row_range(spark: SparkSession, data_dir: str, first: int = 1, last: int = 5) -> DataFrame:
@@ -167,6 +217,19 @@ def warning_history(spark: SparkSession, data_dir: str, warehouse: str | None =
     return publish(history, "warning_history", ByDay("first_seen"), warehouse)
 
 
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response under each of its layouts, with the ``reason`` against it if any. Each body is parsed once."""
+
+    def judged(feed: str) -> DataFrame:
+        own = [layout for layout in layouts.LAYOUTS if layout.feed == feed]
+        verdicts = [F.struct(F.lit(layout.name).alias("layout"), first_fault(layout).alias("reason")) for layout in own]
+        parsed = read_envelopes(read_table(spark, data_dir, own[0].table), layouts.covering(own))
+        each = parsed.select(*_RESPONSE, request_key(feed), "status", "body", F.inline(F.array(*verdicts)))
+        return each.select("layout", *_RESPONSE, "request_key", "reason", "status", "body")
+
+    return union_all(map(judged, layouts.FEEDS))
+
+
 def _valid_responses(spark: SparkSession, data_dir: str, layout: layouts.Layout) -> DataFrame:
     """The layout's valid responses, parsed once for a report that reads them more than once."""
     valid = read_checked(spark, data_dir, layout).where(F.col("reason").isNull())

@@ -82,3 +82,42 @@ WARNING_HISTORY = f"""
     SELECT stn_id, title, tmfc, region AS guname, min(created_date) AS first_seen, max(created_date) AS last_seen,
         count(DISTINCT r.response_id) AS polls, bool_or(r.response_id = newest.response_id) AS still_listed
     FROM {feeds.WARNING_ROWS} r JOIN newest USING (stn_id) LEFT JOIN district_grid USING (stn_id) GROUP BY ALL"""
+
+_ANSWERS = " UNION ALL ".join(
+    f"""SELECT '{layout}' AS layout, response_id, city, {key} AS request_key, fetched_at, reason FROM {checked}"""
+    for layout, key, checked in (
+        ("crowd", "area_name", feeds.CROWD_CHECKED),
+        ("forecast", "area_name", feeds.FORECAST_CHECKED),
+        ("air", "city", feeds.AIR_CHECKED),
+        ("weather", "nx || ',' || ny", feeds.WEATHER_CHECKED),
+        ("warning", "stn_id::VARCHAR", feeds.WARNING_CHECKED),
+        ("event", "city", feeds.EVENT_CHECKED),
+    )
+)
+
+FEED_OUTAGES = f"""
+    WITH placed AS (
+        SELECT *, count(good_at) OVER so_far AS spell, max(good_at) OVER so_far AS last_good_at,
+            min(good_at) OVER (so_far ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_at
+        FROM (SELECT *, CASE WHEN reason IS NULL THEN fetched_at END AS good_at FROM ({_ANSWERS}))
+        WINDOW so_far AS (PARTITION BY layout, city, request_key ORDER BY fetched_at, response_id))
+    SELECT layout, first(response_id ORDER BY fetched_at, response_id) AS first_response_id, city, request_key,
+        min(fetched_at) AS started_at, count(*) AS failures, last_good_at, recovered_at
+    FROM placed WHERE reason IS NOT NULL GROUP BY layout, city, request_key, spell, last_good_at, recovered_at"""
+
+ENVELOPE_TOTALS = " UNION ALL ".join(
+    f"""SELECT source_table, response_id, '{feed}' AS feed,
+        CASE WHEN regexp_full_match(doc ->> '$.{total}', '[0-9]{{1,18}}') THEN try_cast(doc ->> '$.{total}' AS BIGINT) END
+            AS announced,
+        coalesce(json_array_length(doc, '$.{records}'), 0)::BIGINT AS delivered, announced - delivered AS undelivered
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM (
+        SELECT '{feed}_responses' AS source_table, response_id, status, body FROM {feed}_responses
+        UNION ALL SELECT 'recorded_pages', response_id, status, body FROM recorded_pages WHERE feed = '{feed}'))
+    WHERE status = 200 AND json_type(doc) = 'OBJECT'"""
+    for feed, total, records in (
+        ("air", "ListAirQualityByDistrictService.list_total_count", "ListAirQualityByDistrictService.row"),
+        ("event", "culturalEventInfo.list_total_count", "culturalEventInfo.row"),
+        ("weather", "response.body.totalCount", "response.body.items.item"),
+        ("warning", "response.body.totalCount", "response.body.items.item"),
+    )
+)

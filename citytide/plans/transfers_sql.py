@@ -1,8 +1,10 @@
 """DuckDB SQL for what each transfer delivers into an empty target."""
 
+from citytide.loads.jobs import LOADS
+from citytide.plans import loading_sql
 from citytide.plans.inputs_sql import AIR_DAYS, READINGS, WEATHER_VALUES
 from citytide.plans.loading_sql import without_repeats
-from citytide.schemas import TABLES
+from citytide.schemas import TABLES, TEXT
 
 IMPORT_POPULATION = without_repeats("SELECT * FROM population")
 
@@ -23,3 +25,13 @@ CATALOG_TABLES = " UNION ALL ".join(
 READINGS_VIEW = f"SELECT * FROM {READINGS}"
 
 JDBC_SINK = f"SELECT * FROM {AIR_DAYS}"
+
+LOAD_SQL_WAREHOUSE = " UNION ALL ".join(
+    f"""SELECT '{job}' AS job, created_date::DATE AS load_day, count(*) AS row_count,
+        sum({" + ".join(f"({name} IS NULL)::INTEGER" for name in load.target.columns)})::BIGINT AS null_values,
+        sum(strlen(concat({", ".join(name for name, kind in load.target.columns.items() if kind == TEXT)})))::BIGINT
+            AS text_bytes,
+        max(created_date) AS last_loaded
+    FROM ({getattr(loading_sql, job.upper())}) GROUP BY 2"""
+    for job, load in LOADS.items()
+)

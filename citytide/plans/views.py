@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import (
     HOUR,
     MINUTE,
     Moment,
+    date_and_time_parts,
     format_base_time,
     hour_start,
     hours_from,
@@ -23,7 +24,7 @@ from citytide.operators import latest, places, shaping
 from citytide.operators.joins import interval_join
 from citytide.operators.sequences import silences
 from citytide.plans import guide
-from citytide.plans.inputs import EVENT_KEY, Inputs
+from citytide.plans.inputs import EVENT_KEY, FAILED_SENSOR, Inputs
 from citytide.schemas import CATEGORIES, CELL, FORECAST_KEY, PLACEHOLDER_TITLE
 from citytide.sources.tables import read_table
 
@@ -51,8 +52,9 @@ def district_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the greatest value that a working sensor ever gave in each category."""
-    return Inputs(spark, data_dir).observations().agg(*shaping.conditional_max(CATEGORIES))
+    """One row with the greatest value that a working sensor ever gave in each category, even if corrected since."""
+    working = read_table(spark, data_dir, "weather").where(F.abs("obsr_value") < FAILED_SENSOR)
+    return working.agg(*shaping.conditional_max(CATEGORIES))
 
 
 def last_loaded_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +67,25 @@ def weather_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     return guide.newest_weather(read_table(spark, data_dir, "weather"))
 
 
+def weather_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours missing between each cell's first and last observation, spelled as a request for them would be."""
+    return _hours_lacking(_cell_hours(spark, data_dir), until=F.lit(None))
+
+
 def missing_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours missing inside each cell's record, spelled as a request for them would be."""
+    """The hours to backfill: each cell's gaps, and all hours since it fell silent up to the newest of any cell."""
+    hours = _cell_hours(spark, data_dir)
+    return _hours_lacking(hours, until=hours.agg(F.max("hour")).scalar())
+
+
+def _cell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = hour_start(moment_of("base_date", "base_time")).alias("hour")
-    pauses = silences(read_table(spark, data_dir, "weather").select(*CELL, measured), CELL, "hour", HOUR)
-    missing = F.explode(hours_from(F.col("last_seen") + F.lit(HOUR), F.col("next_seen") - F.lit(HOUR)))
+    return read_table(spark, data_dir, "weather").select(*CELL, measured)
+
+
+def _hours_lacking(hours: DataFrame, until: Column) -> DataFrame:
+    pauses = silences(hours, CELL, "hour", HOUR).withColumn("end", F.coalesce(F.col("next_seen") - F.lit(HOUR), until))
+    missing = F.explode(hours_from(F.col("last_seen") + F.lit(HOUR), F.col("end")))
     base_date, base_time = format_base_time("hour")
     return pauses.withColumn("hour", missing).select(*CELL, base_date.alias("base_date"), base_time.alias("base_time"))
 
@@ -89,6 +105,15 @@ def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_per_key(read_table(spark, data_dir, "forecast"), FORECAST_KEY)
 
 
+def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored forecasts, of how many areas, aim at each date and time of day; nulls for those without one."""
+    day, time = date_and_time_parts("fcst_time")
+    targets = read_table(spark, data_dir, "forecast").groupBy(
+        day.cast("string").alias("predict_date"), time.alias("predict_time")
+    )
+    return targets.agg(F.count("*").alias("forecast_rows"), F.count_distinct("area_name").alias("areas"))
+
+
 def forecast_levels_by_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many forecasts named each crowd level for the time of their district's daily air reading."""
     inputs = Inputs(spark, data_dir)
@@ -111,8 +136,12 @@ def readings_with_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_freshness(spark: SparkSession, data_dir: str, as_of: Moment | None = "2024-01-15 02:00:00") -> DataFrame:
-    """How many minutes old each area's newest reading is at ``as_of``; pass None for the present."""
-    areas = read_table(spark, data_dir, "population").groupBy("area_name").agg(F.max("conn_time").alias("last_seen"))
+    """How many minutes old each area's newest reading was at ``as_of``; pass None for the present.
+
+    Later readings do not count, so an area that had not reported by then is left out.
+    """
+    so_far = read_table(spark, data_dir, "population").where(F.col("conn_time") <= run_clock(as_of))
+    areas = so_far.groupBy("area_name").agg(F.max("conn_time").alias("last_seen"))
     return areas.withColumn("age_minutes", whole_units(run_clock(as_of) - F.col("last_seen"), MINUTE))
 
 

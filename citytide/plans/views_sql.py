@@ -1,7 +1,7 @@
 """DuckDB SQL for the everyday views."""
 
 from citytide.plans.guide_sql import LATEST_PER_CATEGORY, NEWEST_WEATHER
-from citytide.plans.inputs_sql import AIR_DAYS, AREA_PLACES, EVENTS, OBSERVATIONS, READINGS, WEATHER_VALUES, first_row
+from citytide.plans.inputs_sql import AIR_DAYS, AREA_PLACES, EVENTS, READINGS, WEATHER_VALUES, first_row
 from citytide.sources.feeds_sql import EVENT_COLUMNS, is_event_time
 
 _CATEGORIES = ", ".join(
@@ -19,19 +19,28 @@ CELL_WEATHER = f"SELECT nx, ny, base_date, base_time, {_CATEGORIES} FROM {WEATHE
 
 DISTRICT_OBSERVATIONS = f"SELECT w.*, region FROM {WEATHER_VALUES} w JOIN district_grid USING (nx, ny)"
 
-WEATHER_EXTREMES = f"SELECT {_CATEGORIES} FROM {OBSERVATIONS}"
+WEATHER_EXTREMES = f"SELECT {_CATEGORIES} FROM weather WHERE abs(obsr_value) < 900"
 
 LAST_LOADED_OBSERVATIONS = f"SELECT * FROM {LATEST_PER_CATEGORY}"
 
 WEATHER_HEADLINE = NEWEST_WEATHER
 
-MISSING_WEATHER_HOURS = """
+_HOURS_LACKING = """
     WITH seen AS (SELECT nx, ny, date_trunc('hour', base_date + base_time::TIME) AS moment FROM weather),
     spans AS (
-        SELECT nx, ny, generate_series(min(moment), max(moment), INTERVAL 1 HOUR) AS moments FROM seen GROUP BY ALL)
+        SELECT nx, ny, generate_series(min(moment), {end}, INTERVAL 1 HOUR) AS moments FROM seen GROUP BY nx, ny)
     SELECT nx, ny, strftime(moment, '%Y%m%d') AS base_date, strftime(moment, '%H%M') AS base_time
     FROM (SELECT nx, ny, unnest(moments) AS moment FROM spans EXCEPT SELECT * FROM seen)"""
 
+WEATHER_HOUR_GAPS = _HOURS_LACKING.format(end="max(moment)")
+
+MISSING_WEATHER_HOURS = _HOURS_LACKING.format(end="(SELECT max(moment) FROM seen)")
+
+FORECAST_TARGETS = """
+    SELECT strftime(fcst_time, '%Y-%m-%d') AS predict_date, strftime(fcst_time, '%H:%M:%S') AS predict_time,
+        count(*) AS forecast_rows, count(DISTINCT area_name) AS areas
+    FROM forecast GROUP BY ALL"""
+
 DAILY_AIR = f"SELECT * FROM {AIR_DAYS}"
 
 DAILY_AIR_WITH_HEADLINE = f"""
@@ -53,7 +62,7 @@ READINGS_WITH_DISTRICT = f"SELECT r.*, guname FROM {READINGS} r LEFT JOIN area_d
 AREA_FRESHNESS = """
     SELECT area_name, max(conn_time) AS last_seen,
         floor(epoch(TIMESTAMP '2024-01-15 02:00:00' - max(conn_time)) / 60)::BIGINT AS age_minutes
-    FROM population GROUP BY area_name"""
+    FROM population WHERE conn_time <= TIMESTAMP '2024-01-15 02:00:00' GROUP BY area_name"""
 
 AREA_OVERVIEW = f"""
     SELECT conn_time, guname, area_name, area_congest, base_date, base_time, obsr_value AS temp,

@@ -129,6 +129,7 @@ TABLES: dict[str, Columns] = {
     "weather_responses": _landing(nx=INT, ny=INT),
     "warning_responses": _landing(stn_id=LONG),
     "event_responses": _landing(),
+    "recorded_pages": {"response_id": LONG, "feed": TEXT, "request_key": TEXT, "path": TEXT, "status": INT, "body": TEXT},
     "population": POPULATION,
     "forecast": FORECAST,
     "air_history": AIR,

@@ -1,4 +1,9 @@
-"""Publishing a table to an SQL database over JDBC."""
+"""Writing tables to an SQL database over JDBC.
+
+Tasks write to a staging table in parallel. One transaction then moves the rows in, so readers never see half a
+write, and the table keeps its indexes and grants. A task that is run again after it committed would double its
+rows, so they are only moved if their count is right.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +12,22 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.storage import is_local
+from citytide.schemas import TEXT
+from citytide.storage import Folder, is_local, materialized, scratch_folder
 
 URL_SETTING = "spark.citytide.jdbc.url"
 
 _STAGING_ATTEMPTS = 3
+_READING = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
+# Some databases cannot compare unlimited text, so a text column that rows are replaced by gets this type.
+_COMPARABLE_TEXT = "VARCHAR(500)"
 
 
 @dataclass(frozen=True)
@@ -27,8 +39,11 @@ class Database:
     connections: int = 8
 
 
-def default_database(spark: SparkSession) -> Database:
-    """The database that the session names, or in a local session an embedded one held in memory."""
+def default_database(spark: SparkSession, fresh: bool = False) -> Database:
+    """The database that the session names, or in a local session an embedded one.
+
+    That one is held in memory and shared by the session, unless a ``fresh`` one in scratch space is asked for.
+    """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
@@ -36,45 +51,103 @@ def default_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     # Otherwise the embedded database leaves a log file in the working folder.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    place = f"{urlsplit(Folder(spark, scratch_folder(spark, 'database')).uri).path}/db" if fresh else "memory:citytide"
     # It cannot compare its unlimited text columns, so Spark applies filters itself.
-    return Database("jdbc:derby:memory:citytide;create=true", {"pushDownPredicate": "false"})
+    return Database(f"jdbc:derby:{place};create=true", {"pushDownPredicate": "false"})
 
 
-def replace_database_table(rows: DataFrame, database: Database, table: str) -> None:
+def create_database_table(like: DataFrame, database: Database, table: str, scope: str | None = None) -> None:
+    """Create ``table`` with the columns of ``like``, unless it exists."""
+    if not re.fullmatch(r"\w+(\.\w+)?", table, re.ASCII):
+        raise ValueError(f"not a table name: {table!r}")
+    is_text = scope and like.schema[scope].dataType == TEXT
+    types = {"createTableColumnTypes": f"{scope} {_COMPARABLE_TEXT}"} if is_text else {}
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in like.schema]
+    empty = like.sparkSession.range(0).select(*nulls)
+    empty.write.jdbc(database.url, table, "append", {**types, **database.properties})
+
+
+def replace_database_table(rows: DataFrame, database: Database, table: str, scope: str | None = None) -> None:
     """Make ``rows`` the content of ``table``, which is created if absent.
 
-    Tasks write to a staging table in parallel. One transaction then swaps the rows in, so readers
-    never see half a table, and the table keeps its indexes and grants. A task that is run again
-    after it committed would double its rows, so the swap only happens if the row count is right.
+    With ``scope``, a column without nulls, stored rows stay unless they share its value with one of ``rows``.
     """
-    if not re.fullmatch(r"\w+(\.\w+)?", table, re.ASCII):
-        raise ValueError(f"not a table name: {table!r}")
+    spark = rows.sparkSession
+    with _staged(rows, database, table, scope) as staging:
+        clearing = f"DELETE FROM {table}"
+        if scope:
+            name = _quoted(spark, database, scope)
+            _transaction(spark, database, f"CREATE INDEX scope_{uuid.uuid4().hex[:12]} ON {staging} ({name})")
+            clearing += f" WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{name} = {table}.{name})"
+        _transaction(spark, database, clearing, _moving(rows, database, staging, table))
+
+
+def append_database_rows(rows: DataFrame, database: Database, table: str, once_by: str | None = None) -> None:
+    """Add ``rows`` to ``table``, which is created if absent.
+
+    The number column ``once_by`` is not written there, but listed in ``<table>_loaded`` by the same
+    transaction. Rows whose value is already listed are passed over, so a batch can safely be sent again.
+    """
+    spark = rows.sparkSession
+    if not once_by:
+        with _staged(rows, database, table) as staging:
+            _transaction(spark, database, _moving(rows, database, staging, table))
+        return
+    ledger = f"{table}_loaded"
+    create_database_table(rows.select(once_by), database, ledger)
+    new = rows.join(read_database_table(spark, database, ledger, once_by), once_by, "left_anti")
+    content, values = new.drop(once_by), new.select(once_by).distinct()
+    with _staged(content, database, table) as staging, _staged(values, database, ledger) as listed:
+        moves = _moving(content, database, staging, table), _moving(values, database, listed, ledger)
+        _transaction(spark, database, *moves)
+
+
+@contextmanager
+def _staged(rows: DataFrame, database: Database, table: str, scope: str | None = None) -> Iterator[str]:
+    """The name of a table of this call's own that holds exactly ``rows``, which may be derived from ``table``."""
     spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(_quoted(spark, database, name) for name in rows.columns)
-    swap = f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-    expected = rows.count()
-    _append(rows.limit(0), database, table)
-    _append(rows.limit(0), database, staging)
+    create_database_table(rows, database, table, scope)
+    create_database_table(rows, database, staging, scope)
     try:
-        for _ in range(_STAGING_ATTEMPTS):
-            _append(rows, database, staging)
-            if _count(spark, database, staging) == expected:
-                _transaction(spark, database, *swap)
-                return
-            _transaction(spark, database, f"DELETE FROM {staging}")
-        raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
+        with materialized(rows, "staged") as settled:
+            expected = settled.count()
+            for _ in range(_STAGING_ATTEMPTS):
+                _append(settled, database, staging)
+                if count_database_rows(spark, database, staging) == expected:
+                    break
+                _transaction(spark, database, f"DELETE FROM {staging}")
+            else:
+                raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
+        yield staging
     finally:
         _transaction(spark, database, f"DROP TABLE {staging}")
 
 
-def read_database_table(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
-    """Read ``table`` over several connections, each taking a range of the date or number ``split_by``."""
+def _moving(rows: DataFrame, database: Database, staging: str, table: str) -> str:
+    columns = ", ".join(_quoted(rows.sparkSession, database, name) for name in rows.columns)
+    return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+
+
+def read_database_table(
+    spark: SparkSession, database: Database, table: str, split_by: str, span: tuple | None = None
+) -> DataFrame:
+    """Read ``table`` over several connections, each taking a range of the time or number ``split_by``.
+
+    With ``span``, a first and a last date or time, the database sends only the rows between those.
+    """
     name = _quoted(spark, database, split_by)
+    if span and None not in span:
+        table = f"(SELECT * FROM {table} WHERE {name} BETWEEN '{span[0]}' AND '{span[1]}') spanned"
     low, high = _reader(spark, database, f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) t").load().first()
-    reader = _reader(spark, database, table)
-    if low is not None:
-        reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=database.connections)
-    return reader.load()
+    options = {**_READING, **database.properties}
+    if low == high:
+        return spark.read.jdbc(database.url, table, properties=options)
+    # Spark's own splitting does not take timestamps without a zone.
+    steps = sorted({low + (high - low) * step // database.connections for step in range(database.connections)})
+    cuts = [str(step) if isinstance(step, int) else f"'{step}'" for step in steps]
+    ranges = [f"{name} >= {start} AND {name} < {end}" for start, end in pairwise(cuts)]
+    last = f"{name} >= {cuts[-1]} OR {name} IS NULL"
+    return spark.read.jdbc(database.url, table, predicates=[*ranges, last], properties=options)
 
 
 def _quoted(spark: SparkSession, database: Database, column: str) -> str:
@@ -83,11 +156,11 @@ def _quoted(spark: SparkSession, database: Database, column: str) -> str:
 
 
 def _reader(spark: SparkSession, database: Database, source: str) -> DataFrameReader:
-    options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **database.properties}
+    options = {**_READING, **database.properties}
     return spark.read.format("jdbc").options(url=database.url, dbtable=source, **options)
 
 
-def _count(spark: SparkSession, database: Database, table: str) -> int:
+def count_database_rows(spark: SparkSession, database: Database, table: str) -> int:
     counted = _reader(spark, database, f"(SELECT COUNT(*) AS n FROM {table}) t").load()
     return counted.select(F.col("n").cast("long")).first()[0]
 

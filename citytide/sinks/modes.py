@@ -2,6 +2,9 @@
 
 All but a plain append give the same table when a batch is loaded twice, or batches in another
 order. A merge key must determine the partition, so that a row's rivals are always in its folder.
+
+A merge settles the batch against its rivals only. It rewrites a partition only if that loses a row, appends
+to one that just gains rows, and leaves all other files alone.
 """
 
 from __future__ import annotations
@@ -11,12 +14,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.operators.joins import lookup
+from citytide.operators.joins import in_pieces, lookup, restore_copies
 from citytide.operators.latest import latest_per_key
 from citytide.operators.shaping import distinct_rows, union_all
 from citytide.schemas import LONG, TIME, Columns
-from citytide.sinks.table import ByBucket, ByDay, Table, TableSpec, open_table
-from citytide.storage import scratch_folder
+from citytide.sinks.table import Partitioning, Table, TableSpec, open_table
+from citytide.storage import materialized, scratch_folder
 
 # Which poll a snapshot's rows came from. The greater pair is the newer poll.
 POLL: Columns = {"polled_at": TIME, "poll_id": LONG}
@@ -38,6 +41,12 @@ def append_load(table: Table, rows: DataFrame, once_by: Sequence[str] = ()) -> N
     table.append(rows)
 
 
+def append_missing(table: Table, rows: DataFrame) -> None:
+    """Add each row as many times as the table lacks it, so that repeats stay and a second attempt adds nothing."""
+    rows, touched = table.conform(rows), table.touched_by(rows)
+    table.append(rows.exceptAll(table.stored(touched)) if touched else rows)
+
+
 def full_refresh(table: Table, rows: DataFrame, on_empty: str = "error") -> None:
     """Replace the whole table. If no rows would replace stored ones, ``error`` raises and ``clear`` goes ahead."""
     if on_empty not in ("error", "clear"):
@@ -48,21 +57,48 @@ def full_refresh(table: Table, rows: DataFrame, on_empty: str = "error") -> None
     table.replace(rows, existing)
 
 
-def union_with_existing(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The batch together with the stored rows of the partitions it touches, and those partitions."""
-    touched = table.touched_by(rows)
-    return table.stored(touched).unionByName(table.conform(rows)), touched
+def stored_under(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their ``keys``, nulls included, with one of ``rows``."""
+    key = F.struct(*keys).alias("_key")
+    stored = table.stored(table.touched_by(rows)).select("*", key)
+    return lookup(stored, rows.select(key).distinct(), ["_key"], "left_semi").drop("_key")
+
+
+def exchange(table: Table, old: DataFrame, new: DataFrame) -> None:
+    """Put ``new`` in the place of the stored rows ``old``, touching only the partitions in which they differ.
+
+    The difference is written out first, so a task that fails while computing it changes nothing.
+    """
+    columns, gain, home = list(table.spec.stored_columns), F.col("_gain"), table.partitioning.value()
+    signed = union_all(table.conform(rows).withColumn("_gain", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
+    with materialized(signed.groupBy(*columns).agg(F.sum(gain).alias("_gain")).where(gain != 0), "changes") as changes:
+        losing, gaining = changes.agg(*(F.collect_set(F.when(side, home)) for side in (gain < 0, gain > 0))).first()
+        removed, added = (restore_copies(in_pieces(changes.where(n > 0), columns, n), columns) for n in (-gain, gain))
+        if losing:
+            table.replace(table.stored(losing).exceptAll(removed).union(added.where(home.isin(losing))), losing)
+        if set(gaining) - set(losing):
+            table.append(added.where(~home.isin(losing)))
+
+
+def merge(table: Table, rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored rows under the batch's ``keys`` by what ``settle`` makes of them plus the batch."""
+    settled = settle(table.conform(rows))
+    if not table.partitions():
+        table.append(settled)
+        return
+    with materialized(settled, "batch") as batch:
+        rivals = stored_under(table, batch, keys)
+        exchange(table, rivals, settle(union_all([rivals, batch])))
 
 
-def merge(table: Table, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the touched partitions by what ``settle`` makes of their rows plus the batch."""
-    together, touched = union_with_existing(table, rows)
-    table.replace(settle(together), touched)
+def withdraw(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Take out the stored rows under the ``keys`` of ``rows``."""
+    exchange(table, stored_under(table, rows, keys), table.stored([]))
 
 
 def merge_distinct(table: Table, rows: DataFrame) -> None:
     """Add the rows that are not there yet. A repeated row keeps its earliest ``created_date``."""
-    merge(table, rows, distinct_rows)
+    merge(table, rows, [name for name in table.spec.columns if name != "created_date"], distinct_rows)
 
 
 def upsert_by_load_time(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -77,22 +113,33 @@ def upsert_by_event_time(table: Table, rows: DataFrame, keys: Sequence[str], mea
     store have none, so they lose to rows from a response.
     """
     order = [*measured, "created_date", *table.spec.lineage]
-    merge(table, rows, lambda together: latest_per_key(together, keys, order))
+    merge(table, rows, keys, lambda together: latest_per_key(together, keys, order))
 
 
 def refresh_groups(table: Table, rows: DataFrame, key: str) -> None:
-    """Let each ``key``'s newest poll, stored or new, be its only rows. Repeated rows within it stay."""
-    touched = table.touched_by(rows)
-    # A poll that is loaded again outranks its stored self. Rows of no known poll rank lowest.
-    together = union_all(
-        part.withColumn("_rank", F.struct(*POLL, F.lit(is_new).alias("is_new")))
-        for part, is_new in ((table.stored(touched), False), (table.conform(rows), True))
-    )
-    newest = together.groupBy(key).agg(F.max("_rank").alias("_rank"))
-    table.replace(lookup(together, newest, [key, "_rank"], "left_semi"), touched)
-
-
-def publish(rows: DataFrame, name: str, partitioning: ByDay | ByBucket, warehouse: str | None = None) -> DataFrame:
+    """Let each ``key``'s newest poll, stored or new, be its only rows. Repeated rows within it stay.
+
+    A poll that is loaded again outranks its stored self. Rows of no known poll rank lowest.
+    """
+
+    def ranked(part: DataFrame, is_new: bool) -> DataFrame:
+        return part.withColumn("_rank", F.struct(*POLL, F.lit(is_new).alias("is_new")))
+
+    newest = highest_ranked(ranked(table.conform(rows), True), key, "_rank")
+    if not table.partitions():
+        table.append(newest)
+        return
+    with materialized(newest, "batch") as batch:
+        rivals = stored_under(table, batch, [key])
+        exchange(table, rivals, highest_ranked(ranked(rivals, False).unionByName(batch), key, "_rank"))
+
+
+def highest_ranked(rows: DataFrame, key: str, rank: str) -> DataFrame:
+    """All the rows that have the greatest ``rank`` of their ``key``."""
+    return lookup(rows, rows.groupBy(key).agg(F.max(rank).alias(rank)), [key, rank], "left_semi")
+
+
+def publish(rows: DataFrame, name: str, partitioning: Partitioning, warehouse: str | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table ``name`` and read it back.
 
     Without a ``warehouse``, the table goes to shared scratch space.

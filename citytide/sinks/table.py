@@ -4,6 +4,8 @@ Loads read and rewrite only the partitions their batch touches, with Spark's dyn
 overwrite. That leaves the table alone if a task fails, but swaps partitions one by one at the end.
 So replacement rows are first written in full beside the table, and a swap that was cut short is
 finished from that copy by the next writer.
+
+How finely a table is partitioned follows from its expected size when it is created, and is stored with it.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.functions.times import day_of
-from citytide.schemas import FLAG, TEXT, Columns, struct_of
+from citytide.functions.times import day_of, time_of_day
+from citytide.schemas import TEXT, Columns, struct_of
 from citytide.sinks.lease import lease
 from citytide.sources.tables import table_path
 from citytide.storage import Folder
 
-# Spark overwrites only partitions that get rows, so one that loses them all gets a row flagged as no row.
-_VACANT = "_vacant"
-_STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
+PARTITION_BYTES_SETTING, DEFAULT_PARTITION_BYTES = "spark.citytide.table.partitionBytes", 32 * 2**20
+
+_MOST_BUCKETS, _HOURS_A_DAY = 4096, 24
+_SCALE, _STAGED, _EMPTIED, _READY, _PUBLISHED = "_scale", "_staged", "_emptied", "_READY", "_PUBLISHED"
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,33 @@ class ByDay:
     def value(self) -> Column:
         return F.coalesce(day_of(self.source).cast(TEXT), F.lit("undated"))
 
+    def scaled(self, parts: int) -> Partitioning:
+        """The partitioning of a table that is expected to fill ``parts`` partitions."""
+        return self
+
+
+@dataclass(frozen=True)
+class ByHour:
+    """A folder per clock hour of the timestamp ``source``, or of the date ``source`` and the text ``time``.
+
+    A table too small to fill a day's worth of hours gets a folder per day instead.
+    """
+
+    source: str
+    time: str | None = None
+    name = "hour"
+
+    def value(self) -> Column:
+        hour = F.substring(self.time or time_of_day(self.source), 1, 2)
+        return F.concat_ws("_", ByDay(self.source).value(), hour)
+
+    def scaled(self, parts: int) -> Partitioning:
+        return self if parts >= _HOURS_A_DAY else ByDay(self.source)
+
 
 @dataclass(frozen=True)
 class ByBucket:
-    """A fixed number of folders, chosen by a hash of ``source``, however many values that has."""
+    """At least ``count`` folders, chosen by a hash of ``source``, however many values that has."""
 
     source: str
     count: int = 8
@@ -49,6 +75,25 @@ class ByBucket:
     def value(self) -> Column:
         return F.pmod(F.xxhash64(self.source), self.count).cast(TEXT)
 
+    def scaled(self, parts: int) -> Partitioning:
+        return ByBucket(self.source, max(self.count, min(parts, _MOST_BUCKETS)))
+
+
+@dataclass(frozen=True)
+class ByPoll:
+    """A folder per ``feed`` and ``run_id``."""
+
+    name = "poll"
+
+    def value(self) -> Column:
+        return F.concat_ws("-", "feed", "run_id")
+
+    def scaled(self, parts: int) -> Partitioning:
+        return self
+
+
+Partitioning = ByDay | ByHour | ByBucket | ByPoll
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -56,7 +101,7 @@ class TableSpec:
 
     name: str
     columns: Columns
-    partitioning: ByDay | ByBucket
+    partitioning: Partitioning
     lineage: Columns = field(default_factory=dict)
 
     @property
@@ -67,18 +112,24 @@ class TableSpec:
 class Table:
     """The table ``spec`` inside the folder ``warehouse``. To change it, go through :func:`open_table`."""
 
-    def __init__(self, spark: SparkSession, warehouse: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, warehouse: str, spec: TableSpec, parts: int = 1):
         self.spark, self.warehouse, self.spec = spark, warehouse, spec
         self.folder = Folder(spark, table_path(warehouse, spec.name))
-        self._key = spec.partitioning.name
+        self._parts = int(next(iter((self.folder / _SCALE).names()), parts))
+        self.partitioning = spec.partitioning.scaled(self._parts)
+        self._key = self.partitioning.name
 
     def beside(self, spec: TableSpec) -> Table:
         """A helper table in the same warehouse that only this table's writer changes."""
-        return Table(self.spark, self.warehouse, spec).prepare()
+        return Table(self.spark, self.warehouse, spec, self._parts).prepare()
 
     def prepare(self) -> Table:
         """Create the table if it is absent, and finish a swap that an earlier writer left half done."""
-        self.folder.create()
+        if not (self.folder / _SCALE).names():
+            if self._parts > 1 and any("=" in name for name in self.folder.names()):
+                # Rows that were written without a stored scale lie in the coarsest partitions.
+                return Table(self.spark, self.warehouse, self.spec).prepare()
+            (self.folder / _SCALE).mark(str(self._parts))
         for name in (self.folder / _STAGED).names():
             staged = self.folder / _STAGED / name
             if staged.has(_READY) and not staged.has(_PUBLISHED):
@@ -89,11 +140,11 @@ class Table:
         return self._partitions_in(self.folder)
 
     def touched_by(self, rows: DataFrame) -> list[str]:
-        """The existing partitions that ``rows`` fall into: a few days or buckets."""
+        """The existing partitions that ``rows`` fall into: a few hours, days or buckets."""
         existing = self.partitions()
         if not existing:
             return []
-        wanted = rows.agg(F.collect_set(self.spec.partitioning.value())).first()[0]
+        wanted = rows.agg(F.collect_set(self.partitioning.value())).first()[0]
         return sorted(set(existing) & set(wanted))
 
     def read(self) -> DataFrame:
@@ -106,9 +157,8 @@ class Table:
         wanted = self.partitions() if partitions is None else partitions
         if not wanted:
             return self.spark.range(0).select(*self._nulls(columns)).limit(0)
-        reader = self.spark.read.schema(struct_of({**columns, _VACANT: FLAG}))
-        rows = reader.parquet(*[f"{self.folder.path}/{self._key}={value}" for value in wanted])
-        return rows.where(F.col(_VACANT).isNull()).select(*columns)
+        reader = self.spark.read.schema(struct_of(columns))
+        return reader.parquet(*map(self._partition_path, wanted)).select(*columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The stored columns of ``rows``, with nulls for lineage they lack. Other types are an error."""
@@ -141,7 +191,7 @@ class Table:
             staged.remove()
             raise
         for value in set(partitions) - set(self._partitions_in(staged)):
-            staged.mark(f"{_VACANT}-{value}")
+            staged.mark(f"{_EMPTIED}-{value}")
         staged.mark(_READY)
         self._publish(staged)
         staged.remove()
@@ -150,10 +200,9 @@ class Table:
         columns = self.spec.stored_columns
         if self._partitions_in(staged):
             self._overwrite(self.spark.read.schema(struct_of({**columns, self._key: TEXT})).parquet(staged.path))
-        emptied = _values_after(f"{_VACANT}-", staged)
-        if emptied:
-            flags = F.lit(True).alias(_VACANT), F.explode(F.lit(emptied)).alias(self._key)
-            self._overwrite(self.spark.range(1).select(*self._nulls(columns), *flags))
+        # A dynamic overwrite passes over a partition that gets no rows, so that one gets a file without rows.
+        for value in _values_after(f"{_EMPTIED}-", staged):
+            self.stored([]).write.mode("overwrite").parquet(self._partition_path(value))
         staged.mark(_PUBLISHED)
 
     def _overwrite(self, keyed: DataFrame) -> None:
@@ -161,11 +210,14 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows grouped for writing: a small partition makes one file, a large one is shared by many tasks."""
-        return self.conform(rows).withColumn(self._key, self.spec.partitioning.value()).hint("rebalance", self._key)
+        return self.conform(rows).withColumn(self._key, self.partitioning.value()).hint("rebalance", self._key)
 
     def _writer(self, keyed: DataFrame) -> DataFrameWriter:
         return keyed.write.partitionBy(self._key)
 
+    def _partition_path(self, value: str) -> str:
+        return f"{self.folder.path}/{self._key}={value}"
+
     def _partitions_in(self, folder: Folder) -> list[str]:
         return _values_after(f"{self._key}=", folder)
 
@@ -179,8 +231,8 @@ def _values_after(prefix: str, folder: Folder) -> list[str]:
 
 
 @contextmanager
-def open_table(spark: SparkSession, warehouse: str, spec: TableSpec) -> Iterator[Table]:
-    """The table, created if absent, with this block as its only writer."""
-    table = Table(spark, warehouse, spec)
-    with lease(table.folder / "_writers"):
-        yield table.prepare()
+def open_table(spark: SparkSession, warehouse: str, spec: TableSpec, expected_bytes: int = 0) -> Iterator[Table]:
+    """The table, with this block as its only writer. If absent, it is created for about ``expected_bytes``."""
+    parts = expected_bytes // int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES))) + 1
+    with lease(Folder(spark, table_path(warehouse, spec.name)) / "_writers"):
+        yield Table(spark, warehouse, spec, parts).prepare()

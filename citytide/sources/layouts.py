@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.text import ColumnOrName, parse_decimal, parse_int
@@ -19,6 +19,9 @@ from citytide.functions.times import (
 from citytide.operators.shaping import is_running
 from citytide.schemas import AIR_MEASURES, EVENT_FIELDS
 
+# Followed by a feed's name, this setting says where its records are, as keys separated by slashes.
+RECORD_PATH_SETTING = "spark.citytide.recordPath"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -66,6 +69,15 @@ class Layout:
     path_optional: bool = False
     empty_is_null: bool = False
 
+    @property
+    def feed(self) -> str:
+        return self.table.removesuffix("_responses")
+
+    def record_path(self, spark: SparkSession) -> tuple[str, ...]:
+        """The keys that lead to the records: the session's setting for this feed, or else ``path``."""
+        configured = spark.conf.get(f"{RECORD_PATH_SETTING}.{self.feed}", None)
+        return tuple(configured.split("/")) if configured else self.path
+
     @property
     def all_fields(self) -> tuple[Field, ...]:
         return self.fields + self.conditional
@@ -198,4 +210,14 @@ EVENT = Layout(
 LAYOUTS = (CROWD, FORECAST, AIR, WEATHER, WARNING, EVENT)
 
 # The polled feeds. Each lands in the table "<feed>_responses".
-FEEDS = ("crowd", "air", "weather", "warning", "event")
+FEED_LAYOUTS = {layout.feed: layout for layout in (CROWD, AIR, WEATHER, WARNING, EVENT)}
+FEEDS = tuple(FEED_LAYOUTS)
+
+# What counts as an announced number of records, quoted or not.
+TOTAL_PATTERN = "[0-9]{1,18}"
+
+
+def total_path(feed: str, record_path: Sequence[str]) -> tuple[str, ...] | None:
+    """The keys that lead to the number of records that a feed announces for all its pages; crowds announce none."""
+    beside_rows, beside_items = (*record_path[:-1], "list_total_count"), (*record_path[:-2], "totalCount")
+    return {"air": beside_rows, "event": beside_rows, "weather": beside_items, "warning": beside_items}.get(feed)

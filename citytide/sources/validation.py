@@ -14,13 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from citytide.functions.payloads import decode_object, decoded_cleanly, json_fields, keep_number_spelling, nested_schema
+from citytide.functions.payloads import (
+    decode_object,
+    decoded_cleanly,
+    is_json_object,
+    json_fields,
+    keep_number_spelling,
+    nested_schema,
+)
 from citytide.functions.text import is_too_wide
 from citytide.operators.joins import lookup
 from citytide.operators.shaping import computed_once
 from citytide.operators.sizing import spread
 from citytide.schemas import TEXT, struct_of
 from citytide.sources.layouts import Field, Layout, runs_when_fetched
+from citytide.storage import materialize
 
 RUN = ("city", "run_id")
 
@@ -38,7 +46,7 @@ def read_envelopes(landing: DataFrame, layout: Layout) -> DataFrame:
     Every field is read as text. A sound body is parsed once; only one that does not fit the schema
     is parsed again, more loosely, to tell broken JSON from JSON of the wrong shape.
     """
-    record = _record_schema(layout.all_fields)
+    record, path = _record_schema(layout.all_fields), layout.record_path(landing.sparkSession)
     answered = F.col("status").eqNullSafe(200)
     body = F.when(answered, keep_number_spelling("body"))
 
@@ -46,16 +54,15 @@ def read_envelopes(landing: DataFrame, layout: Layout) -> DataFrame:
     fits, has_shape = decoded_cleanly(typed), decoded_cleanly(loose)
     decoded = (
         spread(landing, "response_id")
-        .withColumn("_typed", decode_object(body, nested_schema(layout.path, ArrayType(record))))
-        .withColumn("_loose", F.when(~fits, decode_object(body, nested_schema(layout.path, ArrayType(TEXT)))))
+        .withColumn("_typed", decode_object(body, nested_schema(path, ArrayType(record))))
+        .withColumn("_loose", F.when(~fits, decode_object(body, nested_schema(path, ArrayType(TEXT)))))
     )
-    found = json_fields(typed, layout.path)
-    one_by_one = F.transform(json_fields(loose, layout.path), lambda text: F.from_json(text, record))
-    is_json = decoded_cleanly(decode_object("body", struct_of({"anything": TEXT})))
+    found = json_fields(typed, path)
+    one_by_one = F.transform(json_fields(loose, path), lambda text: F.from_json(text, record))
     reason = (
         F.when(~answered, "status")
         .when(fits, F.when(found.isNull() & F.lit(not layout.path_optional), "no_path"))
-        .when(~has_shape, F.when(is_json, "no_path").otherwise("not_json"))
+        .when(~has_shape, F.when(is_json_object("body"), "no_path").otherwise("not_json"))
     )
     records = F.when(fits, found).when(has_shape, one_by_one)
     return computed_once(decoded, records=records, reason=reason).drop("_typed", "_loose")
@@ -100,7 +107,7 @@ def stop_run_at_first_bad(checked: DataFrame) -> DataFrame:
     """Policy: a run loads in request order until its first invalid response. Later ones are ``run_stopped``."""
     stops = checked.where(F.col("reason").isNotNull()).groupBy(*RUN).agg(F.min("response_id").alias("_stop"))
     stopped = F.when(F.col("response_id") > F.col("_stop"), "run_stopped")
-    return lookup(checked, stops, RUN).withColumn("reason", F.coalesce("reason", stopped)).drop("_stop")
+    return _with_verdicts(checked, stops).withColumn("reason", F.coalesce("reason", stopped)).drop("_stop")
 
 
 def summarise_runs(checked: DataFrame) -> DataFrame:
@@ -114,13 +121,18 @@ def summarise_runs(checked: DataFrame) -> DataFrame:
 
 
 def fail_whole_run(checked: DataFrame, need_records: bool = False) -> DataFrame:
-    """Policy: one invalid response makes the rest of its run ``run_failed``. Adds the run's ``polled_at``.
+    """Policy: one invalid response makes the rest of its run ``run_failed``.
 
     With ``need_records``, the responses of a run without a single record are ``empty``.
     """
     lost = F.when(F.col("failed"), "run_failed").when(~F.col("has_records") & F.lit(need_records), "empty")
-    judged = lookup(checked, summarise_runs(checked), RUN)
-    return judged.withColumn("reason", F.coalesce("reason", lost)).drop("started_at", "failed", "has_records")
+    verdicts = summarise_runs(checked).select(*RUN, lost.alias("_lost")).where(F.col("_lost").isNotNull())
+    return _with_verdicts(checked, verdicts).withColumn("reason", F.coalesce("reason", "_lost")).drop("_lost")
+
+
+def _with_verdicts(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Join the runs that went wrong. Written out, they have a measured size, and a few of them shuffle no records."""
+    return lookup(checked, materialize(verdicts, "verdicts"), RUN, identity=["response_id"])
 
 
 def need_running_event(checked: DataFrame) -> DataFrame:

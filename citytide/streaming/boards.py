@@ -5,23 +5,25 @@ redoes only the days, or the areas, that the batch can have changed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from citytide.functions.times import day_of, hour_start
+from citytide.operators.joins import lookup
 from citytide.operators.places import join_district, lookup_area
 from citytide.operators.sequences import with_previous
 from citytide.operators.shaping import union_labelled
-from citytide.schemas import AIR, INT, LONG, ORIGIN, POPULATION, POPULATION_KEY, TEXT, TIME, Columns
-from citytide.sinks.modes import full_refresh, merge, upsert_by_event_time, upsert_by_load_time
-from citytide.sinks.table import ByBucket, ByDay, Table, TableSpec, open_table
+from citytide.schemas import AIR, DATE, INT, LONG, ORIGIN, POPULATION, POPULATION_KEY, TEXT, TIME, Columns
+from citytide.sinks.modes import exchange, merge, stored_under, upsert_by_event_time, upsert_by_load_time
+from citytide.sinks.table import ByBucket, ByDay, ByHour, Table, TableSpec, open_table
 from citytide.sources import layouts
 from citytide.sources.feeds import scan_air, scan_population
-from citytide.sources.tables import read_stream, read_table
+from citytide.sources.tables import read_stream, read_table, table_bytes
 from citytide.sources.validation import check_responses
-from citytide.storage import cached, scratch_folder
+from citytide.storage import cached, materialized, scratch_folder
 from citytide.streaming.follow import Pace, follow
 
 
@@ -41,17 +43,17 @@ NEWEST_AIR = TableSpec("area_board_air", {"msrstename": TEXT, **_AIR, **_STAMP},
 DISTRICT_HOURS = TableSpec(
     "district_crowd_hourly",
     {"guname": TEXT, "hour_start": TIME, "readings": LONG, "areas": LONG, "peak_people": INT},
-    ByDay("hour_start"),
+    ByHour("hour_start"),
 )
 READING_PEAKS = TableSpec(
-    "district_crowd_readings", _of(POPULATION, *POPULATION_KEY, "area_population_max"), ByDay("conn_time")
+    "district_crowd_readings", _of(POPULATION, *POPULATION_KEY, "area_population_max"), ByHour("conn_time")
 )
 
 LEVEL_CHANGES = TableSpec(
     "level_changes", {**_LEVEL, "previous_time": TIME, "previous_level": TEXT}, ByDay("conn_time")
 )
 LEVELS = TableSpec("level_readings", {**_LEVEL, **_STAMP}, ByDay("conn_time"), ORIGIN)
-DAY_ENDS = TableSpec("level_day_ends", {"reading_day": TEXT, **_LEVEL, **_STAMP}, ByDay("conn_time"), ORIGIN)
+AREA_DAYS = TableSpec("level_days", {"area_name": TEXT, "days": ArrayType(DATE)}, ByBucket("area_name"))
 
 
 def stream_area_board(
@@ -63,17 +65,21 @@ def stream_area_board(
         layout.name: read_stream(spark, data_dir, layout.table, pace.files_per_batch).select(*shared)
         for layout in (layouts.CROWD, layouts.AIR)
     }
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), AREA_BOARD) as board:
+    with _open(spark, data_dir, warehouse, AREA_BOARD) as board:
         crowd, air = board.beside(NEWEST_CROWD), board.beside(NEWEST_AIR)
 
         def apply(batch: DataFrame) -> None:
-            with _readings(batch.where(F.col("feed") == layouts.CROWD.name), crowd) as readings:
+            places, feed = read_table(spark, data_dir, "area_district"), F.col("feed")
+            monitors = air.conform(scan_air(check_responses(batch.where(feed == layouts.AIR.name), layouts.AIR)))
+            with _readings(batch.where(feed == layouts.CROWD.name), crowd) as readings, cached(monitors):
                 upsert_by_event_time(crowd, readings, ["area_name"], ["conn_time"])
-            monitors = scan_air(check_responses(batch.where(F.col("feed") == layouts.AIR.name), layouts.AIR))
-            with cached(air.conform(monitors)) as readings:
-                upsert_by_event_time(air, readings, ["msrstename"], ["msr_date", "msr_time"])
-            areas = lookup_area(crowd.read(), read_table(spark, data_dir, "area_district"))
-            full_refresh(board, join_district(areas, air.read().drop("created_date"), "left"), on_empty="clear")
+                upsert_by_event_time(air, monitors, ["msrstename"], ["msr_date", "msr_time"])
+                aired = join_district(places, monitors.select("msrstename").distinct(), "left_semi")
+                with materialized(readings.select("area_name").union(aired.select("area_name")), "areas") as touched:
+                    areas = lookup_area(stored_under(crowd, touched, ["area_name"]), places)
+                    districts = air.stored(air.touched_by(areas.withColumnRenamed("guname", "msrstename")))
+                    lines = join_district(areas, districts.select("msrstename", *_AIR), "left")
+                    exchange(board, stored_under(board, touched, ["area_name"]), lines)
 
         follow(union_labelled(streams, "feed"), board, apply, pace)
     return board.read()
@@ -87,15 +93,15 @@ def stream_district_crowd_hourly(
     def peaks_of(readings: DataFrame) -> DataFrame:
         return readings.groupBy(*POPULATION_KEY).agg(F.max("area_population_max").alias("area_population_max"))
 
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), DISTRICT_HOURS) as hours:
+    with _open(spark, data_dir, warehouse, DISTRICT_HOURS) as hours:
         peaks = hours.beside(READING_PEAKS)
 
         def apply(batch: DataFrame) -> None:
             with _readings(batch, peaks) as readings:
-                merge(peaks, readings, peaks_of)
-                days = peaks.touched_by(readings)
+                merge(peaks, readings, POPULATION_KEY, peaks_of)
+                touched = peaks.touched_by(readings)
             area_hours = (
-                peaks.stored(days)
+                peaks.stored(touched)
                 .groupBy("area_name", hour_start("conn_time").alias("hour_start"))
                 .agg(F.count("*").alias("count"), F.max("area_population_max").alias("peak"))
             )
@@ -104,7 +110,7 @@ def stream_district_crowd_hourly(
                 .groupBy("guname", "hour_start")
                 .agg(F.sum("count").alias("readings"), F.count("*").alias("areas"), F.max("peak").alias("peak_people"))
             )
-            hours.replace(figures, set(days) & set(hours.partitions()))
+            exchange(hours, hours.stored(set(touched) & set(hours.partitions())), figures)
 
         follow(read_stream(spark, data_dir, layouts.CROWD.table, pace.files_per_batch), hours, apply, pace)
     return hours.read()
@@ -114,38 +120,51 @@ def stream_level_changes(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """A log of every change of an area's crowd level. Late or revised readings add, alter or withdraw entries."""
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), LEVEL_CHANGES) as changes:
-        levels, day_ends = changes.beside(LEVELS), changes.beside(DAY_ENDS)
-        day = LEVELS.partitioning.value()
+    with _open(spark, data_dir, warehouse, LEVEL_CHANGES) as changes:
+        levels, calendar = changes.beside(LEVELS), changes.beside(AREA_DAYS)
 
         def apply(batch: DataFrame) -> None:
             with _readings(batch, levels) as readings:
                 upsert_by_load_time(levels, readings, POPULATION_KEY)
-                dated = readings.withColumn("reading_day", day)
-                upsert_by_event_time(day_ends, dated, ["area_name", "reading_day"], ["conn_time"])
-                days = levels.touched_by(_days_affected(readings, day_ends.read()))
-            # Of all other days only the last reading matters, as the one before some later day's first.
-            context = day_ends.read().where(~day.isin(days)).select(*_LEVEL)
-            ordered = levels.stored(days).select(*_LEVEL).unionByName(context)
-            steps = with_previous(ordered, ["area_name"], "conn_time", carry=["area_congest"])
-            entries = (
-                steps.select(*_LEVEL, "previous.*")
-                .toDF(*LEVEL_CHANGES.columns)
-                .where(day.isin(days) & (F.col("area_congest") != F.col("previous_level")))
-            )
-            changes.replace(entries, set(days) & set(changes.partitions()))
+                own = _day_lists(readings.select("area_name", F.array(day_of("conn_time")).alias("days")))
+                merge(calendar, own, ["area_name"], _day_lists)
+                with materialized(_days_around(own, stored_under(calendar, own, ["area_name"])), "days") as days:
+                    ordered = _on_days(levels.stored(levels.touched_by(days)).select(*_LEVEL), days)
+                    steps = with_previous(ordered, ["area_name"], "conn_time", carry=["area_congest"])
+                    entries = steps.select(*_LEVEL, "previous.*").toDF(*LEVEL_CHANGES.columns)
+                    new, redone = entries.where(F.col("area_congest") != F.col("previous_level")), days.where("redone")
+                    exchange(changes, _on_days(changes.stored(changes.touched_by(redone)), redone), _on_days(new, redone))
 
         follow(read_stream(spark, data_dir, layouts.CROWD.table, pace.files_per_batch), changes, apply, pace)
     return changes.read()
 
 
-def _days_affected(readings: DataFrame, day_ends: DataFrame) -> DataFrame:
-    """A ``conn_time`` on each day whose entries ``readings`` can change: their own and their area's next."""
-    ends = day_ends.select("area_name", "conn_time", day_of("conn_time").alias("day"))
-    following = ends.withColumn("next_time", F.lead("conn_time").over(Window.partitionBy("area_name").orderBy("day")))
-    touched = readings.select("area_name", day_of("conn_time").alias("day")).distinct()
-    both = F.array_compact(F.array("conn_time", "next_time"))
-    return following.join(touched, ["area_name", "day"], "left_semi").select(F.explode(both).alias("conn_time"))
+def _day_lists(lists: DataFrame) -> DataFrame:
+    """Per area, all its ``days`` in order. Each is listed once, so a list grows only with the calendar."""
+    days = lists.select("area_name", F.explode("days").alias("day")).groupBy("area_name")
+    return days.agg(F.sort_array(F.collect_set("day")).cast(ArrayType(DATE)).alias("days"))
+
+
+def _days_around(touched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each touched day of an area, and its days before and after, as the date ``conn_time``.
+
+    The log is ``redone`` on the touched day and the one after. The day before only supplies a last reading.
+    """
+    at = F.array_position("days", F.col("day")).cast("int") - 1
+    near = [F.struct(F.get("days", at + step).alias("conn_time"), F.lit(step >= 0).alias("redone")) for step in (-1, 0, 1)]
+    days = touched.toDF("area_name", "own").join(calendar, "area_name").withColumn("day", F.explode("own"))
+    around = days.select("area_name", F.inline(F.array(*near))).dropna()
+    return around.groupBy("area_name", "conn_time").agg(F.max("redone").alias("redone"))
+
+
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    day = day_of("conn_time").alias("_day")
+    return lookup(rows.select("*", day), days.select("area_name", day), ["area_name", "_day"], "left_semi").drop("_day")
+
+
+def _open(spark: SparkSession, data_dir: str, warehouse: str | None, spec: TableSpec) -> AbstractContextManager[Table]:
+    expected = table_bytes(spark, data_dir, layouts.CROWD.table)
+    return open_table(spark, warehouse or scratch_folder(spark, "warehouse"), spec, expected)
 
 
 @contextmanager

@@ -20,13 +20,13 @@ from citytide.loads.jobs import Load, adopt_history, district_bulletins, load_re
 from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_per_key
 from citytide.schemas import FLAG, LONG, ORIGIN, TEXT, TIME
-from citytide.sinks.modes import append_load, merge
-from citytide.sinks.table import ByDay, Table, TableSpec, open_table
+from citytide.sinks.modes import append_load, append_missing, exchange, merge, stored_under
+from citytide.sinks.table import ByDay, ByHour, Table, TableSpec
 from citytide.sources import layouts
 from citytide.sources.feeds import scan_population
-from citytide.sources.tables import read_stream, read_table, table_path
+from citytide.sources.tables import read_stream, read_table
 from citytide.sources.validation import RUN, check_responses, skip_bad_responses, summarise_runs
-from citytide.storage import cached, scratch_folder
+from citytide.storage import cached, materialized, scratch_folder
 from citytide.streaming.follow import Pace, follow, run_stream, with_state_per_core
 
 _LANES = 64
@@ -40,6 +40,10 @@ WARNING_RUNS = TableSpec(
 )
 WARNING_BULLETINS = TableSpec("warning_bulletins", {"run_id": LONG, **_WARNING.columns}, ByDay("created_date"), ORIGIN)
 
+_READING = {name: kind for name, kind in schemas.POPULATION.items() if name != "created_date"}
+TIMELY = replace(jobs.POPULATION, target=TableSpec("timely_population", _READING, ByHour("conn_time")), history=None)
+GIVEN_UP = TableSpec("timely_population_given_up", {**schemas.POPULATION, "reason": TEXT}, ByDay("created_date"), ORIGIN)
+
 
 def stream_air_append(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = Pace()
@@ -91,7 +95,7 @@ def stream_warning_snapshot(
     A late invalid response can disqualify the run on show, so earlier runs must stay at hand:
     ``warning_runs`` holds the verdict on every run so far and ``warning_bulletins`` their records.
     """
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), _WARNING) as table:
+    with jobs.WARNINGS.open(spark, data_dir, warehouse or scratch_folder(spark, "warehouse")) as table:
         runs, bulletins = table.beside(WARNING_RUNS), table.beside(WARNING_BULLETINS)
 
         def apply(batch: DataFrame) -> None:
@@ -99,8 +103,8 @@ def stream_warning_snapshot(
                 record_rejected(jobs.WARNINGS, table, checked)
                 listed = district_bulletins(checked, read_table(spark, data_dir, "district_grid"))
                 append_load(bulletins, listed, once_by=tuple(ORIGIN))
-                merge(runs, _judge_runs(summarise_runs(checked)), _judge_runs)
-                _show_newest_runs(table, runs, bulletins, runs.touched_by(checked))
+                merge(runs, _judge_runs(summarise_runs(checked)), RUN, _judge_runs)
+                _show_newest_runs(table, runs, bulletins, checked.select("city"))
 
         follow(read_stream(spark, data_dir, layouts.WARNING.table, pace.files_per_batch), table, apply, pace)
     return table.read()
@@ -111,35 +115,55 @@ def stream_bounded_lateness(
 ) -> DataFrame:
     """Distinct crowd readings from an endless stream, in state that does not grow with its age.
 
-    The price is that a reading is given up if it was fetched more than ``limit_minutes`` from its own
-    time, or if its response lands twice that far behind the newest. ``load_lateness`` shows what a
-    limit would cost, and the stream's ``lateness`` metric what it does cost.
+    The price is that some records are given up. Each is filed in ``timely_population_given_up`` with a reason:
+    it was fetched more than ``limit_minutes`` after its own time (``too_late``) or before it (``dated_ahead``,
+    so that its repeats would outlast the state), or it landed twice that far behind the newest response
+    (``behind_watermark``). Invalid responses go to ``timely_population_rejected``. ``load_lateness`` shows
+    what a limit would cost.
     """
-    path = table_path(warehouse or scratch_folder(spark, "warehouse"), "timely_population")
-    content = [name for name in schemas.POPULATION if name != "created_date"]
+    content, limit = list(_READING), F.lit(timedelta(minutes=limit_minutes))
     responses = read_stream(with_state_per_core(spark), data_dir, layouts.CROWD.table, pace.files_per_batch)
-    timely = F.abs(F.col("fetched_at") - F.col("conn_time")) <= F.lit(timedelta(minutes=limit_minutes))
+    age = F.col("fetched_at") - F.col("conn_time")
+    untimely = F.when(age > limit, "too_late").when(-age > limit, "dated_ahead")
     # Stream state has no step before its shuffle, so a flood of one reading is thinned in several lanes first.
     lane = F.pmod(F.hash("response_id"), _LANES)
     # The watermark follows the fetch clock, which one misdated reading cannot push into the future.
     # Timely copies of a reading are at most two limits apart.
-    readings = (
+    firsts = (
         scan_population(check_responses(responses, layouts.CROWD))
-        .observe("lateness", F.count("*").alias("readings"), F.count_if(~timely).alias("given_up"))
-        .where(timely)
+        .where(untimely.isNull())
         .select(*content, as_instant("fetched_at").alias("fetched"), lane.alias("lane"))
         .withWatermark("fetched", f"{2 * limit_minutes} minutes")
         .dropDuplicatesWithinWatermark([*content, "lane"])
         .dropDuplicatesWithinWatermark(content)
-        .select(*content)
+        .select(F.struct(*content).alias("reading"))
     )
-    writer = readings.withColumn("day", day_of("conn_time")).writeStream.partitionBy("day")
-    run_stream(writer.format("parquet").option("path", path), f"{path}/_checkpoint", pace)
-    return spark.read.schema(readings.schema).parquet(path).select(*content)
+    with TIMELY.open(spark, data_dir, warehouse or scratch_folder(spark, "warehouse")) as table:
+        given_up = table.beside(GIVEN_UP)
+
+        def account_for(checked: DataFrame) -> None:
+            record_rejected(TIMELY, table, checked)
+            reading, records = F.struct(*content).alias("reading"), scan_population(checked)
+            timely = records.where(untimely.isNull()).select("*", reading)
+            dropped = lookup(timely, table.stored(table.touched_by(timely)).select(reading), ["reading"], "left_anti")
+            lost = records.where(untimely.isNotNull()).unionByName(dropped.drop("reading"))
+            reason = F.coalesce(untimely, F.lit("behind_watermark"))
+            append_load(given_up, lost.withColumn("reason", reason), once_by=tuple(ORIGIN))
+
+        def apply(batch: DataFrame) -> None:
+            with materialized(batch, "batch") as both:
+                append_missing(table, both.where(F.col("reading").isNotNull()).select("reading.*"))
+                landed = both.where(F.col("reading").isNull()).drop("reading")
+                with cached(check_responses(landed, layouts.CROWD)) as checked:
+                    account_for(checked)
+
+        # Spark does not say which rows its watermark drops, so the responses travel beside the readings.
+        follow(firsts.unionByName(responses, allowMissingColumns=True), table, apply, pace)
+    return table.read()
 
 
 def _stream(spark: SparkSession, data_dir: str, warehouse: str | None, pace: Pace, load: Load) -> DataFrame:
-    with open_table(spark, warehouse or scratch_folder(spark, "warehouse"), load.target) as table:
+    with load.open(spark, data_dir, warehouse or scratch_folder(spark, "warehouse")) as table:
         adopt_history(load, table, data_dir)
         responses = read_stream(spark, data_dir, load.layout.table, pace.files_per_batch)
         follow(responses, table, lambda batch: load_responses(load, table, batch, data_dir), pace)
@@ -153,11 +177,11 @@ def _judge_runs(parts: DataFrame) -> DataFrame:
     return runs.withColumn("reason", F.when(F.col("failed"), "run_failed").when(~F.col("has_records"), "empty"))
 
 
-def _show_newest_runs(table: Table, runs: Table, bulletins: Table, buckets: list[str]) -> None:
-    """Rebuild the warnings of the cities in ``buckets``, reading only the days their newest good runs span."""
-    usable = runs.stored(buckets).where(F.col("reason").isNull())
-    newest = latest_per_key(usable, ["city"], ["polled_at", "run_id"])
-    days = newest.select(F.explode(F.sequence(day_of("started_at"), day_of("polled_at"))).alias("created_date"))
-    polls = newest.select(*RUN, "polled_at", F.col("run_id").alias("poll_id"))
-    shown = lookup(bulletins.stored(bulletins.touched_by(days)), polls, RUN, "inner")
-    table.replace(shown, set(buckets) & set(table.partitions()))
+def _show_newest_runs(table: Table, runs: Table, bulletins: Table, cities: DataFrame) -> None:
+    """Renew the warnings of ``cities``, reading only the days that their newest good runs span."""
+    usable = stored_under(runs, cities, ["city"]).where(F.col("reason").isNull())
+    with materialized(latest_per_key(usable, ["city"], ["polled_at", "run_id"]), "runs") as newest:
+        days = newest.select(F.explode(F.sequence(day_of("started_at"), day_of("polled_at"))).alias("created_date"))
+        polls = newest.select(*RUN, "polled_at", F.col("run_id").alias("poll_id"))
+        shown = lookup(bulletins.stored(bulletins.touched_by(days)), polls, RUN, "inner")
+        exchange(table, stored_under(table, cities, ["city"]), shown)
