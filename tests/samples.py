@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -23,6 +25,18 @@ PATHS = {
 }
 
 
+def sample_dir(name: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def at(text: str) -> datetime:
     """A time in January 2024, given as ``"10 09:30"``."""
     return datetime.fromisoformat(f"2024-01-{text}")

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from citytide import cli
 from citytide.plans import crowds
+from citytide.sinks import jdbc
 from citytide.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.samples import add_file, air_record, response, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -33,6 +37,22 @@ def test_a_load_and_a_stream_can_share_a_table_without_doubling_it(spark, small_
     assert spark.read.parquet(f"{warehouse}/air_history.parquet").count() == loaded
 
 
+def test_a_feed_under_another_root_reaches_the_reports_and_the_database(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark.newSession())
+    data = write_tables(tmp_path / "data", air_responses=[response(1, json.dumps({"Live": {"row": [air_record()]}}))])
+    root = "spark.citytide.recordPath.air=Live/row"
+    cli.main(["load", "--data", data, "--warehouse", warehouse, "--jobs", "load_air_daily", "--conf", root])
+    for mode, held in (("append", 1), ("append", 2), ("replace", 1)):
+        settings = ["--set", "source=air_daily", "--set", "table=exported", "--set", f"mode={mode}"]
+        cli.main(["run", "jdbc_sink", "--data", warehouse, *settings])
+        assert jdbc.count_database_rows(spark, jdbc.default_database(spark), "exported") == held
+
+    add_file(warehouse, "cultural_event", [{"guname": "North", "title": "Fair"}])
+    settings, out = ["--set", "district=North", "--set", "air_table=air_daily"], str(tmp_path / "out")
+    cli.main(["run", "events_with_air", "--data", warehouse, *settings, "--out", out])
+    assert_same_rows(spark.read.parquet(out).select("title", "grade"), [("Fair", "good")])
+
+
 def test_responses_move_between_folders_as_text_files(spark, small_dir, tmp_path):
     files, landing = str(tmp_path / "files"), str(tmp_path / "landing")
     cli.main(["save", "warning", "--data", small_dir, "--files", files])

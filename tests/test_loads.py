@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from citytide.loads import jobs, maintenance
+from citytide.loads import jobs, maintenance, runner
 from citytide.loads.runner import LoadsFailed, run_loads
 from citytide.plans import guide, guide_sql, loading, loading_sql, transfers
 from citytide.session import side_by_side
-from citytide.sinks.table import Table
+from citytide.sinks.table import PARTITION_BYTES_SETTING, Table
 from citytide.sources.validation import InvalidResponses
+from citytide.streaming import tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import (
     add_file,
@@ -21,6 +23,7 @@ from tests.samples import (
     at,
     body,
     crowd_record,
+    data_files,
     event_record,
     on,
     response,
@@ -165,11 +168,11 @@ def test_catching_up_in_steps_and_across_a_crash_gives_the_same_ledger_and_table
     assert loading.catch_up_forecast(spark, data, warehouse, until="2024-01-15 01:59").count() == 1
 
     def merge_then_die(*arguments):
-        jobs.load_checked(*arguments)
+        jobs.load_admitted(*arguments)
         raise SystemExit
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(maintenance, "load_checked", merge_then_die)
+        patch.setattr(maintenance, "load_admitted", merge_then_die)
         loading.catch_up_forecast(spark, data, warehouse, slots_per_step=1)
     assert_matches_sql(loading.catch_up_forecast(spark, data, warehouse), data, loading_sql.CATCH_UP_FORECAST)
     assert_matches_sql(Table(spark, warehouse, jobs.FORECAST.target).read(), data, loading_sql.LOAD_FORECAST)
@@ -182,6 +185,84 @@ def test_catching_up_returns_to_a_finished_hour_in_which_more_has_landed(spark,
     assert rows_of(loading.catch_up_forecast(spark, data, warehouse)) == [(at("15 02:00"), 3, 1, 2)]
 
 
+def test_a_slot_whose_merge_never_happened_is_counted_once(spark, tmp_path, warehouse, monkeypatch):
+    data = write_tables(tmp_path / "data", crowd_responses=[response(1, body("crowd", [crowd_record()]))])
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(maintenance, "load_admitted", lambda *arguments: sys.exit())
+        loading.catch_up_forecast(spark, data, warehouse)
+    add_file(data, "crowd_responses", [response(2, body("crowd", [crowd_record(AREA_NM="Hill")]))])
+    assert rows_of(loading.catch_up_forecast(spark, data, warehouse)) == [(at("15 02:00"), 2, 0, 2)]
+
+    add_file(data, "crowd_responses", [response(3, body("crowd", [crowd_record()]), "15 01:50")])
+    ledger = loading.catch_up_forecast(spark, data, warehouse)
+    assert_same_rows(ledger, [(at("15 01:00"), 1, 0, 1), (at("15 02:00"), 2, 0, 1)])
+
+
+def test_a_weather_run_that_turns_invalid_gives_way_to_what_it_had_replaced(spark, tmp_path, warehouse):
+    def observed(value: int, *categories: str) -> str:
+        return body("weather", [weather_record(category=category, obsrValue=value) for category in categories])
+
+    stored = {"base_date": 15, "base_time": "01:00:00", "category": "T1H", "nx": 1, "ny": 1, "obsr_value": 0.0}
+    runs = [response(1, observed(1, "RN1"), city="Elsewhere"), response(2, observed(2, "T1H", "RN1", "REH"))]
+    data = write_tables(tmp_path / "data", weather=[stored], weather_responses=runs)
+    assert rows_of(loading.load_weather(spark, data, warehouse).select("obsr_value")) == [(2.0,)] * 3
+    add_file(data, "weather_responses", [response(3, "", run_id=2)])
+    table = loading.load_weather(spark, data, warehouse)
+    assert_same_rows(table.select("category", "obsr_value"), [("T1H", 0.0), ("RN1", 1.0)])
+
+
+def test_a_warning_run_that_turns_invalid_gives_way_to_the_one_before(spark, tmp_path, warehouse):
+    runs = [response(run, body("warning", [warning_record(title=f"run {run}")]), f"1{run} 01:00") for run in (1, 2)]
+    data = write_tables(tmp_path / "data", warning_responses=runs)
+    assert rows_of(loading.load_warnings(spark, data, warehouse).select("title")) == [("run 2",)]
+    add_file(data, "warning_responses", [response(3, "", run_id=2)])
+    assert rows_of(loading.load_warnings(spark, data, warehouse).select("title")) == [("run 1",)]
+
+
+def test_a_bad_response_that_lands_late_stops_its_population_run_where_it_belongs(spark, tmp_path, warehouse):
+    areas = {1: "Hill", 3: "Hill", 4: "Pier"}
+    run = [response(no, body("crowd", [crowd_record(AREA_NM=area)]), run_id=1) for no, area in areas.items()]
+    data = write_tables(tmp_path / "data", crowd_responses=run)
+    assert loading.load_population(spark, data, warehouse).count() == 2
+    add_file(data, "crowd_responses", [response(2, "", run_id=1)])
+    assert rows_of(loading.load_population(spark, data, warehouse).select("area_name")) == [("Hill",)]
+
+
+def test_the_history_is_taken_in_even_if_a_stream_made_the_table(spark, air_dir, warehouse):
+    assert tables.stream_air_append(spark, air_dir, warehouse).count() == 2
+    assert_matches_sql(loading.load_air_history(spark, air_dir, warehouse), air_dir, loading_sql.LOAD_AIR_HISTORY)
+
+
+def test_a_rerun_parses_and_writes_nothing_and_a_late_row_rewrites_one_hour(spark, tmp_path, warehouse, monkeypatch):
+    large = spark.newSession()
+    large.conf.set(PARTITION_BYTES_SETTING, "10")
+    hours = body("weather", [weather_record(baseTime=f"0{hour}00") for hour in range(3)])
+    data = write_tables(tmp_path / "data", weather_responses=[response(1, hours)])
+    loading.load_weather(large, data, warehouse)
+    written = data_files(warehouse)
+    with monkeypatch.context() as patch:
+        patch.delattr(runner, "check_responses")
+        assert loading.load_weather(large, data, warehouse).count() == 3 and data_files(warehouse) == written
+
+    add_file(data, "weather_responses", [response(2, body("weather", [weather_record(obsrValue=9)]), "18 00:00")])
+    assert_same_rows(loading.load_weather(large, data, warehouse).select("obsr_value"), [(1.5,), (9.0,), (1.5,)])
+    assert [path.parent.name for path in written - data_files(warehouse)] == ["hour=2024-01-15_01"]
+
+
+def test_reports_read_the_loaded_daily_air_and_a_failed_one_keeps_its_table(spark, tmp_path, warehouse, monkeypatch):
+    polls = {"air_responses": body("air", [air_record()]), "event_responses": body("event", [event_record()] * 2)}
+    data = write_tables(tmp_path / "data", **{name: [response(1, text)] for name, text in polls.items()})
+    publish = partial(loading.run_all_reports, spark, data, warehouse, "North", ["events_with_air"])
+    assert rows_of(publish()) == [("events_with_air", "North", 2)]
+    report = guide.events_with_air(spark, warehouse, "North", "air_daily")
+    assert not any("air_history" in path for path in report.inputFiles())
+
+    monkeypatch.setattr(guide, "events_with_air", lambda *_, **__: report.where("raise_error(title) IS NULL"))
+    with pytest.raises(Exception, match="Opera"):
+        publish()
+    assert spark.read.parquet(f"{warehouse}/events_with_air.parquet").count() == 2
+
+
 def test_compacting_again_removes_nothing(spark, awkward_dir, warehouse):
     first = rows_of(loading.compact_forecast(spark, awkward_dir, warehouse))
     assert any(after < before for _, before, after in first)

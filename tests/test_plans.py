@@ -20,6 +20,8 @@ from citytide.plans import (
     views,
     weather,
 )
+from citytide.sources import layouts, validation
+from citytide.sources.feeds import read_checked
 
 # These write a table before they return, so their plan is only the reading of it.
 EAGER = {
@@ -58,6 +60,25 @@ def test_the_district_reaches_both_scans(spark, small_dir):
     assert "EqualTo(guname,North)" in plan and "EqualTo(msrstename,North)" in plan
 
 
+@pytest.mark.parametrize(("job", "table"), [(guide.event_crowding, "population"), (guide.forecast_air, "forecast")])
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_filter_on_a_named_result_reaches_every_scan_of_its_large_table(request, session, small_dir, job, table):
+    session = request.getfixturevalue(session)
+    job(session, small_dir, view="pairs")
+    plan = plan_of(session.sql("SELECT * FROM pairs WHERE area_name = 'Pier'"))
+    scans = re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
+    assert scans and all("EqualTo(area_name,Pier)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("policy", [validation.stop_run_at_first_bad, validation.fail_whole_run])
+def test_a_few_failed_runs_shuffle_no_records_however_large_the_landing_table(spark, medium_dir, policy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    checked = read_checked(session, medium_dir, layouts.CROWD)
+    plan = plan_of(policy(checked))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hash") == plan_of(checked).count("Exchange hash")
+
+
 def test_the_snapshot_reads_few_columns_and_reduces_each_table_before_its_shuffle(spark, small_dir):
     plan = plan_of(guide.area_snapshot(spark, small_dir))
     assert "EqualTo(category,T1H)" in plan

@@ -12,8 +12,11 @@ from tests.compare import assert_same_rows
 
 @pytest.mark.parametrize("job", [guide.event_crowding, conditions.readings_with_conditions, venues.nearby_venues])
 def test_a_result_is_the_same_after_shuffle_files_are_lost(strained, awkward_dir, job):
+    # The environment can override the setting for these folders, so the session itself is asked for them.
+    own_folders = strained._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
     def shuffle_files() -> set[Path]:
-        return set(Path(strained.sparkContext.getConf().get("spark.local.dir")).rglob("shuffle_*.data"))
+        return {path for folder in own_folders for path in Path(folder).rglob("shuffle_*.data")}
 
     earlier = shuffle_files()
     result = job(strained, awkward_dir)

@@ -15,7 +15,7 @@ from tests.samples import write_tables
 
 ALL_JOBS = {**JOBS, **STREAMS}
 
-# Sketches, models, JSON text and Unicode folding have tests of their own.
+# Sketches, models, JSON text, Unicode folding and polls have tests of their own.
 WITHOUT_SQL = {
     "approx_crowd_percentiles",
     "approx_forecast_coverage",
@@ -25,7 +25,10 @@ WITHOUT_SQL = {
     "crowd_size_model",
     "crowd_size_scores",
     "duplicate_event_listings",
+    "feed_source",
     "json_payload",
+    "poll_all_pages",
+    "poll_to_warehouse",
 }
 
 # These put their result under a name that the session shares, so they take turns.
@@ -37,6 +40,7 @@ NAMED_RESULTS = {
     "jdbc_sink",
     "population_with_district",
     "readings_view",
+    "run_all_reports",
 }
 
 

@@ -14,7 +14,7 @@ from citytide.sinks.table import Table
 from citytide.streaming import boards, tables
 from citytide.streaming.follow import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
-from tests.samples import add_file, at, body, crowd_record, response, warning_record, write_tables
+from tests.samples import add_file, air_record, at, body, crowd_record, data_files, response, warning_record, write_tables
 
 
 def forget_last_commit(warehouse: str) -> None:
@@ -95,6 +95,18 @@ def test_a_revised_reading_withdraws_a_change_logged_days_later(spark, tmp_path,
     assert boards.stream_level_changes(spark, data, warehouse).isEmpty()
 
 
+def test_a_batch_for_one_district_leaves_the_other_files_of_the_board_alone(spark, tmp_path, warehouse):
+    areas = body("crowd", [crowd_record(AREA_NM=f"Area {number}") for number in range(30)])
+    placed = [{"area_name": "Area 7", "guname": "North"}]
+    data = write_tables(tmp_path / "data", crowd_responses=[response(1, areas)], area_district=placed)
+    boards.stream_area_board(spark, data, warehouse)
+    written = data_files(warehouse)
+    add_file(data, "air_responses", [response(1, body("air", [air_record()]))])
+    board = boards.stream_area_board(spark, data, warehouse)
+    assert board.count() == 30 and rows_of(board.where("grade = 'good'").select("area_name")) == [("Area 7",)]
+    assert len(written - data_files(warehouse)) == 1
+
+
 def test_bounded_state_drops_repeats_and_gives_up_only_what_is_too_late(strained, tmp_path, warehouse):
     data = write_tables(tmp_path / "data")
 
@@ -106,4 +118,8 @@ def test_bounded_state_drops_repeats_and_gives_up_only_what_is_too_late(strained
     assert_same_rows(land(on_time, misdated), [(at("10 09:00"),)])
     repeat, at_the_limit = reading(3, "10 09:00", fetched_at="10 09:50"), reading(4, "10 08:50", fetched_at="10 09:50")
     stale, landed_late = reading(5, "10 08:49", fetched_at="10 09:50"), reading(6, "10 05:00", fetched_at="10 05:05")
-    assert_same_rows(land(repeat, at_the_limit, stale, landed_late), [(at("10 09:00"),), (at("10 08:50"),)])
+    kept = land(repeat, at_the_limit, stale, landed_late, response(7, ""))
+    assert_same_rows(kept, [(at("10 09:00"),), (at("10 08:50"),)])
+    filed = [Table(strained, warehouse, spec).stored() for spec in (tables.GIVEN_UP, tables.TIMELY.rejected)]
+    reasons = {row.response_id: row.reason for rows in filed for row in rows.collect()}
+    assert reasons == {2: "dated_ahead", 5: "too_late", 6: "behind_watermark", 7: "not_json"}

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from citytide.plans import crowds, transfers
+from citytide.loads.database import DATABASE_LOADS, load_into_database
+from citytide.plans import crowds, loading_sql, transfers
 from citytide.schemas import DATE, TEXT
 from citytide.sinks import catalog, jdbc
-from tests.compare import assert_same_rows
-from tests.samples import frame, on
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.samples import frame, on, write_tables
 
 COLUMNS = {"day": DATE, "text": TEXT}
 FIRST = [(on(1), "가 'b' "), (on(1), ""), (on(9), None), (None, "undated")]
@@ -47,6 +50,30 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, monkeypatc
     assert_same_rows(jdbc.read_database_table(spark, database, table, "day"), expected)
 
 
+@pytest.mark.parametrize("job", ["load_air_history", "load_population", "load_weather", "load_warnings"])
+def test_each_mode_gives_the_loads_table_whatever_the_order_and_however_often(spark, awkward, awkward_dir, tmp_path, job):
+    target, database = replace(DATABASE_LOADS[job], table=f"kept_{job}"), jdbc.default_database(spark)
+    landing = target.load.layout.table
+    earlier = write_tables(tmp_path / "part", **{**awkward, landing: [r for r in awkward[landing] if r["run_id"] < 7]})
+    for data in (awkward_dir, earlier):
+        held = load_into_database(spark, data, database, target, str(tmp_path / "rejected"))
+    assert_matches_sql(held, awkward_dir, getattr(loading_sql, job.upper()))
+
+
+def test_a_write_that_the_database_refuses_leaves_its_table_as_it_was(spark):
+    database = jdbc.default_database(spark)
+    jdbc.replace_database_table(frame(spark, COLUMNS, SECOND[:1]), database, "constrained")
+    jdbc._transaction(spark, database, 'CREATE UNIQUE INDEX one_a_day ON constrained ("day")')
+    with pytest.raises(Exception, match="duplicate key"):
+        jdbc.replace_database_table(frame(spark, COLUMNS, SECOND), database, "constrained", scope="day")
+    assert_same_rows(jdbc.read_database_table(spark, database, "constrained", "day"), SECOND[:1])
+
+
+def test_a_mode_that_a_table_cannot_take_is_refused_before_any_work(spark):
+    with pytest.raises(ValueError, match="upsert"):
+        transfers.load_sql_warehouse(spark, "unused", modes={"load_events": "upsert"})
+
+
 def test_a_connection_does_not_print_its_secrets():
     # A made-up address and password.
     assert "hunter" not in repr(jdbc.Database("jdbc:x://db.example?password=hunter", {"password": "hunter"}))

@@ -32,6 +32,7 @@ CASES = {
         (body("crowd", [crowd_record(FCST_YN="Y", FCST_PPLTN="broken")]), None),
         *[(text, "not_json") for text in (None, "", "<a/>", GOOD[:-1], f"[{GOOD}]", "null", '"text"', '{"a":NaN}')],
         *[(GOOD + tail, "not_json") for tail in (" x", "}", "]", ",", GOOD, f",{GOOD}", "]}")],
+        *[(f'{GOOD}],"ended":{mark}}} <html>', "not_json") for mark in ("true", '"true"', '""')],
         (GOOD.replace('"', "'"), "not_json"),
         (GOOD.replace("calm", "ca\nlm"), "not_json"),
         (GOOD.replace("}]", "},]"), "not_json"),
@@ -110,6 +111,14 @@ def test_policies_differ_in_what_a_bad_response_takes_with_it(spark, tmp_path, p
     assert_same_rows(judged.select("response_id", "reason"), enumerate(expected))
 
 
+def test_a_feeds_record_path_is_a_setting(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(f"{layouts.RECORD_PATH_SETTING}.crowd", "data/Other.root")
+    landed = [response(1, GOOD), response(2, '{"data":{"Other.root":[]}}')]
+    judged = checked(session, tmp_path, layouts.FORECAST, landed)
+    assert_same_rows(judged.select("response_id", "reason"), [(1, "no_path"), (2, None)])
+
+
 def test_requiring_validity_names_the_faults(spark, tmp_path):
     landed = checked(spark, tmp_path, layouts.CROWD, [response(1, GOOD), response(2, ""), response(3, "")])
     assert validation.require_valid(landed.where("response_id = 1")).count() == 1
