@@ -7,11 +7,13 @@ shrinks by a constant factor per pass whatever its shape, so long chains take lo
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytide.operators.joins import lookup
-from citytide.storage import materialize
+from citytide.storage import materialize, materialized
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -19,11 +21,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. A component is named after one of its nodes.
     """
-    merges: list[DataFrame] = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        merges.append(_leaders(edges, seed=len(merges)))
-        edges = _simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
+    merges = _contractions(edges)
     # Later passes are smaller, so folding from the last one keeps all but the final join small.
     while len(merges) > 1:
         later = merges.pop()
@@ -32,9 +30,22 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _renamed(labelled, "component", merges[0]) if merges else labelled
 
 
+def _contractions(edges: DataFrame) -> list[DataFrame]:
+    """Each pass's leaders. A pass's edges are kept only until those of the next are written."""
+    merges: list[DataFrame] = []
+    with ExitStack() as previous:
+        while True:
+            with previous.pop_all():
+                edges = previous.enter_context(materialized(_simplified(edges), "edges"))
+            if edges.isEmpty():
+                return merges
+            merges.append(_leaders(edges, seed=len(merges)))
+            edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

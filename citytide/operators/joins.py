@@ -220,7 +220,7 @@ def as_of_join(
         {"_last_moment": last_moment, "_hour": F.explode(hours)}
     )
     hourly = facts.withColumn("_hour", slot_number(time, HOUR))
-    joined = _join(hourly, current.drop("_next"), [*keys, "_hour"], "left", within(time, series_time, "_last_moment"))
+    joined = lookup(hourly, current.drop("_next"), [*keys, "_hour"], "left", within(time, series_time, "_last_moment"))
     return joined.drop("_hour", "_last_moment")
 
 

@@ -80,9 +80,8 @@ def air_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     dust = _measured(spark, data_dir, "pm25").select(*AIR_KEY, "pm25").dropna()
     placed = lookup_district(dust, inputs.table("district_grid"), *CELL, on="msrstename", how="inner")
     weather = inputs.observations(TEMPERATURE, RAIN, HUMIDITY, WIND)
-    pairs = placed.join(
-        weather.withColumnsRenamed({"base_date": "msr_date", "base_time": "msr_time"}), [*CELL, "msr_date", "msr_time"]
-    )
+    same_time = weather.withColumnsRenamed({"base_date": "msr_date", "base_time": "msr_time"})
+    pairs = lookup(placed, same_time, [*CELL, "msr_date", "msr_time"], "inner")
     varies = (F.min("pm25") < F.max("pm25")) & (F.min("obsr_value") < F.max("obsr_value"))
     pearson = F.try_divide(F.covar_pop("pm25", "obsr_value"), F.stddev_pop("pm25") * F.stddev_pop("obsr_value"))
     return pairs.groupBy("msrstename", "category").agg(

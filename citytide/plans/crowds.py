@@ -125,8 +125,7 @@ def rain_effect_on_crowds(spark: SparkSession, data_dir: str) -> DataFrame:
         figures.append(F.coalesce(count, F.lit(0)).alias(f"{name}_readings"))
         figures.append((F.sum(value_if(applies, "size")) / count).alias(f"{name}_mean"))
     return (
-        inputs.with_district(area_hours, *CELL, how="inner")
-        .join(rain, [*CELL, "hour"])
+        lookup(inputs.with_district(area_hours, *CELL, how="inner"), rain, [*CELL, "hour"], "inner")
         .groupBy("area_name")
         .agg(*figures)
         .select("area_name", "wet_readings", "dry_readings", "wet_mean", "dry_mean")

@@ -81,7 +81,7 @@ def forecast_with_district_air(spark: SparkSession, data_dir: str) -> DataFrame:
     air = inputs.air_readings().select(
         F.col("msrstename").alias("guname"), F.col("measured_at").alias("fcst_time"), "grade", "pm10", "pm25"
     )
-    return forecasts.join(air, ["guname", "fcst_time"], "left").select(*forecasts.columns, "grade", "pm10", "pm25")
+    return lookup(forecasts, air, ["guname", "fcst_time"]).select(*forecasts.columns, "grade", "pm10", "pm25")
 
 
 def approx_forecast_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

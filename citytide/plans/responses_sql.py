@@ -107,8 +107,8 @@ FEED_OUTAGES = f"""
 
 ENVELOPE_TOTALS = " UNION ALL ".join(
     f"""SELECT source_table, response_id, '{feed}' AS feed,
-        CASE WHEN regexp_full_match(doc ->> '$.{total}', '[0-9]{{1,18}}') THEN try_cast(doc ->> '$.{total}' AS BIGINT) END
-            AS announced,
+        CASE WHEN regexp_full_match(doc ->> '$.{total}', '[0-9]{{1,18}}')
+            THEN try_cast(doc ->> '$.{total}' AS BIGINT) END AS announced,
         coalesce(json_array_length(doc, '$.{records}'), 0)::BIGINT AS delivered, announced - delivered AS undelivered
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM (
         SELECT '{feed}_responses' AS source_table, response_id, status, body FROM {feed}_responses

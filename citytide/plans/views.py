@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from citytide.functions.times import (
     whole_units,
 )
 from citytide.operators import latest, places, shaping
-from citytide.operators.joins import interval_join
+from citytide.operators.joins import interval_join, lookup
 from citytide.operators.sequences import silences
 from citytide.plans import guide
 from citytide.plans.inputs import EVENT_KEY, FAILED_SENSOR, Inputs
@@ -119,7 +120,7 @@ def forecast_levels_by_air(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     alike = inputs.forecasts().groupBy("area_name", "fcst_time", "fcst_congest_level").count()
     air = inputs.daily_air().withColumnRenamed("msrstename", "guname")
-    paired = guide.join_on_time(inputs.with_district(alike, how="inner"), air, "guname")
+    paired = guide.join_on_time(inputs.with_district(alike, how="inner"), air, "guname", partial(lookup, how="inner"))
     levels = paired.groupBy("guname", "predict_date", "predict_time", "grade", "fcst_congest_level")
     return levels.agg(F.sum("count").alias("forecasts"))
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,6 +35,8 @@ SETTINGS = {
 }
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
@@ -78,9 +81,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Otherwise they stay until the next garbage collection, and a job of many steps needs disk for all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _cleanup_lock:
+        # Blocks may overlap, also across threads. The last one to end restores what the first one found.
+        found = _cleanup_settings.setdefault(spark, [])
+        found.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, found.pop())
