@@ -123,13 +123,16 @@ WARNING: Columns = {"stnid": TEXT, "guname": TEXT, "title": TEXT, "tmfc": TEXT,
 # The response and the position in its body that a loaded row came from.
 ORIGIN: Columns = {"response_id": LONG, "record_no": INT}
 
+# One try of one page in a recording of what the feeds answered.
+PAGE: Columns = {"response_id": LONG, "feed": TEXT, "request_key": TEXT, "path": TEXT, "status": INT, "body": TEXT}
+
 TABLES: dict[str, Columns] = {
     "crowd_responses": _landing(area_name=TEXT),
     "air_responses": _landing(),
     "weather_responses": _landing(nx=INT, ny=INT),
     "warning_responses": _landing(stn_id=LONG),
     "event_responses": _landing(),
-    "recorded_pages": {"response_id": LONG, "feed": TEXT, "request_key": TEXT, "path": TEXT, "status": INT, "body": TEXT},
+    "recorded_pages": PAGE,
     "population": POPULATION,
     "forecast": FORECAST,
     "air_history": AIR,

@@ -129,16 +129,21 @@ def stream_level_changes(
                 own = _day_lists(readings.select("area_name", F.array(day_of("conn_time")).alias("days")))
                 merge(calendar, own, ["area_name"], _day_lists)
                 with materialized(_days_around(own, stored_under(calendar, own, ["area_name"])), "days") as days:
-                    ordered = _on_days(levels.stored(levels.touched_by(days)).select(*_LEVEL), days)
-                    steps = with_previous(ordered, ["area_name"], "conn_time", carry=["area_congest"])
-                    entries = steps.select(*_LEVEL, "previous.*").toDF(*LEVEL_CHANGES.columns)
-                    new, redone = entries.where(F.col("area_congest") != F.col("previous_level")), days.where("redone")
-                    exchange(changes, _on_days(changes.stored(changes.touched_by(redone)), redone), _on_days(new, redone))
+                    _redo_log(changes, levels, days)
 
         follow(read_stream(spark, data_dir, layouts.CROWD.table, pace.files_per_batch), changes, apply, pace)
     return changes.read()
 
 
+def _redo_log(changes: Table, levels: Table, days: DataFrame) -> None:
+    ordered = _on_days(levels.stored(levels.touched_by(days)).select(*_LEVEL), days)
+    steps = with_previous(ordered, ["area_name"], "conn_time", carry=["area_congest"])
+    entries = steps.select(*_LEVEL, "previous.*").toDF(*LEVEL_CHANGES.columns)
+    redone = days.where("redone")
+    old, new = changes.stored(changes.touched_by(redone)), entries.where("area_congest <> previous_level")
+    exchange(changes, _on_days(old, redone), _on_days(new, redone))
+
+
 def _day_lists(lists: DataFrame) -> DataFrame:
     """Per area, all its ``days`` in order. Each is listed once, so a list grows only with the calendar."""
     days = lists.select("area_name", F.explode("days").alias("day")).groupBy("area_name")
@@ -150,10 +155,10 @@ def _days_around(touched: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The log is ``redone`` on the touched day and the one after. The day before only supplies a last reading.
     """
-    at = F.array_position("days", F.col("day")).cast("int") - 1
-    near = [F.struct(F.get("days", at + step).alias("conn_time"), F.lit(step >= 0).alias("redone")) for step in (-1, 0, 1)]
     days = touched.toDF("area_name", "own").join(calendar, "area_name").withColumn("day", F.explode("own"))
-    around = days.select("area_name", F.inline(F.array(*near))).dropna()
+    steps, step = days.withColumn("step", F.explode(F.lit([-1, 0, 1]))), F.col("step")
+    near = F.get("days", F.array_position("days", F.col("day")).cast("int") - 1 + step)
+    around = steps.select("area_name", near.alias("conn_time"), (step >= 0).alias("redone")).dropna()
     return around.groupBy("area_name", "conn_time").agg(F.max("redone").alias("redone"))
 
 

@@ -27,7 +27,7 @@ from citytide.sources.feeds import scan_population
 from citytide.sources.tables import read_stream, read_table
 from citytide.sources.validation import RUN, check_responses, skip_bad_responses, summarise_runs
 from citytide.storage import cached, materialized, scratch_folder
-from citytide.streaming.follow import Pace, follow, run_stream, with_state_per_core
+from citytide.streaming.follow import Pace, follow, with_state_per_core
 
 _LANES = 64
 
@@ -42,7 +42,9 @@ WARNING_BULLETINS = TableSpec("warning_bulletins", {"run_id": LONG, **_WARNING.c
 
 _READING = {name: kind for name, kind in schemas.POPULATION.items() if name != "created_date"}
 TIMELY = replace(jobs.POPULATION, target=TableSpec("timely_population", _READING, ByHour("conn_time")), history=None)
-GIVEN_UP = TableSpec("timely_population_given_up", {**schemas.POPULATION, "reason": TEXT}, ByDay("created_date"), ORIGIN)
+GIVEN_UP = TableSpec(
+    "timely_population_given_up", {**schemas.POPULATION, "reason": TEXT}, ByDay("created_date"), ORIGIN
+)
 
 
 def stream_air_append(

@@ -131,14 +131,18 @@ def test_rain_effect_on_crowds(run):
     rain = {"09:00": 0.1, "10:00": 5.0, "11:00": 900.0, "12:30": 1.0}
     weather = [observation(f"10 {time}", "RN1", value) for time, value in rain.items()]
     sizes = {"09:00": 40, "09:59": 60, "10:00": 200, "11:00": 999, "12:30": 999}
-    population = [*(reading("Pier", f"10 {time}", size) for time, size in sizes.items()), reading("Hill", "10 10:30", 0)]
+    population = [
+        *(reading("Pier", f"10 {time}", size) for time, size in sizes.items()), reading("Hill", "10 10:30", 0)
+    ]
     corrected = [*weather, observation("10 10:00", "RN1", 0.0, **REVISED)]
     found = run(crowds.rain_effect_on_crowds, population=population, weather=corrected)
     assert_same_rows(found, [("Pier", 2, 1, 50.0, 200.0, 0.25), ("Hill", 0, 1, None, 0.0, None)])
 
 
 AROUND_AN_EVENT = {
-    "cultural_event": [*[event("Fair", 10, 11)] * 2, event("Reversed", 11, 10), event("NONE", 1, 20), event("Far", 1, 20, "South")],
+    "cultural_event": [
+        *[event("Fair", 10, 11)] * 2, event("Reversed", 11, 10), event("NONE", 1, 20), event("Far", 1, 20, "South")
+    ],
     "population": [
         reading("Pier", "09 23:59", 50, "busy"),
         reading("Pier", "10 00:00", 999, "busy"),
@@ -161,7 +165,14 @@ def test_event_crowd_uplift(run):
 
 
 def test_quietest_visit_hours(run):
-    levels = {"14 09:00": "low", "14 10:00": "normal", "14 11:00": "low", "14 12:00": "busy", "14 13:00": "busy", "15 00:00": "low"}
+    levels = {
+        "14 09:00": "low",
+        "14 10:00": "normal",
+        "14 11:00": "low",
+        "14 12:00": "busy",
+        "14 13:00": "busy",
+        "15 00:00": "low",
+    }
     issued = [
         *(forecast("Pier", "14 09:00", target, 1, level) for target, level in levels.items()),
         forecast("Pier", "14 08:00", "14 13:00", 1, "low", **REVISED),
@@ -169,7 +180,9 @@ def test_quietest_visit_hours(run):
         forecast("Hill", "14 08:00", "14 11:00", 1, "busy"),
         forecast("Hill", "14 08:00", "14 12:00", 1, "LOW"),
     ]
-    found = run(events.quietest_visit_hours, forecast=issued, cultural_event=[event("Fair", 14, 14), event("Over", 1, 13)])
+    found = run(
+        events.quietest_visit_hours, forecast=issued, cultural_event=[event("Fair", 14, 14), event("Over", 1, 13)]
+    )
     best = [(1, at("14 10:00"), 1.0, 1), (2, at("14 11:00"), 1.0, 2), (3, at("14 12:00"), 2.0, 1)]
     assert_same_rows(found, [("North", "Fair", on(14), on(14), *choice) for choice in best])
 
@@ -178,9 +191,21 @@ def test_event_conditions_now(run):
     found = run(
         conditions.event_conditions_now,
         cultural_event=[event("Fair", 1, 14), event("Soon", 15, 16), event("Far", 14, 14, "South")],
-        air_history=[monitor("14 14:00", grade="good", **REVISED), monitor("14 15:00", grade="bad", pm25="-"), monitor("14 16:00")],
-        weather=[observation("14 15:00", "T1H", -999.0), observation("14 13:00", "RN1", 2.0), observation("14 14:00", "RN1", None)],
-        population=[reading("Pier", "14 15:00", 1), reading("Pier", "14 15:00", 1, "busy", **REVISED), reading("Hill", "14 15:01", 1)],
+        air_history=[
+            monitor("14 14:00", grade="good", **REVISED),
+            monitor("14 15:00", grade="bad", pm25="-"),
+            monitor("14 16:00"),
+        ],
+        weather=[
+            observation("14 15:00", "T1H", -999.0),
+            observation("14 13:00", "RN1", 2.0),
+            observation("14 14:00", "RN1", None),
+        ],
+        population=[
+            reading("Pier", "14 15:00", 1),
+            reading("Pier", "14 15:00", 1, "busy", **REVISED),
+            reading("Hill", "14 15:01", 1),
+        ],
     )
     now = [("Fair", "bad", "-", -999.0, None, 1, 1), ("Far", None, None, None, None, 0, 0)]
     assert_same_rows(found.drop("guname", "start_day", "end_day"), now)
@@ -188,11 +213,15 @@ def test_event_conditions_now(run):
 
 def test_pm25_imputation_needs_ten_pairs_that_vary(run):
     def station(district: str, coarse: list[int]) -> list[dict]:
-        pairs = [monitor(f"10 {hour:02}:00", district, pm10=str(n), pm25=str(n // 2 - 5)) for hour, n in enumerate(coarse)]
+        pairs = [
+            monitor(f"10 {hour:02}:00", district, pm10=str(n), pm25=str(n // 2 - 5)) for hour, n in enumerate(coarse)
+        ]
         return [*pairs, monitor("11 00:00", district, pm10="50", pm25=" 5")]
 
     stations = station("North", [*range(20, 40, 2)]) + station("Few", [*range(20, 38, 2)]) + station("Flat", [20] * 10)
-    found = run(air.pm25_imputation_model, air_history=[*stations, monitor("11 01:00", pm10="4"), monitor("11 02:00", pm10="-")])
+    found = run(
+        air.pm25_imputation_model, air_history=[*stations, monitor("11 01:00", pm10="4"), monitor("11 02:00", pm10="-")]
+    )
     estimates = [("North", 10, 0.5, 20.0), ("North", 10, 0.5, 0.0), ("Few", 9, None, None), ("Flat", 10, None, None)]
     assert_same_rows(found.drop("msr_date", "msr_time"), estimates)
 
@@ -203,7 +232,9 @@ def test_event_listing_changes(run):
 
     edited = event_record(HMPG_ADDR="b", TITLE="Opera ", PLACE="Hall")
     polls = [
-        response(3, body("event", [*listed(a="Other", d="New"), *listed(a="Fair"), edited, event_record()]), "16 02:00"),
+        response(
+            3, body("event", [*listed(a="Other", d="New"), *listed(a="Fair"), edited, event_record()]), "16 02:00"
+        ),
         response(1, "<html>", "15 03:00"),
         response(2, body("event", listed(a="Fair", b="Opera", c="Gone")), "16 02:00"),
         response(4, body("event", listed(e="First")), city="Elsewhere"),
@@ -234,7 +265,14 @@ def test_warning_history(run):
 
 def test_feed_outages(run):
     good, bad_size = body("crowd", [crowd_record()]), body("crowd", [crowd_record(AREA_PPLTN_MIN="many")])
-    answers = [(9, "", "10 00:00"), (2, good, "15 01:00"), (3, bad_size, "15 01:00"), (1, "", "15 05:00"), (5, good, "15 05:01"), (6, "", "16 00:00")]
+    answers = [
+        (9, "", "10 00:00"),
+        (2, good, "15 01:00"),
+        (3, bad_size, "15 01:00"),
+        (1, "", "15 05:00"),
+        (5, good, "15 05:01"),
+        (6, "", "16 00:00"),
+    ]
     found = run(responses.feed_outages, crowd_responses=[response(*answer) for answer in answers])
     both = [(9, at("10 00:00"), 1, None, at("15 01:00")), (6, at("16 00:00"), 1, at("15 05:01"), None)]
     assert_same_rows(
@@ -248,16 +286,29 @@ def test_feed_outages(run):
 
 
 def test_envelope_totals(run):
-    contents = ['"totalCount":"007","items":{"item":[1,1,null]}', '"totalCount":2,"items":""', '"totalCount":2.0', f'"totalCount":{10**18}']
+    contents = [
+        '"totalCount":"007","items":{"item":[1,1,null]}',
+        '"totalCount":2,"items":""',
+        '"totalCount":2.0',
+        f'"totalCount":{10**18}',
+    ]
     polls = [response(no, f'{{"response":{{"body":{{{content}}}}}}}') for no, content in enumerate(contents)]
     page = {**response(0, '{"culturalEventInfo":{"list_total_count":0,"row":[{}]}}'), "feed": "event"}
-    found = run(responses.envelope_totals, warning_responses=[*polls, response(8, '{"response":5}'), response(9, "[]")], recorded_pages=[page])
+    found = run(
+        responses.envelope_totals,
+        warning_responses=[*polls, response(8, '{"response":5}'), response(9, "[]")],
+        recorded_pages=[page],
+    )
     totals = [(0, 7, 3, 4), (1, 2, 0, 2), (2, None, 0, None), (3, None, 0, None), (8, None, 0, None), (0, 0, 1, -1)]
     assert_same_rows(found.drop("source_table", "feed"), totals)
 
 
 def test_a_silent_cell_lacks_every_hour_up_to_the_newest_of_any_cell(run):
-    weather = [observation("10 22:59", "PTY", None), observation("11 00:30", "T1H", 1.0), observation("11 02:00", "T1H", 1.0, nx=2)]
+    weather = [
+        observation("10 22:59", "PTY", None),
+        observation("11 00:30", "T1H", 1.0),
+        observation("11 02:00", "T1H", 1.0, nx=2),
+    ]
     missing = [(1, 1, "20240110", "2300"), (1, 1, "20240111", "0100"), (1, 1, "20240111", "0200")]
     assert_same_rows(run(views.missing_weather_hours, weather=weather), missing)
     assert_same_rows(run(views.weather_hour_gaps, weather=weather), missing[:1])
@@ -270,12 +321,19 @@ def test_freshness_ignores_readings_after_its_clock(run):
 
 
 def test_extremes_include_values_that_were_corrected_since(run):
-    weather = [observation("10 01:00", "WSD", 5.9), observation("10 01:00", "WSD", 5.6, **REVISED), observation("10 02:00", "WSD", 900.0)]
+    weather = [
+        observation("10 01:00", "WSD", 5.9),
+        observation("10 01:00", "WSD", 5.6, **REVISED),
+        observation("10 02:00", "WSD", 900.0),
+    ]
     assert_same_rows(run(views.weather_extremes, weather=weather), [(None, None, None, None, 5.9)])
 
 
 def test_a_repair_holds_only_the_newest_version_of_each_observation(run):
-    polls = [response(no, body("weather", [weather_record(obsrValue=no)]), time) for no, time in ((1, "15 03:00"), (2, "15 02:00"))]
+    polls = [
+        response(no, body("weather", [weather_record(obsrValue=no)]), time)
+        for no, time in ((1, "15 03:00"), (2, "15 02:00"))
+    ]
     found = run(records.restamped_weather_records, weather_responses=polls)
     assert_same_rows(found.select("obsr_value", "created_date"), [(1.0, at("16 04:00"))])
 

@@ -14,7 +14,17 @@ from citytide.sinks.table import Table
 from citytide.streaming import boards, tables
 from citytide.streaming.follow import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
-from tests.samples import add_file, air_record, at, body, crowd_record, data_files, response, warning_record, write_tables
+from tests.samples import (
+    add_file,
+    air_record,
+    at,
+    body,
+    crowd_record,
+    data_files,
+    response,
+    warning_record,
+    write_tables,
+)
 
 
 def forget_last_commit(warehouse: str) -> None:

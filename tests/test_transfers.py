@@ -51,7 +51,7 @@ def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, monkeypatc
 
 
 @pytest.mark.parametrize("job", ["load_air_history", "load_population", "load_weather", "load_warnings"])
-def test_each_mode_gives_the_loads_table_whatever_the_order_and_however_often(spark, awkward, awkward_dir, tmp_path, job):
+def test_sending_earlier_responses_again_changes_no_database_table(spark, awkward, awkward_dir, tmp_path, job):
     target, database = replace(DATABASE_LOADS[job], table=f"kept_{job}"), jdbc.default_database(spark)
     landing = target.load.layout.table
     earlier = write_tables(tmp_path / "part", **{**awkward, landing: [r for r in awkward[landing] if r["run_id"] < 7]})
