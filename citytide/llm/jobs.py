@@ -56,7 +56,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
         )
 
     responses = listing(warc.read_warc(spark, folder, verifyDigests=True), "response", F.length("payload"))
-    return responses.union(listing(warc.read_warc(spark, folder, payloads=False), "revisit", number(warc.PAYLOAD_LENGTH)))
+    revisits = listing(warc.read_warc(spark, folder, payloads=False), "revisit", number(warc.PAYLOAD_LENGTH))
+    return responses.union(revisits)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def test_every_stage_takes_effect_in_turn(spark, data_dir):
 
     library, final = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL)), {**texts, 2: prose(2, 80)}
     for row in docs.collect():
-        assert (row.ids, row.n_chars, row.round_trip) == (library.encode(final[row.doc_id]), len(final[row.doc_id]), True)
+        text = final[row.doc_id]
+        assert (row.ids, row.n_chars, row.round_trip) == (library.encode(text), len(text), True)
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_dir):

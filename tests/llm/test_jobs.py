@@ -1,4 +1,4 @@
-"""The jobs on the sample tables: against SQL or the tokenizer libraries where those can tell, and never short of rows."""
+"""The jobs on the sample tables, held against SQL or the tokenizer libraries where those can tell."""
 
 from __future__ import annotations
 
@@ -23,7 +23,10 @@ def texts(small_dir) -> dict[int, str]:
 
 @pytest.mark.parametrize(
     ("job", "source", "sql"),
-    [(jobs.quality_verdicts, "documents", jobs_sql.QUALITY_COUNTS), (jobs.archived_pages, "pages", jobs_sql.ARCHIVED_PAGES)],
+    [
+        (jobs.quality_verdicts, "documents", jobs_sql.QUALITY_COUNTS),
+        (jobs.archived_pages, "pages", jobs_sql.ARCHIVED_PAGES),
+    ],
     ids=["quality counts", "archived pages"],
 )
 def test_a_job_matches_its_sql(spark, small_dir, job, source, sql):

@@ -52,7 +52,8 @@ def test_a_text_is_judged_by_its_source_or_else_its_language_or_else_the_corpus(
     rows = [*plain, *code, *((doc_id, probe, *group) for doc_id, group in groups.items()), (204, None, "yy", None)]
     judged = quality.judge_quality(documents(strained, rows), SYMBOLS_ONLY).collect()
     assert len(judged) == len(rows)
-    assert {row.doc_id: row.failed_rules for row in judged if not row.kept} == {200: ["symbols"], 203: ["symbols"], 204: []}
+    rejected = {row.doc_id: row.failed_rules for row in judged if not row.kept}
+    assert rejected == {200: ["symbols"], 203: ["symbols"], 204: []}
 
 
 def test_merged_sketches_give_the_limits_of_the_whole_within_their_accuracy(spark):
@@ -67,8 +68,14 @@ def test_merged_sketches_give_the_limits_of_the_whole_within_their_accuracy(spar
 
 def test_filtering_keeps_clean_rows_as_they_are_even_under_the_id_of_a_bad_one(spark):
     twice = prose("twice", 9)
-    clean = [(n, prose(n, 60 + n)) for n in range(30)] + [(None, prose("n", 80)), (30, f"{twice}\n{prose(3, 60)}\n{twice}")]
-    junk = [(0, with_symbols(0, 70)), (None, ""), (40, prose(40, 60).replace(" ", "xxxxxxxxx ")), (41, prose(4, 99) + "\nmenu" * 30)]
+    clean = [(n, prose(n, 60 + n)) for n in range(30)]
+    clean += [(None, prose("n", 80)), (30, f"{twice}\n{prose(3, 60)}\n{twice}")]
+    junk = [
+        (0, with_symbols(0, 70)),
+        (None, ""),
+        (40, prose(40, 60).replace(" ", "xxxxxxxxx ")),
+        (41, prose(4, 99) + "\nmenu" * 30),
+    ]
     given = with_clashing(documents(spark, [*clean, clean[1], *junk]), "kept")
     kept = quality.drop_low_quality(given)
     found = kept.collect()

@@ -41,15 +41,25 @@ def expected_spans(text: str) -> list[tuple]:
 
 def test_spans_equal_a_plain_search(spark):
     pick = random.Random(4)
-    parts = ["Token", "API_KEY", "paſſwd", "secret", "=", " : ", '"', " ", "\n", "🎭", "abc", "AKIA", "X1Y2Z3", HEX[:17], TOKEN[:13], TOKEN[13:]]
+    parts = ["Token", "API_KEY", "paſſwd", "secret", "=", " : ", '"', " ", "\n", "🎭", "abc", "AKIA", "X1Y2Z3"]
+    parts += [HEX[:17], TOKEN[:13], TOKEN[13:]]
     jumbles = ["".join(pick.choices(parts, k=40)) for _ in range(150)]
-    edges = ["token=token: longenough", "token=1234567", "AKIA" + "Q" * 11, "AKIA" + "Q" * 12, HEX[:31], "a" * 500 + TOKEN + "a" * 500]
+    edges = [
+        "token=token: longenough",
+        "token=1234567",
+        "AKIA" + "Q" * 11,
+        "AKIA" + "Q" * 12,
+        HEX[:31],
+        "a" * 500 + TOKEN + "a" * 500,
+    ]
     rows = [*ODD_ROWS, *enumerate([*jumbles, *edges, f"é token={HEX} " * 1000, TOKEN * 1000], 100)]
     scanned = find_secrets(with_clashing(documents(spark, rows), "secrets"), allow_list=())
     found = scanned.collect()
     assert_same_rows([row[:2] for row in found], rows)
     for row in found:
-        numbered = ([(at, *span) for at, span in enumerate(spans)] for spans in (row.secrets, expected_spans(row.text or "")))
+        numbered = (
+            [(at, *span) for at, span in enumerate(spans)] for spans in (row.secrets, expected_spans(row.text or ""))
+        )
         assert_same_rows(*numbered)
     assert len({span.kind for row in found for span in row.secrets}) == 5
     assert_clashing_kept(found)

@@ -56,7 +56,7 @@ def test_lone_pairs_link_exactly_up_to_the_distance(spark, most):
     assert_same_rows(links_of(spark, values, most), close_pairs(values, most))
 
 
-def test_a_crowd_is_connected_by_far_fewer_links_than_it_has_close_pairs(spark):
+def test_a_crowd_is_connected_by_fewer_links_than_it_has_close_pairs(spark):
     pick = random.Random(1)
     values = {signed(sum(1 << bit for bit in pick.sample(range(3, 64, 5), pick.randrange(5)))) for _ in range(900)}
     links, pairs = links_of(spark, values, 3), close_pairs(values, 3)
@@ -71,8 +71,8 @@ def rows() -> list[tuple]:
     for step in range(40):
         words[step * 10] = f"changed{step}"
         drifting.append((1000 - step, " ".join(words)))
-    copies = [(doc_id, prose("copy", 60)) for doc_id in (None, 52, 51, 51)] + [(50, prose("copy", 60).replace("a", "A"))]
-    return [*ODD_ROWS, *drifting, *copies]
+    copies = [(doc_id, prose("copy", 60)) for doc_id in (None, 52, 51, 51)]
+    return [*ODD_ROWS, *drifting, *copies, (50, prose("copy", 60).replace("a", "A"))]
 
 
 @pytest.fixture(scope="module")

@@ -72,7 +72,9 @@ def test_odd_urls_have_defined_verdicts(spark):
         "http://[::1]:80/",
         "https://" + "x." * 20_000 + "a.example/ads" + "/y" * 20_000,
     ]
-    passed = [None, "", "not a url", "https://a.example@b.example/ads", "https://a.example/?/ads", "https://a.example/ADS"]
+    passed = [
+        None, "", "not a url", "https://a.example@b.example/ads", "https://a.example/?/ads", "https://a.example/ADS"
+    ]
     captures = [*((url, day(5)) for url in [*blocked, blocked[1], *passed]), (blocked[1], None)]
     entries = table(spark, ENTRIES, [("ads", pattern, "block", day(1)) for pattern in ("a.example/ads", "[::1]")])
     given = with_clashing(table(spark, CAPTURES, captures), "blocked", "pattern", "period")

@@ -85,7 +85,12 @@ def test_an_empty_table_leaves_a_folder_without_records(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [BY_HAND * 2, gzip.compress(BY_HAND * 2), gzip.compress(BY_HAND) * 2, record("skipped", None) + gzip.compress(BY_HAND)],
+    [
+        BY_HAND * 2,
+        gzip.compress(BY_HAND * 2),
+        gzip.compress(BY_HAND) * 2,
+        record("skipped", None) + gzip.compress(BY_HAND),
+    ],
     ids=["plain", "one member", "a member each", "mixed members"],
 )
 def test_archives_of_other_writers_are_read_and_blocks_can_be_passed_over(content):
@@ -108,7 +113,9 @@ def test_archives_of_other_writers_are_read_and_blocks_can_be_passed_over(conten
     ],
 )
 def test_pushed_filters_treat_missing_headers_as_sql_treats_null(spark, tmp_path, condition, kinds):
-    records = record("warcinfo", None), record("request", "http://a.example"), record("response", "https://b.example", b"longer")
+    records = record("warcinfo", None), record("request", "http://a.example"), record(
+        "response", "https://b.example", b"longer"
+    )
     (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
     assert [row["record_type"] for row in read(tmp_path, [condition])] == kinds
 
@@ -124,7 +131,12 @@ def test_unwanted_payloads_are_not_even_inflated(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [BY_HAND[:-20], record("response", None)[:-3], b"<html>\r\n\r\n", record("response", None, **{"WARC-Payload-Digest": "sha1:A"})],
+    [
+        BY_HAND[:-20],
+        record("response", None)[:-3],
+        b"<html>\r\n\r\n",
+        record("response", None, **{"WARC-Payload-Digest": "sha1:A"}),
+    ],
     ids=["cut off", "cut-off member", "no archive", "wrong digest"],
 )
 def test_damage_is_reported(spark, tmp_path, content):
