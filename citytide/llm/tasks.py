@@ -7,7 +7,9 @@ from collections.abc import Callable, Sized
 from typing import Any
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,20 @@ class Memo(dict):
         return result
 
 
+def map_words(texts: pa.BinaryArray, memo: Memo) -> tuple[pa.Buffer, np.ndarray]:
+    """Join what ``memo`` makes of each word of all ``texts``, and give the offsets at which the texts' shares meet.
+
+    Words end at ASCII white space, and the empty word must give no bytes. Python sees each distinct word once.
+    """
+    words = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+    coded = words.values.dictionary_encode()
+    distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    results = pa.array(list(map(memo.__getitem__, distinct)), pa.large_binary())
+    _, offsets, content = results.take(coded.indices).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()]
+    return content[: bounds[-1]], bounds
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

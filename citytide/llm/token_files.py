@@ -20,7 +20,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from citytide.llm.documents import whole_text
-from citytide.llm.tasks import Memo, file_system, prepare_tasks
+from citytide.llm.tasks import file_system, prepare_tasks
+from citytide.llm.word_encoder import ID, WordEncoder
 from citytide.operators.sizing import task_count
 from citytide.session import releasing_shuffles
 from citytide.storage import Folder, materialize
 
-ID = np.dtype("<u4")
 _MANIFEST = "manifest.parquet"
 _SHARD_NUMBERS = ("task", "part", "first_doc_id", "last_doc_id", "n_documents", "n_ids", "chunk_ids", "plane_bits")
 _SHARD = pa.schema([("name", pa.string()), *((name, pa.int64()) for name in _SHARD_NUMBERS)])
@@ -62,29 +60,6 @@ def from_planes(planes: list[bytes], count: int, plane_bits: int) -> np.ndarray:
     return ids
 
 
-class _Encoder:
-    """Packed ids of UTF-8 text. If the tokenizer drops white space, each distinct word is encoded only once."""
-
-    _PROBE = " One  two's,\tthree\n4 5.\r\n\x0b\x0cé \u0301x "
-
-    def __init__(self, tokenizer_path: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = np.array([end_id], ID).tobytes()
-        self._memo = Memo(self._encode)
-        probe = self._PROBE.encode()
-        self._by_word = self._encode(probe) == b"".join(map(self._encode, probe.split()))
-
-    def _encode(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID).tobytes()
-
-    def __call__(self, text: bytes) -> bytes:
-        ids = b"".join(map(self._memo.__getitem__, text.split())) if self._by_word else self._encode(text)
-        return ids + self._end
-
-
 class _ShardWriter:
     """Writes documents to one shard, and holds less than one chunk of ids between them."""
 
@@ -151,14 +126,14 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     prepare_tasks(spark)
     (target / "shards").create()
-    location, encoder = target.uri, spark.sparkContext.broadcast(_Encoder(tokenizer_path, end_id))
+    location, encoder = target.uri, spark.sparkContext.broadcast(WordEncoder(tokenizer_path, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, part, encode = None, 0, encoder.value
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 shard = shard or _ShardWriter(location, TaskContext.get().partitionId(), part, chunk_ids, plane_bits)
-                shard.add(doc_id, encode(text))
+                shard.add(doc_id, ids)
                 if shard.n_ids >= shard_ids:
                     yield shard.finish()
                     shard, part = None, part + 1

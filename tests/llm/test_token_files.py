@@ -6,14 +6,16 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from citytide.llm.jobs import WORD_TOKENIZER
 from citytide.llm.tasks import tokenizer_file
-from citytide.llm.token_files import ID, from_planes, read_token_files, to_planes, write_token_files
+from citytide.llm.token_files import from_planes, read_token_files, to_planes, write_token_files
+from citytide.llm.word_encoder import ID, WordEncoder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing
 
@@ -25,6 +27,20 @@ def test_planes_give_back_their_ids(ids, plane_bits):
     assert len(planes) == -(-max(ids).bit_length() // plane_bits)
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[WordEncoder, Tokenizer]:
+    return WordEncoder(tokenizer_file(WORD_TOKENIZER), 2), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x131)) | st.text("aÉß's.,! \n\u0301"), min_size=2))
+def test_the_shortcuts_never_change_the_librarys_ids(encoders, texts):
+    encode, library = encoders
+    found = encode(pa.array([text.encode() for text in texts], pa.binary())[1:])
+    wanted = [[*library.encode(text, add_special_tokens=False).ids, 2] for text in texts[1:]]
+    assert [np.frombuffer(ids, ID).tolist() for ids in found] == wanted
+
+
 @pytest.mark.parametrize(("name", "plane_bits"), [(WORD_TOKENIZER, 8), ("byte_bpe_50k.json", 1)])
 def test_odd_rows_come_back_in_id_order_across_chunks_and_shards(spark, tmp_path, name, plane_bits):
     rows = [*((100 - n, prose(n, 9 * n)) for n in range(40)), *ODD_ROWS, (-5, "a<|endoftext|>b <|startoftext|>")]
