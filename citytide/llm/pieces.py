@@ -1,8 +1,9 @@
 """SentencePiece encoding by a streaming Viterbi search, and decoding.
 
-The search reads one character at a time. It keeps only the boundaries at which a piece could still be open,
-which lie within the longest piece's length, each with a backpointer to its best path. When all those
-paths run through one boundary, the pieces before it are final: they are emitted and forgotten.
+The search reads one character at a time, and notes at each boundary a backpointer: the last piece of the best
+path up to it. Only boundaries at which a piece could still be open can matter later, and they lie in a window
+no longer than the longest piece. When all their paths run through one boundary, the pieces before it are
+final: they are emitted and forgotten.
 
 Both kinds of model are searched this way, and give the ids of the ``sentencepiece`` library:
 
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+import sys
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import groupby
-from operator import add, attrgetter
+from operator import add
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,30 +41,22 @@ def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     return {model.id_to_piece(n): n for n in range(len(model)) if not any(test(n) for test in special)}
 
 
-class _Path:
-    """The best way to cut the text up to ``end``: its last piece, and the path before that."""
+def _meeting_point(backpointers: list[str], window: int) -> int:
+    """The last boundary through which the paths of the newest boundary and of the ``window`` before it all run."""
+    boundaries = set(range(len(backpointers) - window - 1, len(backpointers)))
+    while len(boundaries) > 1:
+        furthest = max(boundaries)
+        boundaries.remove(furthest)
+        boundaries.add(furthest - len(backpointers[furthest]))
+    return boundaries.pop()
 
-    __slots__ = ("end", "score", "piece", "before")
 
-    def __init__(self, end: int, score: float, piece: str, before: _Path | None):
-        self.end, self.score, self.piece, self.before = end, score, piece, before
-
-    def commit(self) -> list[str]:
-        """The pieces that were not emitted yet. The path forgets them."""
-        pieces, step = [], self
-        while step.before is not None:
-            pieces.append(step.piece)
-            step = step.before
-        self.before = None
-        return pieces[::-1]
-
-
-def _meeting_point(paths: set[_Path]) -> _Path:
-    while len(paths) > 1:
-        longest = max(paths, key=attrgetter("end"))
-        paths.remove(longest)
-        paths.add(longest.before)
-    return paths.pop()
+def _path_to(backpointers: list[str], boundary: int) -> list[str]:
+    pieces = []
+    while boundary:
+        pieces.append(backpointers[boundary])
+        boundary -= len(pieces[-1])
+    return pieces[::-1]
 
 
 class PieceCodec:
@@ -79,31 +74,38 @@ class PieceCodec:
         self._added_prefix = " " if model.normalize("a").startswith(SPACE) else ""
         self._segments = _segment_pattern(self._ids)
         self._segment_ids, self._piece_ids = Memo(self._encode_segment), Memo(self._encode_piece)
-        self._fits = Memo(self._stay_apart)
+        self._steps, self._fits = Memo(self._step), Memo(self._stay_apart)
 
     def search(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of the best path. Those that have become final are emitted at least once per window."""
-        scores, still_open, merges, fits = self._scores, self._open, self._merges, self._fits
-        best = _Path(0, 0.0, "", None)
-        window = [(best, "")]
-        for end, character in enumerate(characters, 1):
-            best, surviving = None, []
-            for path, text in window:
-                text += character
-                if text in still_open:
-                    surviving.append((path, text))
-                if merges:
-                    if best is None and (text in scores or text == character) and fits[path.piece, text]:
-                        best = _Path(end, 0.0, text, path)
-                elif text in scores or text == character:
-                    score = path.score + scores.get(text, self._unknown_score)
-                    if best is None or score > best.score:
-                        best = _Path(end, score, text, path)
-            surviving.append((best, ""))
-            window = surviving
-            if len(window) == 1 or end % self._longest == 0:
-                yield from _meeting_point({path for path, _ in window}).commit()
-        yield from best.commit()
+        """The pieces of the best path. Those that have become final are emitted once per window."""
+        steps, fits, merges = self._steps, self._fits, self._merges
+        window, backpointers, totals, commit_at = "", [""], deque([0.0], self._longest), self._longest
+        for character in characters:
+            window, longer = steps[window + character]
+            if merges:
+                # Exactly one piece fits, so the single character needs no test.
+                for piece in longer:
+                    if fits[backpointers[-len(piece)], piece]:
+                        break
+                else:
+                    piece = character
+            else:
+                scored = {p: totals[-len(p)] + self._scores.get(p, self._unknown_score) for p in (*longer, character)}
+                piece = max(scored, key=scored.get)
+                totals.append(scored[piece])
+            backpointers.append(piece)
+            if len(backpointers) > commit_at:
+                boundary = _meeting_point(backpointers, len(window))
+                yield from _path_to(backpointers, boundary)
+                del backpointers[:boundary]
+                commit_at = len(backpointers) + max(self._longest, len(backpointers))
+        yield from _path_to(backpointers, len(backpointers) - 1)
+
+    def _step(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``text`` that a piece could continue, and its ends that are pieces of two or more."""
+        ends = [text[start:] for start in range(len(text))]
+        window = next((end for end in ends if end in self._open), "")
+        return window, tuple(sys.intern(end) for end in ends[:-1] if end in self._ids)
 
     def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
         """Whether BPE makes just these two pieces of their joined text. The first is empty at the start."""
@@ -162,12 +164,17 @@ def _is_bpe(model: SentencePieceProcessor) -> bool:
         return True
 
 
-def _segment_pattern(pieces: Iterable[str]) -> re.Pattern:
+def _segment_pattern(pieces: Collection[str]) -> re.Pattern:
     """Cuts text where no piece can reach across. All paths meet there, so a segment's ids can be remembered."""
-    reaches_across = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.", re.DOTALL)
-    if any(map(reaches_across.search, pieces)):
+
+    def some_piece_has(pattern: str) -> bool:
+        return any(map(re.compile(pattern, re.DOTALL).search, pieces))
+
+    if some_piece_has(f"[^{SPACE}]{SPACE}|.\n|\n."):
         return re.compile(".+", re.DOTALL)
-    return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+    words = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
+    without_stop = f"{SPACE}*+[^{SPACE}\n.,]++(?<=[a-z])"
+    return re.compile(words if some_piece_has("[a-z][.,]") else f"{without_stop}|{words}")
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
