@@ -22,6 +22,7 @@ from citytide.llm.documents import document_key, listed, spare_name, unlisted, w
 from citytide.llm.tasks import column_function
 from citytide.operators.components import with_component
 from citytide.operators.joins import lookup
+from citytide.operators.shaping import union_all
 from citytide.operators.sizing import task_count
 from citytide.session import releasing_shuffles
 from citytide.storage import materialize
@@ -46,32 +47,38 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, passes: int = 2) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct ``fingerprint`` values that connect all those within ``max_distance``.
 
     Everything that collides on a variant is close enough to every fingerprint whose ball holds it. So each
     is linked only to the least of those, its hub, and a crowd of near copies never turns into all its pairs.
+    Each of the ``passes`` shuffles its own share of the variants, so more of them need less disk at a time.
     """
-    if max_distance < 0:
-        raise ValueError(f"max_distance cannot be negative: {max_distance}")
+    if max_distance < 0 or passes < 1:
+        raise ValueError("max_distance cannot be negative, and it takes at least one pass")
     half = max_distance // 2
     flips = [bits for size in range(half + 1) for bits in combinations(range(_BITS), size)]
-    tasks = max(task_count(fingerprints), fingerprints.count() * len(flips) // _BALL_ROWS_PER_TASK)
+    tasks = max(task_count(fingerprints), fingerprints.count() * len(flips) // passes // _BALL_ROWS_PER_TASK)
     # The input is tiny beside what it emits, so its size is no guide to the number of tasks.
     spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
 
-    def shuffled(flipped: DataFrame) -> DataFrame:
-        variant = F.col("fingerprint").bitwiseXOR(F.col("flip"))
-        return flipped.select(variant.alias("variant"), "fingerprint").repartition(tasks, "variant")
+    def shuffled(flipped: DataFrame, share: int) -> DataFrame:
+        variants = flipped.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "flip")
+        dealt = variants.where(F.bit_count("variant") % passes == share).repartition(tasks, "variant")
+        return dealt.select("variant", F.col("variant").bitwiseXOR(F.col("flip")).alias("fingerprint"))
 
-    ball = shuffled(spread.withColumn("flip", _each_mask(flips)))
-    hubs = ball.groupBy("variant").agg(F.min("fingerprint").alias("hub")).hint("shuffle_hash")
-    met = ball.join(hubs, "variant")
-    if max_distance % 2:
-        met = met.unionByName(shuffled(_rim(spread, half + 1)).join(hubs, "variant"))
-    pairs = met.where(F.col("fingerprint") != F.col("hub"))
-    pairs = pairs.select(F.least("fingerprint", "hub").alias("a"), F.greatest("fingerprint", "hub").alias("b"))
-    return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    def links(share: int) -> DataFrame:
+        ball = shuffled(spread.withColumn("flip", _each_mask(flips)), share)
+        hubs = ball.groupBy("variant").agg(F.min("fingerprint").alias("hub")).hint("shuffle_hash")
+        met = ball.join(hubs, "variant")
+        if max_distance % 2:
+            met = met.unionByName(shuffled(_rim(spread, half + 1), share).join(hubs, "variant"))
+        pairs = met.where(F.col("fingerprint") != F.col("hub"))
+        pairs = pairs.select(F.least("fingerprint", "hub").alias("a"), F.greatest("fingerprint", "hub").alias("b"))
+        verified = pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+        return materialize(verified, "links")
+
+    return union_all(map(links, range(passes))).distinct()
 
 
 def _rim(fingerprints: DataFrame, size: int) -> DataFrame:
@@ -89,7 +96,7 @@ def _rim(fingerprints: DataFrame, size: int) -> DataFrame:
 
 def _each_mask(flips: list[tuple[int, ...]]) -> Column:
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
-    return F.explode(F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>"))
+    return F.explode(F.lit(masks))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -101,7 +108,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     with releasing_shuffles(docs.sparkSession):
         hashed = materialize(hashed, "fingerprints")
         distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")
-        linked = materialize(with_component(distinct, "fingerprint", fingerprint_links(distinct, max_distance)), "linked")
+        links = fingerprint_links(distinct, max_distance)
+        linked = materialize(with_component(distinct, "fingerprint", links), "linked")
         firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
         groups = materialize(lookup(linked.drop("first"), firsts, ["component"]).drop("component"), "groups")
     return lookup(hashed, groups, ["fingerprint"])
@@ -128,9 +136,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     counted = _grouped(docs, shingle_words, max_distance).groupBy("key", "first").count()
     is_first = F.col("key") == F.col("first")
-    surplus = materialize(counted.where(~is_first | (F.col("count") > 1)).select("key", is_first.alias("first")), "surplus")
-    key, place = document_key(), spare_name()
-    rest = F.to_json(F.struct("*").dropFields("text"))
+    surplus = counted.where(~is_first | (F.col("count") > 1)).select("key", is_first.alias("first"))
+    surplus, key = materialize(surplus, "surplus"), document_key()
+    # A first document that fills several rows is taken out with the others, and one of its rows is put back.
     repeated = listed(docs, key, materialize(surplus.where("first"), "repeated"))
-    once = repeated.withColumn(place, rest).withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    return unlisted(docs, key, surplus).union(once.where(F.col(place) == 1).drop(place))
+    return unlisted(docs, key, surplus).union(_one_row_each(repeated, key))
+
+
+def _one_row_each(docs: DataFrame, key: Column) -> DataFrame:
+    order, place = spare_name(), spare_name()
+    ordered = docs.withColumn(order, F.to_json(F.struct("*").dropFields("text")))
+    placed = ordered.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    return placed.where(F.col(place) == 1).drop(order, place)
