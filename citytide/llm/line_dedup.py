@@ -82,13 +82,13 @@ def _remaining_text(found: Column) -> Column:
 def _removals(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Exact copies are settled by digest first, so a very common line enters the search only once."""
     line = F.col("line")
-    halves = [_without_block(line, F.lit(deleted), F.lit(block), _half) for deleted in (0, 1) for block in (0, 1)]
+    halves = [_block(F.lit(deleted), F.lit(number), _half)["outside"] for deleted in (0, 1) for number in (0, 1)]
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(line.rlike(WORD))
     occurrences = materialize(
-        lines.select(
+        lines.withColumn("length", F.length(line)).select(
             F.struct("key", "number").alias("place"),
             F.unhex(F.md5(line)).alias("digest"),
-            F.when(F.length(line) >= min_length, F.array(*halves)).alias("halves"),
+            F.when(F.col("length") >= min_length, F.array(*halves)).alias("halves"),
         ),
         "lines",
     )
@@ -115,14 +115,18 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, max_edits: int) -> Dat
         stretches = _shared_blocks(lines)
     else:
         lines = _lines_at(texts, originals)
-        stretches = lines.withColumns({"low": F.lit(0), "high": F.length("line")})
+        stretches = lines.withColumn("stretch", _stretch(F.lit(0), F.lit(0), F.lit(0)))
     # Lines are distinct here, so the size of the alphabet bounds how many can share a variant.
     earliest = F.min("place").over(Window.partitionBy("variant"))
-    met = _variants(stretches, max_edits).select("place", earliest.alias("earlier"))
-    pairs = materialize(met.where(F.col("earlier") < F.col("place")).distinct(), "pairs")
+    met = _variants(stretches, max_edits).select("place", "stretch", earliest.alias("earlier"))
+    later = met.where(F.col("earlier") < F.col("place"))
+    pairs = later.groupBy("place", "earlier").agg(F.min("stretch").alias("stretch"))
     others = lines.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
-    compared = lookup(pairs, others, ["earlier"], "inner").join(lines, "place")
-    return compared.where(F.levenshtein("line", "other", max_edits) >= 0).select("place")
+    compared = lookup(materialize(pairs, "pairs"), others, ["earlier"], "inner").join(lines, "place")
+    # Spark's edit distance takes quadratic time even with a bound, so it gets only what is not plainly equal.
+    (head, middle, tail), (other_head, other_middle, other_tail) = _cut("line"), _cut("other")
+    is_close = (head == other_head) & (tail == other_tail) & (F.levenshtein(middle, other_middle, max_edits) >= 0)
+    return compared.where(is_close).select("place")
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -152,42 +156,51 @@ def _root(length: Column) -> Column:
     return F.sqrt(length).cast("int") + 1
 
 
-def _block(length: Column, block: Column, width_of: Callable[[Column], Column]) -> tuple[Column, Column]:
-    """The first and last cut position of a block, in variants of that ``length``."""
-    width = width_of(length)
-    return block * width, F.least((block + 1) * width - 1, length)
+def _stretch(head: Column, tail: Column, outside: Column) -> Column:
+    """A part of a line: how many characters come before and after it, and a hash of those."""
+    return F.struct(head.alias("head"), tail.alias("tail"), outside.alias("outside"))
 
 
-def _without_block(line: Column, deleted: Column, block: Column, width_of: Callable[[Column], Column]) -> Column:
-    """A hash of what all variants have in common that lose ``deleted`` characters within one block."""
-    length = F.length(line) - deleted
-    low, high = _block(length, block, width_of)
-    return F.xxhash64(length, block, F.left(line, low), F.substr(line, high + deleted + 1))
+def _cut(line: str) -> tuple[Column, Column, Column]:
+    """The text before, in and after the row's ``stretch``."""
+    head, tail = F.col("stretch.head"), F.col("stretch.tail")
+    return F.left(line, head), F.substr(line, head + 1, F.length(line) - head - tail), F.right(line, tail)
+
+
+def _block(deleted: Column, number: Column, width_of: Callable[[Column], Column]) -> Column:
+    """The stretch of ``line`` that holds one block of cut positions, for cuts that delete ``deleted`` characters.
+
+    Blocks are laid out by the length of the variant, on which both lines of a pair agree.
+    """
+    line, length = F.col("line"), F.col("length") - deleted
+    head = number * width_of(length)
+    tail = F.greatest(length - head - width_of(length) + 1, F.lit(0))
+    after = F.substr(line, F.col("length") - tail + 1)
+    return _stretch(head, tail, F.xxhash64(length, number, F.left(line, head), after))
 
 
 def _shared_blocks(lines: DataFrame) -> DataFrame:
-    """Each line with the stretches, from ``low`` to ``high``, outside of which it equals another line."""
-    line, deleted, block = F.col("line"), F.col("deleted"), F.col("block")
-    length = F.length(line) - deleted
-    blocks = lines.withColumn("deleted", _none_or_one()).withColumn("length", length)
-    blocks = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), (length / _root(length)).cast("int"))))
-    low, high = _block(F.col("length"), block, _root)
-    stretch = F.struct(low.alias("low"), high.alias("high"))
-    keyed = blocks.select("place", stretch.alias("stretch"), _without_block(line, deleted, block, _root).alias("variant"))
-    shared = _shared(materialize(keyed, "blocks")).groupBy("place").agg(F.collect_set("stretch").alias("stretches"))
-    return lines.join(shared, "place").select("place", "line", F.inline("stretches"))
+    """Each line with every short ``stretch`` outside of which it equals another line."""
+    length = F.col("length") - F.col("deleted")
+    blocks = lines.withColumn("length", F.length("line")).withColumn("deleted", _none_or_one())
+    blocks = blocks.withColumn("number", F.explode(F.sequence(F.lit(0), (length / _root(length)).cast("int"))))
+    stretch = _block(F.col("deleted"), F.col("number"), _root)
+    stretches = materialize(blocks.select("place", stretch.alias("stretch")), "blocks")
+    shared = _shared(stretches.withColumn("variant", F.col("stretch.outside")))
+    listed = lines.join(shared.groupBy("place").agg(F.collect_set("stretch").alias("stretches")), "place")
+    return listed.select("place", "line", F.explode("stretches").alias("stretch"))
 
 
 def _variants(stretches: DataFrame, cuts: int) -> DataFrame:
-    """The hash of every ``variant`` whose first cut lies in its row's stretch."""
-    rest, at = F.col("rest"), F.col("at")
-    rows = stretches.select("place", F.lit(0).alias("variant"), F.col("line").alias("rest"), "low", "high")
+    """The hash of every ``variant`` whose cuts lie in its row's stretch."""
+    rest, at, kept = F.col("rest"), F.col("at"), ("place", "stretch")
+    rows = stretches.select(*kept, F.col("stretch.outside").alias("variant"), _cut("line")[1].alias("rest"))
+    each_position = F.explode(F.sequence(F.lit(0), F.length(rest)))
     for _ in range(cuts):
-        cut = rows.withColumn("deleted", _none_or_one()).withColumn("at", F.explode(F.sequence("low", "high")))
+        cut = rows.withColumn("deleted", _none_or_one()).withColumn("at", each_position)
         after = F.substr(rest, at + F.col("deleted") + 1)
-        rows = cut.select("place", F.xxhash64("variant", F.left(rest, at)).alias("variant"), after.alias("rest"))
-        rows = rows.withColumns({"low": F.lit(0), "high": F.length(rest)})
-    return rows.select("place", F.xxhash64("variant", rest).alias("variant"))
+        rows = cut.select(*kept, F.xxhash64("variant", F.left(rest, at)).alias("variant"), after.alias("rest"))
+    return rows.select(*kept, F.xxhash64("variant", rest).alias("variant"))
 
 
 def _none_or_one() -> Column:
