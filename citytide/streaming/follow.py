@@ -32,7 +32,7 @@ class Pace:
 def follow(stream: DataFrame, table: Table, apply: Callable[[DataFrame], None], pace: Pace) -> None:
     """Call ``apply`` with each batch of ``stream``, carrying on from where ``table`` last got to."""
     writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
-    run_stream(writer, (table.folder / "_checkpoint").path, pace)
+    _run_stream(writer, (table.folder / "_checkpoint").path, pace)
 
 
 def with_state_per_core(spark: SparkSession) -> SparkSession:
@@ -48,7 +48,7 @@ def with_state_per_core(spark: SparkSession) -> SparkSession:
     return session
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+def _run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Start a stream and wait for its end. An interrupt stops it before returning."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
