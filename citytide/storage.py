@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch tables written so far inside the innermost call of ``materialize_steps``.
+_steps: ContextVar[list[OwnEntry]] = ContextVar("steps")
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Holds a path only; it need not exist yet."""
@@ -106,7 +110,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells later joins the true size.
     """
-    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/{label}.parquet")
+    folder = _scratch_entry(rows.sparkSession, label)
+    _steps.get([]).append(folder)
+    return _written(rows, f"{folder.path}/{label}.parquet")
+
+
+def materialize_steps(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and then remove whatever it materialised on the way."""
+    steps: list[OwnEntry] = []
+    outer = _steps.set(steps)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows, label)
+    for step in steps:
+        step.remove()
+    return result
 
 
 @contextmanager
