@@ -19,21 +19,26 @@ import math
 import re
 import sys
 from collections import deque
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
 from operator import add
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from citytide.llm.documents import spare_name, whole_text
-from citytide.llm.tasks import Memo, column_function
+from citytide.llm.tasks import Memo, batch_function, map_parts
 
 # SentencePiece's mark for a space, and how far below the rarest piece it scores an unknown character.
 SPACE, _UNKNOWN_PENALTY = "▁", 10.0
 
+# A byte that UTF-8 never uses, and the punctuation that most often follows a word.
+_CUT = b"\xff"
+_STOPS = {stop: re.compile(re.escape(stop) + b"(?<=[a-z].)") for stop in (b".", b",")}
+
 
 def ordinary_pieces(model: SentencePieceProcessor) -> dict[str, int]:
     """The id of each piece that stands for its own text."""
@@ -71,8 +76,9 @@ class PieceCodec:
         self._longest, self._merges = max(map(len, self._ids)), _is_bpe(model)
         self._byte_ids = {int(model.id_to_piece(n)[1:-1], 16): n for n in range(len(model)) if model.is_byte(n)}
         self._surfaces = self._surface_table()
-        self._added_prefix = " " if model.normalize("a").startswith(SPACE) else ""
-        self._segments = _segment_pattern(self._ids)
+        self._added_prefix = b" " if model.normalize("a").startswith(SPACE) else b""
+        self._between_words = not _some_piece_has(self._ids, f"[^{SPACE}]{SPACE}|.\n|\n.")
+        self._before_stops = not _some_piece_has(self._ids, "[a-z][.,]")
         self._segment_ids, self._piece_ids = Memo(self._encode_segment), Memo(self._encode_piece)
         self._steps, self._fits = Memo(self._step), Memo(self._stay_apart)
 
@@ -117,43 +123,58 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == list(filter(None, neighbours))
 
-    def _encode_segment(self, segment: str) -> bytes:
-        return b"".join(map(self._piece_ids.__getitem__, self.search(segment)))
+    def _encode_segment(self, segment: bytes) -> bytes:
+        return b"".join(map(self._piece_ids.__getitem__, self.search(segment.decode())))
 
     def _encode_piece(self, piece: str) -> bytes:
         spelled = [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._model.unk_id()]
         return np.array([self._ids[piece]] if piece in self._ids else spelled, np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        segments = self._segments.findall(self._model.normalize(text))
-        ids = np.frombuffer(b"".join(map(self._segment_ids.__getitem__, segments)), np.int32)
-        if self._byte_ids:
-            return ids
-        # A run of unknown characters is one unknown piece.
-        unknown = self._model.unk_id()
-        return np.array([n for value, run in groupby(ids) for n in ([value] if value == unknown else run)], np.int32)
-
-    def decode(self, ids: Sequence[int]) -> str:
-        return b"".join(self._surfaces[ids].tolist()).decode(errors="replace").removeprefix(self._added_prefix)
-
-    def decode_any(self, ids: Sequence[int | None] | None) -> str:
-        """Like :meth:`decode`, but an id that the model lacks reads as the unknown piece."""
-        known, unknown = range(len(self._surfaces)), self._model.unk_id()
-        return self.decode([n if n is not None and n in known else unknown for n in ids or []])
-
-    def encode_checked(self, text: bytes) -> tuple[np.ndarray, bool]:
-        """The ids of UTF-8 text, and whether decoding them gives it back."""
-        ids = self.encode(text.decode(errors="replace"))
-        return ids, self.decode(ids).encode() == text
-
-    def _surface_table(self) -> np.ndarray:
-        surfaces = np.full(len(self._model), b"", dtype=object)
+    def _cut(self, text: bytes) -> bytes:
+        """Mark where no piece can reach across. All paths meet there, so a segment's ids can be remembered."""
+        if self._between_words:
+            space = SPACE.encode()
+            text = text.replace(space, _CUT + space).replace(space + _CUT, space).replace(b"\n", _CUT + b"\n" + _CUT)
+        for stop, after_letter in _STOPS.items() if self._before_stops else ():
+            text = after_letter.sub(_CUT + stop, text)
+        return text
+
+    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each UTF-8 text."""
+        marked = pa.array([self._cut(self._model.normalize(text)) for text in texts], pa.large_binary())
+        packed, bounds = map_parts(pc.split_pattern(marked, _CUT), self._segment_ids)
+        ids, bounds = np.frombuffer(packed, np.int32), bounds // 4
+        if not self._byte_ids:
+            # A run of unknown characters is one unknown piece.
+            unknown = ids == self._model.unk_id()
+            surplus = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, bounds)
+            ids, bounds = np.delete(ids, surplus), bounds - np.searchsorted(surplus, bounds)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of ids. An id that the model lacks reads as the unknown piece."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
+        bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
+        surfaces = pa.LargeListArray.from_arrays(bounds, self._surfaces.take(known))
+        joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return [text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined]
+
+    def encode_checked(self, texts: pa.BinaryArray) -> pa.StructArray:
+        """The ``ids`` of each text, and whether decoding them makes the ``round_trip``."""
+        given = texts.to_pylist()
+        ids = self.encode(given)
+        same = [decoded.encode() == text for decoded, text in zip(self.decode(ids), given)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    def _surface_table(self) -> pa.Array:
+        surfaces = [b""] * len(self._model)
         surfaces[self._model.unk_id()] = self._model.decode([self._model.unk_id()]).encode()
         for piece, n in self._ids.items():
             surfaces[n] = piece.replace(SPACE, " ").encode()
         for byte, n in self._byte_ids.items():
             surfaces[n] = bytes([byte])
-        return surfaces
+        return pa.array(surfaces, pa.large_binary())
 
 
 def _is_bpe(model: SentencePieceProcessor) -> bool:
@@ -164,17 +185,8 @@ def _is_bpe(model: SentencePieceProcessor) -> bool:
         return True
 
 
-def _segment_pattern(pieces: Collection[str]) -> re.Pattern:
-    """Cuts text where no piece can reach across. All paths meet there, so a segment's ids can be remembered."""
-
-    def some_piece_has(pattern: str) -> bool:
-        return any(map(re.compile(pattern, re.DOTALL).search, pieces))
-
-    if some_piece_has(f"[^{SPACE}]{SPACE}|.\n|\n."):
-        return re.compile(".+", re.DOTALL)
-    words = f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"
-    without_stop = f"{SPACE}*+[^{SPACE}\n.,]++(?<=[a-z])"
-    return re.compile(words if some_piece_has("[a-z][.,]") else f"{without_stop}|{words}")
+def _some_piece_has(pieces: Iterable[str], pattern: str) -> bool:
+    return any(map(re.compile(pattern, re.DOTALL).search, pieces))
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -186,7 +198,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     wins. Other columns pass through, but those named like a result are replaced.
     """
     codec, name = PieceCodec(model_path), spare_name()
-    encode = column_function(docs.sparkSession, codec.encode_checked, "ids array<int>, round_trip boolean")
+    encode = batch_function(docs.sparkSession, codec.encode_checked, "ids array<int>, round_trip boolean")
     ids, round_trip = F.col(name)["ids"], F.col(name)["round_trip"]
     encoded = docs.withColumn(name, encode(whole_text().cast("binary")))
     return encoded.withColumns({"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}).drop(name)
@@ -198,5 +210,5 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     Null and empty lists give empty text. Control ids are left out, null and foreign ids read as the unknown
     piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    decode = column_function(rows.sparkSession, PieceCodec(model_path).decode_any, "string")
+    decode = batch_function(rows.sparkSession, PieceCodec(model_path).decode, "string")
     return rows.withColumn("text", decode(F.col("ids")))

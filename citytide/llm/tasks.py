@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sized
+from functools import partial
 from typing import Any
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,10 @@ def prepare_tasks(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def column_function(spark: SparkSession, function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
-    """Apply ``function`` to a column in Arrow batches.
+def batch_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array | list], returns: str
+) -> Callable[[Column], Column]:
+    """Apply ``function`` to a column, an Arrow batch at a time.
 
     It is broadcast with the vocabulary it may hold, so a worker unpacks it once and keeps its memo between tasks.
     """
@@ -37,11 +39,20 @@ def column_function(spark: SparkSession, function: Callable[[Any], Any], returns
     shared, kind = spark.sparkContext.broadcast(function), DataType.fromDDL(returns)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array(list(map(shared.value, values.to_pylist())), to_arrow_type(kind))
+        return pa.array(shared.value(values), to_arrow_type(kind))
 
     return F.arrow_udf(apply, kind)
 
 
+def column_function(spark: SparkSession, function: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
+    """A :func:`batch_function` from a function of one value."""
+    return batch_function(spark, partial(_each_value, function), returns)
+
+
+def _each_value(function: Callable[[Any], Any], values: pa.Array) -> list:
+    return list(map(function, values.to_pylist()))
+
+
 class Memo(dict):
     """Results by word, computed on first use, in bounded memory.
 
@@ -64,17 +75,16 @@ class Memo(dict):
         return result
 
 
-def map_words(texts: pa.BinaryArray, memo: Memo) -> tuple[pa.Buffer, np.ndarray]:
-    """Join what ``memo`` makes of each word of all ``texts``, and give the offsets at which the texts' shares meet.
+def map_parts(parts: pa.ListArray, memo: Memo) -> tuple[pa.Buffer, np.ndarray]:
+    """Join the bytes that ``memo`` makes of the parts of all texts, and give the offsets at which texts meet.
 
-    Words end at ASCII white space, and the empty word must give no bytes. Python sees each distinct word once.
+    Python sees each distinct part once. The empty part must give no bytes.
     """
-    words = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
-    coded = words.values.dictionary_encode()
+    coded = parts.values.dictionary_encode()
     distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
     results = pa.array(list(map(memo.__getitem__, distinct)), pa.large_binary())
     _, offsets, content = results.take(coded.indices).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()]
+    bounds = np.frombuffer(offsets, np.int64)[parts.offsets.to_numpy()]
     return content[: bounds[-1]], bounds
 
 

@@ -9,9 +9,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from citytide.llm.tasks import Memo, map_words
+from citytide.llm.tasks import Memo, map_parts
 
 ID = np.dtype("<u4")
 
@@ -45,7 +46,8 @@ class WordEncoder:
     def __call__(self, texts: pa.BinaryArray) -> list[bytes]:
         if not self._by_word:
             return [self._encode(text) + self._end for text in texts.to_pylist()]
-        ids, bounds = map_words(texts, self._memo)
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+        ids, bounds = map_parts(words, self._memo)
         return [ids[start:end].to_pybytes() + self._end for start, end in pairwise(bounds)]
 
     def _encode(self, text: bytes) -> bytes:

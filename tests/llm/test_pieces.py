@@ -17,7 +17,7 @@ from citytide.llm.tasks import tokenizer_file
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_clashing_kept, documents, plan_of, prose, table, with_clashing
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "the", "ing", "a", "aa", "=", "-", "1", "é", "🎭", "▁", "<s>", "th"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", "the", "ing", "a", "aa", "=", ".", ",", "1", "é", "🎭", "▁", "<s>", "th"])
 
 
 @pytest.fixture(scope="module")
@@ -49,22 +49,22 @@ def unigram(tmp_path_factory) -> tuple[PieceCodec, SentencePieceProcessor]:
 @given(st.one_of(st.text(), st.lists(FRAGMENTS, max_size=60).map("".join)))
 def test_bpe_ids_and_their_decoding_equal_the_librarys(bpe, text):
     codec, library = bpe
-    ids = library.encode(text)
-    assert codec.encode(text).tolist() == ids and codec.decode(ids) == library.decode(ids)
+    ids, found = library.encode(text), codec.encode([text.encode()])
+    assert found.to_pylist() == [ids] and codec.decode(found) == [library.decode(ids)]
 
 
 @pytest.mark.parametrize("run", [" ", "a", "=", "ab", "\t"])
 def test_runs_whose_merges_tie_are_cut_as_the_library_cuts_them(bpe, run):
     codec, library = bpe
     texts = [f"x{run * count}y" for count in range(70)]
-    assert [codec.encode(text).tolist() for text in texts] == library.encode(texts)
+    assert codec.encode([text.encode() for text in texts]).to_pylist() == library.encode(texts)
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.text("aabbcc z", max_size=60))
 def test_unigram_ids_equal_the_librarys(unigram, text):
     codec, library = unigram
-    assert codec.encode(text).tolist() == library.encode(text)
+    assert codec.encode([text.encode()] * 2).to_pylist() == [library.encode(text)] * 2
 
 
 def test_pieces_are_committed_while_an_endless_text_is_still_being_read(bpe):
