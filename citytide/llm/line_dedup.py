@@ -24,7 +24,7 @@ from citytide.llm.documents import WORD, document_key, spare_name, whole_text, w
 from citytide.operators.joins import lookup
 from citytide.operators.sizing import task_count
 from citytide.session import releasing_shuffles
-from citytide.storage import materialize
+from citytide.storage import materialize, materialize_steps
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
@@ -68,7 +68,7 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFram
         raise ValueError(f"max_edits cannot be negative: {max_edits}")
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     with releasing_shuffles(docs.sparkSession):
-        return materialize(_removals(texts, max_edits, min_length), "removals")
+        return materialize_steps(lambda: _removals(texts, max_edits, min_length), "removals")
 
 
 def _remaining_text(found: Column) -> Column:
@@ -81,6 +81,19 @@ def _remaining_text(found: Column) -> Column:
 
 def _removals(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Exact copies are settled by digest first, so a very common line enters the search only once."""
+    marked = materialize_steps(lambda: _marked_lines(texts, min_length), "marked")
+    removed = marked.where("exact").select("place", "exact")
+    if max_edits:
+        originals = marked.where(~F.col("exact") & F.col("halves").isNotNull())
+        removed = removed.union(_near_repeats(texts, originals, max_edits).withColumn("exact", F.lit(False)))
+    number, exact = F.col("place.number"), F.col("exact")
+    return removed.groupBy("place.key").agg(
+        F.collect_set(F.when(exact, number)).alias("exact"), F.collect_set(F.when(~exact, number)).alias("near")
+    )
+
+
+def _marked_lines(texts: DataFrame, min_length: int) -> DataFrame:
+    """Each line's ``place``, its hashes without either of its ``halves``, and whether it is an ``exact`` copy."""
     line = F.col("line")
     halves = [_block(F.lit(deleted), F.lit(number), _half)["outside"] for deleted in (0, 1) for number in (0, 1)]
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(line.rlike(WORD))
@@ -96,16 +109,7 @@ def _removals(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     repeated = materialize(groups.where(F.col("copies") > 1).drop("copies"), "repeated")
     marked = lookup(occurrences, repeated, ["digest"])
     is_copy = F.coalesce(F.col("place") != F.col("first"), F.lit(False))
-    marked = materialize(marked.select("place", "halves", is_copy.alias("exact")), "marked")
-
-    removed = marked.where("exact").select("place", "exact")
-    if max_edits:
-        originals = marked.where(~F.col("exact") & F.col("halves").isNotNull())
-        removed = removed.union(_near_repeats(texts, originals, max_edits).withColumn("exact", F.lit(False)))
-    number, exact = F.col("place.number"), F.col("exact")
-    return removed.groupBy("place.key").agg(
-        F.collect_set(F.when(exact, number)).alias("exact"), F.collect_set(F.when(~exact, number)).alias("near")
-    )
+    return marked.select("place", "halves", is_copy.alias("exact"))
 
 
 def _near_repeats(texts: DataFrame, originals: DataFrame, max_edits: int) -> DataFrame:
@@ -175,7 +179,8 @@ def _block(deleted: Column, number: Column, width_of: Callable[[Column], Column]
     line, length = F.col("line"), F.col("length") - deleted
     head = number * width_of(length)
     tail = F.greatest(length - head - width_of(length) + 1, F.lit(0))
-    after = F.substr(line, F.col("length") - tail + 1)
+    # Finding a character position means walking there, so the end is cut off by bytes, and only if there is one.
+    after = F.when(tail > 0, F.substr(line.cast("binary"), F.octet_length(F.left(line, F.col("length") - tail)) + 1))
     return _stretch(head, tail, F.xxhash64(length, number, F.left(line, head), after))
 
 
