@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytide.llm.documents import with_findings
-from citytide.operators.joins import lookup
+from citytide.operators.joins import salted_join
 from citytide.operators.sequences import with_next
 from citytide.storage import materialize
 
@@ -86,7 +86,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period_days: int = 3
 
     asked = _covering_patterns(visits, intervals).withColumn("period", period(F.col("key.fetched_at")))
     active = (since <= F.col("key.fetched_at")) & (until.isNull() | (F.col("key.fetched_at") < until))
-    matched = lookup(asked, materialize(by_period, "periods"), ["pattern", "period"], "inner", active)
+    matched = salted_join(asked, by_period, ["pattern", "period"], "inner", active)
     rank = F.struct("labels", "segments", _strength(F.col("action")), "valid_from", "list_name")
     deciding = F.max_by(F.struct("action", "list_name", "pattern", "valid_from"), rank)
     verdicts = matched.groupBy("key").agg(deciding.alias("entry")).select("key", "entry.*")
