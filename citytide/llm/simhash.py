@@ -25,7 +25,7 @@ from citytide.operators.joins import lookup
 from citytide.operators.shaping import union_all
 from citytide.operators.sizing import task_count
 from citytide.session import releasing_shuffles
-from citytide.storage import materialize
+from citytide.storage import materialize, materialize_steps
 
 _BITS, _SEED = 64, 42
 _SHINGLES_AT_ONCE = 50_000
@@ -47,7 +47,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, passes: int = 2) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, passes: int = 3) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct ``fingerprint`` values that connect all those within ``max_distance``.
 
     Everything that collides on a variant is close enough to every fingerprint whose ball holds it. So each
@@ -107,14 +107,17 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     hashed = docs.select(document_key().alias("key"), simhash(whole_text().cast("binary")).alias("fingerprint"))
     with releasing_shuffles(docs.sparkSession):
         hashed = materialize(hashed, "fingerprints")
-        distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")
-        links = fingerprint_links(distinct, max_distance)
-        linked = materialize(with_component(distinct, "fingerprint", links), "linked")
-        firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-        groups = materialize(lookup(linked.drop("first"), firsts, ["component"]).drop("component"), "groups")
+        groups = materialize_steps(lambda: _first_of_group(hashed, max_distance), "groups")
     return lookup(hashed, groups, ["fingerprint"])
 
 
+def _first_of_group(hashed: DataFrame, max_distance: int) -> DataFrame:
+    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct")
+    linked = materialize(with_component(distinct, "fingerprint", fingerprint_links(distinct, max_distance)), "linked")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return lookup(linked.drop("first"), firsts, ["component"]).drop("component")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Per row, ``doc_id``, its ``fingerprint`` in hex, and ``component_id``, the least id that links lead to.
 
