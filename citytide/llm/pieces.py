@@ -35,6 +35,9 @@ from citytide.llm.tasks import Memo, batch_function, map_parts
 # SentencePiece's mark for a space, and how far below the rarest piece it scores an unknown character.
 SPACE, _UNKNOWN_PENALTY = "▁", 10.0
 
+# These keep a worker's memory small; its working arrays are many times the size of the text that they hold.
+_MEMO_ENTRIES, _TEXTS_AT_ONCE = 340_000, 256
+
 # A byte that UTF-8 never uses, and the punctuation that most often follows a word.
 _CUT = b"\xff"
 _STOPS = {stop: re.compile(re.escape(stop) + b"(?<=[a-z].)") for stop in (b".", b",")}
@@ -79,8 +82,8 @@ class PieceCodec:
         self._added_prefix = b" " if model.normalize("a").startswith(SPACE) else b""
         self._between_words = not _some_piece_has(self._ids, f"[^{SPACE}]{SPACE}|.\n|\n.")
         self._before_stops = not _some_piece_has(self._ids, "[a-z][.,]")
-        self._segment_ids, self._piece_ids = Memo(self._encode_segment), Memo(self._encode_piece)
-        self._steps, self._fits = Memo(self._step), Memo(self._stay_apart)
+        remembered = self._encode_segment, self._encode_piece, self._step, self._stay_apart
+        self._segment_ids, self._piece_ids, self._steps, self._fits = (Memo(one, _MEMO_ENTRIES) for one in remembered)
 
     def search(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path. Those that have become final are emitted once per window."""
@@ -162,7 +165,10 @@ class PieceCodec:
 
     def encode_checked(self, texts: pa.BinaryArray) -> pa.StructArray:
         """The ``ids`` of each text, and whether decoding them makes the ``round_trip``."""
-        given = texts.to_pylist()
+        starts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
+        return pa.concat_arrays([self._checked(texts.slice(start, _TEXTS_AT_ONCE).to_pylist()) for start in starts])
+
+    def _checked(self, given: list[bytes]) -> pa.StructArray:
         ids = self.encode(given)
         same = [decoded.encode() == text for decoded, text in zip(self.decode(ids), given)]
         return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])

@@ -59,17 +59,17 @@ class Memo(dict):
     It keeps no long words. When full it forgets the newest quarter, since frequent words tend to be seen first.
     """
 
-    MOST_WORDS, LONGEST_WORD = 800_000, 48
+    LONGEST_WORD = 48
 
-    def __init__(self, compute: Callable[[Any], Any]):
+    def __init__(self, compute: Callable[[Any], Any], most_words: int = 800_000):
         super().__init__()
-        self._compute = compute
+        self._compute, self._most_words = compute, most_words
 
     def __missing__(self, word: Sized) -> Any:
         result = self._compute(word)
         if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.MOST_WORDS:
-                for _ in range(self.MOST_WORDS // 4):
+            if len(self) >= self._most_words:
+                for _ in range(self._most_words // 4):
                     self.popitem()
             self[word] = result
         return result

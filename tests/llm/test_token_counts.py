@@ -72,8 +72,7 @@ def test_an_empty_table_stays_empty_with_a_vocabulary_from_a_text_file(spark, tm
     assert vocabulary == ["un", "##able"] and count_tokens(documents(spark, []), vocabulary).collect() == []
 
 
-def test_the_memo_stays_bounded_and_keeps_its_earliest_words(monkeypatch):
-    monkeypatch.setattr(Memo, "MOST_WORDS", 8)
-    memo, words = Memo(str.upper), ["x" * 100, *(f"w{number}" for number in range(50))]
+def test_the_memo_stays_bounded_and_keeps_its_earliest_words():
+    memo, words = Memo(str.upper, most_words=8), ["x" * 100, *(f"w{number}" for number in range(50))]
     assert [memo[word] for word in words] == [word.upper() for word in words]
     assert len(memo) <= 8 and "w0" in memo and words[0] not in memo
