@@ -123,6 +123,14 @@ def fan_out_join(
     return _join(*sides, sliced, "inner", None).drop("_left_slice", "_right_slice")
 
 
+def broadcast_fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A :func:`fan_out_join` for a ``right`` side whose size the caller has checked. It needs no counts.
+
+    Rows of ``left`` are dealt by all their values, so every key is shared among the tasks.
+    """
+    return _join(left.repartition(task_count(left), *left.columns), F.broadcast(right), keys, "inner", None)
+
+
 def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Through the hash the count needs the same columns as the join, so both read the same earlier
     # shuffles. With fewer columns Spark would compute the rows a second time from their source.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import date_and_time_parts, day_of
 from citytide.operators.joins import (
+    broadcast_fan_out,
     count_copies,
     fan_out_join,
     interval_join,
@@ -41,6 +42,7 @@ from citytide.operators.shaping import (
     pivot_measures,
     project_joined,
 )
+from citytide.operators.sizing import fits_broadcast
 from citytide.plans.inputs import Inputs
 from citytide.schemas import AIR_VALUES, CELL, EVENT_FIELDS, HUMIDITY, PLACEHOLDER_TITLE, RAIN, TEMPERATURE
 from citytide.sinks.catalog import session_table
@@ -99,7 +101,9 @@ def forecast_air(
     daily = inputs.daily_air(air_table).select("msrstename", "msr_date", "msr_time", *_AIR_SUMMARY)
     air = lookup_district(daily, inputs.table("district_grid"), "city", on="msrstename", how="inner")
     alike = count_copies(inputs.forecasts().select("area_name", "fcst_time", "fcst_yn", "fcst_congest_level"))
-    pairs = join_on_time(inputs.with_district(alike, "city", how="inner", join=view_lookup), air, "city", fan_out_join)
+    # A district lies in one city, so the size of the daily readings bounds that of the same rows with their city.
+    fan_out = broadcast_fan_out if fits_broadcast(daily) else fan_out_join
+    pairs = join_on_time(inputs.with_district(alike, "city", how="inner", join=view_lookup), air, "city", fan_out)
     shown = ("area_name", "msrstename", "fcst_yn", "predict_date", "predict_time", "fcst_congest_level", *_AIR_SUMMARY)
     return session_table(restore_copies(pairs, shown), view)
 
