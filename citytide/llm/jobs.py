@@ -42,22 +42,16 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """Archive all pages, and list what the archives hold. Each stored payload is checked against its digest."""
     folder = folder or scratch_folder(spark, "warc")
     warc.write_warc(read_corpus(spark, data_dir, "pages"), folder)
-
-    def number(header: str) -> Column:
-        return F.col("headers")[header.lower()].cast("long")
-
-    def listing(records: DataFrame, record_type: str, size: Column) -> DataFrame:
-        return records.where(F.col("record_type") == record_type).select(
-            number(warc.PAGE_ID).alias("page_id"),
-            size.cast("long").alias("payload_bytes"),
-            F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
-            "record_type",
-            number(warc.ORIGINAL_PAGE_ID).alias("refers_to"),
-        )
-
-    responses = listing(warc.read_warc(spark, folder, verifyDigests=True), "response", F.length("payload"))
-    revisits = listing(warc.read_warc(spark, folder, payloads=False), "revisit", number(warc.PAYLOAD_LENGTH))
-    return responses.union(revisits)
+    columns = ("record_type", "payload_digest", "page_id", "refers_to_page_id", "payload_length", "payload")
+    records = warc.read_warc(spark, folder, "record_type IN ('response', 'revisit')", columns, verifyDigests=True)
+    stored = F.when(F.col("record_type") == "response", F.length("payload"))
+    return records.select(
+        F.col("page_id").cast("long"),
+        stored.otherwise(F.col("payload_length").cast("long")).alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("refers_to_page_id").cast("long").alias("refers_to"),
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

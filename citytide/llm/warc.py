@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.llm.tasks import prepare_tasks
-from citytide.llm.warc_source import HEADERS_SCHEMA, RECORDS_SCHEMA, WarcSource
+from citytide.llm.warc_source import RECORD_COLUMNS, WarcSource, schema_of
 from citytide.operators.joins import lookup
 from citytide.storage import Folder, materialize
 
@@ -21,23 +22,35 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in this session, with filter pushdown."""
+    """Make ``format("warc")`` available in this session."""
     prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options: object) -> DataFrame:
-    """One row per record of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    where: Column | str | None = None,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    **options: object,
+) -> DataFrame:
+    """The records that meet ``where``, of a file or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
-    Spark does not tell a Python source which columns a query uses, so pass ``payloads=False`` if it needs only
-    headers. A missing header is null, a folder without archives gives no rows, and a damaged file raises.
+    What ``where`` asks of header columns is tested inside the reader, which skips the blocks of all other records.
+    Filters put on the result run in Spark, so it can serve any number of queries. Spark does not tell a Python
+    source which ``columns`` a query uses, so name them here, those of ``where`` included. Any header can be one,
+    spelled with underscores; without ``payload``, no block is decoded.
+
+    A missing header is null, a folder without archives gives no rows, and a damaged file raises.
     """
     register_warc(spark)
-    reader = spark.read.format(WarcSource.name()).schema(RECORDS_SCHEMA if payloads else HEADERS_SCHEMA)
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
-    return reader.options(**{"maxPartitionBytes": size, **options}).load(Folder(spark, path).uri)
+    options = {"maxPartitionBytes": size, **options, "pushFilters": where is not None}
+    records = spark.read.load(Folder(spark, path).uri, WarcSource.name(), schema_of(columns), **options)
+    # Spark moves no later filter past a non-deterministic one, so the reader is only ever offered ``where``.
+    return records if where is None else records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(

@@ -60,19 +60,23 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             yield from _consecutive(gzip.GzipFile(fileobj=stream, mode="rb") if start[:2] == _GZIP_MAGIC else stream)
             return
         length, _ = _TWO_NUMBERS.unpack(start[-_TWO_NUMBERS.size :])
-        yield _member(start + _exactly(stream, length - len(start)))
+        end = stream.tell() + length - len(start)
+        yield _member(stream, start, end)
+        stream.seek(end - 1)
+        _exactly(stream, 1)
 
 
-def _member(member: bytes) -> Record:
+def _member(stream: BinaryIO, start: bytes, end: int) -> Record:
+    """The record in the gzip member that began with ``start``, of which only the headers are read for now."""
     inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    inflated = inflater.decompress(member, _HEADER_STEP_BYTES)
-    while _BLANK_LINE not in inflated and (more := inflater.decompress(inflater.unconsumed_tail, len(inflated))):
-        inflated += more
+    inflated = inflater.decompress(start)
+    while _BLANK_LINE not in inflated and (more := _exactly(stream, min(_HEADER_STEP_BYTES, end - stream.tell()))):
+        inflated += inflater.decompress(more)
     head, _, begun = inflated.partition(_BLANK_LINE)
     headers = _parse_headers(head)
 
     def block() -> bytes:
-        rest = begun + inflater.decompress(inflater.unconsumed_tail)
+        rest = begun + inflater.decompress(_exactly(stream, end - stream.tell()))
         return _exactly(io.BytesIO(rest), int(headers["content-length"]))
 
     return headers, block

@@ -4,7 +4,11 @@ Reading packs whole files into partitions. Filters on header columns are pushed
 each record's headers first and touches its block only if the record passes and the schema has ``payload``.
 A file is never split, because a payload may itself look like a record; the writer keeps files small instead.
 
-Options: ``maxPartitionBytes`` and ``verifyDigests`` for reading, ``maxFileBytes`` and ``compress`` for writing.
+Spark keeps one reader for each ``load``, so the filters of one query would also apply to all others on the same
+DataFrame. Filters are therefore taken only with the option ``pushFilters``, by which the caller promises that
+they never change. ``warc.read_warc`` keeps that promise.
+
+Other options: ``maxPartitionBytes`` and ``verifyDigests`` for reading, ``maxFileBytes`` and ``compress`` for writing.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql.types import StructType
 from citytide.llm.tasks import file_system
 from citytide.llm.warc_records import CorruptArchive, encode_record, payload_digest, payload_of, read_records
 
-# The standard headers that have a column of their own. All headers are also in the map ``headers``.
+# Short names for standard headers. Any other text column is the header of its name, as in ``warc_ip_address``.
 HEADER_COLUMNS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -34,13 +38,9 @@ HEADER_COLUMNS = {
     "payload_digest": "warc-payload-digest",
     "refers_to": "warc-refers-to",
 }
-HEADERS_SCHEMA = (
-    f"{', '.join(f'{name} string' for name in HEADER_COLUMNS)}, "
-    "content_length long, file string, headers map<string, string>"
-)
-RECORDS_SCHEMA = f"{HEADERS_SCHEMA}, payload binary"
+_OTHER_COLUMNS = {"content_length": "long", "file": "string", "headers": "map<string, string>", "payload": "binary"}
+RECORD_COLUMNS = (*HEADER_COLUMNS, *_OTHER_COLUMNS)
 
-_FILTERED_COLUMNS = {(name,) for name in (*HEADER_COLUMNS, "content_length", "file")}
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -54,17 +54,22 @@ _COMPARISONS = {
 _DEFAULT_BYTES, _BATCH_BYTES, _BATCH_ROWS, _BUFFER_BYTES = 128 * 2**20, 4 * 2**20, 4096, 2**20
 
 
+def schema_of(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` {_OTHER_COLUMNS.get(name, 'string')}" for name in columns)
+
+
 class WarcSource(ds.DataSource):
     @classmethod
     def name(cls) -> str:
         return "warc"
 
     def schema(self) -> str:
-        return RECORDS_SCHEMA
+        return schema_of(RECORD_COLUMNS)
 
     def reader(self, schema: StructType) -> WarcReader:
         most = int(self.options.get("maxPartitionBytes", _DEFAULT_BYTES))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), most, self._flag("verifyDigests", False))
+        verify, takes_filters = self._flag("verifyDigests", False), self._flag("pushFilters", False)
+        return WarcReader(self.options["path"], to_arrow_schema(schema), most, verify, takes_filters)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -82,9 +87,12 @@ class WarcReader(ds.DataSourceReader):
     schema: pa.Schema
     partition_bytes: int = _DEFAULT_BYTES
     verify: bool = False
+    takes_filters: bool = False
     filters: list[ds.Filter] = field(default_factory=list)
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
+        if not self.takes_filters:
+            return filters
         self.filters = [condition for condition in filters if _is_supported(condition)]
         return [condition for condition in filters if not _is_supported(condition)]
 
@@ -121,29 +129,35 @@ class WarcReader(ds.DataSourceReader):
     def _rows(self, path: str) -> Iterator[dict]:
         files, _ = file_system(self.location)
         with_payload = "payload" in self.schema.names
+        named = {column: _header_of(column) for column in self.schema.names if column not in _OTHER_COLUMNS}
         with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
             for headers, block in read_records(stream):
-                row = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
+                row = {column: headers.get(name) for column, name in named.items()}
                 row.update(content_length=int(headers["content-length"]), file=path, headers=headers)
                 if not all(_holds(condition, row) for condition in self.filters):
                     continue
                 if with_payload:
                     row["payload"] = payload_of(headers, block())
-                    self._check(row)
+                    if self.verify:
+                        _check_digest(headers, row["payload"], path)
                 yield row
 
-    def _check(self, row: dict) -> None:
-        stated = row["payload_digest"] or ""
-        checked = self.verify and row["record_type"] != "revisit" and stated.startswith("sha1:")
-        if checked and stated != payload_digest(row["payload"]):
-            raise CorruptArchive(f"the payload of {row['record_id']} in {row['file']} does not match its digest")
+
+def _header_of(column: str) -> str:
+    return HEADER_COLUMNS.get(column, column.lower().replace("_", "-"))
+
+
+def _check_digest(headers: dict[str, str], payload: bytes, path: str) -> None:
+    stated = headers.get("warc-payload-digest", "")
+    if headers.get("warc-type") != "revisit" and stated.startswith("sha1:") and stated != payload_digest(payload):
+        raise CorruptArchive(f"the payload of {headers.get('warc-record-id')} in {path} does not match its digest")
 
 
 def _is_supported(condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
         return _is_supported(condition.child)
     known = isinstance(condition, (*_COMPARISONS, ds.In, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe))
-    return known and tuple(condition.attribute) in _FILTERED_COLUMNS
+    return known and condition.attribute[0] not in ("headers", "payload")
 
 
 def _holds(condition: ds.Filter, row: dict) -> bool | None:

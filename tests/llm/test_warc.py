@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from datetime import UTC, datetime
 
@@ -16,11 +17,12 @@ from pyspark.sql.types import StructType
 from citytide.llm import jobs
 from citytide.llm.warc import read_warc, write_warc
 from citytide.llm.warc_records import CorruptArchive, encode_record, read_records
-from citytide.llm.warc_source import HEADERS_SCHEMA, RECORDS_SCHEMA, WarcSource
+from citytide.llm.warc_source import HEADER_COLUMNS, RECORD_COLUMNS, WarcSource, schema_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import plan_of, prose, table, with_clashing
 
 PAGES = "page_id long, url string, html string"
+HEADERS_SCHEMA, RECORDS_SCHEMA = schema_of(HEADER_COLUMNS), schema_of(RECORD_COLUMNS)
 
 # A record spelled out by hand, with a folded header and a block that looks like another record.
 INNER = b"WARC/1.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
@@ -33,7 +35,7 @@ def record(kind: str, uri: str | None, block: bytes = b"text", compress: bool =
 
 def read(path, filters=(), schema: str = RECORDS_SCHEMA, **options) -> list[dict]:
     """Drive the reader as Spark would."""
-    reader = WarcSource({"path": str(path), **options}).reader(StructType.fromDDL(schema))
+    reader = WarcSource({"path": str(path), "pushFilters": "true", **options}).reader(StructType.fromDDL(schema))
     assert list(reader.pushFilters(list(filters))) == []
     return [row for partition in reader.partitions() for batch in reader.read(partition) for row in batch.to_pylist()]
 
@@ -72,10 +74,34 @@ def test_small_payloads_stay_responses_and_filters_reach_the_reader(spark, tmp_p
     write_warc(table(spark, PAGES, pages).coalesce(1), str(tmp_path), noon, 4, compress=False, maxFileBytes=1)
     assert len(list(tmp_path.glob("*.warc"))) == 4
 
-    wanted = read_warc(spark, str(tmp_path)).where("record_type = 'response' AND target_uri > 'https://0.example/'")
+    wanted = read_warc(spark, str(tmp_path), "record_type = 'response' AND target_uri > 'https://0.example/'")
     date = "2024-01-15T12:00:00Z"
     assert_same_rows(wanted.select("date", "payload"), [(date, b"abc"), (date, b"abcd")])
-    assert "Filter (" not in plan_of(wanted)
+    assert re.findall(r"Filter (\(.*)", plan_of(wanted)) == ["(SPARK_PARTITION_ID() >= 0)"]
+
+
+@pytest.mark.parametrize(("where", "ids"), [(None, "0123"), ("page_id != '1'", "023")])
+def test_the_filters_of_one_query_do_not_apply_to_another(spark, tmp_path, where, ids):
+    write_warc(table(spark, PAGES, [(n, None, "same") for n in range(4)]).coalesce(1), str(tmp_path))
+    records = read_warc(spark, str(tmp_path), where, ["page_id", "record_type"])
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
+    assert_same_rows(responses, [("3", "response")])
+    for whole in (records, responses.union(revisits)):
+        assert_same_rows(whole.select("page_id"), [(page_id,) for page_id in ids])
+
+
+def test_a_condition_on_any_header_spares_the_payloads_of_other_records(spark, tmp_path):
+    damaged = record("response", None, prose("damaged", 2000).encode(), **{"WARC-IP-Address": "192.0.2.1"})
+    sound = record("response", None, **{"WARC-IP-Address": "192.0.2.2"})
+    (tmp_path / "a.warc.gz").write_bytes(damaged[:-8] + bytes(8) + sound)
+    found = read_warc(spark, str(tmp_path), "warc_ip_address LIKE '%.2'", ["warc_ip_address", "absent", "payload"])
+    assert_same_rows(found, [("192.0.2.2", None, b"text")])
+
+
+def test_headers_are_known_before_the_rest_of_a_member_is_read():
+    stream = io.BytesIO(record("resource", None, prose("large", 50_000).encode()))
+    headers, _ = next(read_records(stream))
+    assert headers["warc-type"] == "resource" and stream.tell() < len(stream.getvalue()) / 50
 
 
 def test_an_empty_table_leaves_a_folder_without_records(spark, tmp_path):
@@ -148,7 +174,8 @@ def test_damage_is_reported(spark, tmp_path, content):
 def test_files_are_packed_by_size_and_unfinished_ones_are_passed_over(spark, tmp_path):
     for name, size in {"big.warc": 300, "a.warc": 60, "b.warc.gz": 40, "c.warc": 30, "lost.warc.gz.open": 10}.items():
         (tmp_path / name).write_bytes(bytes(size))
-    reader = WarcSource({"path": str(tmp_path), "maxPartitionBytes": "100"}).reader(StructType.fromDDL(HEADERS_SCHEMA))
+    options = {"path": str(tmp_path), "maxPartitionBytes": "100", "pushFilters": "true"}
+    reader = WarcSource(options).reader(StructType.fromDDL(HEADERS_SCHEMA))
     planned = [[path.rsplit("/", 1)[1] for path in partition.value] for partition in reader.partitions()]
     assert planned == [["big.warc"], ["a.warc", "b.warc.gz"], ["c.warc"]]
     on_payload = ds.IsNotNull(("payload",))
