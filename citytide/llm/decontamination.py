@@ -136,6 +136,20 @@ def _hits(
         yield np.concatenate([first + at for at, _ in passed]), np.concatenate([seeds[at] for at, seeds in passed])
 
 
+def _closest_items(training: DataFrame, tests: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``best`` item for each distinct run of ``words`` that matches one, under one of the run's seeds.
+
+    A passage that many documents share is thus compared with the items once, not once for each document.
+    """
+    hits = lookup(materialize(training.select("seed", "words").distinct(), "passages"), tests, ["seed"], "inner")
+    differing = F.size(F.array_remove(F.zip_with("words", "item_words", lambda one, other: one != other), False))
+    verified = hits.withColumn("differing", differing).where(
+        F.col("differing") * overlap.window <= F.size("words") * overlap.substitutions
+    )
+    best = F.min(F.struct("differing", "item_id")).alias("best")
+    return materialize(verified.groupBy("words").agg(F.min("seed").alias("seed"), best), "closest")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row per contaminated document."""
     text = whole_text().cast("binary").alias("text")
@@ -147,16 +161,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     lengths = [row[0] for row in tests.select(F.size("item_words")).distinct().collect()]
 
     training = _seeds(docs.select(document_key().alias("key"), text), overlap, lengths, _bloom_filter(tests))
-    hits = lookup(materialize(training, "training-seeds"), tests, ["seed"], "inner")
-    length = F.size("words")
-    differing = F.size(F.array_remove(F.zip_with("words", "item_words", lambda one, other: one != other), False))
-    verified = hits.withColumn("differing", differing).where(
-        F.col("differing") * overlap.window <= length * overlap.substitutions
-    )
+    training = materialize(training, "training-seeds")
+    matched = lookup(training, _closest_items(training, tests, overlap), ["seed", "words"], "inner")
     # With one row per window, what a document gathers below is bounded by its own length.
-    windows = verified.groupBy("key", "start", (F.col("start") + length - 1).alias("last")).agg(
-        F.min(F.struct("differing", "item_id")).alias("best")
-    )
+    windows = matched.select("key", "start", (F.col("start") + F.size("words") - 1).alias("last"), "best").distinct()
     covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "last"))))
     found = windows.groupBy("key").agg(
         F.size(covered).cast("long").alias("n_overlap_words"),

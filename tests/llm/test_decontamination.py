@@ -83,3 +83,13 @@ def test_odd_rows_on_either_side_have_defined_results(spark):
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
+
+
+def test_a_passage_of_many_documents_meets_the_many_items_of_its_template(strained):
+    template = prose("template", 6) + " {} " + prose("rest", 7)
+    items = [(number, template.format(f"name{number}")) for number in range(300)]
+    texts = [template.format("name7"), template.format("stranger"), prose("clean", 14)]
+    wanted = [expected(text, items) for text in texts]
+    docs = documents(strained, [(doc_id, texts[doc_id % 3]) for doc_id in range(900)])
+    marked = find_contamination(docs, benchmark(strained, items))
+    assert_same_rows(verdicts(marked.collect()), [(doc_id, *wanted[doc_id % 3]) for doc_id in range(900)])
