@@ -141,8 +141,10 @@ def write_token_files(
             yield shard.finish()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    order = F.asc_nulls_last("doc_id"), "tie"
-    ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Repeats of one row may come in any order, so their input partition lets a flood of them span several ranges.
+    ties = {"tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = F.asc_nulls_last("doc_id"), *ties
+    ordered = texts.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order)
     with releasing_shuffles(spark):
         shards = materialize(ordered.mapInArrow(write, from_arrow_schema(_SHARD)), "shards")
     # This window holds one short row per shard, not the documents.

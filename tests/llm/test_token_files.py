@@ -77,3 +77,12 @@ def test_a_range_reads_only_its_chunks_and_leftovers_of_lost_tasks_do_not_count(
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_a_flood_of_one_row_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = session.range(400, numPartitions=4).selectExpr("7L AS doc_id", "'the cat' AS text")
+    write_token_files(flood, str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=2)
+    assert_same_rows(session.read.parquet(str(tmp_path / "manifest.parquet")).select("n_documents"), [(100,)] * 4)
+    assert_same_rows(read_token_files(session, str(tmp_path)).select("start"), [(3 * n,) for n in range(400)])
