@@ -26,7 +26,7 @@ def entropy(window: str) -> float:
 def expected_spans(text: str) -> list[tuple]:
     forms = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (*match.span(group), kind, None)
+        (*match.span(), kind, None)
         for kind, pattern, group, least in forms
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -84,12 +84,18 @@ def test_the_allow_list_suppresses_harmless_randomness_but_never_a_known_form(sp
 
 def test_the_report_spells_out_spans_and_digests_the_known_forms(spark, tmp_path):
     documents(spark, [(1, f"🎭 secret: '{HEX}'"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:11:51,hex:11:51"
+    known = "assign:2:51,hex:11:51"
     assert sorted(rows_of(jobs.secret_spans(spark, str(tmp_path)))) == [
         (1, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},entropy_hex:11:51"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_has_to_be_long(spark):
+    rows = [(1, "🎭 my Password = 'abcdefgh' here"), (2, "password = 'abcdefg'")]
+    found = {row.doc_id: [span[:3] for span in row.secrets] for row in find_secrets(documents(spark, rows)).collect()}
+    assert found == {1: [(5, 25, "assign")], 2: []}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_secrets(documents(spark, [])).collect() == []
