@@ -1,11 +1,16 @@
-"""Size checks that choose between plans. They use file sizes and statistics, and run no job."""
+"""Size checks that choose between plans. All but :func:`tasks_for` use statistics, and run no job."""
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame
 
+ROWS_PER_TASK_SETTING, DEFAULT_ROWS_PER_TASK = "spark.citytide.rowsPerTask", 500_000
+
+# An idle core is worth using for this fraction of a full task.
+_LEAST_SHARE = 0.04
 _SPLIT_BELOW_BYTES_PER_CORE = 4 * 1024**2
 _PARSED_BYTES_PER_TASK, _MOST_TASKS_PER_FILE = 8 * 1024**2, 128
 
@@ -28,6 +33,16 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and say how many tasks it takes to sort or group them in memory.
+
+    File and shuffle sizes cannot tell: a row that takes a few bytes there takes over a hundred in memory.
+    """
+    spark = rows.sparkSession
+    full = rows.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(math.ceil(full), min(int(full / _LEAST_SHARE), spark.sparkContext.defaultParallelism), 1)
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share an input among enough tasks before costly per-row work; leave one of many small files as it is.
 

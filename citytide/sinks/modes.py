@@ -80,11 +80,21 @@ def exchange(table: Table, old: DataFrame, new: DataFrame) -> None:
             table.append(added.where(~home.isin(losing)))
 
 
-def merge(table: Table, rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the stored rows under the batch's ``keys`` by what ``settle`` makes of them plus the batch."""
-    settled = settle(table.conform(rows))
+def merge(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    settle: Callable[[DataFrame], DataFrame],
+    few_rivals: bool = False,
+) -> None:
+    """Replace the stored rows under the batch's ``keys`` by what ``settle`` makes of them plus the batch.
+
+    Where a row has ``few_rivals``, most rows survive, and one shuffle serves both to settle and to write them.
+    """
+    rows = table.conform(rows)
+    settled = settle(table.arranged(rows, keys) if few_rivals else rows)
     if not table.partitions():
-        table.append(settled)
+        table.append(settled, arranged=few_rivals)
         return
     with materialized(settled, "batch") as batch:
         rivals = stored_under(table, batch, keys)
@@ -98,7 +108,8 @@ def withdraw(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def merge_distinct(table: Table, rows: DataFrame) -> None:
     """Add the rows that are not there yet. A repeated row keeps its earliest ``created_date``."""
-    merge(table, rows, [name for name in table.spec.columns if name != "created_date"], distinct_rows)
+    content = [name for name in table.spec.columns if name != "created_date"]
+    merge(table, rows, content, distinct_rows, few_rivals=True)
 
 
 def upsert_by_load_time(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -11,7 +11,7 @@ How finely a table is partitioned follows from its expected size when it is crea
 from __future__ import annotations
 
 import random
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import day_of, time_of_day
-from citytide.schemas import TEXT, Columns, struct_of
+from citytide.operators.sizing import tasks_for
+from citytide.schemas import DOUBLE, TEXT, Columns, struct_of
 from citytide.sinks.lease import lease
 from citytide.sources.tables import table_path
 from citytide.storage import Folder
@@ -169,12 +170,20 @@ class Table:
             raise TypeError(f"columns missing or of the wrong type for {self.spec.name}: {', '.join(wrong)}")
         return rows.select("*", *self._nulls(absent)).select(*self.spec.stored_columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. If a task fails, none are added."""
-        # A work folder of its own keeps this job from committing what a killed job left in the usual one.
-        writer = self._writer(self._clustered(rows)).mode("append")
-        writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
-        writer.parquet(self.folder.path)
+    def arranged(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal ``rows`` to as many tasks as their number needs, each with a range of ``keys``, time first.
+
+        Grouping by ``keys`` then needs no further shuffle. Nor does writing, as a task's rows fall into few
+        partitions. Nothing is reduced before the shuffle, so this suits keys that have few rows each.
+        """
+        # Spark groups by a normalised form of a double, and would not take ranges of the plain one for that.
+        exact = [name for name in keys if rows.schema[name].dataType != DOUBLE]
+        ranged = dict.fromkeys(name for name in (*self._time_columns(), *exact) if name in exact)
+        return rows.repartitionByRange(tasks_for(rows), *(ranged or keys))
+
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add ``rows``, from where they lie if they are already ``arranged``. If a task fails, none are added."""
+        self._add(rows, self.folder, arranged)
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of the existing ``partitions`` and of any new ones they fall into.
@@ -205,12 +214,30 @@ class Table:
             self.stored([]).write.mode("overwrite").parquet(self._partition_path(value))
         staged.mark(_PUBLISHED)
 
+    def _add(self, rows: DataFrame, folder: Folder, arranged: bool) -> None:
+        writer = self._writer(self._keyed(rows) if arranged and self._time_columns() else self._clustered(rows))
+        # A work folder of its own keeps this job from committing what a killed job left in the usual one.
+        writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
+        writer.mode("append").parquet(folder.path)
+
     def _overwrite(self, keyed: DataFrame) -> None:
         self._writer(keyed).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows grouped for writing: a small partition makes one file, a large one is shared by many tasks."""
-        return self.conform(rows).withColumn(self._key, self.partitioning.value()).hint("rebalance", self._key)
+        return self._keyed(rows).hint("rebalance", self._key)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return self.conform(rows).withColumn(self._key, self.partitioning.value())
+
+    def _time_columns(self) -> list[str]:
+        """The columns in whose order the partitions follow one another; none unless they go by time."""
+        match self.spec.partitioning:
+            case ByHour(source, str(time)):
+                return [source, time]
+            case ByHour(source) | ByDay(source):
+                return [source]
+        return []
 
     def _writer(self, keyed: DataFrame) -> DataFrameWriter:
         return keyed.write.partitionBy(self._key)

@@ -4,9 +4,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from citytide.operators.joins import ROWS_PER_SLICE_SETTING
+from citytide.operators.sizing import ROWS_PER_TASK_SETTING
 from citytide.session import build_session
 from citytide.sinks.lease import LEASE_SETTING
 from tests.awkward import awkward_tables
@@ -44,6 +45,27 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def small_tasks(strained: SparkSession) -> Iterator[SparkSession]:
+    """The strained session, in which a task holds only 50 rows."""
+    strained.conf.set(ROWS_PER_TASK_SETTING, "50")
+    yield strained
+    strained.conf.unset(ROWS_PER_TASK_SETTING)
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[tuple[str, str]]:
+    """The path and the plan of every Parquet write from now on."""
+    recorded, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        recorded.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return recorded
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return sample_dir("sf0.001")
