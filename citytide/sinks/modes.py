@@ -124,7 +124,7 @@ def upsert_by_event_time(table: Table, rows: DataFrame, keys: Sequence[str], mea
     store have none, so they lose to rows from a response.
     """
     order = [*measured, "created_date", *table.spec.lineage]
-    merge(table, rows, keys, lambda together: latest_per_key(together, keys, order))
+    merge(table, rows, keys, lambda together: latest_per_key(together, keys, order), few_rivals=not measured)
 
 
 def refresh_groups(table: Table, rows: DataFrame, key: str) -> None:

@@ -47,3 +47,10 @@ def test_a_first_load_is_shuffled_once_into_as_many_tasks_as_it_needs(small_task
     assert shuffles(plan_for(writes, "/forecast.parquet"), by="conn_time") == [TASKS + 1]
     assert "REBALANCE" not in plan_for(writes, "/forecast.parquet")
     assert len(data_files(f"{warehouse}/forecast.parquet")) < 2 * TASKS
+
+
+def test_the_large_tables_of_a_warehouse_are_not_shuffled_again_for_writing(small_tasks, data, writes):
+    loading.run_all_loads(small_tasks, data, names=["load_population", "load_weather"])
+    for table, time in (("population", "conn_time"), ("weather", "base_date")):
+        plan = plan_for(writes, f"/{table}.parquet")
+        assert len(shuffles(plan, by=time)) == 1 and "REBALANCE" not in plan
