@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import pytest
 
+from citytide.operators import sizing
 from citytide.plans import loading, loading_sql
 from tests.compare import assert_matches_sql
 from tests.samples import at, body, crowd_record, data_files, response, write_tables
@@ -54,3 +55,10 @@ def test_the_large_tables_of_a_warehouse_are_not_shuffled_again_for_writing(smal
     for table, time in (("population", "conn_time"), ("weather", "base_date")):
         plan = plan_for(writes, f"/{table}.parquet")
         assert len(shuffles(plan, by=time)) == 1 and "REBALANCE" not in plan
+
+
+def test_reports_are_written_by_the_tasks_that_make_them(spark, small_dir, writes, monkeypatch):
+    monkeypatch.setattr(sizing, "_SPLIT_BELOW_BYTES_PER_CORE", 1)
+    assert_matches_sql(loading.run_all_reports(spark, small_dir), small_dir, loading_sql.RUN_ALL_REPORTS)
+    assert not any("REBALANCE" in plan_for(writes, f"/{name}.parquet") for name in loading.REPORT_DISTRICTS)
+    assert len(shuffles(plan_for(writes, "/forecast_air.parquet"))) == 1
