@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citytide.functions.times import HOUR, Moment, hour_start, wall_clock
 from citytide.loads.jobs import FORECAST, adopt_history, history_of, load_admitted
 from citytide.operators.latest import latest_per_key
-from citytide.operators.shaping import distinct_rows
+from citytide.operators.shaping import distinct_rows, union_labelled, value_if
 from citytide.schemas import LONG, TIME
 from citytide.sinks.table import ByDay, Table, TableSpec
 from citytide.sources.feeds import scan_forecast
@@ -56,13 +56,17 @@ def catch_up(
 def _slot_counts(checked: DataFrame, table: Table, history: DataFrame | None) -> DataFrame:
     """A merged row has the stamp of its first arrival. It is new there unless the history has it."""
     rows = table.conform(scan_forecast(checked))
-    firsts = table.stored(table.touched_by(rows)).intersect(rows)
-    earliest, latest = rows.agg(F.min("conn_time"), F.max("conn_time")).first()
-    if history is not None and earliest is not None:
-        content = F.struct(*rows.drop("created_date").columns).alias("content")
-        known = history.where(F.col("conn_time").between(wall_clock(earliest), wall_clock(latest)))
-        firsts = firsts.select(content, "created_date").join(known.select(content).distinct(), "content", "left_anti")
-    added = firsts.groupBy(hour_start("created_date").alias("slot_start")).agg(F.count("*").alias("rows_added"))
+    content, stamp, parts = rows.drop("created_date").columns, F.col("created_date"), {"landed": rows}
+    earliest, latest, since = rows.agg(F.min("conn_time"), F.max("conn_time"), F.min(stamp)).first()
+    if earliest is not None:
+        parts["merged"] = table.stored(table.touched_by(rows)).where(stamp >= wall_clock(since))
+        if history is not None:
+            parts["known"] = history.where(F.col("conn_time").between(wall_clock(earliest), wall_clock(latest)))
+    together, source = table.arranged(union_labelled(parts, "source"), content), F.col("source")
+    stamps = [F.min(value_if(source == name, stamp)).alias(name) for name in ("landed", "merged")]
+    arrivals = together.groupBy(*content).agg(*stamps, F.max(source == "known").alias("known"))
+    firsts = arrivals.where((F.col("landed") == F.col("merged")) & ~F.col("known"))
+    added = firsts.groupBy(hour_start("landed").alias("slot_start")).agg(F.count("*").alias("rows_added"))
     seen = checked.groupBy(hour_start("fetched_at").alias("slot_start")).agg(
         F.count("*").alias("responses"), F.count("reason").alias("skipped")
     )

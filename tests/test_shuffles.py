@@ -62,3 +62,11 @@ def test_reports_are_written_by_the_tasks_that_make_them(spark, small_dir, write
     assert_matches_sql(loading.run_all_reports(spark, small_dir), small_dir, loading_sql.RUN_ALL_REPORTS)
     assert not any("REBALANCE" in plan_for(writes, f"/{name}.parquet") for name in loading.REPORT_DISTRICTS)
     assert len(shuffles(plan_for(writes, "/forecast_air.parquet"))) == 1
+
+
+def test_what_a_slot_added_is_counted_in_one_shuffle_of_its_rows(small_tasks, tmp_path, writes):
+    records = [crowd_record(AREA_NM=f"Area {number}") for number in range(30)]
+    landed = [response(1, body("crowd", records[:20])), response(2, body("crowd", records), "15 03:00")]
+    data = write_tables(tmp_path, crowd_responses=landed)
+    assert_matches_sql(loading.catch_up_forecast(small_tasks, data), data, loading_sql.CATCH_UP_FORECAST)
+    assert len(shuffles(plan_for(writes, "/forecast_slots.parquet"), by="fcst_time")) == 1
