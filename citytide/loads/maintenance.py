@@ -75,8 +75,9 @@ def _slot_counts(checked: DataFrame, table: Table, history: DataFrame | None) ->
 
 def compact(table: Table, partitions_per_step: int = 31) -> None:
     """Rewrite the table without repeated rows, a few partitions at a time to limit the extra space."""
+    content = [name for name in table.spec.stored_columns if name != "created_date"]
     for step in _in_steps(table.partitions(), partitions_per_step):
-        table.replace(distinct_rows(table.stored(step)), step)
+        table.replace(distinct_rows(table.arranged(table.stored(step), content)), step, arranged=True)
 
 
 def _in_steps(items: Sequence, size: int) -> Iterator[Sequence]:

@@ -70,3 +70,8 @@ def test_what_a_slot_added_is_counted_in_one_shuffle_of_its_rows(small_tasks, tm
     data = write_tables(tmp_path, crowd_responses=landed)
     assert_matches_sql(loading.catch_up_forecast(small_tasks, data), data, loading_sql.CATCH_UP_FORECAST)
     assert len(shuffles(plan_for(writes, "/forecast_slots.parquet"), by="fcst_time")) == 1
+
+
+def test_compacting_shuffles_the_table_once(small_tasks, data, writes):
+    assert_matches_sql(loading.compact_forecast(small_tasks, data), data, loading_sql.COMPACT_FORECAST)
+    assert shuffles(plan_for(writes, "/_staged/")) == [TASKS]
