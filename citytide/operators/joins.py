@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,20 +32,35 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     identity: Sequence[str] = (),
+    settle: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be hot, to the few rows per key of ``other``.
 
     ``other`` is broadcast if its size allows. Lookups grow with the number of cities, so beyond that size
     the join is shuffled, and the facts of each hot key are dealt to several tasks. If some ``identity``
     columns tell the facts apart, only those are hashed to deal them.
+
+    ``settle`` thins out the facts just before the join. It also gets columns in which facts of equal keys and
+    ``identity`` agree; if it shuffles by those, the join does not shuffle the facts again. The hot keys are
+    then needed before any shuffle, and are counted now from the key columns alone.
     """
+
+    def settled(rows: DataFrame, *also: str) -> DataFrame:
+        return settle(rows, [*keys, *also]) if settle else rows
+
+    if settle and not identity:
+        raise ValueError("facts that are to be settled need an identity, which keeps rivals together")
     if fits_broadcast(other):
-        return _join(facts, F.broadcast(other), keys, how, where)
+        return _join(settled(facts, *identity), F.broadcast(other), keys, how, where)
     if estimated_bytes(facts) <= _rows_per_slice(facts) * _TYPICAL_ROW_BYTES:
         # All the facts together are too few to overload a task.
-        return _join(facts, other, keys, how, where)
-    hot = _hot_keys(facts.select(*keys, *identity) if identity else facts, keys, _rows_per_slice(facts))
-    return _join(*_split(facts, other, keys, hot, "_slice", identity), [*keys, "_slice"], how, where).drop("_slice")
+        return _join(settled(facts), other, keys, how, where)
+    if settle:
+        hot = materialize(_hot_keys(facts.select(*keys), keys, _rows_per_slice(facts)), "hot_keys")
+    else:
+        hot = _hot_keys(facts.select(*keys, *identity) if identity else facts, keys, _rows_per_slice(facts))
+    facts, other = _split(facts, other, keys, hot, "_slice", identity)
+    return _join(settled(facts, "_slice"), other, [*keys, "_slice"], how, where).drop("_slice")
 
 
 def view_lookup(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citytide.functions.times import HOUR, day_of, slot_number
+from citytide.functions.times import DAY, HOUR, day_of, slot_number
 from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_per_key
-from citytide.operators.shaping import value_if
+from citytide.operators.shaping import value_if, with_values
+from citytide.operators.sizing import tasks_for
 from citytide.plans.inputs import Inputs, midpoint
 from citytide.schemas import FORECAST_BOUNDS, FORECAST_KEY, POPULATION_BOUNDS, POPULATION_KEY
 from citytide.sinks.modes import publish
@@ -117,9 +118,25 @@ def _lead_hours() -> Column:
 
 
 def _with_outcome(inputs: Inputs, predicted: Sequence[str], observed: Sequence[str]) -> DataFrame:
-    """Columns of each forecast, and of its area's last reading in the clock ``hour`` that it was for."""
-    current = latest_per_key(inputs.forecasts(), FORECAST_KEY)
-    forecasts = current.select("area_name", "conn_time", slot_number("fcst_time", HOUR).alias("hour"), *predicted)
-    readings = inputs.table("population").withColumn("hour", slot_number("conn_time", HOUR))
+    """Columns of each forecast, and of its area's last reading in the clock ``hour`` that it was for.
+
+    An area's outcomes are joined a week at a time. One shuffle of the forecasts then picks their last versions,
+    finds their outcomes, and leaves so many of an area together that sums per area have little to shuffle.
+    """
+    tasks, week = tasks_for(inputs.table("forecast")), 7 * DAY
+
+    def current(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+        return latest_per_key(rows.repartition(tasks, *together), list(dict.fromkeys([*together, *FORECAST_KEY])))
+
+    target_week, target_hour = slot_number("fcst_time", week), slot_number("fcst_time", HOUR)
+    forecasts = inputs.forecasts().select(*FORECAST_KEY, *predicted, "created_date", target_week.alias("week"))
+    readings = with_values(inputs.table("population"), "conn_time").withColumn("hour", slot_number("conn_time", HOUR))
     outcomes = latest_per_key(readings, ["area_name", "hour"], ["conn_time", "created_date"])
-    return lookup(forecasts, outcomes.select("area_name", "hour", *observed), ["area_name", "hour"], "inner")
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*observed)))).alias("by_hour")
+    weeks = outcomes.groupBy("area_name", slot_number("conn_time", week).alias("week")).agg(by_hour)
+    return (
+        lookup(forecasts, weeks, ["area_name", "week"], "inner", identity=["conn_time"], settle=current)
+        .withColumns({"hour": target_hour, "outcome": F.try_element_at("by_hour", target_hour)})
+        .where(F.col("outcome").isNotNull())
+        .select("area_name", "conn_time", "hour", *predicted, "outcome.*")
+    )

@@ -8,9 +8,10 @@ from datetime import timedelta
 import pytest
 
 from citytide.operators import sizing
-from citytide.plans import loading, loading_sql
-from tests.compare import assert_matches_sql
+from citytide.plans import forecasts, loading, loading_sql
+from tests.compare import assert_matches_sql, sql_of
 from tests.samples import at, body, crowd_record, data_files, response, write_tables
+from tests.test_plans import plan_of
 
 # Each table has a thousand rows, which fill this many small tasks.
 TASKS = 20
@@ -75,3 +76,9 @@ def test_what_a_slot_added_is_counted_in_one_shuffle_of_its_rows(small_tasks, tm
 def test_compacting_shuffles_the_table_once(small_tasks, data, writes):
     assert_matches_sql(loading.compact_forecast(small_tasks, data), data, loading_sql.COMPACT_FORECAST)
     assert shuffles(plan_for(writes, "/_staged/")) == [TASKS]
+
+
+def test_forecasts_find_their_last_version_and_their_outcome_in_one_shuffle(small_tasks, data):
+    result = forecasts.forecast_accuracy(small_tasks, data)
+    assert shuffles(plan_of(result), by="_slice") == [TASKS, TASKS] and not shuffles(plan_of(result), by="fcst_time")
+    assert_matches_sql(result, data, sql_of(forecasts.forecast_accuracy))
