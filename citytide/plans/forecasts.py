@@ -11,7 +11,7 @@ from citytide.functions.times import DAY, HOUR, day_of, slot_number
 from citytide.operators.joins import lookup
 from citytide.operators.latest import latest_per_key
 from citytide.operators.shaping import value_if, with_values
-from citytide.operators.sizing import tasks_for
+from citytide.operators.sizing import fits_broadcast, tasks_for
 from citytide.plans.inputs import Inputs, midpoint
 from citytide.schemas import FORECAST_BOUNDS, FORECAST_KEY, POPULATION_BOUNDS, POPULATION_KEY
 from citytide.sinks.modes import publish
@@ -45,18 +45,27 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     ``skill`` is the share of that assumption's error which the forecast saves; below 0 it does worse.
     """
     inputs = Inputs(spark, data_dir)
-    at_issue = inputs.sized_readings().select(*POPULATION_KEY, "size")
+    tasks = tasks_for(inputs.table("forecast"))
+    # There is a reading for every issue, far more than their few columns suggest, so they are never broadcast.
+    at_issue = inputs.sized_readings().select(*POPULATION_KEY, "size").repartition(tasks, *POPULATION_KEY).hint("merge")
     outcome = midpoint(*POPULATION_BOUNDS)
-    errors = {"forecast_error": midpoint(*FORECAST_BOUNDS) - outcome, "no_change_error": F.col("size") - outcome}
-    areas = (
+    miss = midpoint(*FORECAST_BOUNDS) - outcome
+    errors = {"forecast_error": F.col("miss"), "no_change_error": F.col("size") - F.col("outcome")}
+    pairs = (
         _with_outcome(inputs, FORECAST_BOUNDS, POPULATION_BOUNDS)
-        .where(errors["forecast_error"].isNotNull())
+        .select(*POPULATION_KEY, _lead_hours(), miss.alias("miss"), outcome.alias("outcome"))
+        .where(F.col("miss").isNotNull())
+        .repartition(tasks, *POPULATION_KEY)
         .join(at_issue, list(POPULATION_KEY))
-        .groupBy("area_name", _lead_hours())
-        .agg(F.count("*").alias("count"), *[F.sum(F.abs(error)).alias(name) for name, error in errors.items()])
+    )
+    # That join scatters an area's pairs over all tasks, but a city's are still many in each.
+    early = fits_broadcast(inputs.table("area_district")) and fits_broadcast(inputs.table("district_grid"))
+    places = inputs.with_district(pairs, "city") if early else pairs
+    sums = places.groupBy("city" if early else "area_name", "lead_hours").agg(
+        F.count("*").alias("count"), *[F.sum(F.abs(error)).alias(name) for name, error in errors.items()]
     )
     return (
-        inputs.with_district(areas, "city")
+        (sums if early else inputs.with_district(sums, "city"))
         .groupBy("city", "lead_hours")
         .agg(F.sum("count").alias("pairs"), *[(F.sum(name) / F.sum("count")).alias(name) for name in errors])
         .withColumn("skill", 1 - F.try_divide("forecast_error", "no_change_error"))

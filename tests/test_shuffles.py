@@ -82,3 +82,11 @@ def test_forecasts_find_their_last_version_and_their_outcome_in_one_shuffle(smal
     result = forecasts.forecast_accuracy(small_tasks, data)
     assert shuffles(plan_of(result), by="_slice") == [TASKS, TASKS] and not shuffles(plan_of(result), by="fcst_time")
     assert_matches_sql(result, data, sql_of(forecasts.forecast_accuracy))
+
+
+def test_forecasts_meet_the_reading_at_issue_in_enough_tasks_and_are_summed_by_city(spark, small_tasks, data):
+    large, small = (forecasts.forecast_skill(session, data) for session in (small_tasks, spark))
+    assert shuffles(plan_of(large), by="conn_time").count(TASKS) == 2
+    assert len(shuffles(plan_of(small), by="lead_hours")) <= 1
+    for result in (large, small):
+        assert_matches_sql(result, data, sql_of(forecasts.forecast_skill))
