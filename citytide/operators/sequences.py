@@ -169,16 +169,21 @@ def streaks(
     return joined_up(lanes, "_lane", opens_hour).drop("_lane", "_streak")
 
 
-def versions(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def versions(rows: DataFrame, keys: Sequence[str], time: str, value: str, tasks: int | None = None) -> DataFrame:
     """The periods in which each key's ``value`` stayed the same. Nulls equal each other.
 
     Takes one row per key and time, neither null. Returns the keys, ``version_no`` from 1, the value,
-    ``valid_from`` and ``valid_to``, which is null for the current version.
+    ``valid_from`` and ``valid_to``, which is null for the current version. Where keys have few rows a day, every
+    step sorts nearly all rows; ``tasks`` says among how many tasks, which is otherwise left to the session.
     """
+
+    def shared(part: DataFrame, *by: str) -> DataFrame:
+        return part.repartition(tasks, *by) if tasks else part
+
     day = Window.partitionBy(*keys, "_day").orderBy(time)
     differs = (F.row_number().over(day) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(day))
     daily = (
-        with_values(rows.select(*keys, time, value, day_of(time).alias("_day")), *keys, "_day")
+        shared(with_values(rows.select(*keys, time, value, day_of(time).alias("_day")), *keys, "_day"), *keys, "_day")
         .withColumn("_differs", differs)
         .where("_differs")
         .withColumns({"_number": F.row_number().over(day), "_until": F.lead(time).over(day)})
@@ -198,7 +203,8 @@ def versions(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> Dat
     carried = F.col("_carried")
     first_change = F.when(carried, F.col("_second_time")).otherwise(F.col("_first_time"))
     links = (
-        summaries.withColumn("_carried", (F.row_number().over(days) > 1) & same_as_before)
+        shared(summaries, *keys)
+        .withColumn("_carried", (F.row_number().over(days) > 1) & same_as_before)
         .select(
             *keys,
             "_day",

@@ -11,6 +11,7 @@ from citytide.functions.times import format_base_time, moment_of
 from citytide.operators.places import join_grid
 from citytide.operators.sequences import versions
 from citytide.operators.shaping import computed_once, value_if
+from citytide.operators.sizing import tasks_for
 from citytide.plans.inputs import Inputs
 from citytide.schemas import CELL, HUMIDITY, RAIN, TEMPERATURE, WEATHER_KEY
 from citytide.sinks.modes import publish
@@ -38,8 +39,10 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_version_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish what each weather value was believed to be and when, which the upsert forgets."""
-    loads = Inputs(spark, data_dir).table("weather").distinct()
-    history = versions(loads, WEATHER_KEY, "created_date", "obsr_value")
+    stored = Inputs(spark, data_dir).table("weather")
+    tasks = tasks_for(stored)
+    loads = stored.repartition(tasks, *CELL, "created_date").distinct()
+    history = versions(loads, WEATHER_KEY, "created_date", "obsr_value", tasks)
     return publish(history, "weather_versions", ByDay("base_date"), warehouse)
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from citytide.operators import sizing
-from citytide.plans import forecasts, loading, loading_sql
+from citytide.plans import forecasts, loading, loading_sql, weather
 from tests.compare import assert_matches_sql, sql_of
 from tests.samples import at, body, crowd_record, data_files, response, write_tables
 from tests.test_plans import plan_of
@@ -90,3 +90,9 @@ def test_forecasts_meet_the_reading_at_issue_in_enough_tasks_and_are_summed_by_c
     assert len(shuffles(plan_of(small), by="lead_hours")) <= 1
     for result in (large, small):
         assert_matches_sql(result, data, sql_of(forecasts.forecast_skill))
+
+
+def test_every_step_of_the_weather_history_has_as_many_tasks_as_its_rows_need(small_tasks, data, writes):
+    job = weather.weather_version_history
+    assert_matches_sql(job(small_tasks, data), data, sql_of(job))
+    assert set(shuffles(plan_for(writes, "/weather_versions.parquet"), by="nx")) == {TASKS}
