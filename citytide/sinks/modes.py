@@ -10,13 +10,15 @@ to one that just gains rows, and leaves all other files alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citytide.operators.joins import in_pieces, lookup, restore_copies
-from citytide.operators.latest import latest_per_key
+from citytide.operators.latest import ascending, descending, latest_per_key
 from citytide.operators.shaping import distinct_rows, union_all
+from citytide.operators.sizing import fits_broadcast
 from citytide.schemas import LONG, TIME, Columns
 from citytide.sinks.table import Partitioning, Table, TableSpec, open_table
 from citytide.storage import materialized, scratch_folder
@@ -69,8 +71,15 @@ def exchange(table: Table, old: DataFrame, new: DataFrame) -> None:
 
     The difference is written out first, so a task that fails while computing it changes nothing.
     """
+    _apply(table, _signed(table, old, new))
+
+
+def _signed(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
+    return union_all(table.conform(rows).withColumn("_gain", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
+
+
+def _apply(table: Table, signed: DataFrame) -> None:
     columns, gain, home = list(table.spec.stored_columns), F.col("_gain"), table.partitioning.value()
-    signed = union_all(table.conform(rows).withColumn("_gain", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
     with materialized(signed.groupBy(*columns).agg(F.sum(gain).alias("_gain")).where(gain != 0), "changes") as changes:
         losing, gaining = changes.agg(*(F.collect_set(F.when(side, home)) for side in (gain < 0, gain > 0))).first()
         removed, added = (restore_copies(in_pieces(changes.where(n > 0), columns, n), columns) for n in (-gain, gain))
@@ -86,10 +95,12 @@ def merge(
     keys: Sequence[str],
     settle: Callable[[DataFrame], DataFrame],
     few_rivals: bool = False,
+    best_first: Sequence[Column] = (),
 ) -> None:
     """Replace the stored rows under the batch's ``keys`` by what ``settle`` makes of them plus the batch.
 
     Where a row has ``few_rivals``, most rows survive, and one shuffle serves both to settle and to write them.
+    If ``settle`` then keeps each key's first row by ``best_first``, a large batch meets the stored rows in one more.
     """
     rows = table.conform(rows)
     settled = settle(table.arranged(rows, keys) if few_rivals else rows)
@@ -97,8 +108,19 @@ def merge(
         table.append(settled, arranged=few_rivals)
         return
     with materialized(settled, "batch") as batch:
-        rivals = stored_under(table, batch, keys)
-        exchange(table, rivals, settle(union_all([rivals, batch])))
+        if few_rivals and best_first and not fits_broadcast(batch):
+            _apply(table, _wins_and_losses(table, batch, keys, best_first))
+        else:
+            rivals = stored_under(table, batch, keys)
+            exchange(table, rivals, settle(union_all([rivals, batch])))
+
+
+def _wins_and_losses(table: Table, batch: DataFrame, keys: Sequence[str], best_first: Sequence[Column]) -> DataFrame:
+    """Under the batch's keys, the new rows that come first and the stored ones that do not. Stored rows win ties."""
+    together = table.arranged(_signed(table, table.stored(table.touched_by(batch)), batch), keys)
+    rivals, is_new = Window.partitionBy(*keys).orderBy(*best_first, "_gain"), F.col("_gain") > 0
+    contested = F.max(is_new).over(rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return together.withColumn("_changes", contested & (is_new == (F.row_number().over(rivals) == 1))).where("_changes")
 
 
 def withdraw(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -109,7 +131,7 @@ def withdraw(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 def merge_distinct(table: Table, rows: DataFrame) -> None:
     """Add the rows that are not there yet. A repeated row keeps its earliest ``created_date``."""
     content = [name for name in table.spec.columns if name != "created_date"]
-    merge(table, rows, content, distinct_rows, few_rivals=True)
+    merge(table, rows, content, distinct_rows, few_rivals=True, best_first=ascending("created_date"))
 
 
 def upsert_by_load_time(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -124,7 +146,8 @@ def upsert_by_event_time(table: Table, rows: DataFrame, keys: Sequence[str], mea
     store have none, so they lose to rows from a response.
     """
     order = [*measured, "created_date", *table.spec.lineage]
-    merge(table, rows, keys, lambda together: latest_per_key(together, keys, order), few_rivals=not measured)
+    settle = partial(latest_per_key, keys=keys, order=order)
+    merge(table, rows, keys, settle, few_rivals=not measured, best_first=descending(*order))
 
 
 def refresh_groups(table: Table, rows: DataFrame, key: str) -> None:
