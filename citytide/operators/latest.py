@@ -1,7 +1,8 @@
 """Keeping the newest or best rows of each group.
 
 Every operator here reduces a group inside each task before the shuffle, so a group that holds
-most of a table sends on no more than a few rows per task.
+most of a table sends on no more than a few rows per task. The exception is :func:`latest_forecast_version`,
+whose groups are too small for that to pay.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citytide.schemas import AIR_DAY_KEY, WEATHER_KEY
+from citytide.operators.sizing import tasks_for
+from citytide.schemas import AIR_DAY_KEY, FORECAST_KEY, WEATHER_KEY
 
 
 def ascending(*names: str) -> list[Column]:
@@ -48,6 +50,15 @@ def latest_observation_version(weather: DataFrame) -> DataFrame:
     return latest_per_key(weather, WEATHER_KEY)
 
 
+def latest_forecast_version(forecast: DataFrame) -> DataFrame:
+    """The row last loaded for each area, issue time and target time.
+
+    Reducing before the shuffle would sort all the millions of rows that a task reads, to drop very few. So
+    whole issues are first dealt to as many tasks as the number of rows needs.
+    """
+    return latest_per_key(forecast.repartition(tasks_for(forecast), "area_name", "conn_time"), FORECAST_KEY)
+
+
 def latest_air_per_day(air: DataFrame) -> DataFrame:
     """Each district's last air reading of each day."""
     return latest_per_key(air, AIR_DAY_KEY, ["msr_time", "created_date"])

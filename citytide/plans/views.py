@@ -26,7 +26,7 @@ from citytide.operators.joins import interval_join, lookup
 from citytide.operators.sequences import silences
 from citytide.plans import guide
 from citytide.plans.inputs import EVENT_KEY, FAILED_SENSOR, Inputs
-from citytide.schemas import CATEGORIES, CELL, FORECAST_KEY, PLACEHOLDER_TITLE
+from citytide.schemas import CATEGORIES, CELL, PLACEHOLDER_TITLE
 from citytide.sources.tables import read_table
 
 
@@ -103,7 +103,7 @@ def daily_air_with_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version last loaded of each forecast."""
-    return latest.latest_per_key(read_table(spark, data_dir, "forecast"), FORECAST_KEY)
+    return latest.latest_forecast_version(read_table(spark, data_dir, "forecast"))
 
 
 def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:

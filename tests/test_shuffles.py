@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from citytide.operators import sizing
-from citytide.plans import forecasts, loading, loading_sql, weather
+from citytide.plans import forecasts, loading, loading_sql, views, weather
 from tests.compare import assert_matches_sql, sql_of
 from tests.samples import at, body, crowd_record, data_files, response, write_tables
 from tests.test_plans import plan_of
@@ -96,3 +96,9 @@ def test_every_step_of_the_weather_history_has_as_many_tasks_as_its_rows_need(sm
     job = weather.weather_version_history
     assert_matches_sql(job(small_tasks, data), data, sql_of(job))
     assert set(shuffles(plan_for(writes, "/weather_versions.parquet"), by="nx")) == {TASKS}
+
+
+def test_forecast_versions_are_sorted_only_once_they_are_shared_out(small_tasks, data):
+    result = views.current_forecasts(small_tasks, data)
+    assert shuffles(plan_of(result)) == [TASKS] and "Sort" not in plan_of(result).split("Exchange")[1]
+    assert_matches_sql(result, data, sql_of(views.current_forecasts))
