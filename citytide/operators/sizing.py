@@ -33,13 +33,13 @@ def task_count(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count ``rows``, and say how many tasks it takes to sort or group them in memory.
+def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
+    """Count ``rows``, and say how many tasks it takes to sort or group them, ``fan_out`` times each, in memory.
 
     File and shuffle sizes cannot tell: a row that takes a few bytes there takes over a hundred in memory.
     """
     spark = rows.sparkSession
-    full = rows.count() / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    full = rows.count() * fan_out / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     return max(math.ceil(full), min(int(full / _LEAST_SHARE), spark.sparkContext.defaultParallelism), 1)
 
 

@@ -14,6 +14,7 @@ from citytide.operators.spatial import nearest_neighbours, with_distance_cluster
 from citytide.schemas import DOUBLE, INT
 from tests.compare import assert_same_rows
 from tests.samples import frame
+from tests.test_shuffles import plan_for, shuffles
 
 METRE = 180 / math.pi / 6_371_000
 
@@ -101,3 +102,10 @@ def test_pairs_that_cannot_be_settled_are_an_error_and_not_taken_as_unlinked(spa
     monkeypatch.setattr(spatial, "_LEVELS", 0)
     with pytest.raises(RuntimeError, match="halvings"):
         with_distance_cluster(points_of(spark, [(37.5, 127.0)]), 250.0)
+
+
+def test_the_pairs_of_a_few_cubes_get_as_many_tasks_as_they_need(small_tasks, writes):
+    apart = [(10.0 + step, 20.0) for step in range(20)]
+    assert len(components_of(with_distance_cluster(points_of(small_tasks, apart), 250.0))) == len(apart)
+    plan = plan_for(writes, "cube_pairs")
+    assert set(shuffles(plan)) == {12}
