@@ -22,8 +22,10 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in this session."""
+    """Make ``format("warc")`` available in this session, which becomes the thread's active one."""
     prepare_tasks(spark)
+    # Spark looks for a Python source in the active session, whichever session reads or writes.
+    spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 

@@ -180,3 +180,10 @@ def test_files_are_packed_by_size_and_unfinished_ones_are_passed_over(spark, tmp
     assert planned == [["big.warc"], ["a.warc", "b.warc.gz"], ["c.warc"]]
     on_payload = ds.IsNotNull(("payload",))
     assert reader.pushFilters([on_payload, ds.IsNotNull(("date",))]) == [on_payload]
+
+
+def test_archives_are_written_and_read_while_another_session_is_active(spark, tmp_path):
+    pages = table(spark, PAGES, [(1, "https://a.example/", "<p>")])
+    spark.newSession().createDataFrame([(1,)])
+    write_warc(pages, str(tmp_path))
+    assert read_warc(spark, str(tmp_path), "record_type = 'response'").count() == 1
