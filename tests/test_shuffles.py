@@ -86,7 +86,8 @@ def test_forecasts_find_their_last_version_and_their_outcome_in_one_shuffle(smal
 
 def test_forecasts_meet_the_reading_at_issue_in_enough_tasks_and_are_summed_by_city(spark, small_tasks, data):
     large, small = (forecasts.forecast_skill(session, data) for session in (small_tasks, spark))
-    assert shuffles(plan_of(large), by="conn_time").count(TASKS) == 2
+    # Both sides of the join, which the plan prints twice more under the hot keys of the lookup that follows.
+    assert shuffles(plan_of(large), by="conn_time").count(TASKS) == 2 * 3
     assert len(shuffles(plan_of(small), by="lead_hours")) <= 1
     for result in (large, small):
         assert_matches_sql(result, data, sql_of(forecasts.forecast_skill))
