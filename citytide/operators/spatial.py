@@ -132,7 +132,7 @@ def _linked_cubes(sites: DataFrame, width: float, radius_m: float) -> DataFrame:
     corners = [low[axis] - reach for axis in _AXES], [high[axis] + reach for axis in _AXES]
     pairs = (
         _per_cube_between(boxes, *corners, F.lit(width))
-        .select(F.col("cube").alias("a"), F.struct(*_STEPS).alias("b"))
+        .select(F.col("cube").alias("a"), F.struct(*_STEPS).cast(boxes.schema["cube"].dataType).alias("b"))
         .where(F.col("a") < F.col("b"))
     )
     for end, side in (("b", "right"), ("a", "left")):
