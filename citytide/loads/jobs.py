catch_up_forecast: stop rescanning the history to count each step

Symptom: catch_up_forecast read the whole stored forecast table several times per step, only to count what each hour had added.
Evidence: On 0.07 GB it read 110,111,850 rows in 77 stages, scanning a history of 8,832,642 rows 11 times. Every step counted, sampled and then shuffled both the history and the merged table.
Fix: A run that takes the history in picks out, once, the rows not stamped before its first hour, and its steps compare with those. Rows are grouped by hash, which needs no sampling, and the merged table is read once per count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1464 -> 1571 s, shuffle 4.35 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 20.43 -> 14.94 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 369 -> 352 MB; at 6 GB of input CPU 8237 -> 6915 s, shuffle 24.19 -> 20.90 GB, spill 13.95 -> 14.29 GB, read 159.68 -> 87.70 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 2015 -> 1625 s, shuffle 4.63 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 20.61 -> 15.00 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 352 -> 369 MB.

@@ -181,12 +181,17 @@ def history_of(load: Load, table: Table, data_dir: str) -> DataFrame | None:
     return table.conform(read_table(spark, data_dir, load.history))
 
 
+def has_adopted(table: Table) -> bool:
+    """Whether the table has taken in a history."""
+    return table.folder.has(_ADOPTED)
+
+
 def adopt_history(load: Load, table: Table, data_dir: str, batch: DataFrame | None = None) -> None:
     """Take the load's history into the table unless that was done before, and write ``batch`` if given.
 
     It does not matter what the table holds by then. An attempt that was cut short is made again.
     """
-    history = None if table.folder.has(_ADOPTED) else history_of(load, table, data_dir)
+    history = None if has_adopted(table) else history_of(load, table, data_dir)
     if history is not None:
         if load.adopt is None and batch is not None:
             # In one write, no day of the history has to be rewritten for the batch.

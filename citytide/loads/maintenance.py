@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, Moment, hour_start, wall_clock
-from citytide.loads.jobs import FORECAST, adopt_history, history_of, load_admitted
+from citytide.loads.jobs import FORECAST, adopt_history, has_adopted, history_of, load_admitted
 from citytide.operators.latest import latest_per_key
-from citytide.operators.shaping import distinct_rows, union_labelled, value_if
+from citytide.operators.shaping import distinct_rows, union_all, union_labelled, value_if
+from citytide.operators.sizing import tasks_for
 from citytide.schemas import LONG, TIME
 from citytide.sinks.table import ByDay, Table, TableSpec
 from citytide.sources.feeds import scan_forecast
@@ -42,27 +43,46 @@ def catch_up(
     with FORECAST.open(spark, data_dir, warehouse) as table:
         finished = table.beside(FINISHED_SLOTS)
         pending = landed.join(finished.stored(), landed.columns, "left_anti")
-        for step in _in_steps(sorted(row.slot_start for row in pending.collect()), slots_per_step):
+        starts = sorted(row.slot_start for row in pending.collect())
+        history = _history_to_compare(table, data_dir, starts[0]) if starts else None
+        for step in _in_steps(starts, slots_per_step):
             slots = [wall_clock(start) for start in step]
             batch = responses.where((fetched >= slots[0]) & (fetched < slots[-1] + F.lit(HOUR)) & slot.isin(slots))
             with cached(check_responses(batch, FORECAST.layout)) as checked:
                 load_admitted(FORECAST, table, FORECAST.admit(checked), data_dir)
-                counts = _slot_counts(checked, table, history_of(FORECAST, table, data_dir))
-                finished.append(counts.join(landed, "slot_start"))
+                finished.append(_slot_counts(checked, table, history).join(landed, "slot_start"))
         adopt_history(FORECAST, table, data_dir)
     return latest_per_key(finished.stored(), ["slot_start"], ["responses_so_far"]).select(*_SLOT)
 
 
+def _history_to_compare(table: Table, data_dir: str, first_slot: Moment) -> DataFrame | None:
+    """The rows of the history that the slots from ``first_slot`` on could mistake for their own.
+
+    A row stamped before that keeps its stamp in the merged table, which shows it to be old. That cannot be relied
+    on if an earlier run took the history in, as it may have gained rows since.
+    """
+    history, stamp = history_of(FORECAST, table, data_dir), F.col("created_date")
+    if history is None or has_adopted(table):
+        return history
+    return materialize(history.where(stamp.isNull() | (stamp >= wall_clock(first_slot))), "late_history")
+
+
 def _slot_counts(checked: DataFrame, table: Table, history: DataFrame | None) -> DataFrame:
     """A merged row has the stamp of its first arrival. It is new there unless the history has it."""
     rows = table.conform(scan_forecast(checked))
     content, stamp, parts = rows.drop("created_date").columns, F.col("created_date"), {"landed": rows}
-    earliest, latest, since = rows.agg(F.min("conn_time"), F.max("conn_time"), F.min(stamp)).first()
+    earliest, latest, since, last = rows.agg(F.min("conn_time"), F.max("conn_time"), F.min(stamp), F.max(stamp)).first()
+    tasks = 1
     if earliest is not None:
-        parts["merged"] = table.stored(table.touched_by(rows)).where(stamp >= wall_clock(since))
+        issued = F.col("conn_time").between(wall_clock(earliest), wall_clock(latest))
         if history is not None:
-            parts["known"] = history.where(F.col("conn_time").between(wall_clock(earliest), wall_clock(latest)))
-    together, source = table.arranged(union_labelled(parts, "source"), content), F.col("source")
+            parts["known"] = history.where(issued)
+        # A merged row of these times is a landed or a known one, so the table need not be counted.
+        tasks = tasks_for(union_all(parts.values()), fan_out=2)
+        stamped = stamp.between(wall_clock(since), wall_clock(last))
+        parts["merged"] = table.stored(table.touched_by(rows)).where(issued & stamped)
+    # Only counts are written, so a hash will do. Ranges would cost a further pass to sample the rows.
+    together, source = union_labelled(parts, "source").repartition(tasks, *content), F.col("source")
     stamps = [F.min(value_if(source == name, stamp)).alias(name) for name in ("landed", "merged")]
     arrivals = together.groupBy(*content).agg(*stamps, F.max(source == "known").alias("known"))
     firsts = arrivals.where((F.col("landed") == F.col("merged")) & ~F.col("known"))
