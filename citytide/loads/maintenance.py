@@ -13,6 +13,7 @@ from citytide.operators.latest import latest_per_key
 from citytide.operators.shaping import distinct_rows, union_all, union_labelled, value_if
 from citytide.operators.sizing import tasks_for
 from citytide.schemas import LONG, TIME
+from citytide.session import with_settings
 from citytide.sinks.table import ByDay, Table, TableSpec
 from citytide.sources.feeds import scan_forecast
 from citytide.sources.tables import read_table
@@ -23,6 +24,9 @@ from citytide.storage import cached, materialize
 _SLOT = {"slot_start": TIME, "responses": LONG, "skipped": LONG, "rows_added": LONG}
 FINISHED_SLOTS = TableSpec("forecast_slots", _SLOT, ByDay("slot_start"), {"responses_so_far": LONG})
 
+# More than the partitions in a usual step of compaction. A task that meets this many sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def catch_up(
     spark: SparkSession, data_dir: str, warehouse: str, until: Moment | None = None, slots_per_step: int = 24
@@ -93,8 +97,17 @@ def _slot_counts(checked: DataFrame, table: Table, history: DataFrame | None) ->
     return seen.join(added, "slot_start", "left").fillna({"rows_added": 0})
 
 
+def written_unsorted(table: Table) -> Table:
+    """The same table, written by tasks that keep a file open per partition.
+
+    Spark otherwise holds all of a task's rows, uncompressed, only to sort them by partition.
+    """
+    return Table(with_settings(table.spark, _OPEN_FILES), table.warehouse, table.spec)
+
+
 def compact(table: Table, partitions_per_step: int = 31) -> None:
     """Rewrite the table without repeated rows, a few partitions at a time to limit the extra space."""
+    table = written_unsorted(table)
     content = [name for name in table.spec.stored_columns if name != "created_date"]
     for step in _in_steps(table.partitions(), partitions_per_step):
         table.replace(distinct_rows(table.arranged(table.stored(step), content)), step, arranged=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from citytide.functions.times import Moment, day_of
 from citytide.loads import jobs
 from citytide.loads.jobs import LOADS, Load, adopt_history
-from citytide.loads.maintenance import catch_up, compact
+from citytide.loads.maintenance import catch_up, compact, written_unsorted
 from citytide.loads.runner import run_load, run_loads
 from citytide.operators.shaping import union_labelled
 from citytide.plans import guide
@@ -155,7 +155,7 @@ def compact_forecast(spark: SparkSession, data_dir: str, warehouse: str | None =
 
     as_it_is = replace(jobs.FORECAST, adopt=append_missing)
     with as_it_is.open(spark, data_dir, warehouse or scratch_folder(spark, "warehouse")) as table:
-        adopt_history(as_it_is, table, data_dir)
+        adopt_history(as_it_is, written_unsorted(table), data_dir)
         before = materialize(rows_per_day("rows_before"), "rows_before")
         compact(table)
     return before.join(rows_per_day("rows_after"), "issue_day")
